@@ -1,0 +1,23 @@
+"""Fitting a Spark ML classifier to a text label."""
+
+from pyspark.ml import Estimator
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_LABELS = 1000
+
+
+def predict_label(learner: Estimator, training: DataFrame, rows: DataFrame, label: str) -> DataFrame:
+    """Add `predicted` to `rows`: a value of `label` seen in training, or null if none was.
+
+    Both tables need a `features` vector. Training rows whose label is null are not used.
+    """
+    training = training.where(F.col(label).isNotNull())
+    values = sorted(row[0] for row in training.select(label).distinct().take(MAX_LABELS + 1))
+    if len(values) > MAX_LABELS:
+        raise ValueError(f"{label} has more than {MAX_LABELS} values, so it is not a category to be learnt.")
+    known = F.lit(values).cast("array<string>")
+    if len(values) < 2:
+        return rows.withColumn("predicted", F.get(known, 0))
+    model = learner.fit(training.withColumn("label", F.array_position(known, F.col(label)) - 1))
+    return model.transform(rows).select(*rows.columns, known[F.col("prediction").cast("int")].alias("predicted"))
