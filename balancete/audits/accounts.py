@@ -7,7 +7,6 @@ may hold a large part of the ledger, so accounts are related by their prefixes,
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from balancete.distributed.joins import lookup_join, measure
 from balancete.distributed.scratch import materialize
 from balancete.functions.money import total
 from balancete.functions.periods import quarter_index
@@ -34,23 +33,14 @@ def _with_prefixes(rows: DataFrame, lengths: Column) -> DataFrame:
     )
 
 
-def _mark_parents(accounts: DataFrame, lengths: Column) -> DataFrame:
-    """Add `is_parent`. Accounts report to their prefixes in an aggregation, which no fan-in can skew."""
-    is_own = F.col("prefix") == F.col(CODE)
-    return (
-        _with_prefixes(accounts, lengths)
-        .groupBy(*FILING, "prefix")
-        .agg(F.max(F.when(is_own, F.col("total"))).alias("total"), F.bool_or(~is_own).alias("is_parent"))
-        .where(F.col("total").isNotNull())
-        .withColumnRenamed("prefix", CODE)
-    )
-
-
 def leaf_totals(ledger: DataFrame) -> DataFrame:
     """Each filing's total over all accounts and over those with nothing below them, which counts money once."""
-    is_leaf = ~F.col("is_parent")
+    is_own, is_leaf = F.col("prefix") == F.col(CODE), F.col("is_leaf")
     return (
-        _mark_parents(*_account_totals(ledger))
+        _with_prefixes(*_account_totals(ledger))
+        .groupBy(*FILING, "prefix")
+        .agg(F.max(F.when(is_own, F.col("total"))).alias("total"), F.bool_and(is_own).alias("is_leaf"))
+        .where(F.col("total").isNotNull())
         .groupBy(*FILING)
         .agg(
             F.count("*").alias("n_accounts"),
@@ -64,16 +54,19 @@ def leaf_totals(ledger: DataFrame) -> DataFrame:
 def rollup_mismatches(ledger: DataFrame) -> DataFrame:
     """Parent accounts whose total is not the sum of their direct children. Levels may be skipped."""
     accounts, lengths = _account_totals(ledger)
-    parents = _mark_parents(accounts, lengths).where("is_parent")
-    parents = measure(parents.select(*FILING, F.col(CODE).alias("prefix"), F.col("total").alias("parent_total")))
     below = _with_prefixes(accounts, lengths).where(F.col("prefix") != F.col(CODE))
+    above = accounts.withColumnsRenamed({CODE: "prefix", "total": "parent_total"})
+    # Both sides are as large as the ledger. They enter the join straight from their shuffles, which
+    # lets adaptive execution split the partition of a parent with very many accounts below it.
     children = (
-        lookup_join(below, parents, [*FILING, "prefix"], spread_by=[CODE])
+        below.join(above.hint("merge"), [*FILING, "prefix"])
         .groupBy(*_ACCOUNT, "total")
         .agg(F.max("length").alias("nearest"), F.max_by("parent_total", "length").alias("parent_total"))
     )
     families = children.groupBy(*FILING, F.left(CODE, "nearest").alias(CODE)).agg(
-        F.count("*").alias("n_children"), F.max("parent_total").alias("parent_total"), total("total").alias("children_total")
+        F.count("*").alias("n_children"),
+        F.max("parent_total").alias("parent_total"),
+        total("total").alias("children_total"),
     )
     difference = (F.col("parent_total") - F.col("children_total")).cast(TOTAL)
     return families.withColumn("difference", difference).where(F.col("difference") != 0)

@@ -2,7 +2,7 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from balancete.distributed.scratch import materialize
@@ -42,7 +42,7 @@ def reconcile(verdicts: DataFrame, quarantined: DataFrame, ledger: DataFrame, fa
     return stacked.groupBy(*QUARTER).agg(*figures).where(F.assert_true(balances, complaint).isNull())
 
 
-def undated():
+def undated() -> Column:
     """The grouping that subtotals need, beside `valor_suspeito`, to feed the `scorecard`."""
     return F.col("data").isNull().alias("undated")
 
@@ -108,6 +108,27 @@ def filing_gaps(ledger: DataFrame) -> DataFrame:
     )
 
 
+def landing_delays(lines: DataFrame, due_days: int = 90) -> DataFrame:
+    """Per number, the days from a quarter's end until the last of its raw lines landed.
+
+    A run made before then shows too small a total for the insurer.
+    """
+    quarter_end = F.last_day(F.add_months(F.make_date(F.lit(0), F.lit(3), F.lit(1)), quarter_index() * 3))
+    delay = F.col("delay")
+    return (
+        lines.where(F.col("reg_ans") != "")
+        .groupBy("reg_ans", *QUARTER)
+        .agg(F.date_diff(F.max("landed_at").cast("date"), quarter_end).alias("delay"))
+        .groupBy("reg_ans")
+        .agg(
+            F.count("*").alias("n_quarters"),
+            F.count_if(delay > due_days).alias("n_overdue"),
+            F.avg(delay).alias("mean_days"),
+            F.max(delay).alias("longest_days"),
+        )
+    )
+
+
 def date_lags(ledger: DataFrame) -> DataFrame:
     """Each quarter's rows by how many quarters their date lies before the folder they came in."""
     lag = (quarter_index() - quarter_index_of(F.col("data"))).alias("lag_quarters")

@@ -19,10 +19,10 @@ _LINE_VALUES = [*QUARTER, *_ACCOUNT, "data", "descricao_gastos", "vl_saldo_inici
 def repeated_lines(ledger: DataFrame) -> DataFrame:
     """Lines filed more than once in a quarter, with their first place and the expense they overstate.
 
-    Repeats are rare, so at first only a hash of each line is shuffled. The few lines whose hash
-    recurs are then compared by value.
+    Repeats are rare, so at first only a hash of each line's account and balances is shuffled. The
+    few lines whose hash recurs are then compared in full.
     """
-    hashed = ledger.withColumn("digest", F.xxhash64(*_LINE_VALUES))
+    hashed = ledger.withColumn("digest", F.xxhash64(*QUARTER, *_ACCOUNT, "vl_saldo_inicial", "vl_saldo_final"))
     recurring = hashed.groupBy("digest").count().where(F.col("count") > 1).select("digest")
     per_file = (
         lookup_join(hashed, recurring, ["digest"], spread_by=LINE_KEY)
@@ -109,10 +109,11 @@ def stratified_sample(facts: DataFrame, per_stratum: int = 50, seed: int = 0) ->
 
     The rows of lowest hash are drawn, so the same rows come up however the input is ordered or split.
     """
-    key = [*LINE_KEY, "cnpj"]
-    # A struct compares its null fields as equal, which makes the null state a stratum.
-    rows = facts.select(*key, F.struct("uf", "valor_suspeito").alias("stratum"), "valor_despesas")
-    drawn = top_per_group(rows, ["stratum"], [F.xxhash64(F.lit(seed), *key), *key], per_stratum)
-    sizes = rows.groupBy("stratum").agg(F.count("*").alias("stratum_rows"))
+    key, stratum = [*LINE_KEY, "cnpj"], ["uf", "valor_suspeito"]
+    drawn = top_per_group(facts, stratum, [F.xxhash64(F.lit(seed), *key), *key], per_stratum)
+    sizes = facts.groupBy(*stratum).count().toDF("state", "flag", "stratum_rows")
+    same_stratum = F.col("uf").eqNullSafe(F.col("state")) & F.col("valor_suspeito").eqNullSafe(F.col("flag"))
     weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(per_stratum))
-    return drawn.join(sizes, "stratum").select(*key, "stratum.*", "valor_despesas", "stratum_rows", weight.alias("weight"))
+    return drawn.join(sizes, same_stratum).select(
+        *key, *stratum, "valor_despesas", "stratum_rows", weight.alias("weight")
+    )

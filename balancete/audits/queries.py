@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from balancete.audits import accounts, completeness, groups, lines, names
+from balancete.audits import accounts, completeness, groups, lines, names, notation
 from balancete.distributed.scratch import materialize
 from balancete.operators import enrichment, ledger
 from balancete.sources.tables import Tables
@@ -40,6 +40,21 @@ def late_ledger_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return completeness.date_lags(Tables(spark, data_dir).ledger())
 
 
+def filing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after a quarter's end each insurer's lines are complete."""
+    return completeness.landing_delays(ledger.kept_lines(Tables(spark, data_dir).ledger_lines()))
+
+
+def misread_decimal_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose expense is distorted because a decimal point was taken for a thousands mark."""
+    return notation.decimal_point_lines(ledger.kept_lines(Tables(spark, data_dir).ledger_lines()))
+
+
+def shortened_tax_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid tax ids that have only lost their leading zeros."""
+    return notation.shortened_tax_ids(Tables(spark, data_dir).registry())
+
+
 def balance_continuity_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts whose opening balance is not the previous quarter's closing balance."""
     return accounts.continuity_breaks(Tables(spark, data_dir).ledger())

@@ -2,15 +2,16 @@
 
 Spark's CSV reader takes one header for all files, replaces bytes that are not UTF-8 and cannot
 split a file whose fields may hold line breaks. Deliveries differ in all three respects, so their
-text is taken apart with these expressions instead. Every pattern is possessive and runs in linear time.
+text is taken apart with these expressions instead. No pattern backtracks, so all run in linear time.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED = r'"((?:[^"]++|"")*+)"'
-_FIELD = rf'(?:{_QUOTED}|(?!"))(?:[^;\r\n]++|\r(?!\n))*+'
-_RECORD = rf"{_FIELD}(?:;{_FIELD})*+"
+_QUOTED = r'"((?:[^"]+|"")*+)"'
+# A quote opens a quoted field only at the start of a field. Anywhere else it is an ordinary character.
+_FROM_QUOTE = rf'(?<![^;\n]){_QUOTED}|(?<=[^;\n])"'
+_RECORD = rf'(?:[^"\r\n]+|{_FROM_QUOTE}|\r(?!\n))*+'
 _LINE_END = r"\r?\n"
 
 
@@ -19,7 +20,7 @@ def _for_dialect(pattern: str, tabs: Column) -> Column:
 
 
 def ends_inside_quotes(text: Column, tabs: Column) -> Column:
-    closed = _for_dialect(rf"\A{_RECORD}(?:{_LINE_END}{_RECORD})*+\z", tabs)
+    closed = _for_dialect(rf'\A(?:[^"]+|{_FROM_QUOTE})*+\z', tabs)
     return text.contains('"') & ~F.regexp_like(text, closed)
 
 
@@ -43,7 +44,7 @@ def records(text: Column, tabs: Column) -> Column:
 def fields(record: Column, tabs: Column) -> Column:
     """The fields of a record, still in their quotes."""
     separator = _for_dialect(";", tabs)
-    quoted = F.regexp_extract_all(F.concat(separator, record), _for_dialect(f";({_FIELD})", tabs))
+    quoted = F.regexp_extract_all(F.concat(separator, record), _for_dialect(f";((?:{_QUOTED})?+[^;]*)", tabs))
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, separator))
 
 

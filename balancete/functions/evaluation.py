@@ -1,8 +1,14 @@
 """Control over how often a costly expression runs, and what happens when it finds bad input."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# For functions that always build the same columns. Every step of an expression is a call into the
+# JVM, so building a large one again for each query or batch takes longer than running it on small input.
+built_once = cache
+
 
 def evaluated_once(**columns: Column) -> Column:
     """Select named columns so that later filters read them instead of computing them again.

@@ -4,6 +4,7 @@ Tables name a quarter by the text columns `ano` (`2024`) and `trimestre` (`3T`).
 """
 
 from collections.abc import Iterable
+from datetime import date
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -21,6 +22,10 @@ class Quarter(NamedTuple):
     ano: str
     trimestre: str
 
+    @classmethod
+    def containing(cls, day: date) -> "Quarter":
+        return cls(f"{day.year:04d}", f"{(day.month + 2) // 3}T")
+
     @property
     def folder(self) -> str:
         return f"{LANDING_FOLDER}/{self.ano}/{self.trimestre}/"

@@ -6,23 +6,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balancete.distributed.joins import Lookup, lookup_join
+from balancete.functions.evaluation import built_once
 from balancete.functions.money import total
-from balancete.functions.periods import quarter_index, quarter_index_of
+from balancete.functions.periods import Quarter
 from balancete.functions.tax_ids import is_valid_tax_id
 from balancete.operators import registry as registry_ops
-from balancete.schemas import FILING, INSURER_COLUMNS, LINE_KEY
+from balancete.schemas import FILING, INSURER_COLUMNS, LINE_KEY, QUARTER
 
 # What a row without a registry entry gets. Its other insurer columns stay null.
 _UNMATCHED = {"cnpj": "", "cnpj_invalido": True}
 
 
+@built_once
+def _has_invalid_tax_id() -> Column:
+    return ~is_valid_tax_id(F.col("cnpj"))
+
+
 def insurer_details(registry: DataFrame, columns: Sequence[str] = INSURER_COLUMNS) -> DataFrame:
     """The chosen columns of a cleaned registry, keyed as the ledger is.
 
     Tax ids are validated here, once per company and not once per ledger row.
     """
     if "cnpj_invalido" in columns:
-        registry = registry.withColumn("cnpj_invalido", ~is_valid_tax_id(F.col("cnpj")))
+        registry = registry.withColumn("cnpj_invalido", _has_invalid_tax_id())
     return registry.where(F.col("reg_op").isNotNull()).select(F.col("reg_op").alias("reg_ans"), *columns)
 
 
@@ -68,10 +74,12 @@ def count_facts(facts: DataFrame, where: Column | None = None) -> Column:
 def enrich_as_of(ledger: DataFrame, snapshots: DataFrame, columns: Sequence[str] = INSURER_COLUMNS) -> DataFrame:
     """Attach the registry as it stood in the last download made by the end of each row's quarter.
 
-    Each row works out its download from the list of dates, which turns the range join into an equal one.
+    Each quarter's download is worked out from the list of dates, which turns the range join into an equal one.
     """
-    made_in_time = F.filter(registry_ops.download_dates(snapshots), lambda day: quarter_index_of(day) <= quarter_index())
-    dated = ledger.withColumn("downloaded_on", F.array_max(made_in_time))
+    last_of_quarter = {Quarter.containing(day): day for day in registry_ops.download_dates(snapshots)}
+    period = F.concat(*QUARTER)
+    choices = (F.when(period >= "".join(quarter), day) for quarter, day in reversed(last_of_quarter.items()))
+    dated = ledger.withColumn("downloaded_on", F.coalesce(*choices, F.lit(None).cast("date")))
     insurers = insurer_details(registry_ops.clean(snapshots, per=["downloaded_on"]), ["downloaded_on", *columns])
     joined = lookup_join(dated, insurers, ["downloaded_on", "reg_ans"], "left", spread_by=LINE_KEY)
     return _fill_unmatched(dated, joined)

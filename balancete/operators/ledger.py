@@ -7,15 +7,23 @@ from pyspark.sql import functions as F
 
 from balancete.distributed.joins import lookup_join
 from balancete.functions.dates import parse_date
-from balancete.functions.evaluation import evaluated_once, or_fail
+from balancete.functions.evaluation import built_once, evaluated_once, or_fail
 from balancete.functions.money import parse_amount
 from balancete.functions.periods import folder_period, in_quarter_folder
 from balancete.functions.text import mentions_claims, null_if_empty
 from balancete.schemas import LINE_KEY, MONEY
 
 
-def _verdict(n_claims_lines: Column) -> Column:
-    return F.when(~in_quarter_folder(), "stray").when(n_claims_lines == 0, "rejected").otherwise("kept")
+@built_once
+def _verdict_columns() -> tuple[Column, ...]:
+    n_claims_lines = F.count_if(mentions_claims(F.col("descricao")))
+    verdict = F.when(~in_quarter_folder(), "stray").when(n_claims_lines == 0, "rejected").otherwise("kept")
+    return (
+        *(F.when(in_quarter_folder(), value).alias(name) for name, value in folder_period().items()),
+        F.count("*").alias("n_lines"),
+        n_claims_lines.alias("n_claims_lines"),
+        verdict.alias("verdict"),
+    )
 
 
 def file_verdicts(lines: DataFrame) -> DataFrame:
@@ -23,14 +31,7 @@ def file_verdicts(lines: DataFrame) -> DataFrame:
 
     Files elsewhere are `stray` and have no period; the others are `rejected`.
     """
-    counts = lines.groupBy("file_path").agg(
-        F.count("*").alias("n_lines"),
-        F.count_if(mentions_claims(F.col("descricao"))).alias("n_claims_lines"),
-    )
-    period = (F.when(in_quarter_folder(), value).alias(name) for name, value in folder_period().items())
-    return counts.select(
-        "file_path", *period, "n_lines", "n_claims_lines", _verdict(F.col("n_claims_lines")).alias("verdict")
-    )
+    return lines.groupBy("file_path").agg(*_verdict_columns())
 
 
 def files_not_kept(verdicts: DataFrame) -> DataFrame:
@@ -46,8 +47,8 @@ def kept_lines(lines: DataFrame, verdicts: DataFrame | None = None) -> DataFrame
     return lookup_join(lines, excluded, ["file_path"], "anti", spread_by=["line_no"]).withColumns(folder_period())
 
 
-def _with_amounts(lines: DataFrame) -> DataFrame:
-    """Add `opening`, `closing`, `expense` and `problem` beside the raw text."""
+@built_once
+def _amount_columns() -> tuple[Column, Column, Column]:
     opening, closing = F.col("opening"), F.col("closing")
     expense = (opening - closing).try_cast(MONEY)
     problem = (
@@ -58,7 +59,13 @@ def _with_amounts(lines: DataFrame) -> DataFrame:
     balances = evaluated_once(
         opening=parse_amount(F.col("vl_saldo_inicial")), closing=parse_amount(F.col("vl_saldo_final"))
     )
-    return lines.select("*", balances).withColumns({"expense": expense, "problem": problem})
+    return balances, expense.alias("expense"), problem.alias("problem")
+
+
+def _with_amounts(lines: DataFrame) -> DataFrame:
+    """Add `opening`, `closing`, `expense` and `problem` beside the raw text."""
+    balances, expense, problem = _amount_columns()
+    return lines.select("*", balances).select("*", expense, problem)
 
 
 def parse_values(lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -82,14 +89,9 @@ def parse_values(lines: DataFrame, strict: bool = False) -> DataFrame:
     return parsed.withColumns(typed).select(*lines.columns, "valor_despesas", "problem")
 
 
-def to_ledger(lines: DataFrame, keep: Sequence[str] = LINE_KEY) -> DataFrame:
-    """The ten ledger columns, after those in `keep`, of every usable line tagged with a quarter.
-
-    The expense is the opening minus the closing balance. A negative one is flagged, not dropped.
-    """
-    usable = _with_amounts(lines).where(F.col("problem").isNull())
-    return usable.select(
-        *keep,
+@built_once
+def _ledger_columns() -> tuple[Column, ...]:
+    return (
         parse_date(F.col("data")).alias("data"),
         null_if_empty("reg_ans").alias("reg_ans"),
         null_if_empty("cd_conta_contabil").alias("cd_conta_contabil"),
@@ -98,11 +100,19 @@ def to_ledger(lines: DataFrame, keep: Sequence[str] = LINE_KEY) -> DataFrame:
         F.col("closing").alias("vl_saldo_final"),
         F.col("expense").alias("valor_despesas"),
         (F.col("expense") < 0).alias("valor_suspeito"),
-        "ano",
-        "trimestre",
+        F.col("ano"),
+        F.col("trimestre"),
     )
 
 
+def to_ledger(lines: DataFrame, keep: Sequence[str] = LINE_KEY) -> DataFrame:
+    """The ten ledger columns, after those in `keep`, of every usable line tagged with a quarter.
+
+    The expense is the opening minus the closing balance. A negative one is flagged, not dropped.
+    """
+    return _with_amounts(lines).where(F.col("expense").isNotNull()).select(*keep, *_ledger_columns())
+
+
 def unusable_lines(lines: DataFrame) -> DataFrame:
     """The lines that `to_ledger` leaves out, with their raw text and their `problem`."""
     return _with_amounts(lines).where(F.col("problem").isNotNull()).select(*lines.columns, "problem")

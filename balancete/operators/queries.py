@@ -14,6 +14,11 @@ def parse_ledger_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select(*LINE_KEY, "data", "vl_saldo_inicial", "vl_saldo_final", "valor_despesas", "problem")
 
 
+def quarantined_ledger_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lines of kept files that cannot be converted, with the reason, to send back to their insurers."""
+    return ledger.unusable_lines(ledger.kept_lines(Tables(spark, data_dir).ledger_lines()))
+
+
 def clean_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recent registration of each tax id."""
     return Tables(spark, data_dir).registry()

@@ -1,12 +1,14 @@
 """The insurer registry: cleaning one download, merging two, and following many over time."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from balancete.distributed.ranking import first_per_group
 from balancete.functions.dates import parse_date
+from balancete.functions.evaluation import built_once
 from balancete.functions.tax_ids import digits_only, tax_id_verdict
 from balancete.functions.text import null_if_empty
 from balancete.schemas import RAW_REGISTRY_COLUMNS, REGISTRY_COLUMNS, REGISTRY_LIMITS
@@ -14,18 +16,24 @@ from balancete.schemas import RAW_REGISTRY_COLUMNS, REGISTRY_COLUMNS, REGISTRY_L
 TRACKED_COLUMNS = ["reg_op", "razao_social", "modalidade", "uf"]
 
 
-def normalize(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Every row under the published names, with a tax id of digits, a typed date and no empty text."""
+@built_once
+def _normalized_columns() -> tuple[Column, ...]:
     columns = {name: null_if_empty(source) for name, source in zip(REGISTRY_COLUMNS, RAW_REGISTRY_COLUMNS)}
     columns["cnpj"] = digits_only(F.col("cnpj"))
     columns["data_registro_ans"] = parse_date(F.col("data_registro_ans"))
-    return raw.select(*keep, *(column.alias(name) for name, column in columns.items()))
+    return tuple(column.alias(name) for name, column in columns.items())
+
+
+def normalize(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every row under the published names, with a tax id of digits, a typed date and no empty text."""
+    return raw.select(*keep, *_normalized_columns())
 
 
-def most_recent_first() -> list[Column]:
+@built_once
+def most_recent_first() -> tuple[Column, ...]:
     """The order of one tax id's rows. All columns take part, so that row order never decides."""
     ties = (F.asc_nulls_last(name) for name in REGISTRY_LIMITS if name != "cnpj")
-    return [F.desc_nulls_last("data_registro_ans"), *ties]
+    return F.desc_nulls_last("data_registro_ans"), *ties
 
 
 def clean(raw: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -69,14 +77,13 @@ def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     ).select("row.*", "outcome", "n_changed")
 
 
-def download_dates(snapshots: DataFrame) -> Column:
-    """The dates of all downloads as a constant, sorted array. It has at most one element per day."""
-    days = snapshots.agg(F.array_sort(F.collect_set(F.col("downloaded_on").cast("string")))).first()[0]
-    return F.lit(days).cast("array<date>")
+def download_dates(snapshots: DataFrame) -> list[date]:
+    """The dates of all downloads, oldest first. There is at most one per day."""
+    return sorted(row.downloaded_on for row in snapshots.select("downloaded_on").distinct().collect())
 
 
 def latest_download(snapshots: DataFrame) -> DataFrame:
-    return snapshots.where(F.col("downloaded_on") == F.array_max(download_dates(snapshots))).drop("downloaded_on")
+    return snapshots.where(F.col("downloaded_on").isin(download_dates(snapshots)[-1:])).drop("downloaded_on")
 
 
 def history(snapshots: DataFrame) -> DataFrame:
@@ -85,7 +92,7 @@ def history(snapshots: DataFrame) -> DataFrame:
     A version lasts while the company appears unchanged in consecutive downloads. `valid_to` is
     exclusive, and null for a version in the newest download.
     """
-    dates = download_dates(snapshots)
+    dates = F.lit(download_dates(snapshots)).cast("array<date>")
     entries = (
         clean(snapshots, per=["downloaded_on"])
         .where(F.col("cnpj") != "")

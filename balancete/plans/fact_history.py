@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from balancete.distributed.joins import lookup_join, measure
+from balancete.distributed.joins import lookup_join
 from balancete.distributed.scratch import materialize
 from balancete.functions.money import or_zero, total
 from balancete.functions.periods import Quarter, quarters_of, under_folders
@@ -67,14 +67,15 @@ def backfill(store: Store, lines: DataFrame, registry: DataFrame, quarters_per_s
     A quarter's rows and that record are published together, so the job can be stopped at any point
     and started again. Each step reads only its own quarters' part of the input.
     """
-    finished = [Quarter(*period) for period in store.latest().notes.get("finished_quarters", [])]
+    state = store.latest()
+    finished = [Quarter(*period) for period in state.notes.get("finished_quarters", [])]
     verdicts = materialize(ledger.file_verdicts(lines.where(~under_folders(finished))))
     waiting = quarters_of(verdicts.where(F.col("verdict") == "kept"))
-    if not waiting:
+    if not waiting and FACTS in state.tables:
         return []
-    insurers = measure(enrichment.insurer_details(registry))
-    facts = enrichment.enrich(ledger.to_ledger(ledger.kept_lines(lines, verdicts)), insurers)
-    for first in range(0, len(waiting), quarters_per_step):
+    facts = enrichment.enrich(ledger.to_ledger(ledger.kept_lines(lines, verdicts)), enrichment.insurer_details(registry))
+    # Without any quarter, one empty step still creates the table.
+    for first in range(0, max(len(waiting), 1), quarters_per_step):
         step = waiting[first : first + quarters_per_step]
         with store.publication() as publication:
             _write(publication, facts.where(under_folders(step)), append=False)

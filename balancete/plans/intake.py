@@ -9,6 +9,7 @@ from balancete.schemas import LEDGER_FIELDS, QUARTER
 from balancete.sinks.layout import BY_QUARTER, FLAT, Layout
 from balancete.sinks.store import Store
 from balancete.sources import archives, landing, listings
+from balancete.sources.folders import lie_under
 
 MANIFEST = "download_manifest"
 ARCHIVE_MEMBERS = "archive_members"
@@ -27,30 +28,33 @@ def plan_downloads(pages: DataFrame, store: Store, n_archives: int = 3) -> DataF
 def unpack_archives(files: DataFrame, out_dir: str, store: Store) -> DataFrame:
     """Unpack every archive under `out_dir`, and store what came out and which archives are damaged.
 
-    With the landing folder as `out_dir`, each archive unpacks beside itself. Archives stay in place.
+    The landing folder itself is refused: members would overwrite landed files, and an archive inside
+    an archive would count as landed the next time.
     """
-    return store.save(ARCHIVE_MEMBERS, archives.extract(files, Folder(store.spark, out_dir).uri))
+    out_uri = Folder(store.spark, out_dir).uri
+    if lie_under(files, out_uri):
+        raise ValueError(f"{out_dir} is the landing folder. Unpack into another one.")
+    return store.save(ARCHIVE_MEMBERS, archives.extract(files, out_uri))
 
 
 def _store_delivery(delivery: landing.Delivery, lines: DataFrame, store: Store, layout: Layout = FLAT) -> DataFrame:
     with store.publication() as publication:
-        publication.replace(RAW_LEDGER, lines, layout)
+        publication.replace_with_quarantine(RAW_LEDGER, OVERLONG_RECORDS, lines, landing.OVERLONG, layout)
         publication.replace(FILES, delivery.report())
-        publication.replace(OVERLONG_RECORDS, delivery.overlong_records())
     return publication.read(RAW_LEDGER)
 
 
 def store_tree(files: DataFrame, store: Store) -> DataFrame:
     """Store the records of all ledgers in quarter folders, packed or loose, with a report on every file."""
     delivery = landing.open_tree(files)
-    lines = delivery.lines().withColumns(folder_period()).select("file_path", *QUARTER, *LEDGER_FIELDS)
+    lines = delivery.lines().withColumns(folder_period()).select("file_path", *QUARTER, *LEDGER_FIELDS, landing.OVERLONG)
     return _store_delivery(delivery, lines, store, BY_QUARTER)
 
 
 def store_loose_files(files: DataFrame, pattern: str, store: Store) -> DataFrame:
     """Store the records of the loose files that match `pattern`, wherever they lie, with the same report."""
     delivery = landing.open_files(files, pattern)
-    return _store_delivery(delivery, delivery.lines().select("file_path", *LEDGER_FIELDS), store)
+    return _store_delivery(delivery, delivery.lines().select("file_path", *LEDGER_FIELDS, landing.OVERLONG), store)
 
 
 def profile_headers(files: DataFrame, store: Store) -> DataFrame:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balancete.distributed.scratch import materialize
+from balancete.distributed.scratch import materialize, scratch_table
 from balancete.functions.periods import in_quarter_folder, under_folders
 from balancete.operators import enrichment, ledger, summary
 from balancete.operators import registry as registry_ops
@@ -37,12 +37,13 @@ class GatedDelivery:
 
 def gate_delivery(delivery: landing.Delivery) -> GatedDelivery:
     """Apply the claims gate. In the report on the files, `read` becomes `kept` or `rejected`."""
-    lines = delivery.lines()
+    records, is_overlong = scratch_table(delivery.lines()), F.col(landing.OVERLONG).isNotNull()
+    lines = records.where(~is_overlong).drop(landing.OVERLONG)
     verdicts = materialize(ledger.file_verdicts(lines))
     status = F.when(F.col("status") == "read", F.coalesce("verdict", F.lit("rejected"))).otherwise(F.col("status"))
     report = delivery.report()
     files = report.join(verdicts, "file_path", "left").withColumn("status", status).select(*report.columns)
-    return GatedDelivery(ledger.kept_lines(lines, verdicts), delivery.overlong_records(), files)
+    return GatedDelivery(ledger.kept_lines(lines, verdicts), records.where(is_overlong), files)
 
 
 def newest_delivery(files: DataFrame, n_quarters: int = 3) -> GatedDelivery:

@@ -102,7 +102,7 @@ def publish_files(store: Store, paths: Mapping[str, str]) -> Snapshot:
 
 def publish(store: Store, sources: Mapping[str, DataFrame]) -> Snapshot:
     """Export the named tables' rows to a staging folder, load them from there, and remove the folder."""
-    with store.folder.temporary("staging") as staging:
+    with store.root.temporary("staging") as staging:
         staged = {}
         for table, rows in sources.items():
             write_csv(rows.select(*STAGING_SCHEMAS[table].names), staging / table)

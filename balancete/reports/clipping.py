@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from balancete.distributed.scratch import materialize
+from balancete.functions.evaluation import built_once
 from balancete.functions.money import share
 from balancete.schemas import QUARTER
 
@@ -44,9 +45,10 @@ def _per_quarter(values: dict[int, int]) -> Column:
     return F.str_to_map(F.lit(text or None)).cast(f"map<int,{_CENTS}>")[F.col("periodo")]
 
 
-def _describe(totals: DataFrame) -> dict[int, _Kept]:
+@built_once
+def _sums() -> tuple[Column, ...]:
     high, low = F.col("high"), F.col("low")
-    sums = totals.groupBy("periodo").agg(
+    return (
         F.count("*").alias("n"),
         F.sum("cents").alias("total"),
         F.min("cents").alias("lowest"),
@@ -55,7 +57,10 @@ def _describe(totals: DataFrame) -> dict[int, _Kept]:
         F.sum(high * low).alias("high_low"),
         F.sum(low * low).alias("low_low"),
     )
-    return {row.periodo: _Kept.from_row(row) for row in sums.collect()}
+
+
+def _describe(totals: DataFrame) -> dict[int, _Kept]:
+    return {row.periodo: _Kept.from_row(row) for row in totals.groupBy("periodo").agg(*_sums()).collect()}
 
 
 def clipped_means(totals: DataFrame, deviations: int = 3) -> DataFrame:

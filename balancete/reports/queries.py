@@ -30,6 +30,16 @@ def count_insurers_above_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarters.count_above_mean(insurer_quarter_totals(spark, data_dir))
 
 
+def insurer_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every named insurer's first and last quarter: the table behind the growth report."""
+    return growth.first_and_last(_quarterly_totals(spark, data_dir).dropna(subset="razao_social"), ["razao_social"])
+
+
+def insurer_state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every insurer's total in every state: the table behind the state report."""
+    return states.insurer_state_totals(_by_name_and_state(spark, data_dir))
+
+
 def insurer_quarter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each insurer's total per quarter beside the quarter's mean."""
     return quarters.against_quarter_mean(_quarterly_totals(spark, data_dir))

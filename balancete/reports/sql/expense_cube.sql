@@ -4,3 +4,4 @@ SELECT grouping(uf, modalidade, periodo)::INT AS rolled_up, uf, modalidade, peri
        sum(valor_despesas)::DECIMAL(25, 2) AS total_despesas, total_despesas::DOUBLE / n_insurers AS media_por_operadora
 FROM (SELECT *, ano::INT * 10 + trimestre[1]::INT AS periodo FROM enrich_expenses)
 GROUP BY CUBE (uf, modalidade, periodo)
+HAVING n_rows > 0

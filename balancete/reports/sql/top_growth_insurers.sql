@@ -1,12 +1,2 @@
 -- The five names that grew most from their first quarter to their last.
-WITH series AS (
-    SELECT razao_social, list(total_trimestre ORDER BY periodo) AS totals
-    FROM insurer_quarter_totals
-    WHERE razao_social IS NOT NULL
-    GROUP BY razao_social
-)
-SELECT razao_social, 100 * (totals[-1] - totals[1])::DOUBLE / totals[1] AS crescimento_percentual
-FROM series
-WHERE totals[1] > 0
-ORDER BY 2 DESC, 1
-LIMIT 5
+SELECT razao_social, crescimento_percentual FROM insurer_growth WHERE despesa_inicial > 0 ORDER BY 2 DESC, 1 LIMIT 5

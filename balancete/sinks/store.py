@@ -17,9 +17,11 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
+from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,6 +32,12 @@ from balancete.functions.periods import Quarter
 from balancete.sinks.csv_files import write_csv
 from balancete.sinks.layout import BY_QUARTER, FLAT, Layout
 
+_WRITES_AT_ONCE = 4
+
+
+class NotPublished(LookupError):
+    """A table or export was asked for that the store does not hold."""
+
 
 def _quarter_of(folder: str) -> Quarter:
     match = re.search(r"/ano=([^/]+)/trimestre=([^/]+)$", folder)
@@ -38,146 +46,182 @@ def _quarter_of(folder: str) -> Quarter:
     return Quarter(*match.groups())
 
 
+def _new_load() -> str:
+    return f"data/load={uuid.uuid4().hex}"
+
+
 class Snapshot:
     """The tables, exports and notes of one manifest."""
 
-    def __init__(self, folder: Folder, version: int):
-        self.folder = folder
+    def __init__(self, root: Folder, version: int):
+        manifest = json.loads(root.read_text(f"manifests/{version:08d}.json")) if version else {}
+        self.root = root
         self.version = version
-        manifest = json.loads(folder.read_text(f"manifests/{version:08d}.json")) if version else {}
-        self.tables: dict[str, dict] = manifest.get("tables", {})
-        self.exports: dict[str, str] = manifest.get("exports", {})
-        self.notes: dict[str, object] = manifest.get("notes", {})
+        self.tables = {name: StructType.fromJson(schema) for name, schema in manifest.get("schemas", {}).items()}
+        self.notes: dict = manifest.get("notes", {})
+        self._folders: dict[str, list[str]] = manifest.get("folders", {})
+        self._exports: dict[str, str] = manifest.get("exports", {})
 
     def read(self, name: str, quarters: Collection[Quarter] | None = None) -> DataFrame:
         """A table, or only some of its quarters. Later publications do not affect the result."""
-        folders = self.tables[name]["folders"]
-        return self._scan(name, [part for part in folders if quarters is None or _quarter_of(part) in quarters])
+        wanted = [folder for folder in self.folders(name) if quarters is None or _quarter_of(folder) in quarters]
+        return self._scan(name, wanted)
 
     def read_with(self, name: str, rows: DataFrame, quarters: Collection[Quarter] | None = None) -> DataFrame:
         """`rows` together with the stored ones, if the table exists yet."""
-        return self.read(name, quarters).unionByName(rows) if name in self.tables else rows
+        return rows.unionByName(self.read(name, quarters)) if name in self.tables else rows
 
-    def quarters(self, name: str) -> list[Quarter]:
-        """The quarters in which a table has rows, oldest first."""
-        return sorted({_quarter_of(part) for part in self._folders(name)})
+    def folders(self, name: str) -> list[str]:
+        """The folders that hold a table's files, relative to the root."""
+        return self._folders.get(name, [])
 
     def export_path(self, name: str) -> str:
-        return self.folder / self.exports[name]
+        if name not in self._exports:
+            raise NotPublished(f"No export {name} has been published in {self.root.uri}.")
+        return self.root / self._exports[name]
 
     def register_views(self) -> None:
         """Make every table available to this session's SQL under its name."""
         for name in self.tables:
             self.read(name).createOrReplaceTempView(name)
 
-    def _folders(self, name: str) -> list[str]:
-        return self.tables[name]["folders"] if name in self.tables else []
+    def manifest(self) -> dict:
+        return {
+            "schemas": {name: schema.jsonValue() for name, schema in self.tables.items()},
+            "folders": {name: self.folders(name) for name in self.tables},
+            "exports": self._exports,
+            "notes": self.notes,
+        }
 
     def _scan(self, name: str, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(self.tables[name]["schema"])
-        reader = self.folder.spark.read.schema(StructType(list(schema)).add("load", "string").add("table", "string"))
+        if name not in self.tables:
+            raise NotPublished(f"No table {name} has been published in {self.root.uri}.")
+        schema = self.tables[name]
+        reader = self.root.spark.read.schema(StructType(list(schema)).add("load", "string").add("table", "string"))
         if folders:
-            reader.option("basePath", self.folder / "data")
-        return reader.parquet(*(self.folder / part for part in folders)).select(*schema.names)
+            reader.option("basePath", self.root / "data")
+        return reader.parquet(*(self.root / folder for folder in folders)).select(*schema.names)
 
 
 class Publication(Snapshot):
-    """The next state of a store. It reads its own writes; nobody else sees them until it is complete."""
+    """The next state of a store. It reads its own writes; nobody else sees them until it is complete.
+
+    Writes run side by side, so a small quarantine uses the cores that a large table leaves idle.
+    Reading a table waits for its write.
+    """
 
-    def __init__(self, folder: Folder, version: int):
-        super().__init__(folder, version)
-        self._inherited = {part for name in self.tables for part in self._folders(name)}
+    def __init__(self, root: Folder, version: int, writers: Executor):
+        super().__init__(root, version)
+        self._writers = writers
+        self._writes: list[Future] = []
+        self._new_folders: dict[str, Future] = {}
+
+    def folders(self, name: str) -> list[str]:
+        return self._new_folders[name].result() if name in self._new_folders else super().folders(name)
 
     def read_added(self, name: str) -> DataFrame:
         """Only the rows that this publication has written to a table."""
-        return self._scan(name, [part for part in self._folders(name) if part not in self._inherited])
+        return self._scan(name, sorted(set(self.folders(name)) - set(super().folders(name))))
 
     def replace(self, name: str, rows: DataFrame, layout: Layout = FLAT) -> None:
         """Make `rows` the whole table."""
-        self._set(name, rows.schema, self._write(name, rows, layout))
+        self._set(name, rows.schema, lambda: self._write(name, rows, layout))
 
     def append(self, name: str, rows: DataFrame, layout: Layout = FLAT) -> None:
         """Add `rows` to a table, which is created if it is absent."""
-        rows = self._matched(name, rows)
-        self._set(name, rows.schema, self._folders(name) + self._write(name, rows, layout))
+        rows, earlier = self._matched(name, rows), self.folders(name)
+        self._set(name, rows.schema, lambda: earlier + self._write(name, rows, layout))
 
     def replace_quarters(
         self, name: str, rows: DataFrame, quarters: Collection[Quarter] = (), layout: Layout = BY_QUARTER
     ) -> None:
         """Replace every quarter that occurs in `rows` or is named in `quarters`; keep the others."""
-        rows = self._matched(name, rows)
-        written = self._write(name, rows, layout)
-        replaced = {*quarters, *map(_quarter_of, written)}
-        kept = [part for part in self._folders(name) if _quarter_of(part) not in replaced]
-        self._set(name, rows.schema, kept + written)
+        rows, earlier = self._matched(name, rows), self.folders(name)
+
+        def write() -> list[str]:
+            written = self._write(name, rows, layout)
+            replaced = {*quarters, *map(_quarter_of, written)}
+            return [folder for folder in earlier if _quarter_of(folder) not in replaced] + written
+
+        self._set(name, rows.schema, write)
 
     def replace_with_quarantine(
         self, name: str, quarantine: str, rows: DataFrame, reason: str, layout: Layout = FLAT
     ) -> None:
         """In one pass, make the rows whose `reason` is null the table `name` and the others `quarantine`."""
-        load = self._new_load()
+        load = _new_load()
         routed = rows.withColumn("table", F.when(F.col(reason).isNull(), name).otherwise(quarantine))
-        layout.write(routed, self.folder / load, outer_folders=["table"])
-        self._set(name, rows.drop(reason).schema, self._leaves(load, name, layout))
-        self._set(quarantine, rows.schema, self._leaves(load, quarantine, layout))
+        write = self._start(lambda: layout.write(routed, self.root / load, outer_folders=["table"]))
+
+        def written(table: str) -> list[str]:
+            write.result()
+            return self._leaves(load, table, layout)
+
+        self._set(name, rows.drop(reason).schema, lambda: written(name))
+        self._set(quarantine, rows.schema, lambda: written(quarantine))
 
     def export(self, name: str, rows: DataFrame, compressed: bool = False) -> None:
         """Make `rows` the current CSV export of that name."""
-        folder = f"exports/{name}/{uuid.uuid4().hex}"
-        write_csv(rows, self.folder / folder, compressed)
-        self.exports[name] = folder
+        folder = self._exports[name] = f"exports/{name}/{uuid.uuid4().hex}"
+        self._start(lambda: write_csv(rows, self.root / folder, compressed))
+
+    def wait(self) -> None:
+        """Return once all writes have succeeded, or raise the first one's failure."""
+        for write in self._writes:
+            write.result()
+
+    def _start(self, write: Callable) -> Future:
+        self._writes.append(self._writers.submit(inheritable_thread_target(self.root.spark)(write)))
+        return self._writes[-1]
+
+    def _set(self, name: str, schema: StructType, write: Callable[[], list[str]]) -> None:
+        self.tables[name] = schema
+        self._new_folders[name] = self._start(write)
 
     def _matched(self, name: str, rows: DataFrame) -> DataFrame:
         """`rows` in the column order of the table they are added to, whose names and types they must have."""
-        if name not in self.tables:
-            return rows
-        schema = StructType.fromJson(self.tables[name]["schema"])
+        schema = self.tables.get(name, rows.schema)
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
             raise ValueError(f"{name} is {schema.simpleString()}, but got {rows.schema.simpleString()}.")
-        return rows.select(*schema.names)
+        return rows if rows.columns == schema.names else rows.select(*schema.names)
 
     def _write(self, name: str, rows: DataFrame, layout: Layout) -> list[str]:
-        load = self._new_load()
-        layout.write(rows, self.folder / f"{load}/table={name}")
+        load = _new_load()
+        layout.write(rows, self.root / f"{load}/table={name}")
         return self._leaves(load, name, layout)
 
-    @staticmethod
-    def _new_load() -> str:
-        return f"data/load={uuid.uuid4().hex}"
-
     def _leaves(self, load: str, name: str, layout: Layout) -> list[str]:
         """The folders in which a load put files of a table."""
-        leaves = [f"{load}/{child}" for child in self.folder.names(load) if child == f"table={name}"]
+        leaves = [f"{load}/{child}" for child in self.root.names(load) if child == f"table={name}"]
         for _ in layout.folders:
-            leaves = [f"{leaf}/{child}" for leaf in leaves for child in self.folder.names(leaf)]
+            leaves = [f"{leaf}/{child}" for leaf in leaves for child in self.root.names(leaf)]
         return leaves
 
-    def _set(self, name: str, schema: StructType, folders: list[str]) -> None:
-        self.tables[name] = {"schema": schema.jsonValue(), "folders": folders}
-
 
 class Store:
     """An output folder on storage that the whole cluster shares."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.folder = Folder(spark, root)
+        self.root = Folder(spark, root)
 
     def version(self) -> int:
         """The number of publications so far."""
-        return max((int(name.removesuffix(".json")) for name in self.folder.names("manifests")), default=0)
+        return max((int(name.removesuffix(".json")) for name in self.root.names("manifests")), default=0)
 
     def latest(self) -> Snapshot:
-        return Snapshot(self.folder, self.version())
+        return Snapshot(self.root, self.version())
 
     def read(self, name: str, quarters: Collection[Quarter] | None = None) -> DataFrame:
         return self.latest().read(name, quarters)
 
     @contextmanager
     def publication(self) -> Iterator[Publication]:
-        """Publish everything written in the block when it ends, or nothing if it fails."""
-        publication = Publication(self.folder, self.version())
-        yield publication
+        """Publish everything written in the block when it ends, or nothing if any of it fails."""
+        with ThreadPoolExecutor(_WRITES_AT_ONCE) as writers:
+            publication = Publication(self.root, self.version(), writers)
+            yield publication
+            publication.wait()
         self.commit(publication, publication.version + 1)
 
     def save(self, name: str, rows: DataFrame, layout: Layout = FLAT) -> DataFrame:
@@ -188,11 +232,10 @@ class Store:
 
     def restore(self, version: int) -> None:
         """Publish an earlier state again. No data is copied."""
-        self.commit(Snapshot(self.folder, version), self.version() + 1)
+        self.commit(Snapshot(self.root, version), self.version() + 1)
 
     def commit(self, state: Snapshot, version: int) -> None:
-        manifest = {"tables": state.tables, "exports": state.exports, "notes": state.notes}
-        self.folder.create_text(f"manifests/{version:08d}.json", json.dumps(manifest))
+        self.root.create_text(f"manifests/{version:08d}.json", json.dumps(state.manifest()))
 
 
 def scratch_store(spark: SparkSession) -> Store:

@@ -47,7 +47,8 @@ def read_blocks(files: DataFrame, ledger_pattern: str, unpack: bool, block_bytes
 
     `kind` is `ledger`, `archive` or `other`. A file that cannot be decoded has `damage` and no text.
     """
-    can_seek = F.lit("location" in files.columns) & path_matches(ledger_pattern) & ~F.col("file_path").endswith(".xlsx")
+    in_storage = "location" in files.columns
+    can_seek = F.lit(in_storage) & path_matches(ledger_pattern) & ~F.col("file_path").endswith(".xlsx")
     last_byte = F.greatest(F.col("n_bytes") - 1, F.lit(0))
     starts = F.when(can_seek, F.sequence(F.lit(0), last_byte, F.lit(block_bytes).cast("long")))
     pieces = files.select("*", F.explode_outer(starts).alias("start")).withColumn(
@@ -56,6 +57,9 @@ def read_blocks(files: DataFrame, ledger_pattern: str, unpack: bool, block_bytes
     is_ledger = re.compile(ledger_pattern, re.DOTALL)
     read = partial(_read_piece, is_ledger=is_ledger, unpack=unpack, block_bytes=block_bytes)
     blocks = flat_map_rows(spread_files(pieces, "file_path", "start"), read, _BLOCKS)
+    if unpack or not in_storage:
+        # A member, or a file kept in a table, comes out of a single task however large it is.
+        blocks = blocks.hint("rebalance", *_BLOCK_KEY)
     blocks = materialize(blocks.withColumn("text", F.col("text").cast("string")))
     return blocks if blocks.where(F.col("block_no") > 0).isEmpty() else _mend_records(blocks)
 

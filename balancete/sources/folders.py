@@ -83,6 +83,13 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def lie_under(files: DataFrame, root_uri: str) -> bool:
+    """Whether `root_uri` is the root of the tree that the files were listed from."""
+    if "location" not in files.columns:
+        return False
+    return any(file.location == f"{root_uri}/{file.file_path}" for file in files.take(1))
+
+
 def spread_files(files: DataFrame, *keys: str) -> DataFrame:
     """Share files out over as many tasks as their bytes call for.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from balancete.distributed.joins import Lookup, lookup_join, measure
 from balancete.distributed.ranking import first_per_group, running_sums
 from balancete.functions import delimited
-from balancete.functions.evaluation import evaluated_once
+from balancete.functions.evaluation import built_once, evaluated_once
 from balancete.functions.periods import (
     QUARTER_FOLDER_PATTERN,
     Quarter,
@@ -17,7 +17,7 @@ from balancete.functions.periods import (
     path_matches,
     under_folders,
 )
-from balancete.functions.text import header_key, null_if_empty
+from balancete.functions.text import header_key
 from balancete.schemas import LEDGER_FIELDS, QUARTER
 from balancete.sources import archives
 from balancete.sources.blocks import BLOCK_BYTES, COPY_KEY, read_blocks, uses_tabs
@@ -26,6 +26,8 @@ TEXT_FILES = r".*\.(?:csv|txt)"
 WORKBOOKS = r".*\.xlsx"
 QUARTER_LEDGERS = QUARTER_FOLDER_PATTERN + r"[^/]*\.(?:csv|txt|xlsx)"
 
+OVERLONG = "overlong_record"
+
 _FIELD_KEYS = {field: field.replace("_", "") for field in LEDGER_FIELDS}
 
 
@@ -43,14 +45,10 @@ class Delivery:
     def lines(self) -> DataFrame:
         """The six ledger fields of every record, found by header name. Absent and empty ones are null.
 
-        `line_no` identifies a record within its file and follows the file's order, with gaps.
+        `line_no` identifies a record within its file and follows the file's order, with gaps. A record
+        with more fields than its header has its raw text in `overlong_record`, and must be set aside.
         """
-        values = (self._value(F.col("slots")[at]).alias(field) for at, field in enumerate(LEDGER_FIELDS))
-        return self._fitting_records().select(*COPY_KEY, "line_no", *values)
-
-    def overlong_records(self) -> DataFrame:
-        """The raw text of records with more fields than their header, which `lines` leaves out."""
-        return self._records().where(F.size("fields") > F.size("names")).select(*COPY_KEY, "line_no", "record")
+        return self._records().select(*COPY_KEY, "line_no", *_line_columns())
 
     def header_profile(self) -> DataFrame:
         """Per header name, known or not, its files, spellings and values. `dropped` marks the useless ones."""
@@ -72,26 +70,37 @@ class Delivery:
 
     def combined(self, column_names: list[str]) -> DataFrame:
         """The records of all files under the given normalised header names."""
-        values = (self._value(_slot(name)).alias(name) for name in column_names)
+        values = (_value(_slot(name)).alias(name) for name in column_names)
         return self._fitting_records().select("file_path", *values)
 
-    @staticmethod
-    def _value(slot: Column) -> Column:
-        return null_if_empty(delimited.unquote(F.get("fields", slot)))
-
     def _fitting_records(self) -> DataFrame:
         return self._records().where(F.size("fields") <= F.size("names"))
 
     def _records(self) -> DataFrame:
         blocks = lookup_join(self.blocks, self.copies, COPY_KEY, spread_by=["block_no"])
         is_header = (F.col("block_no") == F.col("header_block")) & (F.col("position") == 0)
-        return (
-            blocks.where(F.col("status") == "read")
-            .select("*", F.posexplode(delimited.records(F.col("text"), uses_tabs())).alias("position", "record"))
-            .where(~is_header)
-            .withColumn("line_no", F.shiftleft("block_no", 32) + F.col("position"))
-            .select("*", evaluated_once(fields=delimited.fields(F.col("record"), uses_tabs())))
-        )
+        records, fields, line_no = _record_columns()
+        return blocks.where(F.col("status") == "read").select("*", records).where(~is_header).select("*", fields, line_no)
+
+
+@built_once
+def _record_columns() -> tuple[Column, Column, Column]:
+    return (
+        F.posexplode(delimited.records(F.col("text"), uses_tabs())).alias("position", "record"),
+        evaluated_once(fields=delimited.fields(F.col("record"), uses_tabs())),
+        (F.shiftleft("block_no", 32) + F.col("position")).alias("line_no"),
+    )
+
+
+@built_once
+def _line_columns() -> tuple[Column, ...]:
+    values = (_value(F.col("slots")[at]).alias(field) for at, field in enumerate(LEDGER_FIELDS))
+    return *values, F.when(F.size("fields") > F.size("names"), F.col("record")).alias(OVERLONG)
+
+
+def _value(slot: Column) -> Column:
+    field = F.get("fields", slot)
+    return F.when(~field.isin("", '""'), delimited.unquote(field))
 
 
 def _slot(name: str) -> Column:
@@ -99,21 +108,22 @@ def _slot(name: str) -> Column:
     return (F.array_position("names", name) - 1).cast("int")
 
 
-def _judge_copies(blocks: DataFrame) -> DataFrame:
-    """Per path the copy that counts, with its header and whether it can be read.
-
-    A member replaces a loose file, and the greatest archive path wins among members.
-    """
+@built_once
+def _block_findings() -> tuple[Column, ...]:
     text = F.col("text")
-    findings = blocks.select(
-        *COPY_KEY,
-        "kind",
-        "damage",
-        "block_no",
+    return (
         F.is_valid_utf8(text).alias("is_utf8"),
         delimited.ends_inside_quotes(text, uses_tabs()).alias("is_open"),
         delimited.first_record(text, uses_tabs()).alias("record"),
     )
+
+
+def _judge_copies(blocks: DataFrame) -> DataFrame:
+    """Per path the copy that counts, with its header and whether it can be read.
+
+    A member replaces a loose file, and the greatest archive path wins among members.
+    """
+    findings = blocks.select(*COPY_KEY, "kind", "damage", "block_no", *_block_findings())
     copies = findings.groupBy(*COPY_KEY, "kind", "damage").agg(
         F.bool_and("is_utf8").alias("is_utf8"),
         F.bool_or("is_open").alias("is_open"),

@@ -11,6 +11,16 @@ def extract_listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.extract_links(Tables(spark, data_dir).listing_pages())
 
 
+def latest_listing_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's latest year folder."""
+    return listings.latest_years(extract_listing_links(spark, data_dir))
+
+
+def landing_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of every landed file and archive member, and why one cannot be read."""
+    return landing.open_tree(Tables(spark, data_dir).landing_files()).report()
+
+
 def latest_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loose ledger files, newest first, with the newest three selected."""
     return landing.by_recency(Tables(spark, data_dir).landing_files())

@@ -51,5 +51,5 @@ def publish_batches(
             apply(batch, publication)
             publication.notes["batch_id"] = batch_id
 
-    writer = stream.writeStream.foreachBatch(publish).option("checkpointLocation", store.folder / "progress")
+    writer = stream.writeStream.foreachBatch(publish).option("checkpointLocation", store.root / "progress")
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()

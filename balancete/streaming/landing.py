@@ -27,6 +27,9 @@ from balancete.sources.blocks import COPY_KEY
 from balancete.streaming.batches import folder_reader, publish_batches
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_FILE_TOTALS = (
+    "file_path string, ano string, trimestre string, n_rows long, n_quarantined long, total_despesas decimal(25,2)"
+)
 
 
 def ingest(landing_dir: str, store: Store, interval: str | None = None) -> StreamingQuery:
@@ -65,7 +68,9 @@ def current_ledger(state: Snapshot) -> DataFrame:
 
 
 def file_totals(state: Snapshot) -> DataFrame:
-    """Per kept file, its stored rows, its quarantined lines and its expense."""
+    """Per kept file, its stored rows, its quarantined lines and its expense. Empty until a file has landed."""
+    if FILES not in state.tables:
+        return state.root.spark.createDataFrame([], _FILE_TOTALS)
     rows = state.read(LEDGER).groupBy(*COPY_KEY).agg(F.count("*").alias("n_rows"), total().alias("total_despesas"))
     quarantined = state.read(UNUSABLE_LINES).groupBy(*COPY_KEY).agg(F.count("*").alias("n_quarantined"))
     figures = (or_zero(name).alias(name) for name in ("n_rows", "n_quarantined", "total_despesas"))
