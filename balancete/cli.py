@@ -82,6 +82,12 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
     landing.ingest(options.landing, Store(spark, options.out), options.every).awaitTermination()
 
 
+def unused(spark: SparkSession, options: Namespace) -> None:
+    """List the subfolders of an output folder that its current tables and exports no longer use."""
+    for folder in Store(spark, options.out).unused_folders():
+        print(folder)
+
+
 def _positive(text: str) -> int:
     if not text.isdecimal() or int(text) < 1:
         raise argparse.ArgumentTypeError("must be a whole number above zero")
@@ -105,6 +111,7 @@ def _parser() -> argparse.ArgumentParser:
     add(publish, "run", "registry", "warehouse")
     add(report, "warehouse")
     add(sql, "out", "statement")
+    add(unused, "out")
     add(backfill, "data", "out")
     add(ingest, "landing", "out").add_argument("--every", help="keep watching at this interval, such as '5 minutes'")
     return parser

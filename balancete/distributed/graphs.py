@@ -43,7 +43,8 @@ def components(shared: DataFrame) -> DataFrame:
     for step in count():
         hashed = edges.hint("rebalance", "a").withColumns({f"hash_{end}": F.xxhash64(end, F.lit(step)) for end in "ab"})
         stars = scratch_table(hashed.mapInPandas(_merge_locally, "node string, root string, root_hash long"))
-        parents = materialize(stars.groupBy("node").agg(F.min(F.struct("root_hash", "root"))["root"].alias("component")))
+        lowest_root = F.min(F.struct("root_hash", "root"))["root"]
+        parents = materialize(stars.groupBy("node").agg(lowest_root.alias("component")))
         merges.append(parents)
         edges = materialize(
             stars.join(parents.toDF("node", "b"), "node")
@@ -94,9 +95,10 @@ def nearest_sources(shared: DataFrame, sources: DataFrame, links_per_task: int =
     n_links, largest = (value or 0 for value in sizes.rows.agg(F.sum("n_links"), F.max("n_links")).first())
     links = lookup_join(links, sizes, ["component"], spread_by=["node"])
 
+    n_buckets = n_links // links_per_task + shared.sparkSession.sparkContext.defaultParallelism
     found = (
         links.where(F.col("n_links") <= links_per_task)
-        .select("node", "key", "source", F.pmod(F.xxhash64("component"), n_links // links_per_task + 1).alias("bucket"))
+        .select("node", "key", "source", F.pmod(F.xxhash64("component"), n_buckets).alias("bucket"))
         .groupBy("bucket")
         .applyInPandas(_search_locally, "node string, hops int, source string")
     )

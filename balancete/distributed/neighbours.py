@@ -10,7 +10,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balancete.distributed.ranking import top_per_group
@@ -106,8 +106,10 @@ def _compare(queries: DataFrame, candidates: DataFrame, k: int, block_size: int)
         F.ceil(F.count_if(asks) / block_size).alias("height"), F.ceil(F.count_if(~asks) / block_size).alias("width")
     )
 
-    def lanes(size: str, own):
-        return F.explode(F.when(own, F.array(F.pmod(F.xxhash64("id"), size))).otherwise(F.sequence(F.lit(0), F.col(size) - 1)))
+    def lanes(size: str, divided: Column) -> Column:
+        """One lane of the grid for the side that this direction divides, and every lane for the other side."""
+        one, every = F.array(F.pmod(F.xxhash64("id"), size)), F.sequence(F.lit(0), F.col(size) - 1)
+        return F.explode(F.when(divided, one).otherwise(every))
 
     def best_in_block(block: pd.DataFrame) -> pd.DataFrame:
         return _best_in_block(block[block.asks], block[~block.asks], k)

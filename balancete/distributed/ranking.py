@@ -40,6 +40,7 @@ def running_sums(
     # A struct compares its null fields as equal, which lets null keys form groups.
     piece = F.struct(*keys, "_slice").alias("_piece")
 
+    # A group has one subtotal per slice, so this window is no longer than the number of partitions.
     slices = Window.partitionBy(*keys).orderBy("_slice")
     before = slices.rowsBetween(Window.unboundedPreceding, -1)
     whole = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

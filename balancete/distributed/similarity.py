@@ -58,7 +58,8 @@ def _token_sets(texts: DataFrame) -> DataFrame:
     # Folded text has 37 characters, so there are at most 50,653 trigrams, in all and per text.
     vocabulary = occurrences.groupBy("trigram").count().select("trigram", token.alias("token"))
     sets = occurrences.join(F.broadcast(vocabulary), "trigram").groupBy("text")
-    return sets.agg(F.sort_array(F.collect_list("token")).alias("tokens")).withColumn("id", F.monotonically_increasing_id())
+    tokens = F.sort_array(F.collect_list("token"))
+    return sets.agg(tokens.alias("tokens")).withColumn("id", F.monotonically_increasing_id())
 
 
 def _signatures(sets: DataFrame, shared_part: Fraction, width: int) -> DataFrame:

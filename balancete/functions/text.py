@@ -4,6 +4,10 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from balancete.distributed.tasks import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 # The phrase that marks a claims account, in any case and with any Unicode white space.
 CLAIMS_PATTERN = r"(?iU)Despesas\s+com\s+Eventos\s*/\s*Sinistros"
 
@@ -26,6 +30,11 @@ def header_key(name: Column) -> Column:
     return F.replace(F.lower(F.regexp_replace(name, r"(?U)\A\s+|\s+\z", "")), F.lit("_"))
 
 
+def plain_header_key(name: str) -> str:
+    """`header_key` for a name that is known outside Spark."""
+    return name.strip().lower().replace("_", "")
+
+
 def unicode_normalize(text: Column, form: str) -> Column:
     """Text in a Unicode normal form. Spark has no such function, so apply it to distinct values."""
 

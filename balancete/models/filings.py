@@ -20,6 +20,7 @@ _LEAST_SPREAD = 0.05
 def describe_filings(ledger: DataFrame) -> DataFrame:
     """One row per number and quarter with its size, its mix and the share of its lines under each fault."""
     size = F.abs("valor_despesas").cast("double")
+    is_claim = mentions_claims(F.col("descricao_gastos"))
     faults = [
         F.col("valor_suspeito"),
         ~quarter_index_of(F.col("data")).eqNullSafe(quarter_index()),
@@ -35,7 +36,7 @@ def describe_filings(ledger: DataFrame) -> DataFrame:
             total().alias("total_despesas"),
             F.sum(size).alias("volume"),
             or_zero(share(F.max(size), F.sum(size))).alias("largest_line"),
-            or_zero(share(F.sum(F.when(mentions_claims(F.col("descricao_gastos")), size)), F.sum(size))).alias("claims"),
+            or_zero(share(F.sum(F.when(is_claim, size)), F.sum(size))).alias("claims"),
             *(F.avg(fault.cast("int")).alias(name) for name, fault in zip(FAULT_SHARES, faults)),
         )
     )

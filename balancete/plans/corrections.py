@@ -37,10 +37,8 @@ class Restatement:
 def receive(publication: Publication, batch: DataFrame) -> Restatement:
     """Log the lines of a batch that are new, and work out what now holds in its quarters."""
     quarters = quarters_of(batch)
-    unseen = batch.distinct()
-    if RECEIVED_LINES in publication.tables:
-        unseen = unseen.join(publication.read(RECEIVED_LINES, quarters), REFILING_KEY, "anti")
-    publication.append(RECEIVED_LINES, unseen, BY_QUARTER)
+    new_lines = publication.unseen(RECEIVED_LINES, batch.distinct(), REFILING_KEY, quarters)
+    publication.append(RECEIVED_LINES, new_lines, BY_QUARTER)
     received = publication.read(RECEIVED_LINES, quarters)
     winners = measure(refilings.winners(received))
     return Restatement(quarters, winners, refilings.winning_lines(received, winners))

@@ -73,7 +73,8 @@ def backfill(store: Store, lines: DataFrame, registry: DataFrame, quarters_per_s
     waiting = quarters_of(verdicts.where(F.col("verdict") == "kept"))
     if not waiting and FACTS in state.tables:
         return []
-    facts = enrichment.enrich(ledger.to_ledger(ledger.kept_lines(lines, verdicts)), enrichment.insurer_details(registry))
+    rows = ledger.to_ledger(ledger.kept_lines(lines, verdicts))
+    facts = enrichment.enrich(rows, enrichment.insurer_details(registry))
     # Without any quarter, one empty step still creates the table.
     for first in range(0, max(len(waiting), 1), quarters_per_step):
         step = waiting[first : first + quarters_per_step]
@@ -129,5 +130,6 @@ def related_to_largest_expense(stored: DataFrame) -> DataFrame:
     suspicious = answer("suspicious", look_up(stored, valor_suspeito=True))
     if probe is None:
         return suspicious.limit(0)
-    answers = (answer(kind, look_up(stored, **{name: probe[name] for name in names})) for kind, names in LOOKUPS.items())
+    wanted = {kind: {name: probe[name] for name in names} for kind, names in LOOKUPS.items()}
+    answers = (answer(kind, look_up(stored, **values)) for kind, values in wanted.items())
     return reduce(DataFrame.unionByName, answers, suspicious)

@@ -47,7 +47,8 @@ def _store_delivery(delivery: landing.Delivery, lines: DataFrame, store: Store,
 def store_tree(files: DataFrame, store: Store) -> DataFrame:
     """Store the records of all ledgers in quarter folders, packed or loose, with a report on every file."""
     delivery = landing.open_tree(files)
-    lines = delivery.lines().withColumns(folder_period()).select("file_path", *QUARTER, *LEDGER_FIELDS, landing.OVERLONG)
+    tagged = delivery.lines().withColumns(folder_period())
+    lines = tagged.select("file_path", *QUARTER, *LEDGER_FIELDS, landing.OVERLONG)
     return _store_delivery(delivery, lines, store, BY_QUARTER)
 
 

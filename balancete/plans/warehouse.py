@@ -17,10 +17,10 @@ from balancete.operators import constraints
 from balancete.operators import registry as registry_ops
 from balancete.operators.constraints import BROKEN_RULE
 from balancete.schemas import FACT, INSURER_REGISTRY, MONEY, SUMMARY, TOTAL
-from balancete.sinks.csv_files import write_csv
+from balancete.sinks.csv_files import LINE_END, write_csv
 from balancete.sinks.layout import FOR_LOOKUPS, Layout
 from balancete.sinks.store import Publication, Snapshot, Store
-from balancete.sources.csv_files import read_typed_csv
+from balancete.sources.csv_files import read_registry_csv, read_typed_csv
 
 REGISTRY_TABLE = "dados_cadastrais"
 FACT_TABLE = "consolidado_despesas"
@@ -88,13 +88,17 @@ def _publish(store: Store, staged: Mapping[str, DataFrame], sources: Mapping[str
     return publication
 
 
+def _read_export(store: Store, table: str, path: str) -> DataFrame:
+    return read_typed_csv(store.spark, path, STAGING_SCHEMAS[table], LINE_END)
+
+
 def publish_files(store: Store, paths: Mapping[str, str]) -> Snapshot:
     """Load the named tables from CSV files or folders, and make them available to SQL by name.
 
-    The registry is a raw download; the other two are this package's exports.
+    The registry is a raw download, read by header name. The other two are exports, read by position.
     """
     staged = {
-        table: read_typed_csv(store.spark, path, STAGING_SCHEMAS[table], None if table == REGISTRY_TABLE else "\n")
+        table: read_registry_csv(store.spark, path) if table == REGISTRY_TABLE else _read_export(store, table, path)
         for table, path in paths.items()
     }
     return _publish(store, staged, staged)
@@ -103,8 +107,6 @@ def publish_files(store: Store, paths: Mapping[str, str]) -> Snapshot:
 def publish(store: Store, sources: Mapping[str, DataFrame]) -> Snapshot:
     """Export the named tables' rows to a staging folder, load them from there, and remove the folder."""
     with store.root.temporary("staging") as staging:
-        staged = {}
         for table, rows in sources.items():
             write_csv(rows.select(*STAGING_SCHEMAS[table].names), staging / table)
-            staged[table] = read_typed_csv(store.spark, staging / table, STAGING_SCHEMAS[table], "\n")
-        return _publish(store, staged, sources)
+        return _publish(store, {table: _read_export(store, table, staging / table) for table in sources}, sources)

@@ -1,5 +1,6 @@
 """A quarterly mean that giant insurers do not distort: extreme totals are dropped until it settles."""
 
+import json
 import math
 from dataclasses import dataclass
 
@@ -41,8 +42,8 @@ class _Kept:
 
 def _per_quarter(values: dict[int, int]) -> Column:
     """Each row's entry in a mapping from `periodo` to a whole number; null without one."""
-    text = ",".join(f"{period}:{value}" for period, value in values.items())
-    return F.str_to_map(F.lit(text or None)).cast(f"map<int,{_CENTS}>")[F.col("periodo")]
+    entries = F.from_json(F.lit(json.dumps(values)), f"map<string,{_CENTS}>")
+    return entries[F.col("periodo").cast("string")]
 
 
 @built_once

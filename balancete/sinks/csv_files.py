@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 # UTF-8, semicolons, a header, and quotes that are doubled inside quoted fields.
 DIALECT = {"sep": ";", "header": True, "quote": '"', "escape": '"', "encoding": "UTF-8"}
+LINE_END = "\n"
 
 # Compressed files, and files with quoted line breaks, are read back by one task each.
 ROWS_PER_FILE = 1_000_000
@@ -17,6 +18,6 @@ def write_csv(rows: DataFrame, path: str, compressed: bool = False) -> None:
         emptyValue="",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
-        lineSep="\n",
+        lineSep=LINE_END,
         maxRecordsPerFile=ROWS_PER_FILE,
     ).option("zlib.compress.level", "BEST_SPEED").csv(path)

@@ -71,6 +71,12 @@ class Snapshot:
         """`rows` together with the stored ones, if the table exists yet."""
         return rows.unionByName(self.read(name, quarters)) if name in self.tables else rows
 
+    def unseen(
+        self, name: str, rows: DataFrame, key: list[str], quarters: Collection[Quarter] | None = None
+    ) -> DataFrame:
+        """Those of `rows` whose key, which identifies a row, is not stored yet."""
+        return rows.join(self.read(name, quarters), key, "anti") if name in self.tables else rows
+
     def folders(self, name: str) -> list[str]:
         """The folders that hold a table's files, relative to the root."""
         return self._folders.get(name, [])
@@ -234,6 +240,17 @@ class Store:
         """Publish an earlier state again. No data is copied."""
         self.commit(Snapshot(self.root, version), self.version() + 1)
 
+    def unused_folders(self) -> list[str]:
+        """The loads and exports that the latest state does not use: replaced ones, and those of stopped jobs.
+
+        Nothing is removed here. An operator may remove them once no job is writing and no reader is behind.
+        """
+        manifest = self.latest().manifest()
+        used = {"/".join(folder.split("/")[:2]) for folders in manifest["folders"].values() for folder in folders}
+        parents = ["data", *(f"exports/{name}" for name in self.root.names("exports"))]
+        found = {f"{parent}/{child}" for parent in parents for child in self.root.names(parent)}
+        return [self.root / folder for folder in sorted(found - used - set(manifest["exports"].values()))]
+
     def commit(self, state: Snapshot, version: int) -> None:
         self.root.create_text(f"manifests/{version:08d}.json", json.dumps(state.manifest()))
 

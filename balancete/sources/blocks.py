@@ -59,7 +59,7 @@ def read_blocks(files: DataFrame, ledger_pattern: str, unpack: bool, block_bytes
     blocks = flat_map_rows(spread_files(pieces, "file_path", "start"), read, _BLOCKS)
     if unpack or not in_storage:
         # A member, or a file kept in a table, comes out of a single task however large it is.
-        blocks = blocks.hint("rebalance", *_BLOCK_KEY)
+        blocks = blocks.repartition(*_BLOCK_KEY)
     blocks = materialize(blocks.withColumn("text", F.col("text").cast("string")))
     return blocks if blocks.where(F.col("block_no") > 0).isEmpty() else _mend_records(blocks)
 

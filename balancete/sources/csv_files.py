@@ -1,16 +1,23 @@
-"""Reading semicolon CSV with a fixed layout: the registry download and this package's exports."""
+"""Reading semicolon CSV of known columns: the registry download and this package's exports."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from balancete.functions.dates import parse_date
 from balancete.functions.evaluation import or_fail
-from balancete.schemas import INSURER_REGISTRY, TEXT
+from balancete.functions.text import plain_header_key
+from balancete.schemas import RAW_REGISTRY_COLUMNS, TEXT
 from balancete.sinks.csv_files import DIALECT
 
 
-def _typed(field: StructField):
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(**DIALECT, multiLine=True, mode="FAILFAST")
+
+
+def _typed(field: StructField) -> Column:
     text = F.col(field.name)
     if field.dataType == TEXT:
         return text
@@ -25,10 +32,19 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType, line_end:
     Line ends are detected unless `line_end` is given, which keeps those inside quotes as they are.
     """
     as_text = StructType([StructField(name, TEXT) for name in schema.names])
-    rows = spark.read.options(**DIALECT, multiLine=True, mode="FAILFAST").csv(path, as_text, lineSep=line_end)
+    rows = _reader(spark).csv(path, as_text, lineSep=line_end)
     return rows.select(*map(_typed, schema))
 
 
-def read_registry_csv(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
-    """The registry download as its 20 text columns."""
-    return read_typed_csv(spark, path, INSURER_REGISTRY, line_end)
+def read_registry_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The registry download as its 20 text columns, found by header name in any order and spelling."""
+    return select_by_header(_reader(spark).csv(path, enforceSchema=False), RAW_REGISTRY_COLUMNS)
+
+
+def select_by_header(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The named columns, whatever their header's case, underscores and outer spaces. Others are dropped."""
+    keys = [plain_header_key(column) for column in rows.columns]
+    unclear = [name for name in names if keys.count(plain_header_key(name)) != 1]
+    if unclear:
+        raise ValueError(f"The header must name each of these columns exactly once: {', '.join(unclear)}")
+    return rows.toDF(*keys).select(*(F.col(plain_header_key(name)).alias(name) for name in names))

@@ -58,23 +58,34 @@ def create_file(location: str, content: BinaryIO) -> None:
     filesystem.move(draft, path)
 
 
+def files_in(root_uri: str, folder: str, recursive: bool) -> Iterator[tuple[str, int, int]]:
+    """The path from the root, the size and the modification time in nanoseconds of a folder's files."""
+    entries = _entries(root_uri, folder, recursive)
+    return ((path, entry.size, entry.mtime_ns) for path, entry in entries if entry.is_file)
+
+
+def _entries(root_uri: str, folder: str, recursive: bool = False) -> Iterator[tuple[str, fs.FileInfo]]:
+    filesystem, base = _resolve(root_uri)
+    base = base.rstrip("/") + "/"
+    for entry in filesystem.get_file_info(fs.FileSelector(base + folder, recursive=recursive)):
+        yield entry.path.removeprefix(base), entry
+
+
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """All files under `root`. Each quarter folder is listed by a task, and no file is opened."""
     root = Folder(spark, root).uri
-    filesystem, base = _resolve(root)
-    folders, level = [], [base]
+    upper, deepest = [], [""]
     for _ in range(_FOLDER_LEVELS):
-        folders += level
-        entries = (entry for folder in level for entry in filesystem.get_file_info(fs.FileSelector(folder)))
-        level = [entry.path for entry in entries if entry.type == fs.FileType.Directory]
-
-    def files_in(folder: dict) -> Iterator[tuple]:
-        for entry in filesystem.get_file_info(fs.FileSelector(folder["path"], recursive=folder["recursive"])):
-            if entry.is_file:
-                yield entry.path[len(base) + 1 :], entry.size, entry.mtime_ns
-
-    to_list = pa.table({"path": folders + level, "recursive": [False] * len(folders) + [True] * len(level)})
-    files = flat_map_rows(spark.createDataFrame(to_list), files_in, "file_path string, n_bytes long, modified_ns long")
+        upper += deepest
+        entries = (entry for folder in deepest for entry in _entries(root, folder))
+        deepest = [path for path, entry in entries if entry.type == fs.FileType.Directory]
+
+    folders = pa.table({"folder": upper + deepest, "recursive": [False] * len(upper) + [True] * len(deepest)})
+    files = flat_map_rows(
+        spark.createDataFrame(folders),
+        lambda row: files_in(root, **row),
+        "file_path string, n_bytes long, modified_ns long",
+    )
     return materialize(files).select(
         "file_path",
         "n_bytes",

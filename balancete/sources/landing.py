@@ -17,7 +17,7 @@ from balancete.functions.periods import (
     path_matches,
     under_folders,
 )
-from balancete.functions.text import header_key
+from balancete.functions.text import header_key, plain_header_key
 from balancete.schemas import LEDGER_FIELDS, QUARTER
 from balancete.sources import archives
 from balancete.sources.blocks import BLOCK_BYTES, COPY_KEY, read_blocks, uses_tabs
@@ -28,7 +28,7 @@ QUARTER_LEDGERS = QUARTER_FOLDER_PATTERN + r"[^/]*\.(?:csv|txt|xlsx)"
 
 OVERLONG = "overlong_record"
 
-_FIELD_KEYS = {field: field.replace("_", "") for field in LEDGER_FIELDS}
+_FIELD_KEYS = {field: plain_header_key(field) for field in LEDGER_FIELDS}
 
 
 @dataclass(frozen=True)
@@ -80,7 +80,8 @@ class Delivery:
         blocks = lookup_join(self.blocks, self.copies, COPY_KEY, spread_by=["block_no"])
         is_header = (F.col("block_no") == F.col("header_block")) & (F.col("position") == 0)
         records, fields, line_no = _record_columns()
-        return blocks.where(F.col("status") == "read").select("*", records).where(~is_header).select("*", fields, line_no)
+        readable = blocks.where(F.col("status") == "read")
+        return readable.select("*", records).where(~is_header).select("*", fields, line_no)
 
 
 @built_once

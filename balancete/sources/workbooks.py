@@ -1,24 +1,25 @@
 """Turning an `.xlsx` workbook into semicolon text, which is then read like any other ledger."""
 
 import csv
-import datetime
 import io
 import math
 import posixpath
 import zipfile
 from collections.abc import Iterator
+from datetime import date
 from decimal import Decimal
 from typing import BinaryIO
 from xml.etree import ElementTree
 
 from balancete.distributed.tasks import ship_with_tasks
+from balancete.functions.text import plain_header_key
 from balancete.sources import archives
 
 ship_with_tasks(__name__)
 
 DAMAGE = (*archives.DAMAGE, ElementTree.ParseError, LookupError, ArithmeticError)
 
-_DAY_ZERO = datetime.date(1899, 12, 30).toordinal()
+_DAY_ZERO = date(1899, 12, 30).toordinal()
 _LARGEST_EXPONENT = 400
 
 
@@ -26,9 +27,7 @@ def first_sheet_as_text(stream: BinaryIO) -> bytes:
     """The named columns of the first sheet, header included. A sheet has at most 2^20 rows."""
     rows = _rows(zipfile.ZipFile(io.BytesIO(stream.read())))
     header = {column: _number(cell) for column, cell in sorted(next(rows, {}).items())}
-    formats = {
-        column: _day if name.strip().lower().replace("_", "") == "data" else _number for column, name in header.items()
-    }
+    formats = {column: _day if plain_header_key(name) == "data" else _number for column, name in header.items()}
     text = io.StringIO()
     writer = csv.writer(text, delimiter=";", lineterminator="\r\n")
     writer.writerow(header.values())
@@ -49,7 +48,7 @@ def _number(cell: str | Decimal) -> str:
 def _day(cell: str | Decimal) -> str:
     """A count of days as an ISO date; anything else as `_number` writes it."""
     ordinal = 0 if isinstance(cell, str) else _DAY_ZERO + math.floor(float(cell))
-    return datetime.date.fromordinal(ordinal).isoformat() if 0 < ordinal <= datetime.date.max.toordinal() else _number(cell)
+    return date.fromordinal(ordinal).isoformat() if 0 < ordinal <= date.max.toordinal() else _number(cell)
 
 
 def _rows(book: zipfile.ZipFile) -> Iterator[dict[int, str | Decimal]]:

@@ -1,0 +1,66 @@
+"""A stream of the files that appear in a folder tree, as rows of a table of files.
+
+Spark's own file source passes over empty files and names that start with `_` or `.`. A delivery's
+names are chosen by its sender, and the stream has to see the same files as a batch run does.
+"""
+
+import hashlib
+import posixpath
+from collections import defaultdict
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.types import StructType
+
+from balancete.distributed.tasks import ship_with_tasks
+from balancete.filesystem import Folder
+from balancete.sources.folders import files_in
+
+ship_with_tasks(__name__)
+
+
+class _ChangedFoldersReader(DataSourceStreamReader):
+    """An offset holds a digest of each folder's names. Tasks list the folders whose digest has changed."""
+
+    def __init__(self, root: str):
+        self.root = root
+
+    def initialOffset(self) -> dict:
+        return {"folders": {}}
+
+    def latestOffset(self) -> dict:
+        digests = defaultdict(hashlib.sha256)
+        for path, *_ in sorted(files_in(self.root, "", recursive=True)):
+            digests[posixpath.dirname(path)].update(f"{path}\0".encode())
+        return {"folders": {folder: digest.hexdigest() for folder, digest in digests.items()}}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        return [InputPartition(folder) for folder, _ in sorted(end["folders"].items() - start["folders"].items())]
+
+    def read(self, partition: InputPartition) -> Iterator[tuple]:
+        return (file[:2] for file in files_in(self.root, partition.value, recursive=False))
+
+
+class _ChangedFolders(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "balancete_changed_folders"
+
+    def schema(self) -> str:
+        return "file_path string, n_bytes long"
+
+    def streamReader(self, schema: StructType) -> _ChangedFoldersReader:
+        return _ChangedFoldersReader(self.options["path"])
+
+
+def watch_files(spark: SparkSession, root: str) -> DataFrame:
+    """The files under `root`, announced again whenever their folder changes, and not opened here.
+
+    A file must appear whole, by a rename.
+    """
+    root = Folder(spark, root).uri
+    spark.dataSource.register(_ChangedFolders)
+    listed = spark.readStream.format(_ChangedFolders.name()).load(root)
+    return listed.withColumn("location", F.concat(F.lit(f"{root}/"), "file_path"))

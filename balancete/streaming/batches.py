@@ -4,21 +4,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from balancete.schemas import REFILING_KEY
 from balancete.sinks.store import Publication, Store
 
 
-def folder_reader(spark: SparkSession) -> DataStreamReader:
-    """A reader of all files under a folder, including those copied in with an old modification time."""
-    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
-
-
 def watch_table(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The rows of the Parquet files that appear under a folder."""
-    return folder_reader(spark).schema(schema).parquet(folder)
+    """The rows of the Parquet files that appear under a folder, even if copied in with an old modification time."""
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d").schema(schema).parquet(folder)
 
 
 def first_deliveries(refilings: DataFrame, max_disorder: str | None = None) -> DataFrame:
@@ -29,7 +24,8 @@ def first_deliveries(refilings: DataFrame, max_disorder: str | None = None) -> D
     """
     if max_disorder is None:
         return refilings.dropDuplicates(REFILING_KEY)
-    timed = refilings.withColumn("arrival", F.col("received_at").cast("timestamp")).withWatermark("arrival", max_disorder)
+    arrival = F.col("received_at").cast("timestamp")
+    timed = refilings.withColumn("arrival", arrival).withWatermark("arrival", max_disorder)
     return timed.dropDuplicates([*REFILING_KEY, "arrival"]).drop("arrival")
 
 

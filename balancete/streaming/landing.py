@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 from balancete.distributed.joins import lookup_join
 from balancete.distributed.ranking import first_per_group
 from balancete.distributed.scratch import materialize
-from balancete.filesystem import Folder
 from balancete.functions.money import or_zero, total
 from balancete.functions.periods import folder_period
 from balancete.operators import ledger
@@ -24,32 +23,25 @@ from balancete.sinks.layout import BY_QUARTER
 from balancete.sinks.store import Publication, Snapshot, Store
 from balancete.sources import landing
 from balancete.sources.blocks import COPY_KEY
-from balancete.streaming.batches import folder_reader, publish_batches
+from balancete.streaming.arrivals import watch_files
+from balancete.streaming.batches import publish_batches
+
+LANDED_FILES = "landed_files"
 
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 _FILE_TOTALS = (
     "file_path string, ano string, trimestre string, n_rows long, n_quarantined long, total_despesas decimal(25,2)"
 )
 
 
 def ingest(landing_dir: str, store: Store, interval: str | None = None) -> StreamingQuery:
-    """Watch a landing folder and convert each new file once.
-
-    Files must appear whole, by a rename. Spark does not announce empty files or names that start with
-    `.` or `_`. Only names and sizes pass through the stream; contents are read in blocks.
-    """
-    root = Folder(store.spark, landing_dir).uri
-    files = folder_reader(store.spark).format("binaryFile").schema(_BINARY_FILE).load(root)
-    announced = files.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
-        F.col("length").alias("n_bytes"),
-        F.col("path").alias("location"),
-    )
-    return publish_batches(announced, store, _convert, interval)
+    """Watch a landing folder and convert each new file once."""
+    return publish_batches(watch_files(store.spark, landing_dir), store, _convert, interval)
 
 
-def _convert(files: DataFrame, publication: Publication) -> None:
-    delivery = gate_delivery(landing.open_tree(materialize(files)))
+def _convert(announced: DataFrame, publication: Publication) -> None:
+    files = materialize(publication.unseen(LANDED_FILES, announced, ["file_path"]))
+    publication.append(LANDED_FILES, files)
+    delivery = gate_delivery(landing.open_tree(files))
     publication.append(LEDGER, ledger.to_ledger(delivery.kept_lines, keep=[*COPY_KEY, "line_no"]), BY_QUARTER)
     publication.append(UNUSABLE_LINES, ledger.unusable_lines(delivery.kept_lines))
     publication.append(OVERLONG_RECORDS, delivery.overlong_records)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from balancete.distributed.joins import lookup_join, measure
 from balancete.distributed.scratch import materialize
-from balancete.functions.periods import folder_period, quarters_of
+from balancete.functions.periods import folder_period, in_quarter_folder, quarters_of
 from balancete.operators import enrichment, ledger
 from balancete.plans.exports import UNUSABLE_LINES
 from balancete.plans.quarterly import LEDGER
@@ -25,20 +25,27 @@ STATE_TOTALS = "state_totals"
 def consolidate(lines: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Append a file's lines to the ledger from the moment it mentions claims, earlier lines included.
 
-    Withheld lines wait in a table. Keyed state would put all of a large file's lines in one task.
+    Withheld lines wait in a table, of which a batch reads only the quarters it touches. Keyed state
+    would put all of a large file's lines in one task. Lines of stray files can never qualify and are not kept.
     """
+    return publish_batches(lines, store, _release, interval)
 
-    def release(batch: DataFrame, publication: Publication) -> None:
-        newly_kept = ledger.file_verdicts(batch).where(F.col("verdict") == "kept").select("file_path")
-        kept = measure(publication.read_with(KEPT_FILES, newly_kept).distinct())
-        waiting = publication.read_with(WITHHELD_LINES, batch)
-        released = lookup_join(waiting, kept, ["file_path"], "semi", spread_by=["line_no"]).withColumns(folder_period())
-        publication.append(LEDGER, ledger.to_ledger(released), BY_QUARTER)
-        publication.append(UNUSABLE_LINES, ledger.unusable_lines(released))
-        publication.replace(WITHHELD_LINES, lookup_join(waiting, kept, ["file_path"], "anti", spread_by=["line_no"]))
-        publication.replace(KEPT_FILES, kept.rows)
-
-    return publish_batches(lines, store, release, interval)
+
+def _release(batch: DataFrame, publication: Publication) -> None:
+    verdicts = materialize(ledger.file_verdicts(batch))
+    quarters = quarters_of(verdicts.where(F.col("verdict") != "stray"))
+    qualifying = verdicts.where(F.col("verdict") == "kept").select("file_path")
+    newly_kept = publication.unseen(KEPT_FILES, qualifying, ["file_path"])
+    kept = measure(publication.read_with(KEPT_FILES, newly_kept))
+
+    arrived = batch.where(in_quarter_folder()).withColumns(folder_period())
+    waiting = publication.read_with(WITHHELD_LINES, arrived, quarters)
+    released = lookup_join(waiting, kept, ["file_path"], "semi", spread_by=["line_no"])
+    withheld = lookup_join(waiting, kept, ["file_path"], "anti", spread_by=["line_no"])
+    publication.append(LEDGER, ledger.to_ledger(released), BY_QUARTER)
+    publication.append(UNUSABLE_LINES, ledger.unusable_lines(released))
+    publication.replace_quarters(WITHHELD_LINES, withheld, quarters)
+    publication.append(KEPT_FILES, newly_kept)
 
 
 def maintain_state_totals(

@@ -51,8 +51,7 @@ def _match(batch: DataFrame, publication: Publication) -> None:
     originals = batch.where(F.col("original").isNotNull()).select(*_ORIGINAL)
     corrections = batch.where(F.col("corrected").isNotNull()).select(*_CORRECTION).distinct()
     corrected_quarters = quarters_of(corrections)
-    seen = publication.read_with(CORRECTIONS, corrections.limit(0), corrected_quarters)
-    corrections = corrections.join(seen, _CORRECTION_KEY, "anti")
+    corrections = publication.unseen(CORRECTIONS, corrections, _CORRECTION_KEY, corrected_quarters)
 
     pairs = _pairs(originals, publication.read_with(CORRECTIONS, corrections, quarters_of(originals)))
     if ORIGINALS in publication.tables:

@@ -14,7 +14,7 @@ from balancete.sinks.store import Publication, Snapshot, Store
 from balancete.streaming.batches import first_deliveries, publish_batches
 
 LATE_LINES = "late_lines"
-FILING_ACTIVITY = "filing_activity"
+COUNTED_FILINGS = "counted_filings"
 DAILY_ACTIVITY = "daily_activity"
 WINNING_LINES = "winning_lines"
 ALERTS = "alerts"
@@ -30,29 +30,30 @@ def count_activity(
     Lateness is a fact about a line's own two timestamps, so it does not depend on the stream's progress,
     and a day's figures are published at once instead of when a watermark passes.
     """
-    late = F.col("received_at") > F.col("filed_at") + F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
-    sums = [F.sum("n_lines").alias("n_lines"), F.sum("n_late").alias("n_late"), total("total_despesas").alias("total_despesas")]
+    return publish_batches(first_deliveries(lines, max_disorder), store, _add_activity, interval)
 
-    def count(batch: DataFrame, publication: Publication) -> None:
-        batch = materialize(batch)
-        if batch.isEmpty() and DAILY_ACTIVITY in publication.tables:
-            return
-        added = (
-            ledger.parse_values(batch)
-            .groupBy(F.col("filed_at").cast("date").alias("filed_on"), "filing_id")
-            .agg(
-                F.count_if(~late).alias("n_lines"),
-                F.count_if(late).alias("n_late"),
-                or_zero(total(where=~late)).alias("total_despesas"),
-            )
-        )
-        filings = publication.read_with(FILING_ACTIVITY, added).groupBy("filed_on", "filing_id").agg(*sums)
-        days = filings.groupBy("filed_on").agg(F.count_if(F.col("n_lines") > 0).alias("n_filings"), *sums)
-        publication.replace(FILING_ACTIVITY, filings)
-        publication.replace(DAILY_ACTIVITY, days)
-        publication.append(LATE_LINES, batch.where(late))
 
-    return publish_batches(first_deliveries(lines, max_disorder), store, count, interval)
+def _add_activity(batch: DataFrame, publication: Publication) -> None:
+    batch = materialize(batch)
+    if batch.isEmpty() and DAILY_ACTIVITY in publication.tables:
+        return
+    late = F.col("received_at") > F.col("filed_at") + F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
+    filed_on = F.col("filed_at").cast("date").alias("filed_on")
+
+    filings = batch.where(~late).select(filed_on, "filing_id").distinct()
+    new_filings = publication.unseen(COUNTED_FILINGS, filings, filings.columns)
+    new_lines = ledger.parse_values(batch).select(
+        filed_on,
+        (~late).cast("long").alias("n_lines"),
+        late.cast("long").alias("n_late"),
+        F.when(~late, F.col("valor_despesas")).alias("total_despesas"),
+    )
+    added = new_filings.select("filed_on", F.lit(1).alias("n_filings")).unionByName(new_lines, allowMissingColumns=True)
+    counts = (or_zero(F.sum(name)).alias(name) for name in ("n_filings", "n_lines", "n_late"))
+    days = publication.read_with(DAILY_ACTIVITY, added).groupBy("filed_on")
+    publication.replace(DAILY_ACTIVITY, days.agg(*counts, or_zero(total("total_despesas")).alias("total_despesas")))
+    publication.append(COUNTED_FILINGS, new_filings)
+    publication.append(LATE_LINES, batch.where(late))
 
 
 def keep_newest(lines: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:

@@ -13,7 +13,7 @@ from tests.support import odd_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g"})
+    session = build_session("local[4,2]", {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("OFF")
     return session
 

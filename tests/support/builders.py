@@ -116,6 +116,7 @@ def workbook(rows_markup: str, shared_strings: str = "") -> bytes:
     relation = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
     links = [("worksheet", "worksheets/sheet1.xml"), ("worksheet", "/xl/worksheets/sheet2.xml")]
     links.append(("sharedStrings", "sharedStrings.xml"))
+    draft = sheet_rows([["data"], [1]])
     return archive(
         {
             "xl/workbook.xml": f'<workbook {main} xmlns:r="{relation}"><sheets>'
@@ -127,7 +128,7 @@ def workbook(rows_markup: str, shared_strings: str = "") -> bytes:
             )
             + "</Relationships>",
             "xl/sharedStrings.xml": f"<sst {main}>{shared_strings}</sst>",
-            "xl/worksheets/sheet1.xml": f"<worksheet {main}><sheetData>{sheet_rows([['data'], [1]])}</sheetData></worksheet>",
+            "xl/worksheets/sheet1.xml": f"<worksheet {main}><sheetData>{draft}</sheetData></worksheet>",
             "xl/worksheets/sheet2.xml": f"<worksheet {main}><sheetData>{rows_markup}</sheetData></worksheet>",
         }
     )

@@ -28,17 +28,18 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
-def _ordered(rows: Iterable) -> list[tuple]:
+def _ordered(rows: DataFrame | Iterable) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]
         return exact, [value for value in row if isinstance(value, float)]
 
+    rows = rows.collect() if isinstance(rows, DataFrame) else rows
     return sorted((tuple(row.values() if isinstance(row, dict) else row) for row in rows), key=key)
 
 
 def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
     """The same rows in any order, repeats included. Only floats may differ, and only in their last digits."""
-    actual, expected = (_ordered(rows.collect() if isinstance(rows, DataFrame) else rows) for rows in (actual, expected))
+    actual, expected = _ordered(actual), _ordered(expected)
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):
         if got != wanted:
@@ -47,7 +48,8 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) ->
 
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     actual, expected = result.toArrow(), connect(data_dir).sql(statement).to_arrow_table()
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_rows(actual.to_pylist(), expected.to_pylist())
 
 

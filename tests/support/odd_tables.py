@@ -25,6 +25,8 @@ _DESCRIPTIONS = [
     CLAIMS,
     "DESPESAS\u00a0COM\u2003EVENTOS/SINISTROS - exames",
     "Despesas comEventos / Sinistros",
+    "Despesas\u00a0com\u2003Eventos\u00a0/ Sinistros",
+    "Depo\u0301sitos",
     "Depósitos",
     " Depo\u0301sitos\t",
     'Taxas; "outras"\r\nsegunda linha\\',
@@ -36,6 +38,7 @@ _DESCRIPTIONS = [
 _BAD_AMOUNTS = ["n/d", "(5,00)", "1e3", "NaN", "1,", ",5", " ", "R$", "1,2,3", "5\n", "10.000.000.000.000,00"]
 _ODD_AMOUNTS = [None, "", "0,005", "-0,005", " +R$ 1.234,5 ", "1234.5", "9.999.999.999.999,99", "-9999999999999,99"]
 _DATES = ["2024-01-01", "01/10/2022", " 2023-04-01 ", "2024-02-29", "2023-02-29", "1/1/2024", "0000-01-01", "", None]
+_SHARED_PEOPLE = ["Pessoa Um", " PESSOA UM", "x@a.example", " ", None]
 _NAMES = ["ALFA SAÚDE S.A.", "Alfa Saude S/A", "ALFA SAÚDE SA", 'BETA; "B"', "GAMA ", "Ω", "N" * 151, "", None]
 
 
@@ -93,7 +96,7 @@ def _registry(rng: random.Random) -> list[dict]:
             "modalidade": rng.choice(["Cooperativa", "Seguro", None]),
             "logradouro": rng.choice(["Rua A", ' Rua "B"\nfundos ', "#1", "\\", None]),
             "uf": rng.choice(["SP", "SP", "SP", "RJ", "MG", "BA", "sp", "SP/BR", "", None]),
-            "representante": rng.choice(["Pessoa Um", " PESSOA UM", "x@a.example", " ", None, *[f"Pessoa {at // 2}"] * 9]),
+            "representante": rng.choice(_SHARED_PEOPLE + [f"Pessoa {at // 2}"] * 9),
             "endereco_eletronico": rng.choice(["x@a.example", "", None, *[f"{(at + 1) // 2}@a.example"] * 5]),
             "data_registro_ans": rng.choice(_DATES),
         }
@@ -104,18 +107,25 @@ def _registry(rng: random.Random) -> list[dict]:
 def _snapshots(rng: random.Random, current: list[dict]) -> list[dict]:
     days = [date(2024, 4, 1), date(2023, 3, 31), date(2023, 7, 1), date(2023, 12, 31)]
     changes = [{}] * 6 + [{"uf": "AC"}, {"razao_social": None}, {"fax": "1"}, {"registro_operadora": "999"}]
-    return [row | rng.choice(changes) | {"downloaded_on": day} for day in days for row in current if rng.random() < 0.85]
+    listed = ((day, row) for day in days for row in current if rng.random() < 0.85)
+    return [row | rng.choice(changes) | {"downloaded_on": day} for day, row in listed]
 
 
 def landing_tree() -> dict[str, bytes]:
     ledger = f'{HEADER}\n2024-04-01;1;41;{CLAIMS};1.500,00;500,00\n;01;4;"a;\n""b""";2,5;\n;7;4;x;n/d;1\n;7;41;x;9;2\n'
-    cells = [HEADER.split(";"), [45383.75, 7, 411, CLAIMS, 1234.5, "1e3"], [None] * 6, ["x", "02", None, " y ", 1e-2, None, 5]]
+    cells = [
+        HEADER.split(";"),
+        [45383.75, 7, 411, CLAIMS, 1234.5, "1e3"],
+        [None] * 6,
+        ["x", "02", None, " y ", 1e-2, None, 5],
+    ]
+    other_header = " Vl_Saldo_Final \tDescricao\tRegAns\tNota Útil\tvazio"
     book = workbook(sheet_rows(cells))
     files = {
         "2023/4T/older.csv": ledger,
         "2024/2T/plain.csv": ledger,
         "2024/2T/_marked.csv": "\ufeff" + ledger.replace("\n", "\r\n"),
-        "2024/2T/tabs.txt": f'\n Vl_Saldo_Final \tDescricao\tRegAns\tNota Útil\tvazio\n\n1\t{CLAIMS}\t2\ta;b\t""\n2\t5" x\n1\t2\t3\t4\t5\t6',
+        "2024/2T/tabs.txt": f'\n{other_header}\n\n1\t{CLAIMS}\t2\ta;b\t""\n2\t5" x\n1\t2\t3\t4\t5\t6',
         "2024/2T/no_claims.csv": ledger.replace("Eventos", "Outros"),
         "2024/2T/header_only.csv": HEADER,
         "2024/2T/latin.csv": (ledger + ";1;4;saúde;1;1").encode("latin-1"),
@@ -128,7 +138,9 @@ def landing_tree() -> dict[str, bytes]:
         "2024/2T/cut.xlsx": book[:-40],
         "2024/2T/half.csv": ledger[:-11],
         "2024/2T/a.zip": archive({"half.csv": ledger, "shared.csv": ledger, "notas/": "", "notas/revisão.txt": "x"}),
-        "2024/2T/b.ZIP": archive({"../shared.csv": ledger + ";2;4;x;7;0", "in.xlsx": book, "in.zip": archive({"z.csv": ledger})}),
+        "2024/2T/b.ZIP": archive(
+            {"../shared.csv": ledger + ";2;4;x;7;0", "in.xlsx": book, "in.zip": archive({"z.csv": ledger})}
+        ),
         "2024/3T/only_packed.zip": archive({"./packed.csv": ledger}),
         "2024/4T/empty.csv": "",
         "2025/1T/cut.zip": archive({"a.csv": ledger})[:-30],
@@ -139,7 +151,7 @@ def landing_tree() -> dict[str, bytes]:
 
 
 def _listing_pages() -> list[dict]:
-    root = "https://a.example/"
+    root, other = "https://a.example/", "https://b.example/"
     fetches = [
         (root, 1, 200, '<a href="2030/">'),
         (root, 2, 200, "<A class=x HREF = '2025/'><a href=2024/><a href=2026><a href='2027_old/'><a href=\"../\">"),
@@ -150,8 +162,8 @@ def _listing_pages() -> list[dict]:
         (root + "2023/", 1, None, None),
         (root + "2015/", 1, 200, '<a href="3T.zip"><a href="4T.zip"><a data-href="x.zip" name=y><a href="4T.zip"/>'),
         (root + "2014/", 1, 200, '<a href="1T.zip">'),
-        ("https://b.example/", 1, 200, '<script>"<a href=x>"</script><style><a href=y></style><a href=""><a href=2020/>'),
-        ("https://b.example/2009/", 1, 200, '<img alt="<a href=x>"><abbr href=z><a href=" ?a=1&amp;b=&#50; "><a href=1T.zip>'),
+        (other, 1, 200, '<script>"<a href=x>"</script><style><a href=y></style><a href=""><a href=2020/>'),
+        (other + "2009/", 1, 200, '<img alt="<a href=x>"><abbr href=z><a href=" ?a=1&amp;b=&#50; "><a href=1T.zip>'),
     ]
     return [
         {"fetch_id": at, "url": url, "fetched_at": datetime(2025, 1, day), "http_status": status, "html": html}

@@ -23,7 +23,8 @@ def _distances(registry: list[dict]) -> dict[str, dict[str, int]]:
     details = defaultdict(set)
     for row in (row for row in registry if row["registro_operadora"]):
         texts = [(row[name] or "").strip(" ").lower() for name in ("representante", "endereco_eletronico")]
-        details[row["registro_operadora"]] |= {pair for pair in enumerate([_valid_root(row["cnpj"]), *texts]) if pair[1]}
+        keys = enumerate([_valid_root(row["cnpj"]), *texts])
+        details[row["registro_operadora"]] |= {(kind, value) for kind, value in keys if value}
     linked = {a: {b for b in details if details[a] & details[b]} for a in details}
     distances = {}
     for start in details:
@@ -39,7 +40,8 @@ def business_groups(registry: list[dict], ledger: list[dict]) -> list[tuple]:
     expenses = defaultdict(int)
     for row in ledger:
         expenses[row["reg_ans"]] += row["valor_despesas"]
-    return [(node, min(group), len(group), sum(expenses[n] for n in group)) for node, group in _distances(registry).items()]
+    groups = _distances(registry).items()
+    return [(node, min(group), len(group), sum(expenses[member] for member in group)) for node, group in groups]
 
 
 def invalid_tax_id_distances(registry: list[dict]) -> list[tuple]:

@@ -34,7 +34,7 @@ def _unpacked(files: dict[str, bytes]) -> dict[str, list[tuple] | None]:
             try:
                 packed = zipfile.ZipFile(io.BytesIO(files[path]))
                 archives[path] = [
-                    (name, "/".join(path.split("/")[:3] + [p for p in name.split("/") if p.strip(".")]), packed.read(name))
+                    (name, "/".join(path.split("/")[:3] + re.findall("[^/]*[^/.][^/]*", name)), packed.read(name))
                     for name in dict.fromkeys(packed.namelist())
                     if not name.endswith("/")
                 ]
@@ -89,7 +89,8 @@ def _sheet_table(content: bytes) -> list[list[str]]:
         return format(cell.normalize(), "f").replace(".", ",")
 
     strings = [text_in(item, "t") for item in tags("xl/sharedStrings.xml", "si")]
-    targets = {r.getAttribute("Id"): r.getAttribute("Target") for r in tags("xl/_rels/workbook.xml.rels", "Relationship")}
+    links = tags("xl/_rels/workbook.xml.rels", "Relationship")
+    targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in links}
     sheet = targets[tags("xl/workbook.xml", "sheet")[0].getAttribute("r:id")].removeprefix("/xl/")
     cells = (
         {re.sub(r"\d", "", c.getAttribute("r")): value(c) for c in row.getElementsByTagName("c") if value(c) != ""}
@@ -128,8 +129,8 @@ def header_profile(files: dict[str, bytes]) -> list[tuple]:
             spellings[_key(name)].append(name)
             n_values[_key(name)] += sum(any(row[at : at + 1]) for row in rows)
     return [
-        (key, len(names), len(set(names)), n_values[key], key in _FIELD_KEYS, not n_values[key] and key not in _FIELD_KEYS)
-        for key, names in spellings.items()
+        (key, len(raw), len(set(raw)), n_values[key], key in _FIELD_KEYS, not (n_values[key] or key in _FIELD_KEYS))
+        for key, raw in spellings.items()
     ]
 
 
@@ -142,7 +143,8 @@ def delivery_as_tables(data_dir: str, folder: Path, n_quarters: int | None = Non
         for path, *fields in records(ledgers)
         if path.startswith(tuple(newest))
     ]
-    return odd_tables.write(folder, {"ledger_lines": lines, "insurer_registry": table_rows(data_dir, "insurer_registry")})
+    registry = table_rows(data_dir, "insurer_registry")
+    return odd_tables.write(folder, {"ledger_lines": lines, "insurer_registry": registry})
 
 
 class _Anchors(HTMLParser):
@@ -157,7 +159,8 @@ class _Anchors(HTMLParser):
 
 
 def links_by_url(pages: list[dict]) -> dict[str, list[str]]:
-    fetched = sorted((page for page in pages if page["http_status"] == 200), key=lambda p: (p["fetched_at"], p["fetch_id"]))
+    fetched = [page for page in pages if page["http_status"] == 200]
+    fetched.sort(key=lambda page: (page["fetched_at"], page["fetch_id"]))
     return {page["url"]: _Anchors(page["html"] or "").hrefs for page in fetched}
 
 
@@ -165,7 +168,8 @@ def download_plan(pages: list[dict]) -> list[tuple]:
     links, rows = links_by_url(pages), []
     for root, hrefs in links.items():
         for latest in sorted(int(href[:4]) for href in hrefs if re.fullmatch("[0-9]{4}/", href))[-1:]:
-            listed = [(year, href) for year in range(latest - 10, latest + 1) for href in links.get(f"{root}{year}/", [])]
+            years = range(latest - 10, latest + 1)
+            listed = [(year, href) for year in years for href in links.get(f"{root}{year}/", [])]
             for pick, (year, href) in enumerate([pair for pair in listed if pair[1].endswith(".zip")][:-4:-1], 1):
                 name = href.rpartition("/")[2]
                 landing_path = f"Trimestres/{year}/{name[:2]}/{name}"

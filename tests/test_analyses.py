@@ -79,7 +79,8 @@ def test_sample_is_unbiased_and_ignores_row_order(spark, data_dir):
         drawn[row.uf, row.valor_suspeito] += 1
         assert (row.stratum_rows, row.weight) == (len(values), len(values) / min(len(values), 50))
         if len(values) > 50:
-            shares.append(sum(find(values, row.valor_despesas) for find in (bisect_left, bisect_right)) / 2 / len(values))
+            below, up_to = bisect_left(values, row.valor_despesas), bisect_right(values, row.valor_despesas)
+            shares.append((below + up_to) / 2 / len(values))
     assert drawn == {stratum: min(len(values), 50) for stratum, values in strata.items()}
     assert abs(sum(shares) / len(shares) - 0.5) <= 1.5 / len(shares) ** 0.5
     assert_rows(lines.stratified_sample(Tables(spark, data_dir).facts().repartition(7, "data")), sample)

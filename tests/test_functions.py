@@ -92,7 +92,7 @@ def test_exactly_one_pair_of_check_digits_is_valid(spark, root, branch):
 
 
 def test_claims_phrase_ignores_case_and_kind_of_white_space(spark):
-    matching = ["x DESPESAS COM EVENTOS/SINISTROS y", "despesas com\teventos \n/ sinistros"]
+    matching = ["x DESPESAS COM EVENTOS/SINISTROS y", "despesas\u00a0com\teventos \n/\u2003sinistros"]
     others = ["Despesascom Eventos / Sinistros", "Despesas com Eventos Sinistros", "", None]
     assert_maps(spark, text.mentions_claims, dict.fromkeys(matching, True) | dict.fromkeys(others, False))
 
@@ -102,7 +102,7 @@ def test_header_names_keep_inner_spaces_and_accents(spark):
 
 
 def test_folded_names_and_their_trigrams(spark):
-    assert_maps(spark, text.fold, {" SAÚDE S/A.": "saude s a", "Saúde": "saude", "Ω": "", None: None})
+    assert_maps(spark, text.fold, {" SAÚDE S/A.": "saude s a", "Sau\u0301de": "saude", "Ω": "", None: None})
     assert_maps(spark, text.trigrams, {"ababa c": ["aba", "bab", "ba ", "a c"], "ab": []})
 
 

@@ -4,11 +4,13 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from balancete.operators import enrichment, ledger, registry
 from balancete.plans import corrections, fact_history, queries, registry_updates
 from balancete.plans.fact_history import FACTS
+from balancete.schemas import LEDGER_LINES
 from balancete.sources.tables import Tables
 from tests.support import plain_files
 from tests.support.builders import insurer, line, lines_of, refiled, refilings_of, registry_of
@@ -38,6 +40,19 @@ def test_a_backfill_redoes_only_what_it_had_not_finished(spark, odd_dir, store):
     assert stored.select("id").distinct().count() == stored.count()
 
 
+def test_tasks_that_die_halfway_neither_lose_nor_repeat_rows_or_ids(spark, odd_dir, store):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost for the test")
+
+    tables = Tables(spark, odd_dir)
+    lines = tables.ledger_lines().repartition(3, "line_no").mapInArrow(die_on_first_attempt, LEDGER_LINES)
+    stored = fact_history.load(store, enrichment.enrich(ledger.consolidate(lines), tables.insurers()))
+    assert_matches_sql(stored.drop("id"), odd_dir, STATEMENTS["enrich_expenses"])
+    assert stored.select("id").distinct().count() == stored.count()
+
+
 def test_load_modes_against_sql(spark, odd_dir, tmp_path):
     stored = sql_rows(odd_dir, STATEMENTS["enrich_expenses"])
     incoming = sql_rows(plain_files.delivery_as_tables(odd_dir, tmp_path, 3), STATEMENTS["enrich_expenses"])
@@ -73,9 +88,10 @@ def test_only_omitted_flags_take_their_default(spark, store):
 
 @pytest.mark.parametrize("step", [1, -1], ids=["in order", "reversed"])
 def test_filings_may_arrive_split_reordered_and_twice(spark, store, step):
-    rows = ledger.consolidate(lines_of(spark, line("1", "1"), line("2", "2"), line("1", "4", "2023/4T"), line(None, "8")))
+    lines = lines_of(spark, line("1", "1"), line("2", "2"), line("1", "4", "2023/4T"), line(None, "8"))
+    rows = ledger.consolidate(lines)
     entries = registry.clean(registry_of(spark, insurer("1", "A"), insurer("2", "B"), insurer("3", "C")))
-    early = [refiled(9, 1, "1", "100"), refiled(5, 1, "1", "16", day=2), refiled(6, 1, "2", "200"), refiled(3, 1, "", "9")]
+    early = [refiled(9, 1, "1", "100"), refiled(5, 1, "1", "16", day=2), refiled(6, 1, "2", "200"), refiled(3, 1, "")]
     late = [early[1], refiled(5, 2, "1", "32", day=2), refiled(7, 1, "2", "n/d"), refiled(8, 1, "3", "64")]
     corrections.store_ledger(store, rows)
     corrections.store_summary(store, rows, entries)
@@ -86,7 +102,8 @@ def test_filings_may_arrive_split_reordered_and_twice(spark, store, step):
     expected = [(None, "1", 4), (None, None, 8), (5, "1", 16), (5, "1", 32), (8, "3", 64)]
     assert_rows(merged.select("filing_id", "reg_ans", F.col("valor_despesas").cast("int")), expected)
     assert_rows(store.read(corrections.UNUSABLE_LINES).select("filing_id", "problem"), [(7, "bad_opening")])
-    assert_rows(summary.select("razao_social", F.col("total_despesas").cast("int"), "n_rows"), [("A", 52, 3), ("C", 64, 1)])
+    groups = summary.select("razao_social", F.col("total_despesas").cast("int"), "n_rows")
+    assert_rows(groups, [("A", 52, 3), ("C", 64, 1)])
     assert_rows(corrections.update_summary(store, refilings_of(spark, *early), entries), summary)
 
 

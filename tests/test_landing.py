@@ -67,7 +67,8 @@ def test_report_names_every_path_once(spark, data_dir):
     report = queries.landing_file_report(spark, data_dir).collect()
     assert sorted(row.file_path for row in report) == sorted(landed | plain_files.unpacked_files(landed))
     read = {row.file_path for row in report if row.status == "read"}
-    assert {record[0] for record in plain_files.tree_records(landed)} <= read <= set(plain_files.quarter_ledgers(landed))
+    with_records = {record[0] for record in plain_files.tree_records(landed)}
+    assert with_records <= read <= set(plain_files.quarter_ledgers(landed))
 
 
 @pytest.mark.parametrize(
@@ -80,7 +81,7 @@ def test_loose_files_in_any_folder(spark, data_dir, tmp_path, store, pattern, en
 
 
 def test_workbook_cells(spark, tmp_path):
-    strings = "<si><t>Descricao</t></si><si><r><t> a</t></r><r><t>;b </t></r><rPh><t>ignored</t></rPh></si><si><t/></si>"
+    strings = "<si><t>Descricao</t></si><si><r><t> a</t></r><r><t>;b </t></r><rPh><t>x</t></rPh></si><si><t/></si>"
     rows = (
         '<row><c r="A1" t="s"><v>2</v></c><c r="B1"/></row>'
         '<row><c r="B2" t="s"><v>0</v></c><c t="str"><v>DATA</v></c><c r="AA2" t="str"><v>reg_ans</v></c></row>'
@@ -153,7 +154,8 @@ def test_last_of_a_repeated_name_counts_and_a_bad_checksum_spoils_the_archive(sp
     repeated = io.BytesIO(archive({"a.csv": "data\nfirst"}))
     with zipfile.ZipFile(repeated, "a") as writer:
         writer.writestr("a.csv", "data\nlast")
-    spoilt = archive({"b.csv": "data\nsound", "c.csv": "data\nspoilt"}, zipfile.ZIP_STORED).replace(b"spoilt", b"SPOILT")
+    sound = archive({"b.csv": "data\nsound", "c.csv": "data\nspoilt"}, zipfile.ZIP_STORED)
+    spoilt = sound.replace(b"spoilt", b"SPOILT")
     tree = {"Trimestres/2024/1T/a.zip": repeated.getvalue(), "Trimestres/2024/1T/b.zip": spoilt}
     listed = list_files(spark, write_tree(tmp_path / "landing", tree))
 

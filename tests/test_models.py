@@ -67,7 +67,8 @@ def test_account_groups_of_the_newest_quarter(spark, medium_dir):
 
 def test_misspelt_descriptions_are_placed_and_the_newest_codes_teach_nothing(spark):
     # The typos and wrong codes are made up for the test.
-    known = [line(), line(cd_conta_contabil="461", descricao="Salários"), line(cd_conta_contabil="3", descricao="Receitas")]
+    accounts = {"41": CLAIMS, "461": "Salários", "3": "Receitas"}
+    known = [line(cd_conta_contabil=code, descricao=text) for code, text in accounts.items()]
     asked = [line(cd_conta_contabil="4.6", descricao="SALARIO"), line(descricao=None)]
     asked += [line(quarter="2024/2T", cd_conta_contabil="99", descricao=text) for text in ("Recetas", CLAIMS)]
     placed = account_groups.infer_groups(ledger.consolidate(lines_of(spark, *known, *asked)))

@@ -88,7 +88,8 @@ def test_summary_takes_halves_to_even_and_keeps_small_spreads_of_huge_amounts(sp
 def test_nobody_is_above_a_mean_that_equals_every_total(spark):
     rows = [(name, "2024", quarter, Decimal("0.10")) for name in "ABC" for quarter in ("1T", "2T")]
     facts = spark.createDataFrame(rows, "razao_social string, ano string, trimestre string, valor_despesas dec(15,2)")
-    assert quarters.count_above_mean(quarters.against_quarter_mean(quarters.quarterly_totals(facts))).collect() == [(0,)]
+    compared = quarters.against_quarter_mean(quarters.quarterly_totals(facts))
+    assert quarters.count_above_mean(compared).collect() == [(0,)]
 
 
 def test_reconciliation_fails_when_a_stage_loses_a_line(spark):

@@ -19,7 +19,8 @@ from tests.support.outputs import exported, stopped_before_publishing
 @pytest.fixture
 def run(spark, tmp_path, store):
     def run_with(tree: dict, registry: list[dict] = example.REGISTRY):
-        return quarterly.run(spark, write_tree(tmp_path / "landing", tree), registry_of(spark, *registry), store.root.uri)
+        landing_dir = write_tree(tmp_path / "landing", tree)
+        return quarterly.run(spark, landing_dir, registry_of(spark, *registry), store.root.uri)
 
     return run_with
 

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from balancete.functions.periods import Quarter
+from balancete.schemas import RAW_REGISTRY_COLUMNS
 from balancete.sinks.csv_files import write_csv
 from balancete.sinks.layout import BY_QUARTER
-from balancete.sources.csv_files import read_typed_csv
+from balancete.sinks.store import NotPublished, Snapshot
+from balancete.sources.csv_files import read_registry_csv, read_typed_csv
 from tests.support.compare import assert_rows
 from tests.support.outputs import exported
 
@@ -42,6 +44,20 @@ def test_writes_are_visible_only_to_their_own_publication_until_it_ends(spark, s
     assert store.read("a").count() == 1
 
 
+def test_replaced_folders_are_listed_but_not_removed(spark, store):
+    for size in (1, 2):
+        with store.publication() as publication:
+            publication.replace("a", spark.range(size))
+            publication.append("b", quarterly(spark, ("2024", "1T", size)), BY_QUARTER)
+            publication.export("e", spark.range(size))
+    first = Snapshot(store.root, 1)
+    first_load = first.folders("a")[0].removesuffix("/table=a")
+    assert store.unused_folders() == [store.root / first_load, first.export_path("e")]
+    assert first.read("a").count() == 1
+    with pytest.raises(NotPublished, match="No table c"):
+        store.read("c")
+
+
 def test_the_slower_of_two_writers_fails(spark, store):
     with pytest.raises(FileExistsError), store.publication() as slower:
         slower.replace("a", spark.range(1))
@@ -81,6 +97,19 @@ def test_any_text_survives_the_trip_through_csv(spark, tmp_path, compressed):
     assert_rows(read_typed_csv(spark, str(tmp_path / "out"), table.schema, "\n"), rows)
 
 
+def test_registry_columns_are_found_by_name(spark, tmp_path):
+    names = [*RAW_REGISTRY_COLUMNS[::-1], "extra"]
+    download = tmp_path / "registry.csv"
+    header, record = ";".join(f" {name.title()}" for name in names), ";".join(f'"0;\n{name}"' for name in names)
+    download.write_text(f"\ufeff{header}\n{record}\n", "utf-8")
+    row = read_registry_csv(spark, str(download)).first()
+    assert row.asDict() == {name: f"0;\n{name}" for name in RAW_REGISTRY_COLUMNS}
+
+    download.write_text(header.replace("Fax", "U_F"), "utf-8")
+    with pytest.raises(ValueError, match="exactly once: uf, fax"):
+        read_registry_csv(spark, str(download))
+
+
 def read_values(spark, tmp_path, records: str):
     (tmp_path / "in.csv").write_bytes(f"any;other;names\r\n{records}\r\n".encode())
     schema = StructType.fromDDL("day date, amount decimal(15,2), flag boolean")

@@ -1,6 +1,7 @@
 """Streams must end where the batch jobs end, whatever the batches, their order and the restarts."""
 
 import random
+import re
 from collections import Counter
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -43,17 +44,17 @@ def test_a_member_replaces_a_loose_file_whichever_lands_first(tmp_path, store):
         return "\n".join([HEADER, *(f";1;41;{description};{amount};" for amount in amounts)])
 
     waves = [
-        {"a.csv": text("1"), "b.zip": archive({"b.csv": text("2", "x")}), "c.csv": text("4"), "empty.zip": "x"},
+        {"a.csv": text("1"), "b.zip": archive({"b.csv": text("2", "x")}), "c.csv": text("4"), "empty.csv": ""},
         {"a.zip": archive({"a.csv": text("8", "8"), "c.csv": text("1", description="")}), "b.csv": text("1", "1", "1")},
-        {"d.csv": text("x")},
+        {"_d.csv": text("x")},
     ]
     for wave in waves:
         root = write_tree(tmp_path / "landing é", {f"Trimestres/2024/1T/{name}": wave[name] for name in wave})
         landing.ingest(root, store).awaitTermination()
 
     state = store.latest()
-    totals = {row.file_path[-5:]: row[3:] for row in landing.file_totals(state).collect()}
-    assert totals == {"a.csv": (2, 0, 16), "b.csv": (1, 1, 2), "d.csv": (0, 1, 0)}
+    totals = {row.file_path.rpartition("/")[2]: row[3:] for row in landing.file_totals(state).collect()}
+    assert totals == {"a.csv": (2, 0, 16), "b.csv": (1, 1, 2), "_d.csv": (0, 1, 0)}
     assert sorted(row.valor_despesas for row in landing.current_ledger(state).collect()) == [2, 8, 8]
     statuses = Counter(row.status for row in landing.current_files(state).collect())
     assert statuses == {"kept": 3, "rejected": 1, "unpacked": 2, "unreadable": 1}
@@ -67,7 +68,9 @@ def test_withheld_lines_are_released_once_after_restarts(odd_dir, feed, store):
 
     deliver(lines[:800])
     ledger.consolidate(stream, store).awaitTermination()
-    assert (store.read(ledger.LEDGER).count(), store.read(ledger.WITHHELD_LINES).count()) == (0, 800)
+    assert store.read(ledger.LEDGER).count() == 0
+    can_qualify = [row for row in lines[:800] if re.fullmatch(r"Trimestres/\d{4}/[1-4]T/[^/]+", row["file_path"])]
+    assert_rows(store.read(ledger.WITHHELD_LINES).select(*schemas.LEDGER_LINES.names), can_qualify)
     deliver(lines[1200:])
     with stopped_before_publishing(2):
         ledger.consolidate(stream, store).awaitTermination()
@@ -108,10 +111,11 @@ def test_state_totals_count_a_replayed_batch_once(spark, odd_dir, feed, store):
 @pytest.mark.parametrize("max_disorder", [None, "2 days"])
 def test_activity_counts_each_line_once_and_sets_late_ones_aside(feed, store, max_disorder):
     a_week_on = datetime(2024, 6, 8)
+    just_too_late = a_week_on + timedelta(seconds=1)
     first = refiled(1, 1, expense="1")
     batches = [
         [first, first, refiled(2, 1, expense="n/d", received_at=a_week_on)],
-        [first, refiled(2, 2, expense="2", received_at=a_week_on), refiled(3, 1, received_at=a_week_on + timedelta(0, 1))],
+        [first, refiled(2, 2, expense="2", received_at=a_week_on), refiled(3, 1, received_at=just_too_late)],
         [first, refiled(4, 1, day=2, received_at=datetime(2024, 6, 29)), refiled(5, 1, expense="4", day=30)],
     ]
     stream, deliver = feed(schemas.LEDGER_REFILINGS)
@@ -139,7 +143,8 @@ def test_an_older_filing_never_displaces_a_newer_one(feed, store):
 
 def test_no_alert_is_repeated(spark, feed, store):
     entries = clean(registry_of(spark, insurer("1"), insurer("1", cnpj="1"), insurer("2", cnpj="2")))
-    lines = [refiled(1, at, *values) for at, values in enumerate([("1", "1"), ("1", "-1"), ("2", "0"), (None, "1"), ("9", "x")])]
+    numbers_and_expenses = [("1", "1"), ("1", "-1"), ("2", "0"), (None, "1"), ("9", "x")]
+    lines = [refiled(1, at, *values) for at, values in enumerate(numbers_and_expenses)]
     stream, deliver = feed(schemas.LEDGER_REFILINGS)
     deliver(lines[1:3])
     fail_once_after_publishing(lambda: refilings.raise_alerts(stream, entries, store))
@@ -154,7 +159,10 @@ def test_an_older_download_never_overwrites_a_newer_one(feed, store):
     old, new = date(2022, 1, 1), date(2024, 1, 1)
     batches = [
         [insurer("1", "SECOND", downloaded_on=new), insurer("2", "GONE", downloaded_on=old)],
-        [insurer("1", "OLD", downloaded_on=old, data_registro_ans="2021-01-01"), insurer("1", "FIRST", None, downloaded_on=new)],
+        [
+            insurer("1", "OLD", downloaded_on=old, data_registro_ans="2021-01-01"),
+            insurer("1", "FIRST", None, downloaded_on=new),
+        ],
     ]
     stream, deliver = feed(schemas.REGISTRY_SNAPSHOTS)
     for batch in batches:

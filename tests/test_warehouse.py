@@ -56,7 +56,8 @@ def test_refused_rows_are_kept_with_the_rule_they_break(spark, store):
 
 def test_a_stopped_publication_leaves_the_earlier_tables_and_no_staging(spark, store):
     def publish(name: str) -> None:
-        sources = {REGISTRY_TABLE: registry_of(spark, insurer(name=name)), SUMMARY_TABLE: summary_of(spark, (name, "SP", 1))}
+        registry, summary = registry_of(spark, insurer(name=name)), summary_of(spark, (name, "SP", 1))
+        sources = {REGISTRY_TABLE: registry, SUMMARY_TABLE: summary}
         warehouse.publish(store, sources)
 
     def stored_names() -> list[str]:
