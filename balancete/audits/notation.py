@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balancete.functions import tax_ids
+from balancete.functions.evaluation import evaluated_once
 from balancete.functions.money import parse_amount
 from balancete.schemas import FILING, LINE_KEY, MONEY
 
@@ -35,11 +36,11 @@ def decimal_point_lines(lines: DataFrame) -> DataFrame:
 
 def shortened_tax_ids(registry: DataFrame) -> DataFrame:
     """Entries whose tax id is valid once its leading zeros are restored, and who holds that id already."""
-    restored = F.lpad("cnpj", tax_ids.LENGTH, "0")
-    short = registry.where((F.length("cnpj") < tax_ids.LENGTH) & tax_ids.is_valid_tax_id(restored))
     holders = registry.select(F.col("cnpj").alias("restored_cnpj"), F.col("reg_op").alias("also_held_by"))
     return (
-        short.withColumn("restored_cnpj", restored)
+        registry.where(F.length("cnpj") < tax_ids.LENGTH)
+        .select("*", evaluated_once(restored_cnpj=F.lpad("cnpj", tax_ids.LENGTH, "0")))
+        .where(tax_ids.is_valid_tax_id(F.col("restored_cnpj")))
         .join(holders, "restored_cnpj", "left")
         .select("reg_op", "razao_social", "cnpj", "restored_cnpj", "also_held_by")
     )

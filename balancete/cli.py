@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from balancete.plans import exports, fact_history, intake, quarterly, warehouse
 from balancete.reports import growth, quarters, states
 from balancete.session import build_session
-from balancete.sinks.store import Store
+from balancete.sinks.store import NotPublished, Store
 from balancete.sources.csv_files import read_registry_csv
 from balancete.sources.folders import list_files
 from balancete.sources.tables import Tables
@@ -118,5 +118,9 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
-    options.command(build_session(), options)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    try:
+        options.command(build_session(), options)
+    except (FileNotFoundError, NotPublished) as mistake:
+        parser.exit(1, f"{parser.prog}: {mistake}\n")

@@ -22,6 +22,8 @@ ship_with_tasks(__name__)
 
 LINKS_PER_TASK = 500_000
 
+_FOUND = "node string, hops int, source string"
+
 
 def shared_links(links: DataFrame) -> DataFrame:
     """The distinct links whose key has several nodes, each with the key's lowest node as `anchor`."""
@@ -82,7 +84,8 @@ def nearest_sources(shared: DataFrame, sources: DataFrame, links_per_task: int =
     """(`node`, `hops`, `source`) for every other node of `shared_links` that some source can reach.
 
     `source` is the lowest one at that distance. Components of bounded size are searched inside tasks,
-    all in one pass. Larger ones are searched by the cluster, one hop at a time.
+    all in one pass. Larger ones are searched by the cluster, one hop at a time, until what is left of
+    them is within that bound too.
     """
     labelled = lookup_join(shared.select("node", "key"), components(shared), ["node"], spread_by=["key"])
     seeds = sources.select("node", F.col("node").alias("source"))
@@ -100,22 +103,23 @@ def nearest_sources(shared: DataFrame, sources: DataFrame, links_per_task: int =
         links.where(F.col("n_links") <= links_per_task)
         .select("node", "key", "source", F.pmod(F.xxhash64("component"), n_buckets).alias("bucket"))
         .groupBy("bucket")
-        .applyInPandas(_search_locally, "node string, hops int, source string")
+        .applyInPandas(_search_locally, _FOUND)
     )
     if largest <= links_per_task:
         return found
     large = links.where(F.col("n_links") > links_per_task).select("node", "key", "source")
-    return reduce(DataFrame.unionByName, _search_by_hops(large), found)
+    return reduce(DataFrame.unionByName, _search_by_hops(large, links_per_task), found)
 
 
 def _search_locally(links: pd.DataFrame) -> pd.DataFrame:
-    """Breadth-first search. Sources enter the queue in order, so the lowest one reaches a node first."""
+    """Breadth-first search from the nodes that carry a `source`. The lowest sources go first, and so win ties."""
     keys_of, nodes_of = defaultdict(list), defaultdict(list)
     for node, key in zip(links.node, links.key):
         keys_of[node].append(key)
         nodes_of[key].append(node)
-    seen = set(links.source.dropna())
-    queue, found = deque((source, 0, source) for source in sorted(seen)), []
+    starts = links.dropna(subset="source").drop_duplicates("node").sort_values("source")
+    queue = deque((node, 0, source) for node, source in zip(starts.node, starts.source))
+    seen, found = set(starts.node), []
     while queue:
         node, hops, source = queue.popleft()
         reached = {other for key in keys_of[node] for other in nodes_of.pop(key, ())} - seen
@@ -126,7 +130,7 @@ def _search_locally(links: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["node", "hops", "source"])
 
 
-def _search_by_hops(links: DataFrame) -> Iterator[DataFrame]:
+def _search_by_hops(links: DataFrame, links_per_task: int) -> Iterator[DataFrame]:
     """The nodes reached at each distance. Only the latest of them carry a `source`; earlier ones are gone."""
     for hops in count(1):
         keys = links.where(F.col("source").isNotNull()).groupBy("key").agg(F.min("source").alias("source"))
@@ -137,3 +141,7 @@ def _search_by_hops(links: DataFrame) -> Iterator[DataFrame]:
             return
         yield reached.rows.withColumn("hops", F.lit(hops))
         links = scratch_table(lookup_join(waiting, reached, ["node"], "left", spread_by=["key"]))
+        if links.count() <= links_per_task:
+            rest = links.groupBy().applyInPandas(_search_locally, _FOUND)
+            yield rest.withColumn("hops", F.col("hops") + hops)
+            return

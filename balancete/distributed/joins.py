@@ -14,6 +14,8 @@ DEFAULT_BROADCAST_LIMIT = 64 << 20
 # An upper bound for the slot and padding that Spark adds to each value of a row.
 _BYTES_PER_VALUE = 16
 
+_ESTIMATED_FROM = 0.02
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -75,11 +77,14 @@ def _salted_join(
 def _heavy_keys(rows: DataFrame, lookup: DataFrame, on: list[str]) -> DataFrame:
     """Keys that make more than half of one task's share of the output, with the pieces each needs.
 
-    There are fewer than two such keys per shuffle partition, whatever the size of the data.
+    There are fewer than two such keys per shuffle partition, whatever the size of the data. They are
+    estimated from a small part of the keys, which affects only the balance: every row is joined.
     """
     sides = rows.select(*on, F.lit(True).alias("left")).unionByName(lookup.select(*on, F.lit(False).alias("left")))
-    n_left, n_right = F.count_if("left"), F.count_if(~F.col("left"))
-    output = materialize(sides.groupBy(*on).agg((n_left.cast("double") * F.greatest(n_right, F.lit(1))).alias("n")))
+    n_left, n_right = (F.count_if(F.col("left") == side) / _ESTIMATED_FROM for side in (True, False))
+    output = materialize(
+        sides.sample(_ESTIMATED_FROM, seed=0).groupBy(*on).agg((n_left * F.greatest(n_right, F.lit(1))).alias("n"))
+    )
     total = output.agg(F.sum("n")).first()[0] or 0.0
     piece = max(total / (2 * shuffle_width(rows.sparkSession)), 1.0)
     return output.where(F.col("n") > piece).select(*on, F.ceil(F.col("n") / piece).alias("n_salts"))

@@ -7,7 +7,7 @@ rarest ones. Endings that thousands of names share sort last, and so never bring
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balancete.distributed.joins import lookup_join, measure
@@ -24,23 +24,25 @@ def similar_texts(texts: DataFrame, threshold: Fraction, signature_size: int | N
     sets = measure(_token_sets(texts))
     width = signature_size or _signature_size(sets.n_rows)
     spread = use_all_cores(sets.rows, "id")
-    larger = _signatures(spread, threshold, width).toDF("signature", "id_a", "size_a")
-    smaller = _signatures(spread, 2 * threshold / (1 + threshold), width).toDF("signature", "id_b", "size_b")
+    larger = _signatures(spread, threshold, width).toDF("signature", "id_a", "size_a", "bits_a")
+    smaller = _signatures(spread, 2 * threshold / (1 + threshold), width).toDF("signature", "id_b", "size_b", "bits_b")
 
-    def reaches(part, whole):
+    def reaches(part: Column, whole: Column) -> Column:
         return part * threshold.denominator >= whole * threshold.numerator
 
     size_a, size_b = F.col("size_a"), F.col("size_b")
+    # Each token flips one bit, so two sets have at least as many unshared tokens as differing bits.
+    unshared = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b")))
     pairs = (
         lookup_join(larger, smaller, ["signature"], spread_by=["id_a"])
         .where((size_a > size_b) | ((size_a == size_b) & (F.col("id_a") > F.col("id_b"))))
-        .where(reaches(size_b, size_a))
+        .where(reaches(size_b, size_a) & reaches(size_a + size_b - unshared, size_a + size_b + unshared))
         .select("id_a", "id_b")
         .distinct()
     )
     for side in "ab":
         pairs = lookup_join(pairs.withColumnRenamed(f"id_{side}", "id"), sets, ["id"], spread_by=["*"])
-        pairs = pairs.drop("id").withColumnsRenamed({"text": f"text_{side}", "tokens": f"tokens_{side}"})
+        pairs = pairs.drop("id", "bits").withColumnsRenamed({"text": f"text_{side}", "tokens": f"tokens_{side}"})
     common = F.size(F.array_intersect("tokens_a", "tokens_b"))
     either = F.size("tokens_a") + F.size("tokens_b") - common
     return pairs.where(reaches(common, either)).select("text_a", "text_b", (common / either).alias("similarity"))
@@ -48,18 +50,20 @@ def similar_texts(texts: DataFrame, threshold: Fraction, signature_size: int | N
 
 def _signature_size(n_texts: int) -> int:
     """Longer signatures cost more rows per text, but meet by chance a few hundred times less often."""
-    return 2 + sum(n_texts > bound for bound in (100_000, 30_000_000))
+    return 2 + sum(n_texts > bound for bound in (1_000_000, 100_000_000))
 
 
 def _token_sets(texts: DataFrame) -> DataFrame:
-    """Each distinct text with its trigrams as numbers, rarest first."""
+    """Each distinct text with its trigrams as numbers, rarest first, and a 64-bit sketch of them."""
     occurrences = texts.select("text").distinct().select("text", F.explode(trigrams(F.col("text"))).alias("trigram"))
     token = F.shiftleft("count", 24) + F.conv(F.hex("trigram"), 16, 10).cast("long")
     # Folded text has 37 characters, so there are at most 50,653 trigrams, in all and per text.
     vocabulary = occurrences.groupBy("trigram").count().select("trigram", token.alias("token"))
     sets = occurrences.join(F.broadcast(vocabulary), "trigram").groupBy("text")
-    tokens = F.sort_array(F.collect_list("token"))
-    return sets.agg(tokens.alias("tokens")).withColumn("id", F.monotonically_increasing_id())
+    return sets.agg(
+        F.sort_array(F.collect_list("token")).alias("tokens"),
+        F.bit_xor(F.expr("shiftleft(1L, pmod(hash(token), 64))")).alias("bits"),
+    ).withColumn("id", F.monotonically_increasing_id())
 
 
 def _signatures(sets: DataFrame, shared_part: Fraction, width: int) -> DataFrame:
@@ -67,14 +71,14 @@ def _signatures(sets: DataFrame, shared_part: Fraction, width: int) -> DataFrame
     size = F.size("tokens")
     shared = F.ceil(size * shared_part.numerator / shared_part.denominator).cast("int")
     padded = F.concat("tokens", F.lit([_PADDING + offset for offset in range(width - 1)]).cast("array<long>"))
-    rows = sets.select(
-        F.lit(0).alias("signature"), "id", size.alias("size"), F.slice(padded, 1, size - shared + width).alias("rest")
-    )
+    prefix = F.slice(padded, 1, size - shared + width)
+    rows = sets.select(F.lit(0).alias("signature"), "id", size.alias("size"), "bits", prefix.alias("rest"))
     for _ in range(width):
         rows = rows.select("*", F.posexplode("rest")).select(
             F.xxhash64("signature", "col").alias("signature"),
             "id",
             "size",
+            "bits",
             F.slice("rest", F.col("pos") + 2, F.size("rest")).alias("rest"),
         )
     return rows.drop("rest")

@@ -2,7 +2,8 @@
 
 Spark's CSV reader takes one header for all files, replaces bytes that are not UTF-8 and cannot
 split a file whose fields may hold line breaks. Deliveries differ in all three respects, so their
-text is taken apart with these expressions instead. No pattern backtracks, so all run in linear time.
+text is taken apart with these expressions instead. Text without quotes is simply split, and no
+pattern backtracks, so all run in linear time.
 """
 
 from pyspark.sql import Column
@@ -25,8 +26,8 @@ def ends_inside_quotes(text: Column, tabs: Column) -> Column:
 
 
 def first_line_length(text: Column, tabs: Column) -> Column:
-    """The length of the text up to and including its first unquoted line break; 0 without one."""
-    return F.coalesce(F.length(F.regexp_substr(text, _for_dialect(rf"\A{_RECORD}{_LINE_END}", tabs))), F.lit(0))
+    """The length of the text up to and including its first unquoted line break; null without one."""
+    return F.length(F.regexp_substr(text, _for_dialect(rf"\A{_RECORD}{_LINE_END}", tabs)))
 
 
 def first_record(text: Column, tabs: Column) -> Column:
@@ -37,17 +38,21 @@ def first_record(text: Column, tabs: Column) -> Column:
 
 def records(text: Column, tabs: Column) -> Column:
     """The records of a text, as written, without empty lines."""
-    pattern = _for_dialect(rf"\G({_RECORD})(?:{_LINE_END}|\z)", tabs)
-    return F.array_remove(F.regexp_extract_all(text, pattern), "")
+    quoted = F.regexp_extract_all(text, _for_dialect(rf"\G({_RECORD})(?:{_LINE_END}|\z)", tabs))
+    plain = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    return F.array_remove(F.when(text.contains('"'), quoted).otherwise(plain), "")
 
 
 def fields(record: Column, tabs: Column) -> Column:
-    """The fields of a record, still in their quotes."""
+    """The values of a record's fields."""
     separator = _for_dialect(";", tabs)
-    quoted = F.regexp_extract_all(F.concat(separator, record), _for_dialect(f";((?:{_QUOTED})?+[^;]*)", tabs))
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, separator))
+    as_written = F.regexp_extract_all(F.concat(separator, record), _for_dialect(f";((?:{_QUOTED})?+[^;]*)", tabs))
+    return F.when(record.contains('"'), F.transform(as_written, _unquote)).otherwise(F.split(record, separator))
 
 
-def unquote(field: Column) -> Column:
-    inner = F.replace(F.regexp_replace(field, rf"\A{_QUOTED}", "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+def _unquote(field: Column) -> Column:
+    """A field's value. Any text after the closing quote is kept."""
+    inner = F.when(field.endswith('"'), F.substring(field, 2, F.length(field) - 2)).otherwise(
+        F.regexp_replace(field, rf"\A{_QUOTED}", "$1")
+    )
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

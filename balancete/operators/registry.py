@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from balancete.distributed.ranking import first_per_group
 from balancete.functions.dates import parse_date
-from balancete.functions.evaluation import built_once
+from balancete.functions.evaluation import built_once, evaluated_once
 from balancete.functions.tax_ids import digits_only, tax_id_verdict
 from balancete.functions.text import null_if_empty
 from balancete.schemas import RAW_REGISTRY_COLUMNS, REGISTRY_COLUMNS, REGISTRY_LIMITS
@@ -50,7 +50,7 @@ def tax_id_verdicts(raw: DataFrame) -> DataFrame:
         raw.select(
             F.col("registro_operadora").alias("reg_op"),
             F.col("cnpj").alias("cnpj_raw"),
-            digits_only(F.col("cnpj")).alias("cnpj"),
+            evaluated_once(cnpj=digits_only(F.col("cnpj"))),
         )
         .withColumn("verdict", tax_id_verdict(F.col("cnpj")))
         .withColumn("cnpj_invalido", F.col("verdict") != "valid")

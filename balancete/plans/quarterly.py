@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.distributed.scratch import materialize, scratch_table
-from balancete.functions.periods import in_quarter_folder, under_folders
+from balancete.functions.periods import LANDING_FOLDER, Quarter, in_quarter_folder, under_folders
 from balancete.operators import enrichment, ledger, summary
 from balancete.operators import registry as registry_ops
 from balancete.plans.exports import FACT_EXPORT, SUMMARY_EXPORT, UNUSABLE_LINES
@@ -46,9 +46,9 @@ def gate_delivery(delivery: landing.Delivery) -> GatedDelivery:
     return GatedDelivery(ledger.kept_lines(lines, verdicts), records.where(is_overlong), files)
 
 
-def newest_delivery(files: DataFrame, n_quarters: int = 3) -> GatedDelivery:
-    """The newest quarters that hold a ledger file. Older ones are not opened, even if all files are rejected."""
-    return gate_delivery(landing.open_tree(files.where(under_folders(landing.newest_quarters(files, n_quarters)))))
+def deliver_quarters(files: DataFrame, quarters: list[Quarter]) -> GatedDelivery:
+    """Open and gate the files of some quarters. No other file is opened."""
+    return gate_delivery(landing.open_tree(files.where(under_folders(quarters))))
 
 
 def _fingerprint(rows: DataFrame) -> str:
@@ -57,8 +57,19 @@ def _fingerprint(rows: DataFrame) -> str:
     return "{}:{}".format(*rows.agg(F.count("*"), F.sum(digest)).first())
 
 
-def run(spark: SparkSession, landing_dir: str, raw_registry: DataFrame, out_dir: str, n_quarters: int = 3) -> DataFrame:
-    """Process the newest quarters under `landing_dir` into the store at `out_dir`; return the summary."""
+def run(
+    spark: SparkSession,
+    landing_dir: str,
+    raw_registry: DataFrame,
+    out_dir: str,
+    n_quarters: int = 3,
+    allow_empty: bool = False,
+) -> DataFrame:
+    """Process the newest quarters under `landing_dir` into the store at `out_dir`; return the summary.
+
+    A quarter counts even if all its files are rejected; no older one takes its place. A folder without
+    any ledger file is most likely the wrong one, and fails the run unless `allow_empty` is set.
+    """
     store = Store(spark, out_dir)
     files = list_files(spark, landing_dir)
     registry = materialize(registry_ops.clean(raw_registry))
@@ -67,7 +78,10 @@ def run(spark: SparkSession, landing_dir: str, raw_registry: DataFrame, out_dir:
     done = store.latest().notes
 
     if done.get("consolidated") != delivered:
-        delivery = newest_delivery(files, n_quarters)
+        quarters = landing.newest_quarters(files, n_quarters)
+        if not quarters and not allow_empty:
+            raise FileNotFoundError(f"{landing_dir} holds no ledger file under {LANDING_FOLDER}/<year>/<quarter>/.")
+        delivery = deliver_quarters(files, quarters)
         with store.publication() as publication:
             publication.replace(LEDGER, ledger.to_ledger(delivery.kept_lines), BY_QUARTER)
             publication.replace(UNUSABLE_LINES, ledger.unusable_lines(delivery.kept_lines))

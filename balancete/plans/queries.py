@@ -13,6 +13,7 @@ from balancete.plans import corrections, exports, fact_history, intake, quarterl
 from balancete.plans.warehouse import FACT_TABLE, REGISTRY_TABLE, SUMMARY_TABLE
 from balancete.schemas import QUARTER
 from balancete.sinks.store import scratch_store
+from balancete.sources import landing
 from balancete.sources.tables import Tables
 
 
@@ -92,8 +93,9 @@ def refresh_loaded_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
     insurers = measure(tables.insurers())
     fact_history.load(store, enrichment.enrich(tables.ledger(), insurers))
     start = store.version()
-    delivered = ledger.to_ledger(quarterly.newest_delivery(tables.landing_files()).kept_lines)
-    incoming = enrichment.enrich(materialize(delivered), insurers)
+    files = tables.landing_files()
+    delivery = quarterly.deliver_quarters(files, landing.newest_quarters(files, 3))
+    incoming = enrichment.enrich(ledger.to_ledger(delivery.kept_lines), insurers)
 
     outcomes = []
     for mode in fact_history.LOAD_MODES:

@@ -1,4 +1,4 @@
-"""Percentiles, distinct counts and frequent values from summaries of bounded size."""
+"""Profiles of the whole ledger: percentiles and distinct counts from small sketches, and frequent values."""
 
 from collections.abc import Sequence
 

@@ -103,10 +103,11 @@ class Snapshot:
         if name not in self.tables:
             raise NotPublished(f"No table {name} has been published in {self.root.uri}.")
         schema = self.tables[name]
+        if not folders:
+            return self.root.spark.createDataFrame([], schema).limit(0)
         reader = self.root.spark.read.schema(StructType(list(schema)).add("load", "string").add("table", "string"))
-        if folders:
-            reader.option("basePath", self.root / "data")
-        return reader.parquet(*(self.root / folder for folder in folders)).select(*schema.names)
+        paths = (self.root / folder for folder in folders)
+        return reader.option("basePath", self.root / "data").parquet(*paths).select(*schema.names)
 
 
 class Publication(Snapshot):

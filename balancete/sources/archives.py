@@ -7,6 +7,7 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame
@@ -23,9 +24,9 @@ ship_with_tasks(__name__)
 
 ARCHIVE_PATTERN = rf"{LANDING_FOLDER}/[^/]+/[^/]+/[^/]*\.(?i:zip)"
 
-# What bad, cut, encrypted or unsupported zip content raises. Storage errors are not among them:
-# they fail the task, so that Spark tries it again.
-DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, RuntimeError, ValueError)
+# What bad, cut, encrypted or unsupported zip content raises.
+_ZIP_ERRORS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, RuntimeError, ValueError)
+_BAD_BZIP2 = "Invalid data stream"
 
 _CHUNK_BYTES = 1 << 20
 _INVENTORY = (
@@ -34,13 +35,29 @@ _INVENTORY = (
 )
 
 
+class Damaged(Exception):
+    """A file's content cannot be decoded."""
+
+
+@contextmanager
+def decoding(kind: str, *other_errors: type[Exception]) -> Iterator[None]:
+    """Report bad zip content as `Damaged`. An error of the storage passes, so that Spark tries the task again."""
+    try:
+        yield
+    except Exception as error:
+        if isinstance(error, _ZIP_ERRORS + other_errors) or str(error) == _BAD_BZIP2:
+            raise Damaged(f"damaged {kind}: {error}") from error
+        raise
+
+
 def open_verified(stream: BinaryIO) -> zipfile.ZipFile:
     """Open an archive and check every entry, so that none is used from one that is damaged further on."""
-    archive = zipfile.ZipFile(stream)
-    for entry in archive.infolist():
-        with archive.open(entry) as content:
-            while content.read(_CHUNK_BYTES):
-                pass
+    with decoding("archive"):
+        archive = zipfile.ZipFile(stream)
+        for entry in archive.infolist():
+            with archive.open(entry) as content:
+                while content.read(_CHUNK_BYTES):
+                    pass
     return archive
 
 
@@ -57,12 +74,12 @@ def target_path(archive_path: str, member_name: str) -> str:
 
 def _describe(file: dict) -> list[tuple]:
     path = file["file_path"]
-    with open_file(file) as stream:
-        try:
+    try:
+        with open_file(file) as stream, decoding("archive"):
             archive = zipfile.ZipFile(stream)
             digests = {entry: hashlib.file_digest(archive.open(entry), "sha256") for entry in archive.infolist()}
-        except DAMAGE as error:
-            return [(path, None, None, None, None, None, repr(error))]
+    except Damaged as damage:
+        return [(path, None, None, None, None, None, str(damage))]
     return [
         (path, entry.filename, target_path(path, entry.filename), entry.file_size, digests[entry].hexdigest(), at, None)
         for at, entry in enumerate(members(archive))

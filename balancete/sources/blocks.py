@@ -1,41 +1,27 @@
 """Ledger files as blocks of text, so that the size of a file never decides the size of a task.
 
-Python only moves bytes here. It cuts text files, archive members and converted workbooks at line
-ends; a large text file in storage is read by many tasks at once. Spark then mends the records
-whose quoted line breaks a cut went through.
+Text files, archive members and converted workbooks are cut at line ends, and a large text file in
+storage is read by many tasks at once. Records whose quoted line breaks a cut went through are then mended.
 """
 
-import codecs
-import io
-import re
-from collections.abc import Iterator
 from functools import partial
-from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from balancete.distributed.joins import lookup_join, measure
 from balancete.distributed.scratch import materialize
-from balancete.distributed.tasks import flat_map_rows, ship_with_tasks
+from balancete.distributed.tasks import flat_map_rows
 from balancete.functions import delimited
 from balancete.functions.periods import path_matches
-from balancete.sources import archives, workbooks
-from balancete.sources.archives import members, open_verified, target_path
-from balancete.sources.folders import open_file, spread_files
-from balancete.sources.workbooks import first_sheet_as_text
+from balancete.sources.cutting import BLOCK_SCHEMA, cut_into_blocks
+from balancete.sources.folders import spread_files
 
-ship_with_tasks(__name__)
-
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 # One copy of a file: a member of the archive at `archive_path`, or a loose file if that is empty.
 COPY_KEY = ["file_path", "archive_path"]
 _BLOCK_KEY = [*COPY_KEY, "block_no"]
-_BLOCKS = "file_path string, archive_path string, block_no long, text binary, kind string, damage string"
-
-_ARCHIVE = re.compile(archives.ARCHIVE_PATTERN, re.DOTALL)
-_ARCHIVE_DAMAGE, _WORKBOOK_DAMAGE = archives.DAMAGE, workbooks.DAMAGE
 
 
 def uses_tabs() -> Column:
@@ -46,6 +32,7 @@ def read_blocks(files: DataFrame, ledger_pattern: str, unpack: bool, block_bytes
     """Blocks of whole records for the paths that match `ledger_pattern`, and one row for any other.
 
     `kind` is `ledger`, `archive` or `other`. A file that cannot be decoded has `damage` and no text.
+    One that ends inside quotes has some block with `is_open`.
     """
     in_storage = "location" in files.columns
     can_seek = F.lit(in_storage) & path_matches(ledger_pattern) & ~F.col("file_path").endswith(".xlsx")
@@ -54,68 +41,16 @@ def read_blocks(files: DataFrame, ledger_pattern: str, unpack: bool, block_bytes
     pieces = files.select("*", F.explode_outer(starts).alias("start")).withColumn(
         "n_bytes", F.when(F.col("start").isNull(), F.col("n_bytes")).otherwise(F.least("n_bytes", F.lit(block_bytes)))
     )
-    is_ledger = re.compile(ledger_pattern, re.DOTALL)
-    read = partial(_read_piece, is_ledger=is_ledger, unpack=unpack, block_bytes=block_bytes)
-    blocks = flat_map_rows(spread_files(pieces, "file_path", "start"), read, _BLOCKS)
+    cut = partial(cut_into_blocks, ledger_pattern=ledger_pattern, unpack=unpack, block_bytes=block_bytes)
+    blocks = flat_map_rows(spread_files(pieces, "file_path", "start"), cut, BLOCK_SCHEMA)
     if unpack or not in_storage:
         # A member, or a file kept in a table, comes out of a single task however large it is.
         blocks = blocks.repartition(*_BLOCK_KEY)
-    blocks = materialize(blocks.withColumn("text", F.col("text").cast("string")))
+    text = F.col("text").cast("string")
+    blocks = materialize(blocks.withColumns({"text": text, "is_open": delimited.ends_inside_quotes(text, uses_tabs())}))
     return blocks if blocks.where(F.col("block_no") > 0).isEmpty() else _mend_records(blocks)
 
 
-def _read_piece(file: dict, is_ledger: re.Pattern, unpack: bool, block_bytes: int) -> Iterator[tuple]:
-    path, start = file["file_path"], file["start"]
-    if unpack and _ARCHIVE.fullmatch(path):
-        yield from _read_archive(file, is_ledger, block_bytes)
-    elif not is_ledger.fullmatch(path):
-        yield path, "", 0, None, "other", None
-    else:
-        with open_file(file) as stream:
-            if start is None:
-                yield from _read_whole(path, "", stream, block_bytes)
-            else:
-                yield path, "", start // block_bytes, _lines_from(stream, start, block_bytes), "ledger", None
-
-
-def _read_archive(file: dict, is_ledger: re.Pattern, block_bytes: int) -> Iterator[tuple]:
-    path = file["file_path"]
-    with open_file(file) as stream:
-        try:
-            archive = open_verified(stream)
-        except _ARCHIVE_DAMAGE as error:
-            yield path, "", 0, None, "archive", f"damaged archive: {error}"
-            return
-        yield path, "", 0, None, "archive", None
-        for target, entry in {target_path(path, entry.filename): entry for entry in members(archive)}.items():
-            if is_ledger.fullmatch(target):
-                yield from _read_whole(target, path, archive.open(entry), block_bytes)
-            else:
-                yield target, path, 0, None, "other", None
-
-
-def _read_whole(path: str, archive_path: str, stream: BinaryIO, block_bytes: int) -> Iterator[tuple]:
-    if path.endswith(".xlsx"):
-        try:
-            stream = io.BytesIO(first_sheet_as_text(stream))
-        except _WORKBOOK_DAMAGE as error:
-            yield path, archive_path, 0, None, "ledger", f"damaged workbook: {error}"
-            return
-    blocks = iter(lambda: stream.read(block_bytes) + stream.readline(), b"")
-    yield path, archive_path, 0, next(blocks, b"").removeprefix(codecs.BOM_UTF8), "ledger", None
-    for block_no, block in enumerate(blocks, start=1):
-        yield path, archive_path, block_no, block, "ledger", None
-
-
-def _lines_from(stream: BinaryIO, start: int, size: int) -> bytes:
-    """The lines that begin within `size` bytes after `start`. The line at `start` is the previous block's."""
-    if start == 0:
-        return (stream.read(size) + stream.readline()).removeprefix(codecs.BOM_UTF8)
-    stream.seek(start)
-    passed = stream.readline(size)
-    return stream.read(size - len(passed)) + stream.readline() if passed.endswith(b"\n") else b""
-
-
 def _mend_records(blocks: DataFrame) -> DataFrame:
     """Move the rest of every cut record back to the block in which the record starts."""
     cuts = measure(_cuts_inside_quotes(blocks))
@@ -129,9 +64,11 @@ def _mend_records(blocks: DataFrame) -> DataFrame:
         .agg(F.array_join(F.array_sort(F.collect_list(rest))["text"], "").alias("rest"))
         .withColumnRenamed("first_block", "block_no")
     )
-    own_text = F.substr("text", F.coalesce("rest_length", F.lit(0)) + 1)
+    own_text = F.coalesce(F.substr("text", F.col("rest_length") + 1), "text")
     mended = lookup_join(marked, rests, _BLOCK_KEY, "left", spread_by=["block_no"])
-    return mended.withColumn("text", F.concat(own_text, F.coalesce("rest", F.lit("")))).select(*blocks.columns)
+    still_open = F.col("is_open") & F.col("rest").isNull() & F.col("first_block").isNull()
+    whole_text = F.concat(own_text, F.coalesce("rest", F.lit("")))
+    return mended.withColumns({"text": whole_text, "is_open": still_open}).select(*blocks.columns)
 
 
 def _cuts_inside_quotes(blocks: DataFrame) -> DataFrame:
@@ -141,12 +78,13 @@ def _cuts_inside_quotes(blocks: DataFrame) -> DataFrame:
     bytes per block, are put in order to tell which case holds. Files that end inside quotes are left alone.
     """
     text, continued = F.col("text"), F.concat(F.lit('"'), "text")
+    has_quotes = text.contains('"')
     findings = blocks.select(
         *_BLOCK_KEY,
-        delimited.ends_inside_quotes(text, uses_tabs()).alias("opens"),
-        delimited.ends_inside_quotes(continued, uses_tabs()).alias("stays_open"),
-        (F.nullifzero(delimited.first_line_length(continued, uses_tabs())) - 1).alias("ends_after"),
-        F.length(text).alias("length"),
+        F.col("is_open").alias("opens"),
+        (~has_quotes | delimited.ends_inside_quotes(continued, uses_tabs())).alias("stays_open"),
+        F.when(has_quotes, delimited.first_line_length(continued, uses_tabs()) - 1).alias("ends_after"),
+        F.octet_length(text).alias("length"),
     )
     in_order = Window.partitionBy(*COPY_KEY).orderBy("block_no")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)

@@ -17,7 +17,7 @@ from balancete.functions.periods import (
     path_matches,
     under_folders,
 )
-from balancete.functions.text import header_key, plain_header_key
+from balancete.functions.text import header_key, null_if_empty, plain_header_key
 from balancete.schemas import LEDGER_FIELDS, QUARTER
 from balancete.sources import archives
 from balancete.sources.blocks import BLOCK_BYTES, COPY_KEY, read_blocks, uses_tabs
@@ -57,7 +57,7 @@ class Delivery:
             F.count("*").alias("n_files"), F.count_distinct("header").alias("n_spellings")
         )
         cells = self._fitting_records().select(F.inline(F.arrays_zip("names", "fields")))
-        values = cells.where(~F.col("fields").isin("", '""')).groupBy("names").count()
+        values = cells.where(F.col("fields") != "").groupBy("names").count()
         n_values, is_ledger_field = F.coalesce("count", F.lit(0)), F.col("names").isin(*_FIELD_KEYS.values())
         return headers.join(values, "names", "left").select(
             F.col("names").alias("column_name"),
@@ -100,8 +100,7 @@ def _line_columns() -> tuple[Column, ...]:
 
 
 def _value(slot: Column) -> Column:
-    field = F.get("fields", slot)
-    return F.when(~field.isin("", '""'), delimited.unquote(field))
+    return null_if_empty(F.get("fields", slot))
 
 
 def _slot(name: str) -> Column:
@@ -110,53 +109,48 @@ def _slot(name: str) -> Column:
 
 
 @built_once
-def _block_findings() -> tuple[Column, ...]:
-    text = F.col("text")
+def _copy_findings() -> tuple[Column, ...]:
+    record = F.col("record")
+    first = F.min(F.when(record.isNotNull(), F.struct("block_no", record)))
+    header = delimited.fields(first["record"], uses_tabs())
     return (
-        F.is_valid_utf8(text).alias("is_utf8"),
-        delimited.ends_inside_quotes(text, uses_tabs()).alias("is_open"),
-        delimited.first_record(text, uses_tabs()).alias("record"),
-    )
-
-
-def _judge_copies(blocks: DataFrame) -> DataFrame:
-    """Per path the copy that counts, with its header and whether it can be read.
-
-    A member replaces a loose file, and the greatest archive path wins among members.
-    """
-    findings = blocks.select(*COPY_KEY, "kind", "damage", "block_no", *_block_findings())
-    copies = findings.groupBy(*COPY_KEY, "kind", "damage").agg(
         F.bool_and("is_utf8").alias("is_utf8"),
         F.bool_or("is_open").alias("is_open"),
-        F.min(F.when(F.col("record").isNotNull(), F.struct("block_no", "record"))).alias("first"),
+        first["block_no"].alias("header_block"),
+        header.alias("header"),
     )
+
+
+@built_once
+def _judgement() -> tuple[Column, ...]:
     reason = (
         F.when(F.col("damage").isNotNull() | (F.col("kind") != "ledger"), F.col("damage"))
         .when(~F.col("is_utf8"), "not UTF-8")
         .when(F.col("is_open"), "ends inside quotes")
-        .when(F.col("first").isNull(), "no header")
+        .when(F.col("header").isNull(), "no header")
         .when(F.array_distinct("names") != F.col("names"), "header names collide")
     )
     status = (
-        F.when(F.col("reason").isNotNull(), "unreadable")
+        F.when(reason.isNotNull(), "unreadable")
         .when(F.col("kind") == "ledger", "read")
         .when(F.col("kind") == "archive", "unpacked")
         .otherwise("skipped")
     )
+    return status.alias("status"), reason.alias("reason"), F.array(*map(_slot, _FIELD_KEYS.values())).alias("slots")
+
+
+def _judge_copies(blocks: DataFrame) -> DataFrame:
+    """Per path the copy that counts, with its header and whether it can be read.
+
+    A member replaces a loose file, and the greatest archive path wins among members.
+    """
+    text = F.col("text")
+    per_block = {"is_utf8": F.is_valid_utf8(text), "record": delimited.first_record(text, uses_tabs())}
+    copies = blocks.withColumns(per_block).groupBy(*COPY_KEY, "kind", "damage").agg(*_copy_findings())
     return (
         first_per_group(copies, ["file_path"], [F.desc("archive_path")])
-        .withColumn("header", F.transform(delimited.fields(F.col("first.record"), uses_tabs()), delimited.unquote))
         .withColumn("names", F.transform("header", header_key))
-        .withColumn("reason", reason)
-        .select(
-            *COPY_KEY,
-            status.alias("status"),
-            "reason",
-            "header",
-            "names",
-            F.array(*map(_slot, _FIELD_KEYS.values())).alias("slots"),
-            F.col("first.block_no").alias("header_block"),
-        )
+        .select(*COPY_KEY, "header_block", "header", "names", *_judgement())
     )
 
 

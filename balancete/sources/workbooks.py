@@ -13,19 +13,21 @@ from xml.etree import ElementTree
 
 from balancete.distributed.tasks import ship_with_tasks
 from balancete.functions.text import plain_header_key
-from balancete.sources import archives
+from balancete.sources.archives import decoding
 
 ship_with_tasks(__name__)
 
-DAMAGE = (*archives.DAMAGE, ElementTree.ParseError, LookupError, ArithmeticError)
-
 _DAY_ZERO = date(1899, 12, 30).toordinal()
 _LARGEST_EXPONENT = 400
 
 
-def first_sheet_as_text(stream: BinaryIO) -> bytes:
+def first_sheet_as_text(content: bytes) -> bytes:
     """The named columns of the first sheet, header included. A sheet has at most 2^20 rows."""
-    rows = _rows(zipfile.ZipFile(io.BytesIO(stream.read())))
+    with decoding("workbook", ElementTree.ParseError, LookupError, ArithmeticError):
+        return _as_text(_rows(zipfile.ZipFile(io.BytesIO(content))))
+
+
+def _as_text(rows: Iterator[dict[int, str | Decimal]]) -> bytes:
     header = {column: _number(cell) for column, cell in sorted(next(rows, {}).items())}
     formats = {column: _day if plain_header_key(name) == "data" else _number for column, name in header.items()}
     text = io.StringIO()

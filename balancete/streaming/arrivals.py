@@ -37,7 +37,9 @@ class _ChangedFoldersReader(DataSourceStreamReader):
         return {"folders": {folder: digest.hexdigest() for folder, digest in digests.items()}}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return [InputPartition(folder) for folder, _ in sorted(end["folders"].items() - start["folders"].items())]
+        """All changes up to now, not only up to `end`, so that a batch redone after a failure catches up."""
+        changed = self.latestOffset()["folders"].items() - start["folders"].items()
+        return [InputPartition(folder) for folder, _ in sorted(changed)]
 
     def read(self, partition: InputPartition) -> Iterator[tuple]:
         return (file[:2] for file in files_in(self.root, partition.value, recursive=False))

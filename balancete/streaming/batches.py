@@ -35,6 +35,7 @@ def publish_batches(
     """Start a query that turns each batch into one publication of the store.
 
     The publication notes its batch, so one that Spark replays after a failure is not applied again.
+    The store also holds the query's progress, so each streaming job needs a store of its own.
     The query runs every `interval`, such as `5 minutes`, or else stops once it has caught up.
     """
 

@@ -2,13 +2,17 @@
 
 import random
 import statistics
+import subprocess
+import sys
 from fractions import Fraction
+from functools import partial
 from itertools import accumulate
 from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from balancete.distributed import graphs, ranking
@@ -16,7 +20,9 @@ from balancete.distributed.joins import BROADCAST_LIMIT_SETTING, lookup_join, me
 from balancete.distributed.neighbours import nearest_neighbours
 from balancete.distributed.scratch import scratch_path
 from balancete.distributed.similarity import similar_texts
+from balancete.sources.cutting import cut_into_blocks
 from tests.support import plain_analyses
+from tests.support.builders import archive
 from tests.support.compare import assert_rows, physical_plan
 
 
@@ -50,6 +56,14 @@ def test_a_lookup_is_broadcast_only_while_its_measured_size_allows(spark, skewed
         assert ("SortMergeJoin" in physical_plan(lookup_join(skewed, lookup, ["key"], spread_by=["id"]))) == shuffles
 
 
+def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
+    file = {"file_path": "Trimestres/2024/1T/a.zip", "start": None, "file_bytes": archive({"a.xlsx": "damaged"})}
+    task = cloudpickle.dumps(partial(cut_into_blocks, file, ".*", True, 100))
+    script = "import pickle, sys; print(*pickle.load(sys.stdin.buffer)()); assert 'balancete' not in sys.modules"
+    printed = subprocess.run([sys.executable, "-c", script], input=task, cwd=tmp_path, capture_output=True, check=True)
+    assert b"damaged workbook" in printed.stdout
+
+
 def test_scratch_lies_in_the_checkpoint_folder_and_a_cluster_must_name_one(spark):
     assert scratch_path(spark, "x").startswith(spark.sparkContext.getCheckpointDir())
     for master in ("yarn", "local-cluster[2,1,1024]"):
@@ -88,7 +102,7 @@ def test_components_of_a_long_chain_and_a_hub_that_span_many_batches(spark):
     assert sorted(row[1] for row in found) == [chain, sorted(hub)]
 
 
-@pytest.mark.parametrize("links_per_task", [1000, 3], ids=["in tasks", "hop by hop"])
+@pytest.mark.parametrize("links_per_task", [1000, 9, 1], ids=["in tasks", "finished in a task", "hop by hop"])
 def test_nearest_source_is_the_lowest_at_the_least_distance(spark, links_per_task):
     shared = links_of(spark, [["z", "b"], ["b", "c"], ["c", "d", "e"], ["d", "a"], ["c", "f"], ["s", "t"], ["x", "y"]])
     sources = spark.createDataFrame([("z",), ("a",), ("s",)], "node string")

@@ -136,9 +136,7 @@ def test_links_in_markup(spark, page, hrefs):
 
 def split_table(content, tabs=False):
     tabs = F.lit(tabs)
-    return F.transform(
-        delimited.records(content, tabs), lambda record: F.transform(delimited.fields(record, tabs), delimited.unquote)
-    )
+    return F.transform(delimited.records(content, tabs), lambda record: delimited.fields(record, tabs))
 
 
 @few_batches

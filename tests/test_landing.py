@@ -13,6 +13,7 @@ from balancete.plans import intake
 from balancete.plans import queries as jobs
 from balancete.schemas import LEDGER_FIELDS
 from balancete.sources import landing, queries
+from balancete.sources.cutting import cut_into_blocks
 from balancete.sources.folders import list_files
 from tests.support import odd_tables, plain_files
 from tests.support.builders import HEADER, archive, workbook, write_tree
@@ -116,6 +117,23 @@ def test_one_large_member_is_parsed_by_many_tasks(spark, tmp_path):
     assert max(per_task) < 3000
 
 
+@pytest.mark.filterwarnings("ignore:Overlapped entries")
+@pytest.mark.parametrize("in_storage", [False, True])
+def test_no_corruption_of_an_archive_or_workbook_stops_a_task(tmp_path, in_storage):
+    rng, book = random.Random(0), TREE["Trimestres/2024/2T/book.xlsx"]
+    methods = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA)
+    sound = [("a.xlsx", book), *(("a.zip", archive({"é.csv": HEADER, "b.txt": "x"}, method)) for method in methods)]
+    n_damaged = 0
+    for name, content in sound * 1000:
+        at = rng.randrange(len(content))
+        content = content[:at] + rng.randbytes(rng.randrange(3)) + content[at + rng.randrange(3) :]
+        (tmp_path / name).write_bytes(content)
+        source = {"location": f"file:{tmp_path / name}"} if in_storage else {"file_bytes": content}
+        file = {"file_path": f"Trimestres/2024/1T/{name}", "start": None, **source}
+        n_damaged += any([block.damage for block in cut_into_blocks(file, landing.QUARTER_LEDGERS, True, 100)])
+    assert n_damaged > 2500
+
+
 def test_newest_quarters_count_packed_and_unreadable_ledgers_only(files):
     assert landing.newest_quarters(files, 2) == [Quarter("2024", "4T"), Quarter("2024", "3T")]
     assert len(landing.newest_quarters(files, 9)) == 4

@@ -64,6 +64,12 @@ def test_a_new_quarter_displaces_the_oldest_even_if_its_files_are_rejected(run,
     assert (tmp_path / "landing" / rejected).exists()
 
 
+def test_a_folder_without_ledgers_publishes_nothing(run, store):
+    with pytest.raises(FileNotFoundError, match="holds no ledger file"):
+        run({"2025/1T/a.csv": HEADER})
+    assert store.version() == 0
+
+
 def test_summary_matches_sql_over_the_plainly_read_files(spark, data_dir, tmp_path, store):
     tables = plain_files.delivery_as_tables(data_dir, tmp_path, n_quarters=3)
     landing_dir = write_tree(tmp_path / "landing", plain_files.landed(data_dir))

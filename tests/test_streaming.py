@@ -60,6 +60,17 @@ def test_a_member_replaces_a_loose_file_whichever_lands_first(tmp_path, store):
     assert statuses == {"kept": 3, "rejected": 1, "unpacked": 2, "unreadable": 1}
 
 
+def test_one_restart_takes_in_the_failed_batch_and_what_has_landed_since(tmp_path, store):
+    ledger_text = f"{HEADER}\n;1;41;{CLAIMS};1;"
+    root = write_tree(tmp_path / "landing", {"Trimestres/2024/1T/a.csv": ledger_text})
+    with stopped_before_publishing(1):
+        landing.ingest(root, store).awaitTermination()
+    write_tree(tmp_path / "landing", {"Trimestres/2024/2T/a.csv": ledger_text})
+    for _ in range(2):
+        landing.ingest(root, store).awaitTermination()
+        assert_rows(landing.current_ledger(store.latest()).select("trimestre"), [("1T",), ("2T",)])
+
+
 def test_withheld_lines_are_released_once_after_restarts(odd_dir, feed, store):
     lines = table_rows(odd_dir, "ledger_lines")
     random.Random(0).shuffle(lines)
