@@ -7,6 +7,7 @@ may hold a large part of the ledger, so accounts are related by their prefixes,
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from balancete.distributed.joins import salted_join
 from balancete.distributed.scratch import materialize
 from balancete.functions.money import total
 from balancete.functions.periods import quarter_index
@@ -56,10 +57,8 @@ def rollup_mismatches(ledger: DataFrame) -> DataFrame:
     accounts, lengths = _account_totals(ledger)
     below = _with_prefixes(accounts, lengths).where(F.col("prefix") != F.col(CODE))
     above = accounts.withColumnsRenamed({CODE: "prefix", "total": "parent_total"})
-    # Both sides are as large as the ledger. They enter the join straight from their shuffles, which
-    # lets adaptive execution split the partition of a parent with very many accounts below it.
     children = (
-        below.join(above.hint("merge"), [*FILING, "prefix"])
+        salted_join(below, above, [*FILING, "prefix"], spread_by=[CODE])
         .groupBy(*_ACCOUNT, "total")
         .agg(F.max("length").alias("nearest"), F.max_by("parent_total", "length").alias("parent_total"))
     )

@@ -1,10 +1,11 @@
 """Values that a spreadsheet has rewritten on the way, and that are therefore read as something else."""
 
+import string
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balancete.functions import tax_ids
-from balancete.functions.evaluation import evaluated_once
 from balancete.functions.money import parse_amount
 from balancete.schemas import FILING, LINE_KEY, MONEY
 
@@ -35,11 +36,16 @@ def decimal_point_lines(lines: DataFrame) -> DataFrame:
 
 
 def shortened_tax_ids(registry: DataFrame) -> DataFrame:
-    """Entries whose tax id is valid once its leading zeros are restored, and who holds that id already."""
+    """Entries whose tax id has lost its first digit or its leading zeros, as the check digits confirm.
+
+    One row per valid restoration, with the number of any entry that holds that tax id already.
+    """
+    n_lost = tax_ids.LENGTH - F.length("cnpj")
+    any_digit = F.array(*(F.concat(F.lit(digit), "cnpj") for digit in string.digits))
+    candidates = F.when(n_lost == 1, any_digit).when(n_lost > 1, F.array(F.lpad("cnpj", tax_ids.LENGTH, "0")))
     holders = registry.select(F.col("cnpj").alias("restored_cnpj"), F.col("reg_op").alias("also_held_by"))
     return (
-        registry.where(F.length("cnpj") < tax_ids.LENGTH)
-        .select("*", evaluated_once(restored_cnpj=F.lpad("cnpj", tax_ids.LENGTH, "0")))
+        registry.withColumn("restored_cnpj", F.explode(candidates))
         .where(tax_ids.is_valid_tax_id(F.col("restored_cnpj")))
         .join(holders, "restored_cnpj", "left")
         .select("reg_op", "razao_social", "cnpj", "restored_cnpj", "also_held_by")

@@ -51,7 +51,7 @@ def misread_decimal_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shortened_tax_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invalid tax ids that have only lost their leading zeros."""
+    """Invalid tax ids that have only lost their beginning, restored from their check digits."""
     return notation.shortened_tax_ids(Tables(spark, data_dir).registry())
 
 

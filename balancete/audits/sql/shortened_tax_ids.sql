@@ -1,8 +1,8 @@
--- Short tax ids whose check digits hold once zeros are put in front.
+-- Short tax ids whose check digits hold once a digit, or zeros, are put in front.
 WITH padded AS (
-    SELECT reg_op, razao_social, cnpj, lpad(cnpj, 14, '0') AS restored_cnpj,
+    SELECT reg_op, razao_social, cnpj, lpad(cnpj, 14, filler::VARCHAR) AS restored_cnpj,
            [digit::INT FOR digit IN string_split(restored_cnpj, '')] AS digits
-    FROM clean_registry
+    FROM (SELECT *, unnest(range(if(length(cnpj) = 13, 10, 1))) AS filler FROM clean_registry)
     WHERE length(cnpj) < 14
 )
 SELECT padded.* EXCLUDE (digits), holder.reg_op AS also_held_by

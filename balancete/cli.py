@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from balancete.catalog import QUERIES
 from balancete.plans import exports, fact_history, intake, quarterly, warehouse
 from balancete.reports import growth, quarters, states
 from balancete.session import build_session
@@ -70,6 +71,11 @@ def sql(spark: SparkSession, options: Namespace) -> None:
     _show("Result", spark.sql(options.statement))
 
 
+def query(spark: SparkSession, options: Namespace) -> None:
+    """Run a report, audit or model on a data folder, and store the result as a table of that name."""
+    _show(options.name, Store(spark, options.out).save(options.name, QUERIES[options.name](spark, options.data)))
+
+
 def backfill(spark: SparkSession, options: Namespace) -> None:
     """Load a data folder's whole ledger history quarter by quarter, carrying on where it stopped."""
     tables = Tables(spark, options.data)
@@ -114,6 +120,11 @@ def _parser() -> argparse.ArgumentParser:
     add(unused, "out")
     add(backfill, "data", "out")
     add(ingest, "landing", "out").add_argument("--every", help="keep watching at this interval, such as '5 minutes'")
+
+    by_name = add(query, "data", "out")
+    by_name.add_argument("name", choices=QUERIES, metavar="name")
+    by_name.formatter_class = argparse.RawDescriptionHelpFormatter
+    by_name.epilog = "\n".join(f"{name:32}{function.__doc__}" for name, function in QUERIES.items())
     return parser
 
 

@@ -14,6 +14,7 @@ DEFAULT_BROADCAST_LIMIT = 64 << 20
 # An upper bound for the slot and padding that Spark adds to each value of a row.
 _BYTES_PER_VALUE = 16
 
+# The part of the keys that is counted to tell which of them are heavy.
 _ESTIMATED_FROM = 0.02
 
 
@@ -27,6 +28,7 @@ class Lookup:
 
     @property
     def fits_broadcast(self) -> bool:
+        """Whether the table is within the session's limit for broadcasts."""
         limit = self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
         return self.n_bytes <= int(limit)
 
@@ -57,21 +59,34 @@ def lookup_join(
         lookup = measure(lookup)
     if lookup.fits_broadcast:
         return rows.join(F.broadcast(lookup.rows), list(on), how)
-    return _salted_join(rows, lookup.rows, list(on), how, spread_by)
+    return salted_join(rows, lookup.rows, on, how, spread_by=spread_by)
 
 
 def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _salted_join(
-    rows: DataFrame, lookup: DataFrame, on: list[str], how: str, spread_by: Sequence[str | Column]
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Sequence[str | Column]
 ) -> DataFrame:
+    """The shuffled form of `lookup_join`, for a lookup known to be large. It reads both sides twice.
+
+    The rows of a heavy key are split into pieces, and only that key's lookup rows are copied to each.
+    """
+    on = list(on)
+    if rows.select(*on).dtypes != lookup.select(*on).dtypes:
+        raise TypeError(f"The join keys {', '.join(on)} must have the same types on both sides.")
     heavy = F.broadcast(_heavy_keys(rows, lookup, on))
     n_salts = F.coalesce("n_salts", F.lit(1))
-    salted = rows.join(heavy, on, "left").withColumn("salt", F.pmod(F.xxhash64(*spread_by), n_salts))
-    copies = lookup.join(heavy, on, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.drop("n_salts").join(copies.drop("n_salts").hint("merge"), [*on, "salt"], how).drop("salt")
+
+    def salted(side: DataFrame, piece: Column) -> DataFrame:
+        """The salt also hashes the key, so that the join sorts by one number instead of several texts."""
+        pieces = side.join(heavy, on, "left").withColumn("piece", piece)
+        return pieces.select(F.xxhash64(*on, "piece").alias("salt"), *side.columns)
+
+    spread = salted(rows, F.pmod(F.xxhash64(*spread_by), n_salts))
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return spread.join(copies.hint("merge"), ["salt", *on], how).drop("salt")
 
 
 def _heavy_keys(rows: DataFrame, lookup: DataFrame, on: list[str]) -> DataFrame:

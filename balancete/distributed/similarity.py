@@ -2,7 +2,7 @@
 
 It uses prefix filtering (Bayardo, Ma and Srikant, 2007) with signatures of several tokens (Wang, Li
 and Feng, 2012). With trigrams ordered from rare to common, two similar sets must share some of their
-rarest ones. Endings that thousands of names share sort last, and so never bring two names together.
+rarest ones. Endings that thousands of names share sort last, and so rarely bring two names together.
 """
 
 from fractions import Fraction
@@ -19,11 +19,14 @@ _PADDING = 1 << 62
 
 
 def similar_texts(texts: DataFrame, threshold: Fraction, signature_size: int | None = None) -> DataFrame:
-    """(`text_a`, `text_b`, `similarity`) for each two distinct folded `text` values, in one order only,
-    whose Jaccard similarity reaches the threshold."""
+    """(`text_a`, `text_b`, `similarity`) for the folded `text` values whose Jaccard similarity is high enough.
+
+    Each two distinct texts appear in one order only.
+    """
     sets = measure(_token_sets(texts))
     width = signature_size or _signature_size(sets.n_rows)
     spread = use_all_cores(sets.rows, "id")
+    # The larger set of a pair must share `threshold` of its tokens, and the smaller one more than that.
     larger = _signatures(spread, threshold, width).toDF("signature", "id_a", "size_a", "bits_a")
     smaller = _signatures(spread, 2 * threshold / (1 + threshold), width).toDF("signature", "id_b", "size_b", "bits_b")
 

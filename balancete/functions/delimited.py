@@ -21,6 +21,7 @@ def _for_dialect(pattern: str, tabs: Column) -> Column:
 
 
 def ends_inside_quotes(text: Column, tabs: Column) -> Column:
+    """Whether a quoted field is still open at the end of the text. `tabs` selects the separator."""
     closed = _for_dialect(rf'\A(?:[^"]+|{_FROM_QUOTE})*+\z', tabs)
     return text.contains('"') & ~F.regexp_like(text, closed)
 

@@ -69,10 +69,12 @@ def quarter_index() -> Column:
 
 
 def quarter_index_of(day: Column) -> Column:
+    """The `quarter_index` of the quarter that contains a date."""
     return F.year(day) * 4 + F.quarter(day) - 1
 
 
 def period_key_of(index: Column) -> Column:
+    """The `period_key` of a `quarter_index`."""
     return (F.floor(index / 4) * 10 + index % 4 + 1).cast("int")
 
 

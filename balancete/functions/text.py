@@ -22,6 +22,7 @@ def null_if_empty(text: Column | str) -> Column:
 
 
 def collapse_white_space(text: Column) -> Column:
+    """Text with each run of Unicode white space made one space, and none at either end."""
     return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
 
 

@@ -15,6 +15,8 @@ FAULT_SHARES = ["negative_lines", "misdated_lines", "zero_balances", "malformed_
 
 # The least spread of a trait, so that one which is nearly always zero does not make any value extreme.
 _LEAST_SPREAD = 0.05
+# A few lines say little about a filing: with this many, its squared distance counts half.
+_HALF_WEIGHT_LINES = 10
 
 
 def describe_filings(ledger: DataFrame) -> DataFrame:
@@ -59,13 +61,15 @@ def score_anomalies(ledger: DataFrame, registry: DataFrame) -> DataFrame:
     """Every filing with a `score`, its `place` from the most unusual down, and the trait that stands out.
 
     What is normal is learnt per kind of insurer and quarter of the year, as each trait's median and
-    spread, which the odd filings cannot move. The score is the distance from it, in spreads.
+    spread, which the odd filings cannot move. The score is the distance from it, in spreads, lowered
+    where both the filing and the insurer's usual one have only a few lines.
     """
     traits = _traits()
+    evidence = F.greatest("n_rows", F.median("n_rows").over(Window.partitionBy("reg_ans")))
     kinds = registry.groupBy(F.col("reg_op").alias("reg_ans")).agg(F.min("modalidade").alias("modalidade"))
     filings = materialize(
         describe_filings(ledger)
-        .withColumns(traits)
+        .withColumns(traits | {"weight": evidence / (evidence + _HALF_WEIGHT_LINES)})
         .join(kinds, "reg_ans", "left")
         .withColumn("peers", F.struct("modalidade", "trimestre"))
     )
@@ -87,7 +91,7 @@ def score_anomalies(ledger: DataFrame, registry: DataFrame) -> DataFrame:
             "modalidade",
             "n_rows",
             "total_despesas",
-            F.sqrt(sum(F.col(name) ** 2 for name in traits)).alias("score"),
+            F.sqrt(F.col("weight") * sum(F.col(name) ** 2 for name in traits)).alias("score"),
             strongest["name"].alias("reason"),
         )
     )

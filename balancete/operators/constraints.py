@@ -40,14 +40,17 @@ class Rule(NamedTuple):
 
 
 def required(columns: Sequence[str]) -> list[Rule]:
+    """Each column must be neither null nor empty."""
     return [Rule("required", name, null_if_empty(name).isNull()) for name in columns]
 
 
 def max_lengths(limits: Mapping[str, int]) -> list[Rule]:
+    """Each column must have at most so many code points, spaces included."""
     return [Rule("length", name, F.length(name) > limit) for name, limit in limits.items()]
 
 
 def money_ranges(columns: Sequence[str]) -> list[Rule]:
+    """Each amount must fit the type in which money is published."""
     bound = 10 ** (MONEY.precision - MONEY.scale)
     return [Rule("range", name, F.abs(name) >= bound) for name in columns]
 
@@ -97,6 +100,7 @@ def check_facts(facts: DataFrame) -> DataFrame:
 
 
 def check_summary(summary: DataFrame) -> DataFrame:
+    """Check summary rows, whose totals may be too large for their table."""
     amounts = ["total_despesas", "media_trimestral", "desvio_padrao"]
     return check(summary, required(["razao_social"]) + max_lengths(SUMMARY_LIMITS) + money_ranges(amounts))
 

@@ -35,6 +35,7 @@ def file_verdicts(lines: DataFrame) -> DataFrame:
 
 
 def files_not_kept(verdicts: DataFrame) -> DataFrame:
+    """The stray and the rejected files among `file_verdicts`."""
     return verdicts.where(F.col("verdict") != "kept")
 
 

@@ -83,6 +83,7 @@ def download_dates(snapshots: DataFrame) -> list[date]:
 
 
 def latest_download(snapshots: DataFrame) -> DataFrame:
+    """The raw rows of the newest of the earlier downloads."""
     return snapshots.where(F.col("downloaded_on").isin(download_dates(snapshots)[-1:])).drop("downloaded_on")
 
 

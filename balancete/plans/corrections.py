@@ -67,8 +67,8 @@ def store_summary(store: Store, ledger_rows: DataFrame, registry: DataFrame) ->
         publication.replace(SUMMARY_MOMENTS, summary.add_moments(named, summary.SUMMARY_KEY))
 
 
-def update_summary(store: Store, batch: DataFrame, registry: DataFrame) -> DataFrame:
-    """Subtract the restated filings from the stored summary, add their new rows, and return the summary.
+def update_summary(store: Store, batch: DataFrame, registry: DataFrame) -> None:
+    """Subtract the restated filings from the stored summary, and add their new rows.
 
     No ledger row is read. `registry` must be the one that the summary was started with.
     """
@@ -81,7 +81,11 @@ def update_summary(store: Store, batch: DataFrame, registry: DataFrame) -> DataF
         publication.replace(SUMMARY_MOMENTS, summary.add_moments(parts, summary.SUMMARY_KEY))
         current = restated.unionByName(stored.join(new.winners.rows, FILING, "anti"))
         publication.replace_quarters(FILING_MOMENTS, current, new.quarters)
-    return summary.statistics(publication.read(SUMMARY_MOMENTS))
+
+
+def current_summary(store: Store) -> DataFrame:
+    """The stored summary as total, mean and deviation."""
+    return summary.statistics(store.read(SUMMARY_MOMENTS))
 
 
 def batch_by_arrival(rows: DataFrame, arrival: str, n_batches: int) -> Column:
@@ -97,4 +101,4 @@ def catch_up_summary(store: Store, backlog: DataFrame, registry: DataFrame, n_ba
     batch_no = batch_by_arrival(backlog, "received_at", n_batches)
     for batch in range(n_batches):
         update_summary(store, backlog.where(batch_no == batch), registry)
-    return summary.statistics(store.read(SUMMARY_MOMENTS))
+    return current_summary(store)

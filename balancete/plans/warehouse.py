@@ -37,6 +37,7 @@ _CONTROL_AMOUNTS = {REGISTRY_TABLE: None, FACT_TABLE: "valor_despesas", SUMMARY_
 
 
 def refused(table: str) -> str:
+    """The name of a table's quarantine."""
     return f"{table}_refused"
 
 
@@ -79,6 +80,7 @@ def _control_totals(state: Snapshot, table: str, source: DataFrame) -> DataFrame
 
 
 def _publish(store: Store, staged: Mapping[str, DataFrame], sources: Mapping[str, DataFrame]) -> Snapshot:
+    """Load the `staged` rows, and publish them only if their counts agree with those of their `sources`."""
     with store.publication() as publication:
         for table, rows in staged.items():
             _LOADERS[table](publication, rows)

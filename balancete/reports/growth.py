@@ -30,6 +30,7 @@ def growth_by_name(totals: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 
 
 def fastest_first() -> list[Column]:
+    """The order of the growth report. Ties go to the lower name."""
     return [F.desc("crescimento_percentual"), F.asc("razao_social")]
 
 

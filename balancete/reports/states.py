@@ -33,6 +33,7 @@ def state_totals(facts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 
 
 def largest_first() -> list[Column]:
+    """The order of the state report. Ties go to the lower state, the null one last."""
     return [F.desc_nulls_first("total_despesas_uf"), F.asc_nulls_last("uf")]
 
 

@@ -2,11 +2,15 @@
 
 from pyspark.sql import SparkSession
 
+# Spark makes no split smaller than this cost, 4 MiB by default. That is a quarter of a million ledger
+# lines, so a modest delivery would leave most cores idle. Splits of large tables are not affected.
+SCAN_SETTINGS = {"spark.sql.files.openCostInBytes": str(512 << 10)}
+
 SETTINGS = {
+    **SCAN_SETTINGS,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.files.openCostInBytes": str(1 << 20),
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -20,3 +24,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("balancete").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def default_scan_settings(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere the scan settings that it has left unset."""
+    for name, value in SCAN_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

@@ -82,6 +82,7 @@ class Snapshot:
         return self._folders.get(name, [])
 
     def export_path(self, name: str) -> str:
+        """The folder that holds the part files of an export."""
         if name not in self._exports:
             raise NotPublished(f"No export {name} has been published in {self.root.uri}.")
         return self.root / self._exports[name]
@@ -217,6 +218,7 @@ class Store:
         return max((int(name.removesuffix(".json")) for name in self.root.names("manifests")), default=0)
 
     def latest(self) -> Snapshot:
+        """The state now published."""
         return Snapshot(self.root, self.version())
 
     def read(self, name: str, quarters: Collection[Quarter] | None = None) -> DataFrame:
@@ -253,6 +255,7 @@ class Store:
         return [self.root / folder for folder in sorted(found - used - set(manifest["exports"].values()))]
 
     def commit(self, state: Snapshot, version: int) -> None:
+        """Make a state current, unless another writer has taken that version."""
         self.root.create_text(f"manifests/{version:08d}.json", json.dumps(state.manifest()))
 
 

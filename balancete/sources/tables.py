@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from balancete import schemas
 from balancete.operators import enrichment, ledger, registry
+from balancete.session import default_scan_settings
 
 
 @dataclass(frozen=True)
@@ -18,27 +19,36 @@ class Tables:
     spark: SparkSession
     data_dir: str
 
+    def __post_init__(self) -> None:
+        default_scan_settings(self.spark)
+
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.data_dir}/{name}.parquet")
 
     def ledger_lines(self) -> DataFrame:
+        """Every line of the ledger files received so far, as text."""
         return self._read("ledger_lines", schemas.LEDGER_LINES)
 
     def ledger_refilings(self) -> DataFrame:
+        """Every delivered line of the corrected filings, repeats included."""
         return self._read("ledger_refilings", schemas.LEDGER_REFILINGS)
 
     def insurer_registry(self) -> DataFrame:
+        """The current registry download, as text."""
         return self._read("insurer_registry", schemas.INSURER_REGISTRY)
 
     def registry_snapshots(self) -> DataFrame:
+        """The earlier registry downloads, each with its date."""
         return self._read("registry_snapshots", schemas.REGISTRY_SNAPSHOTS)
 
     def landing_files(self) -> DataFrame:
+        """The landing folder as a table of files with their bytes."""
         return self._read("landing_files", schemas.LANDING_FILES).withColumn(
             "n_bytes", F.octet_length("file_bytes").cast("long")
         )
 
     def listing_pages(self) -> DataFrame:
+        """Every fetch of a site's folder listing."""
         return self._read("listing_pages", schemas.LISTING_PAGES)
 
     def ledger(self) -> DataFrame:

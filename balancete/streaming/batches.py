@@ -24,7 +24,8 @@ def first_deliveries(refilings: DataFrame, max_disorder: str | None = None) -> D
     """
     if max_disorder is None:
         return refilings.dropDuplicates(REFILING_KEY)
-    arrival = F.col("received_at").cast("timestamp")
+    # The watermark starts at the epoch, and would drop a line whose time is a placeholder at or before it.
+    arrival = F.greatest(F.col("received_at").cast("timestamp"), F.timestamp_seconds(F.lit(1)))
     timed = refilings.withColumn("arrival", arrival).withWatermark("arrival", max_disorder)
     return timed.dropDuplicates([*REFILING_KEY, "arrival"]).drop("arrival")
 

@@ -64,8 +64,10 @@ def _match(batch: DataFrame, publication: Publication) -> None:
 def match_corrections(
     lines: DataFrame, refilings: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
-    """Append a pair for each original line and each correction of its account that has another expense
-    and was filed within 90 days of the original's landing."""
+    """Append a pair for each original line and each correction that changes it.
+
+    Such a correction has the same account and another expense, and was filed within 90 days of the landing.
+    """
     originals = _matchable(lines.where(in_quarter_folder()).withColumns(folder_period()), "original")
     corrections = _matchable(refilings, "corrected").withColumnRenamed("line_no", "filing_line_no")
     both = originals.select(*_ORIGINAL).unionByName(corrections.select(*_CORRECTION), allowMissingColumns=True)

@@ -28,9 +28,9 @@ from tests.support.compare import assert_rows, physical_plan
 
 @pytest.fixture
 def skewed(spark):
-    """900 rows, of which a third share one key and some have none."""
+    """9,000 rows, of which a third share one key and some have none."""
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 50 != 1, F.col("id"))
-    return spark.range(900).select(key.alias("key"), "id")
+    return spark.range(9000).select(key.alias("key"), "id")
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
@@ -42,7 +42,7 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
 
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_a_salted_join_spreads_the_heavy_key(spark, skewed):
-    joined = lookup_join(skewed, spark.range(900).toDF("key"), ["key"], spread_by=["id"])
+    joined = lookup_join(skewed, spark.range(9000).toDF("key"), ["key"], spread_by=["id"])
     tasks = {row[1] for row in joined.select("key", F.spark_partition_id()).collect() if row.key == 0}
     assert len(tasks) > 1
 

@@ -97,14 +97,17 @@ def test_filings_may_arrive_split_reordered_and_twice(spark, store, step):
     corrections.store_summary(store, rows, entries)
     for batch in [early, late][::step]:
         merged = corrections.merge_into_ledger(store, refilings_of(spark, *batch))
-        summary = corrections.update_summary(store, refilings_of(spark, *batch), entries)
+        corrections.update_summary(store, refilings_of(spark, *batch), entries)
+    summary = corrections.current_summary(store)
 
     expected = [(None, "1", 4), (None, None, 8), (5, "1", 16), (5, "1", 32), (8, "3", 64)]
     assert_rows(merged.select("filing_id", "reg_ans", F.col("valor_despesas").cast("int")), expected)
     assert_rows(store.read(corrections.UNUSABLE_LINES).select("filing_id", "problem"), [(7, "bad_opening")])
     groups = summary.select("razao_social", F.col("total_despesas").cast("int"), "n_rows")
     assert_rows(groups, [("A", 52, 3), ("C", 64, 1)])
-    assert_rows(corrections.update_summary(store, refilings_of(spark, *early), entries), summary)
+    corrections.update_summary(store, refilings_of(spark, *early), entries)
+    assert_rows(corrections.current_summary(store), summary)
+    assert_rows(corrections.merge_into_ledger(store, refilings_of(spark, *early)), merged)
 
 
 def test_merging_a_download_again_inserts_and_updates_nothing(spark, store):

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from balancete.audits import completeness
+from balancete.audits import completeness, notation
 from balancete.operators import enrichment, ledger, registry, summary
 from balancete.reports import quarters
 from tests.support.builders import insurer, line, lines_of, registry_of, tax_id
@@ -92,6 +92,13 @@ def test_nobody_is_above_a_mean_that_equals_every_total(spark):
     assert quarters.count_above_mean(compared).collect() == [(0,)]
 
 
+def test_check_digits_restore_the_lost_beginning_of_a_tax_id(spark):
+    zeros, whole = tax_id(123456), tax_id(71234567)
+    rows = [insurer(str(number), cnpj=cnpj) for number, cnpj in enumerate([zeros[2:], whole[1:], whole, "1"], 1)]
+    restored = notation.shortened_tax_ids(registry.clean(registry_of(spark, *rows)))
+    assert_rows(restored.select("reg_op", "restored_cnpj", "also_held_by"), [("1", zeros, None), ("2", whole, "3")])
+
+
 def test_reconciliation_fails_when_a_stage_loses_a_line(spark):
     lines = lines_of(spark, line("1"), line("2"))
     rows = ledger.consolidate(lines).where("reg_ans = '1'")

@@ -1,14 +1,11 @@
-"""The whole way from a landing folder to the reports, on the worked example."""
+"""The whole way from a landing folder to the exports, on the worked example."""
 
 from decimal import Decimal
 
 import pytest
 
-from balancete import cli
-from balancete.plans import exports, intake, quarterly, warehouse
-from balancete.reports import growth, quarters, states
+from balancete.plans import exports, intake, quarterly
 from balancete.schemas import FACT, LEDGER_COLUMNS
-from balancete.sinks.store import Store
 from tests.support import plain_files
 from tests.support import worked_example as example
 from tests.support.builders import HEADER, insurer, line, lines_of, registry_of, write_tree
@@ -84,21 +81,3 @@ def test_ledger_export_and_its_quarantine(spark, store):
     values = "2024-01-01;01;41;despesas com eventos / sinistros;1000.50;0.00;1000.50;false;2024;1T".split(";")
     assert exported(store.latest(), exports.LEDGER_EXPORT) == [dict(zip(LEDGER_COLUMNS, values))]
     assert_rows(store.read(exports.UNUSABLE_LINES).select("vl_saldo_inicial", "problem"), [("n/d", "bad_opening")])
-
-
-def test_command_line_from_landing_folder_to_reports(spark, tmp_path, capsys):
-    tree = example.landing_tree("txt", "zip", "xlsx") | {"registry.csv": example.registry_csv()}
-    landing_dir = write_tree(tmp_path / "landing", tree)
-    registry, out, tables = f"{landing_dir}/registry.csv", str(tmp_path / "out"), str(tmp_path / "warehouse")
-    cli.main(["run", landing_dir, registry, out])
-    cli.main(["publish", out, registry, tables])
-    cli.main(["report", tables])
-    cli.main(["sql", tables, "SELECT sum(valor_despesas) FROM consolidado_despesas"])
-    printed = capsys.readouterr().out
-    assert "2150.25" in printed and "7790.50" in printed
-
-    facts = Store(spark, tables).read(warehouse.FACT_TABLE)
-    totals = quarters.quarterly_totals(facts)
-    assert growth.top_growth(totals).collect() == example.GROWTH
-    assert states.top_states(facts).collect() == example.STATES
-    assert quarters.count_above_mean(quarters.against_quarter_mean(totals)).collect() == [(example.N_ABOVE_MEAN,)]

@@ -1,23 +1,10 @@
 """Every query that has a SQL statement beside it must return what DuckDB returns, types included."""
 
-import inspect
-
 import pytest
 
-from balancete.audits import queries as audits
-from balancete.models import queries as models
-from balancete.operators import queries as operators
-from balancete.plans import queries as plans
-from balancete.reports import queries as reports
-from balancete.sources import queries as sources
+from balancete.catalog import QUERIES
 from tests.support.compare import STATEMENTS, assert_matches_sql
 
-QUERIES = {
-    name: function
-    for module in (sources, operators, plans, reports, audits, models)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
 STATED = [name for name in QUERIES if name in STATEMENTS]
 
 

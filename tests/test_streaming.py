@@ -123,7 +123,7 @@ def test_state_totals_count_a_replayed_batch_once(spark, odd_dir, feed, store):
 def test_activity_counts_each_line_once_and_sets_late_ones_aside(feed, store, max_disorder):
     a_week_on = datetime(2024, 6, 8)
     just_too_late = a_week_on + timedelta(seconds=1)
-    first = refiled(1, 1, expense="1")
+    first = refiled(1, 1, expense="1", received_at=datetime(1970, 1, 1))
     batches = [
         [first, first, refiled(2, 1, expense="n/d", received_at=a_week_on)],
         [first, refiled(2, 2, expense="2", received_at=a_week_on), refiled(3, 1, received_at=just_too_late)],
