@@ -33,8 +33,10 @@ class Lookup:
         return self.n_bytes <= int(limit)
 
 
-def measure(table: DataFrame) -> Lookup:
-    """Compute a table once and count its rows and bytes."""
+def measure(table: DataFrame | Lookup) -> Lookup:
+    """Compute a table once and count its rows and bytes, unless that has been done."""
+    if isinstance(table, Lookup):
+        return table
     rows = materialize(table)
     text = F.concat_ws("", *(rows[name].cast("string") for name in rows.columns))
     n_rows, n_bytes = rows.agg(F.count("*"), F.sum(F.octet_length(text))).first()
@@ -49,14 +51,13 @@ def lookup_join(
     *,
     spread_by: Sequence[str | Column],
 ) -> DataFrame:
-    """Inner, left, semi or anti join in which no key of `rows` can overload a task.
+    """Inner, left, semi or anti join in which no key, on either side, can overload a task.
 
     The lookup is broadcast if its measured size allows, so that `rows` is not shuffled. Otherwise
     both sides are shuffled and heavy keys are split. `spread_by` names values that vary within a
     key; hashing them, unlike drawing a random number, sends a recomputed row to the same task again.
     """
-    if isinstance(lookup, DataFrame):
-        lookup = measure(lookup)
+    lookup = measure(lookup)
     if lookup.fits_broadcast:
         return rows.join(F.broadcast(lookup.rows), list(on), how)
     return salted_join(rows, lookup.rows, on, how, spread_by=spread_by)
@@ -71,38 +72,54 @@ def salted_join(
 ) -> DataFrame:
     """The shuffled form of `lookup_join`, for a lookup known to be large. It reads both sides twice.
 
-    The rows of a heavy key are split into pieces, and only that key's lookup rows are copied to each.
+    A heavy key becomes a grid of tasks: its rows are divided down the grid and its lookup rows across
+    it, each side being copied along the other direction. Other keys are not copied.
     """
     on = list(on)
     if rows.select(*on).dtypes != lookup.select(*on).dtypes:
         raise TypeError(f"The join keys {', '.join(on)} must have the same types on both sides.")
-    heavy = F.broadcast(_heavy_keys(rows, lookup, on))
-    n_salts = F.coalesce("n_salts", F.lit(1))
-
-    def salted(side: DataFrame, piece: Column) -> DataFrame:
-        """The salt also hashes the key, so that the join sorts by one number instead of several texts."""
-        pieces = side.join(heavy, on, "left").withColumn("piece", piece)
-        return pieces.select(F.xxhash64(*on, "piece").alias("salt"), *side.columns)
-
-    spread = salted(rows, F.pmod(F.xxhash64(*spread_by), n_salts))
-    copies = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return spread.join(copies.hint("merge"), ["salt", *on], how).drop("salt")
-
-
-def _heavy_keys(rows: DataFrame, lookup: DataFrame, on: list[str]) -> DataFrame:
-    """Keys that make more than half of one task's share of the output, with the pieces each needs.
-
-    There are fewer than two such keys per shuffle partition, whatever the size of the data. They are
+    is_filter = how in ("semi", "anti")
+    lookup = lookup.select(*on).distinct() if is_filter else lookup.withColumn("_found", F.lit(True))
+    grids = F.broadcast(_heavy_keys(rows, lookup, on, split_lookup=not is_filter))
+
+    def in_grid(side: DataFrame, divided: str, by: Sequence[str | Column]) -> DataFrame:
+        cells = side.join(grids, on, "left").fillna(1, ["_height", "_width"])
+        for size in ("_height", "_width"):
+            one, every = F.pmod(F.xxhash64(*by), size), F.explode(F.sequence(F.lit(0), F.col(size) - 1))
+            cells = cells.withColumn(f"{size}_lane", one if size == divided else every)
+        # The salt also hashes the key, so that the join sorts by one number instead of several texts.
+        return cells.select(F.xxhash64(*on, "_height_lane", "_width_lane").alias("_salt"), "_width", *side.columns)
+
+    across = in_grid(lookup, "_width", lookup.columns).drop("_width").hint("merge")
+    joined = in_grid(rows, "_height", spread_by).join(across, ["_salt", *on], how)
+    if how == "left":
+        # A key whose lookup rows are divided has matches, so a cell without any must not report a miss.
+        joined = joined.where(F.col("_found") | (F.col("_width") == 1))
+    return joined.drop("_salt", "_width", "_found")
+
+
+def _heavy_keys(rows: DataFrame, lookup: DataFrame, on: list[str], split_lookup: bool) -> DataFrame:
+    """Keys with over half of one task's share of the output or of the lookup, and the size of their grids.
+
+    There are fewer than four such keys per shuffle partition, whatever the size of the data. They are
     estimated from a small part of the keys, which affects only the balance: every row is joined.
     """
     sides = rows.select(*on, F.lit(True).alias("left")).unionByName(lookup.select(*on, F.lit(False).alias("left")))
-    n_left, n_right = (F.count_if(F.col("left") == side) / _ESTIMATED_FROM for side in (True, False))
-    output = materialize(
-        sides.sample(_ESTIMATED_FROM, seed=0).groupBy(*on).agg((n_left * F.greatest(n_right, F.lit(1))).alias("n"))
+    n_rows, n_lookup = (F.count_if(F.col("left") == side) / _ESTIMATED_FROM for side in (True, False))
+    sizes = materialize(
+        sides.sample(_ESTIMATED_FROM, seed=0)
+        .groupBy(*on)
+        .agg((n_rows * F.greatest(n_lookup, F.lit(1))).alias("n_output"), n_lookup.alias("n_lookup"))
     )
-    total = output.agg(F.sum("n")).first()[0] or 0.0
-    piece = max(total / (2 * shuffle_width(rows.sparkSession)), 1.0)
-    return output.where(F.col("n") > piece).select(*on, F.ceil(F.col("n") / piece).alias("n_salts"))
+    totals = sizes.agg(F.sum("n_output").alias("n_output"), F.sum("n_lookup").alias("n_lookup")).first()
+
+    def pieces(name: str) -> Column:
+        piece = max((totals[name] or 0) / (2 * shuffle_width(rows.sparkSession)), 1)
+        return F.greatest(F.ceil(F.col(name) / piece), F.lit(1))
+
+    width = pieces("n_lookup") if split_lookup else F.lit(1).cast("long")
+    grids = sizes.select(*on, F.ceil(pieces("n_output") / width).alias("_height"), width.alias("_width"))
+    return grids.where(F.col("_height") * F.col("_width") > 1)
 
 
 def join_per_quarter(rows: DataFrame, figures: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from balancete.distributed.joins import Lookup, lookup_join
+from balancete.distributed.joins import Lookup, lookup_join, measure
+from balancete.distributed.scratch import materialize
 from balancete.functions.evaluation import built_once
 from balancete.functions.money import total
 from balancete.functions.periods import Quarter
@@ -47,9 +48,11 @@ def enrich(ledger: DataFrame, insurers: DataFrame | Lookup) -> DataFrame:
     return _fill_unmatched(ledger, lookup_join(ledger, insurers, ["reg_ans"], "left", spread_by=LINE_KEY))
 
 
-def enrich_subtotals(subtotals: DataFrame, insurers: DataFrame) -> DataFrame:
-    """`enrich` for rows already summed per number and quarter, among which no number is heavy."""
-    return _fill_unmatched(subtotals, subtotals.join(insurers, "reg_ans", "left"))
+def enrich_subtotals(subtotals: DataFrame, insurers: DataFrame | Lookup) -> DataFrame:
+    """`enrich` for rows already summed per number. A shuffled join reads them twice, so they are kept for it."""
+    insurers = measure(insurers)
+    rows = subtotals if insurers.fits_broadcast else materialize(subtotals)
+    return _fill_unmatched(rows, lookup_join(rows, insurers, ["reg_ans"], "left", spread_by=rows.columns))
 
 
 def filing_subtotals(ledger: DataFrame, by: Sequence[str | Column] = ()) -> DataFrame:
@@ -57,7 +60,7 @@ def filing_subtotals(ledger: DataFrame, by: Sequence[str | Column] = ()) -> Data
     return ledger.groupBy(*FILING, *by).agg(F.count("*").alias("n_rows"), total().alias("valor_despesas"))
 
 
-def fact_subtotals(ledger: DataFrame, insurers: DataFrame, by: Sequence[str | Column] = ()) -> DataFrame:
+def fact_subtotals(ledger: DataFrame, insurers: DataFrame | Lookup, by: Sequence[str | Column] = ()) -> DataFrame:
     """A stand-in for the fact rows in reports that only sum and count them.
 
     The ledger is summed before the join, so only a few rows per insurer are shuffled or joined.

@@ -55,7 +55,7 @@ def maintain_state_totals(
 
     Totals are also kept per legal name, so that a name counts once however many batches it spans.
     """
-    insurers = materialize(enrichment.insurer_details(registry, ["razao_social", "uf"]))
+    insurers = measure(enrichment.insurer_details(registry, ["razao_social", "uf"]))
 
     def add(batch: DataFrame, publication: Publication) -> None:
         facts = enrichment.fact_subtotals(ledger.consolidate(batch), insurers)

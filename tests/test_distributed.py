@@ -41,10 +41,21 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_a_salted_join_spreads_the_heavy_key(spark, skewed):
-    joined = lookup_join(skewed, spark.range(9000).toDF("key"), ["key"], spread_by=["id"])
-    tasks = {row[1] for row in joined.select("key", F.spark_partition_id()).collect() if row.key == 0}
-    assert len(tasks) > 1
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_salted_join_equals_a_plain_one_when_the_lookup_holds_the_heavy_key(spark, skewed, how):
+    rows = spark.createDataFrame([(0, "a"), (0, "b"), (2, "c"), (None, "d"), (-1, "e")], "key long, value string")
+    # Identical copies hash alike, which leaves most cells of their key's grid empty.
+    copies = skewed.select("key", F.lit("x").alias("copy"))
+    assert_rows(lookup_join(rows, copies, ["key"], how, spread_by=["value"]), rows.join(copies, "key", how))
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_salted_join_spreads_a_heavy_key_of_either_side(spark, skewed):
+    even = spark.range(9000).toDF("key")
+    for rows, lookup in [(skewed, even), (even, skewed)]:
+        joined = lookup_join(rows, lookup, ["key"], "left", spread_by=rows.columns)
+        tasks = {row[1] for row in joined.select("key", F.spark_partition_id()).collect() if row.key == 0}
+        assert len(tasks) > 1
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
