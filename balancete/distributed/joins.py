@@ -106,8 +106,9 @@ def _heavy_keys(rows: DataFrame, lookup: DataFrame, on: list[str], split_lookup:
     """
     sides = rows.select(*on, F.lit(True).alias("left")).unionByName(lookup.select(*on, F.lit(False).alias("left")))
     n_rows, n_lookup = (F.count_if(F.col("left") == side) / _ESTIMATED_FROM for side in (True, False))
+    # PySpark ignores the seed unless the fraction is named too.
     sizes = materialize(
-        sides.sample(_ESTIMATED_FROM, seed=0)
+        sides.sample(fraction=_ESTIMATED_FROM, seed=0)
         .groupBy(*on)
         .agg((n_rows * F.greatest(n_lookup, F.lit(1))).alias("n_output"), n_lookup.alias("n_lookup"))
     )
