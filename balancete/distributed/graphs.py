@@ -35,16 +35,19 @@ def shared_links(links: DataFrame) -> DataFrame:
 def components(shared: DataFrame) -> DataFrame:
     """(`node`, `component`) for the nodes of `shared_links`; a component is named by one of its nodes.
 
+    Any table of edges from `anchor` to `node` will do, with texts or integers as nodes.
+
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into its
     neighbour of lowest hash, and the smaller graph goes through the same step. The number of steps is
     logarithmic, however long the chains. Tasks first merge whatever their own edges connect, which
     saves most steps and leaves no node with more edges than there are tasks or rows in a task.
     """
     edges = shared.select(F.col("anchor").alias("a"), F.col("node").alias("b"))
+    node_type = shared.schema["node"].dataType.simpleString()
     merges = []
     for step in count():
         hashed = edges.hint("rebalance", "a").withColumns({f"hash_{end}": F.xxhash64(end, F.lit(step)) for end in "ab"})
-        stars = scratch_table(hashed.mapInPandas(_merge_locally, "node string, root string, root_hash long"))
+        stars = scratch_table(hashed.mapInPandas(_merge_locally, f"node {node_type}, root {node_type}, root_hash long"))
         lowest_root = F.min(F.struct("root_hash", "root"))["root"]
         parents = materialize(stars.groupBy("node").agg(lowest_root.alias("component")))
         merges.append(parents)

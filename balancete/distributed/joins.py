@@ -1,7 +1,9 @@
 """Joins of a large, skewed table to a smaller one whose size still grows with the data."""
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,9 @@ _BYTES_PER_VALUE = 16
 # The part of the keys that is counted to tell which of them are heavy.
 _ESTIMATED_FROM = 0.02
 
+# Pieces of a heavy key land in tasks at random. They are small, so that a task can take several.
+_PIECES_PER_TASK = 8
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -50,17 +55,19 @@ def lookup_join(
     how: str = "inner",
     *,
     spread_by: Sequence[str | Column],
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Inner, left, semi or anti join in which no key, on either side, can overload a task.
 
     The lookup is broadcast if its measured size allows, so that `rows` is not shuffled. Otherwise
     both sides are shuffled and heavy keys are split. `spread_by` names values that vary within a
     key; hashing them, unlike drawing a random number, sends a recomputed row to the same task again.
+    Where `rows` is costly to derive, heavy keys are looked for in `keys_like`, such as its raw input.
     """
     lookup = measure(lookup)
     if lookup.fits_broadcast:
         return rows.join(F.broadcast(lookup.rows), list(on), how)
-    return salted_join(rows, lookup.rows, on, how, spread_by=spread_by)
+    return salted_join(rows, lookup.rows, on, how, spread_by=spread_by, keys_like=keys_like)
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -68,27 +75,38 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Sequence[str | Column]
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str | Column],
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """The shuffled form of `lookup_join`, for a lookup known to be large. It reads both sides twice.
+    """The shuffled form of `lookup_join`, for a lookup known to be large. It reads the keys twice.
 
     A heavy key becomes a grid of tasks: its rows are divided down the grid and its lookup rows across
-    it, each side being copied along the other direction. Other keys are not copied.
+    it, each side being copied along the other direction. Other keys are not copied. A key that holds
+    a null matches nothing, so its rows are dealt evenly over all tasks.
     """
     on = list(on)
     if rows.select(*on).dtypes != lookup.select(*on).dtypes:
         raise TypeError(f"The join keys {', '.join(on)} must have the same types on both sides.")
     is_filter = how in ("semi", "anti")
+    lookup = lookup.dropna(subset=on)
     lookup = lookup.select(*on).distinct() if is_filter else lookup.withColumn("_found", F.lit(True))
-    grids = F.broadcast(_heavy_keys(rows, lookup, on, split_lookup=not is_filter))
+    keys = (rows if keys_like is None else keys_like).select(*on).dropna()
+    grids = F.broadcast(_heavy_keys(keys, lookup, on, split_lookup=not is_filter))
 
     def in_grid(side: DataFrame, divided: str, by: Sequence[str | Column]) -> DataFrame:
         cells = side.join(grids, on, "left").fillna(1, ["_height", "_width"])
         for size in ("_height", "_width"):
             one, every = F.pmod(F.xxhash64(*by), size), F.explode(F.sequence(F.lit(0), F.col(size) - 1))
             cells = cells.withColumn(f"{size}_lane", one if size == divided else every)
+        has_null = reduce(operator.or_, (F.isnull(name) for name in on))
         # The salt also hashes the key, so that the join sorts by one number instead of several texts.
-        return cells.select(F.xxhash64(*on, "_height_lane", "_width_lane").alias("_salt"), "_width", *side.columns)
+        salt = F.when(has_null, F.xxhash64(*by)).otherwise(F.xxhash64(*on, "_height_lane", "_width_lane"))
+        return cells.select(salt.alias("_salt"), "_width", *side.columns)
 
     across = in_grid(lookup, "_width", lookup.columns).drop("_width").hint("merge")
     joined = in_grid(rows, "_height", spread_by).join(across, ["_salt", *on], how)
@@ -98,24 +116,26 @@ def salted_join(
     return joined.drop("_salt", "_width", "_found")
 
 
-def _heavy_keys(rows: DataFrame, lookup: DataFrame, on: list[str], split_lookup: bool) -> DataFrame:
-    """Keys with over half of one task's share of the output or of the lookup, and the size of their grids.
+def _heavy_keys(keys: DataFrame, lookup: DataFrame, on: list[str], split_lookup: bool) -> DataFrame:
+    """Keys with over a piece of one task's share of the output or of the lookup, and the size of their grids.
 
-    There are fewer than four such keys per shuffle partition, whatever the size of the data. They are
-    estimated from a small part of the keys, which affects only the balance: every row is joined.
+    There are fewer than twice `_PIECES_PER_TASK` such keys per shuffle partition, whatever the size of the
+    data. They are estimated from a small part of the keys, which affects only the balance: every row is joined.
     """
-    sides = rows.select(*on, F.lit(True).alias("left")).unionByName(lookup.select(*on, F.lit(False).alias("left")))
-    n_rows, n_lookup = (F.count_if(F.col("left") == side) / _ESTIMATED_FROM for side in (True, False))
+    sides = keys.withColumn("_left", F.lit(True)).unionByName(lookup.select(*on, F.lit(False).alias("_left")))
+    n_rows, n_lookup = (F.count_if(F.col("_left") == side) for side in (True, False))
+    # One sampled lookup row says nothing of its key's size, since most keys have just one.
+    n_matches = F.when(n_lookup > 1, n_lookup / _ESTIMATED_FROM).otherwise(1)
     # PySpark ignores the seed unless the fraction is named too.
     sizes = materialize(
         sides.sample(fraction=_ESTIMATED_FROM, seed=0)
         .groupBy(*on)
-        .agg((n_rows * F.greatest(n_lookup, F.lit(1))).alias("n_output"), n_lookup.alias("n_lookup"))
+        .agg((n_rows * n_matches).alias("n_output"), n_lookup.alias("n_lookup"))
     )
     totals = sizes.agg(F.sum("n_output").alias("n_output"), F.sum("n_lookup").alias("n_lookup")).first()
 
     def pieces(name: str) -> Column:
-        piece = max((totals[name] or 0) / (2 * shuffle_width(rows.sparkSession)), 1)
+        piece = max((totals[name] or 0) / (_PIECES_PER_TASK * shuffle_width(keys.sparkSession)), 1)
         return F.greatest(F.ceil(F.col(name) / piece), F.lit(1))
 
     width = pieces("n_lookup") if split_lookup else F.lit(1).cast("long")
