@@ -51,15 +51,16 @@ def components(shared: DataFrame) -> DataFrame:
         lowest_root = F.min(F.struct("root_hash", "root"))["root"]
         parents = materialize(stars.groupBy("node").agg(lowest_root.alias("component")))
         merges.append(parents)
-        edges = materialize(
+        remaining = measure(
             stars.join(parents.toDF("node", "b"), "node")
             .join(parents.toDF("root", "a"), "root")
             .where(F.col("a") != F.col("b"))
             .select("a", "b")
             .distinct()
         )
-        if edges.isEmpty():
+        if remaining.n_rows == 0:
             break
+        edges = remaining.rows
 
     labels = merges.pop()
     for parents in reversed(merges):

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.distributed.scratch import materialize
@@ -37,15 +37,19 @@ class Lookup:
         limit = self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
         return self.n_bytes <= int(limit)
 
+    def renamed(self, *names: str) -> "Lookup":
+        return Lookup(self.rows.toDF(*names), self.n_rows, self.n_bytes)
+
 
 def measure(table: DataFrame | Lookup) -> Lookup:
     """Compute a table once and count its rows and bytes, unless that has been done."""
     if isinstance(table, Lookup):
         return table
-    rows = materialize(table)
-    text = F.concat_ws("", *(rows[name].cast("string") for name in rows.columns))
-    n_rows, n_bytes = rows.agg(F.count("*"), F.sum(F.octet_length(text))).first()
-    return Lookup(rows, n_rows, (n_bytes or 0) + n_rows * len(rows.columns) * _BYTES_PER_VALUE)
+    text = F.concat_ws("", *(table[name].cast("string") for name in table.columns))
+    size = Observation()
+    rows = materialize(table.observe(size, F.count("*").alias("n_rows"), F.sum(F.octet_length(text)).alias("n_bytes")))
+    n_rows, n_bytes = size.get["n_rows"], size.get["n_bytes"] or 0
+    return Lookup(rows, n_rows, n_bytes + n_rows * len(rows.columns) * _BYTES_PER_VALUE)
 
 
 def lookup_join(

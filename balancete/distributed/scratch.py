@@ -2,11 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from balancete.filesystem import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def _checkpoint_folder(spark: SparkSession) -> str:
     """This application's subfolder of `spark.checkpoint.dir`. Only a local session may do without."""
@@ -27,7 +34,10 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, for a result that several later steps read."""
     _checkpoint_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if (made := _made_in_scope.get(None)) is not None:
+        made.append(stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return stored
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
@@ -37,5 +47,19 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     which matters in loops, where estimated sizes compound from one step to the next.
     """
     path = scratch_path(rows.sparkSession, "table")
+    _made_in_scope.get([]).append(path)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what `materialize` and `scratch_table` made in the block when it ends. Results must be stored by then."""
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for path in made:
+            Folder(spark, path).discard()

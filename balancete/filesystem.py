@@ -60,4 +60,8 @@ class Folder:
         try:
             yield folder
         finally:
-            self._fs.delete(self._path(folder.uri), True)
+            folder.discard()
+
+    def discard(self) -> None:
+        """Remove a working folder that this run has named and made itself. Not for any other."""
+        self._fs.delete(self._path(self.uri), True)
