@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from balancete.distributed.graphs import components
-from balancete.distributed.joins import Lookup, lookup_join, measure, salted_join
+from balancete.distributed.joins import Lookup, lookup_join, measure
 from balancete.distributed.scratch import scratch_table
 from balancete.llm import set_sketch
 from balancete.llm.arrays import AT_WHITE_SPACE, Ragged, flat_bytes, hash_ngrams, hash_tokens, map_texts, slices, utf8
@@ -136,8 +136,8 @@ def _shared_buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     return lookup_join(members.drop("n_mates"), centres, ["bucket"], spread_by=["doc_id"])
 
 
-def _of_documents(rows: DataFrame, ids: Lookup) -> DataFrame:
-    return scratch_table(lookup_join(rows, ids, ["doc_id"], "semi", spread_by=rows.columns))
+def _of_documents(rows: DataFrame, ids: Lookup) -> Lookup:
+    return measure(lookup_join(rows, ids, ["doc_id"], "semi", spread_by=rows.columns))
 
 
 @dataclass(frozen=True)
@@ -145,8 +145,8 @@ class _Evidence:
     """The sketches and the texts of the documents that share a bucket. No other text is ever paired."""
 
     similarity: Similarity
-    sketches: DataFrame
-    texts: DataFrame
+    sketches: Lookup
+    texts: Lookup
 
     def confirm(self, pairs: DataFrame) -> DataFrame:
         """The distinct pairs (`a`, `b`) that are links. Texts are fetched only for the plausible ones."""
@@ -165,8 +165,8 @@ class _Evidence:
         for values, test in (self.sketches, is_plausible), (self.texts, is_similar):
             loaded = pairs
             for end, other_end in "ab", "ba":
-                of_end = values.toDF(end, f"of_{end}")
-                loaded = salted_join(loaded, of_end, [end], spread_by=[other_end], keys_like=pairs)
+                of_end = values.renamed(end, f"of_{end}")
+                loaded = lookup_join(loaded, of_end, [end], spread_by=[other_end], keys_like=pairs)
             pairs = scratch_table(loaded.where(test("of_a", "of_b")).select("a", "b"))
         return pairs
 
@@ -230,7 +230,7 @@ def _pairs_by_prefix(evidence: _Evidence, undecided: Lookup) -> DataFrame:
     """
     similarity = evidence.similarity
     shingle_set = map_texts(lambda texts: _shingle_sets(texts, similarity).to_arrow(), "text", "array<long>")
-    texts = lookup_join(evidence.texts, undecided, ["doc_id"], spread_by=["text"])
+    texts = lookup_join(evidence.texts.rows, undecided, ["doc_id"], spread_by=["text"])
     sets = scratch_table(texts.select("doc_id", "component", shingle_set.alias("shingles")))
     shingles = sets.select("doc_id", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     spanning = (
