@@ -7,7 +7,7 @@ holds the tables described in `balancete.llm.queries`.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balancete.distributed.scratch import scratch_table
+from balancete.distributed.scratch import scratch_path, scratch_scope
 from balancete.llm import decontamination, mixing, near_duplicates, quality, sharding
 from balancete.llm.queries import N_SHARDS, SOURCE_WEIGHTS, quality_model, read_table
 
@@ -54,6 +54,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     columns pass through, texts without words never reach a shard, and an empty table gives no rows.
     """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
