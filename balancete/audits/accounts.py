@@ -27,11 +27,8 @@ def _account_totals(ledger: DataFrame) -> tuple[DataFrame, Column]:
 
 def _with_prefixes(rows: DataFrame, lengths: Column) -> DataFrame:
     """Each row once for every `prefix` of its code, the whole code included, that could be a code."""
-    return (
-        rows.withColumn("length", F.explode(lengths))
-        .where(F.col("length") <= F.length(CODE))
-        .withColumn("prefix", F.left(CODE, "length"))
-    )
+    fitting = F.filter(lengths, lambda length: length <= F.length(CODE))
+    return rows.withColumn("length", F.explode(fitting)).withColumn("prefix", F.left(CODE, "length"))
 
 
 def leaf_totals(ledger: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """The command line: one command for each step from a site's listings to the reports."""
 
 import argparse
+import csv
+import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
@@ -8,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.catalog import QUERIES
-from balancete.plans import exports, fact_history, intake, quarterly, warehouse
+from balancete.plans import delivery, exports, fact_history, intake, quarterly, warehouse
 from balancete.reports import growth, quarters, states
 from balancete.session import build_session
+from balancete.sinks.csv_files import write_csv
 from balancete.sinks.store import NotPublished, Store
 from balancete.sources.csv_files import read_registry_csv
 from balancete.sources.folders import list_files
@@ -19,6 +22,7 @@ from balancete.streaming import landing
 
 
 def _show(title: str, rows: DataFrame) -> None:
+    """Print the first rows. Whatever can be longer is also stored in full."""
     print(title)
     rows.show(truncate=False)
 
@@ -36,14 +40,21 @@ def unpack(spark: SparkSession, options: Namespace) -> None:
 
 
 def run(spark: SparkSession, options: Namespace) -> None:
-    """Turn a landing folder and a registry CSV into the expense and summary exports."""
-    quarterly.run(spark, options.landing, read_registry_csv(spark, options.registry), options.out, options.quarters)
+    """Turn a landing folder into the expense and summary exports, with its own registry unless a CSV is named."""
+    registry = read_registry_csv(spark, options.registry) if options.registry else None
+    quarterly.run(spark, options.landing, registry, options.out, options.quarters)
     outputs = Store(spark, options.out).latest()
     _show("Files", outputs.read(intake.FILES).groupBy("status").count().orderBy("status"))
     for name in (exports.FACT_EXPORT, exports.SUMMARY_EXPORT):
         print(f"{name}: {outputs.export_path(name)}")
 
 
+def deliver(spark: SparkSession, options: Namespace) -> None:
+    """Run, publish and report in one go, from a landing folder that holds both ledgers and registry."""
+    reports = delivery.run_to_reports(spark, options.landing, options.out, options.quarters)
+    _show("Reports", reports.orderBy("report", "place"))
+
+
 def publish(spark: SparkSession, options: Namespace) -> None:
     """Load a run's exports and a registry CSV into the three warehouse tables."""
     outputs = Store(spark, options.run).latest()
@@ -66,9 +77,18 @@ def report(spark: SparkSession, options: Namespace) -> None:
 
 
 def sql(spark: SparkSession, options: Namespace) -> None:
-    """Run a Spark SQL statement over the tables of any output folder."""
-    Store(spark, options.out).latest().register_views()
-    _show("Result", spark.sql(options.statement))
+    """Run a Spark SQL statement over the tables of any output folder, and print or write its whole result."""
+    session = spark.newSession()
+    Store(session, options.out).latest().register_views()
+    result = session.sql(options.statement)
+    if options.parquet:
+        result.write.parquet(options.parquet)
+    elif options.csv:
+        write_csv(result, options.csv)
+    else:
+        printed = csv.writer(sys.stdout, delimiter=";", lineterminator="\n")
+        printed.writerow(result.columns)
+        printed.writerows(result.toLocalIterator())
 
 
 def query(spark: SparkSession, options: Namespace) -> None:
@@ -108,15 +128,17 @@ def _parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
         sub.set_defaults(command=command)
         for argument in arguments:
-            sub.add_argument(argument)
+            sub.add_argument(argument.strip("[]"), nargs="?" if argument.startswith("[") else None)
         return sub
 
-    for sub in (add(plan, "data", "out"), add(run, "landing", "registry", "out")):
+    for sub in (add(plan, "data", "out"), add(run, "landing", "[registry]", "out"), add(deliver, "landing", "out")):
         sub.add_argument("--quarters", type=_positive, default=3, help="how many of the newest to take (default 3)")
     add(unpack, "landing", "target", "out")
     add(publish, "run", "registry", "warehouse")
     add(report, "warehouse")
-    add(sql, "out", "statement")
+    target = add(sql, "out", "statement").add_mutually_exclusive_group()
+    for kind in ("csv", "parquet"):
+        target.add_argument(f"--{kind}", metavar="folder", help="write the result to this new folder")
     add(unused, "out")
     add(backfill, "data", "out")
     add(ingest, "landing", "out").add_argument("--every", help="keep watching at this interval, such as '5 minutes'")

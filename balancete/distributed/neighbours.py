@@ -1,7 +1,7 @@
-"""Exact nearest neighbours among unit vectors of few dimensions, without comparing all pairs.
+"""Nearest neighbours among unit vectors, at a fixed cost per vector.
 
-A k-d tree cuts the space into cells of similar population. Each vector is first compared with its
-own cell, and then only with the cells that lie nearer than its k-th neighbour so far.
+K-means on a bounded sample cuts the space into cells of similar population. Each vector is compared
+exactly with those in the `N_PROBES` cells nearest to it, however many dimensions or cells there are.
 """
 
 import math
@@ -13,95 +13,81 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from balancete.distributed.joins import measure
 from balancete.distributed.ranking import top_per_group
 from balancete.distributed.scratch import materialize
 from balancete.distributed.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-CELL_SIZE = 1000
+CELL_SIZE = 400
+N_PROBES = 40
 
-# The tree is grown from a sample, which these two bound at 262,144 vectors. The sample decides only
-# how evenly the work is shared, never the result.
-_MAX_DEPTH = 14
+# These two bound the sample at 262,144 vectors.
+_MAX_CELLS = 1 << 14
 _SAMPLES_PER_CELL = 16
 
-_ROUTED_AT_ONCE = 256
+_ITERATIONS = 8
+_ROUTED_AT_ONCE = 512
 
-# Per inner node, in heap order from 1: the dimension that it cuts, and where.
-Tree = tuple[np.ndarray, np.ndarray]
 
+def nearest_neighbours(
+    points: DataFrame, k: int, cell_size: int = CELL_SIZE, n_probes: int = N_PROBES, among: DataFrame | None = None
+) -> DataFrame:
+    """(`id`, `neighbour`, `similarity`, `place`): for each (`id`, `vector`), `k` others of highest cosine.
 
-def nearest_neighbours(points: DataFrame, k: int, cell_size: int = CELL_SIZE) -> DataFrame:
-    """(`id`, `neighbour`, `similarity`, `place`): for each (`id`, `vector`), the `k` others of highest cosine."""
-    points = materialize(points)
+    They are taken from `among`, if that is given. Similarities are exact, but a neighbour may be missed
+    once there are more cells than probes.
+    """
     # Among identical vectors, any k + 1 answer every search as well as all of them would.
-    distinct = materialize(top_per_group(points, ["vector"], ["id"], k + 1).drop("place"))
-    tree = _grow_tree(distinct, cell_size)
+    distinct = measure(top_per_group(points if among is None else among, ["vector"], ["id"], k + 1).drop("place"))
+    n_cells = min(math.ceil(distinct.n_rows / cell_size), _MAX_CELLS)
+    n_probes = max(n_probes, k + 1)
+    centres = _learn_centres(distinct.rows, distinct.n_rows, n_cells) if n_cells > n_probes else None
 
-    def routed(rows: DataFrame, own_cell: bool) -> DataFrame:
-        route = partial(_route, tree=tree, own_cell=own_cell)
-        return materialize(rows.mapInPandas(route, "id string, vector array<double>, cell long"))
+    def routed(rows: DataFrame, n_nearest: int) -> DataFrame:
+        if centres is None:
+            return rows.select("id", "vector", F.lit(0).alias("cell"))
+        route = partial(_route, centres=centres, n_nearest=n_nearest)
+        near = materialize(rows.mapInPandas(route, "id string, vector array<double>, cells array<long>"))
+        return near.select("id", "vector", F.explode("cells").alias("cell"))
 
-    candidates = routed(distinct, own_cell=True)
-    at_home = materialize(_compare(routed(points, own_cell=True), candidates, k, 2 * cell_size))
-    reach = at_home.groupBy("id").agg(F.when(F.count("*") == k, 2 - 2 * F.min("similarity")).alias("reach"))
-    visitors = routed(points.join(reach, "id", "left").fillna({"reach": math.inf}), own_cell=False)
-    elsewhere = _compare(visitors, candidates, k, 2 * cell_size)
-    return _best(at_home.unionByName(elsewhere), k)
+    return _compare(routed(points, n_probes), routed(distinct.rows, 1), k, 5 * cell_size)
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:
     return top_per_group(matches, ["id"], [F.desc("similarity"), "neighbour"], k)
 
 
-def _grow_tree(points: DataFrame, cell_size: int) -> Tree:
-    depth = min(math.ceil(math.log2(max(points.count() / cell_size, 1))), _MAX_DEPTH)
-    dimensions, cuts = np.zeros(2**depth, int), np.zeros(2**depth)
-    if depth == 0:
-        return dimensions, cuts
-    sample = points.orderBy(F.xxhash64("id")).limit(_SAMPLES_PER_CELL * 2**depth).select("vector").collect()
-    members = {1: np.array([row.vector for row in sample])}
-    for node in range(1, 2**depth):
-        vectors = members.pop(node)
-        if len(vectors):
-            dimensions[node] = vectors.var(axis=0).argmax()
-            cuts[node] = np.median(vectors[:, dimensions[node]])
-        above = vectors[:, dimensions[node]] > cuts[node]
-        members[2 * node], members[2 * node + 1] = vectors[~above], vectors[above]
-    return dimensions, cuts
-
-
-def _route(batches: Iterator[pd.DataFrame], tree: Tree, own_cell: bool) -> Iterator[pd.DataFrame]:
-    """Each point with its own cell, or else with every other cell whose squared distance is below its `reach`."""
-    for batch in batches:
-        for start in range(0, len(batch), _ROUTED_AT_ONCE):
-            points = batch.iloc[start : start + _ROUTED_AT_ONCE]
-            reach = np.zeros(len(points)) if own_cell else points.reach.to_numpy()
-            rows, cells = _cells_within(tree, np.stack(points.vector), reach)
-            skipped = 0 if own_cell else len(points)
-            yield points.iloc[rows[skipped:]][["id", "vector"]].assign(cell=cells[skipped:])
-
-
-def _cells_within(tree: Tree, vectors: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a vector's row and a cell within its reach, beginning with each vector's own cell."""
-    dimensions, cuts = tree
-    rows, nodes, gaps = np.arange(len(vectors)), np.ones(len(vectors), int), np.zeros_like(vectors)
-    for _ in range(len(cuts).bit_length() - 1):
-        offset = vectors[rows, dimensions[nodes]] - cuts[nodes]
-        near = 2 * nodes + (offset > 0)
-        far_gaps = gaps.copy()
-        far_gaps[np.arange(len(rows)), dimensions[nodes]] = offset**2
-        crosses = far_gaps.sum(axis=1) < reach[rows]
-        rows, nodes, gaps = np.r_[rows, rows[crosses]], np.r_[near, near[crosses] ^ 1], np.r_[gaps, far_gaps[crosses]]
-    return rows, nodes
+def _learn_centres(points: DataFrame, n_points: int, n_cells: int) -> np.ndarray:
+    """Unit centres, none without a point. Tasks pick the sample by a hash of the id, and send nothing else."""
+    draw = F.pmod(F.xxhash64("id"), n_points)
+    drawn = points.select(draw.alias("draw"), "vector").where(F.col("draw") < _SAMPLES_PER_CELL * n_cells)
+    sample = np.array([row.vector for row in sorted(drawn.collect())], np.float32)
+    centres = sample[:n_cells]
+    for _ in range(_ITERATIONS):
+        sums = pd.DataFrame(sample).groupby(_nearest_centres(sample, centres, 1)[:, 0]).sum().to_numpy()
+        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+    return centres[np.unique(_nearest_centres(sample, centres, 1))]
+
+
+def _nearest_centres(vectors: np.ndarray, centres: np.ndarray, n_nearest: int) -> np.ndarray:
+    n_nearest = min(n_nearest, len(centres))
+    blocks = (vectors[start : start + _ROUTED_AT_ONCE] for start in range(0, len(vectors), _ROUTED_AT_ONCE))
+    return np.concatenate([np.argpartition(-block @ centres.T, n_nearest - 1)[:, :n_nearest].copy() for block in blocks])
+
+
+def _route(batches: Iterator[pd.DataFrame], centres: np.ndarray, n_nearest: int) -> Iterator[pd.DataFrame]:
+    for points in batches:
+        cells = _nearest_centres(np.stack(points.vector).astype(np.float32), centres, n_nearest)
+        yield points[["id", "vector"]].assign(cells=list(cells))
 
 
 def _compare(queries: DataFrame, candidates: DataFrame, k: int, block_size: int) -> DataFrame:
     """Each query's best candidates in the cells it was sent to. A crowded cell is cut into a grid of blocks."""
     both = queries.withColumn("asks", F.lit(True)).unionByName(candidates.withColumn("asks", F.lit(False)))
     asks = F.col("asks")
-    # One row per cell, of which there are at most 2^_MAX_DEPTH.
+    # One row per cell, of which there are at most _MAX_CELLS.
     grids = both.groupBy("cell").agg(
         F.ceil(F.count_if(asks) / block_size).alias("height"), F.ceil(F.count_if(~asks) / block_size).alias("width")
     )

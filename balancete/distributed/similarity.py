@@ -1,8 +1,12 @@
-"""An exact join of texts with nearly the same trigrams, which never compares all pairs.
+"""A join of texts with nearly the same trigrams, which never compares all pairs.
 
 It uses prefix filtering (Bayardo, Ma and Srikant, 2007) with signatures of several tokens (Wang, Li
 and Feng, 2012). With trigrams ordered from rare to common, two similar sets must share some of their
 rarest ones. Endings that thousands of names share sort last, and so rarely bring two names together.
+
+That misses no pair, but the signatures of a text multiply with its length. So texts with more than
+`LONG_SET` trigrams get a fixed number of MinHash bands instead, which miss one pair in 500 at a similarity
+of 0.75 and fewer above. Every pair that is found is checked on its whole sets.
 """
 
 from fractions import Fraction
@@ -14,6 +18,10 @@ from balancete.distributed.joins import lookup_join, measure
 from balancete.distributed.tasks import use_all_cores
 from balancete.functions.text import trigrams
 
+LONG_SET = 64
+_N_BANDS = 32
+_HASHES_PER_BAND = 6
+
 # Sorts after every trigram, and fills up the signatures of sets that are too small to have any.
 _PADDING = 1 << 62
 
@@ -27,8 +35,12 @@ def similar_texts(texts: DataFrame, threshold: Fraction, signature_size: int | N
     width = signature_size or _signature_size(sets.n_rows)
     spread = use_all_cores(sets.rows, "id")
     # The larger set of a pair must share `threshold` of its tokens, and the smaller one more than that.
-    larger = _signatures(spread, threshold, width).toDF("signature", "id_a", "size_a", "bits_a")
-    smaller = _signatures(spread, 2 * threshold / (1 + threshold), width).toDF("signature", "id_b", "size_b", "bits_b")
+    short, size = spread.where(F.size("tokens") <= LONG_SET), F.size("tokens")
+    larger = _signatures(short, threshold, width).union(_bands(spread.where(size > LONG_SET)))
+    smaller = _signatures(short, 2 * threshold / (1 + threshold), width).union(
+        _bands(spread.where(size > int(LONG_SET * threshold)))
+    )
+    larger, smaller = larger.toDF("signature", "id_a", "size_a", "bits_a"), smaller.toDF("signature", "id_b", "size_b", "bits_b")
 
     def reaches(part: Column, whole: Column) -> Column:
         return part * threshold.denominator >= whole * threshold.numerator
@@ -53,7 +65,7 @@ def similar_texts(texts: DataFrame, threshold: Fraction, signature_size: int | N
 
 def _signature_size(n_texts: int) -> int:
     """Longer signatures cost more rows per text, but meet by chance a few hundred times less often."""
-    return 2 + sum(n_texts > bound for bound in (1_000_000, 100_000_000))
+    return 2 if n_texts <= 1_000_000 else 3
 
 
 def _token_sets(texts: DataFrame) -> DataFrame:
@@ -85,3 +97,13 @@ def _signatures(sets: DataFrame, shared_part: Fraction, width: int) -> DataFrame
             F.slice("rest", F.col("pos") + 2, F.size("rest")).alias("rest"),
         )
     return rows.drop("rest")
+
+
+def _bands(sets: DataFrame) -> DataFrame:
+    """The same columns as `_signatures`, with one row per MinHash band."""
+
+    def lowest_hash(turn: Column) -> Column:
+        return F.array_min(F.transform("tokens", lambda token: F.xxhash64("band", turn, token)))
+
+    signature = F.xxhash64("band", F.transform(F.lit(list(range(_HASHES_PER_BAND))), lowest_hash))
+    return sets.withColumn("band", F.explode(F.lit(list(range(_N_BANDS))))).select(signature, "id", F.size("tokens"), "bits")

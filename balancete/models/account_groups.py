@@ -9,7 +9,6 @@ from balancete.distributed.joins import lookup_join
 from balancete.distributed.scratch import materialize
 from balancete.functions.periods import period_key
 from balancete.functions.text import fold, trigrams
-from balancete.models.labels import predict_label
 from balancete.schemas import LINE_KEY
 
 _N_FEATURES = 1 << 15
@@ -23,6 +22,17 @@ def _with_features(rows: DataFrame) -> DataFrame:
     return HashingTF(numFeatures=_N_FEATURES, binary=True, inputCol="terms", outputCol="features").transform(worded)
 
 
+def _predict(training: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add `predicted`: a group seen in training, or null if none was. One or two digits make at most 110 groups."""
+    groups = sorted(row.account_group for row in training.select("account_group").distinct().collect())
+    known = F.lit(groups).cast("array<string>")
+    if len(groups) < 2:
+        return rows.withColumn("predicted", F.get(known, 0))
+    labelled = _with_features(training).withColumn("label", F.array_position(known, F.col("account_group")) - 1)
+    model = NaiveBayes(smoothing=0.1, weightCol="n_lines").fit(labelled)
+    return model.transform(_with_features(rows)).withColumn("predicted", known[F.col("prediction").cast("int")])
+
+
 def infer_groups(ledger: DataFrame) -> DataFrame:
     """A predicted group for lines without a usable code, and for the newest quarter, which tests the model.
 
@@ -42,8 +52,7 @@ def infer_groups(ledger: DataFrame) -> DataFrame:
 
     training = counts.where(~to_place).groupBy("descricao_gastos", "account_group").agg(F.sum("count").alias("n_lines"))
     wordings = counts.where(to_place).select("descricao_gastos").distinct()
-    learner = NaiveBayes(smoothing=0.1, weightCol="n_lines")
-    placed = predict_label(learner, _with_features(training), _with_features(wordings), "account_group")
+    placed = _predict(training, wordings)
     return lookup_join(
         rows.where(to_place), placed.select("descricao_gastos", "predicted"), ["descricao_gastos"], spread_by=LINE_KEY
     ).select(*LINE_KEY, "descricao_gastos", "account_group", "predicted")

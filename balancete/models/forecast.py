@@ -1,8 +1,8 @@
 """Forecasting each insurer's total for the newest quarter from the quarters before it.
 
 One insurer's history is too short and noisy to show its seasons, but insurers of a kind share them.
-So each kind's seasonal pattern and growth are learnt from all of its insurers. Every recent total of an
-insurer is then carried forward to the target quarter, and the median of these is the forecast.
+So each kind's seasonal pattern and growth are learnt from all of its insurers. Every total of an insurer
+is then carried forward to the target quarter. The forecast is the median of these, weighted by recency.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,12 +13,12 @@ from balancete.distributed.scratch import materialize
 from balancete.functions.money import total
 from balancete.functions.periods import quarter_index
 
-RECENT_QUARTERS = 8
-
 # In logarithms: a misplaced separator counts no more than a total that is about double or half the usual.
 _LARGEST_EFFECT = 0.7
 # Effects start from this many observations of zero, which keeps those of a rare kind modest.
 _PRIOR_OBSERVATIONS = 5
+# The part of a trend that lasts from one quarter into the next. Damping keeps a forecast finite over any gap.
+_DAMPING = 0.98
 
 
 def _typical(effect: Column) -> Column:
@@ -54,16 +54,18 @@ def forecast_newest_quarter(facts: DataFrame) -> DataFrame:
     history = totals.where(F.col("razao_social").isNotNull() & (quarter < target))
     actual = totals.where(quarter == target).select("razao_social", F.col("amount").alias("actual_total"))
 
-    shift = seasons[target % 4] - seasons[quarter % 4] + F.col("drift") * F.least(target - quarter, F.lit(40))
-    age = F.row_number().over(Window.partitionBy("razao_social").orderBy(quarter.desc()))
+    trend = F.col("drift") * (1 - F.pow(_DAMPING, target - quarter)) / (1 - _DAMPING)
+    carried = F.col("amount") * F.exp(seasons[target % 4] - seasons[quarter % 4] + trend)
+    insurer = Window.partitionBy("razao_social")
+    weight_below, weight_above = (F.sum("weight").over(insurer.orderBy(order("carried"))) for order in (F.asc, F.desc))
     forecasts = (
         lookup_join(history, _learn_kinds(history), ["kind"], spread_by=["razao_social"])
-        .withColumn("age", age)
-        .where(F.col("age") <= RECENT_QUARTERS)
+        .withColumns({"carried": carried, "weight": 1 / F.sqrt(F.row_number().over(insurer.orderBy(quarter.desc())))})
+        .withColumn("centrality", F.least(weight_below, weight_above))
         .groupBy("razao_social")
         .agg(
             F.max_by("amount", quarter).alias("previous_total"),
-            F.median(F.col("amount") * F.exp(shift)).alias("forecast"),
+            F.max_by("carried", F.struct("centrality", quarter)).alias("forecast"),
         )
     )
     return forecasts.join(actual, "razao_social", "left").select(

@@ -2,7 +2,6 @@
 
 from operator import add
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +11,6 @@ from balancete.distributed.joins import lookup_join
 from balancete.distributed.neighbours import nearest_neighbours
 from balancete.distributed.scratch import materialize
 from balancete.functions.money import share, total
-from balancete.models.labels import predict_label
 
 
 def expense_profiles(ledger: DataFrame, registry: DataFrame) -> DataFrame:
@@ -65,23 +63,35 @@ def segments(profiles: DataFrame, k: int = 6, seed: int = 0) -> DataFrame:
     return assigned.join(centres, "segment").select("reg_ans", "segment", distance.alias("distance"))
 
 
-def classify_kinds(profiles: DataFrame, registry: DataFrame) -> DataFrame:
-    """Every profiled registry entry with the kind that its expense mix suggests.
+def classify_kinds(profiles: DataFrame, registry: DataFrame, n_voters: int = 9) -> DataFrame:
+    """Every profiled registry entry with the kind that the other insurers of most similar mix vote for.
 
-    Numbers ending in 0 or 5 are held out from learning, so that accuracy can be measured on them.
+    Numbers ending in 0 or 5 are held out from voting, so that accuracy can be measured on them. Votes are
+    rows of a table, so there may be any number of kinds. Ties go to the lowest by code point.
     """
-    entries = lookup_join(
-        registry.select("cnpj", "reg_op", "modalidade"),
-        profile_vectors(profiles).withColumnRenamed("reg_ans", "reg_op"),
-        ["reg_op"],
-        spread_by=["cnpj"],
-    ).withColumns(
-        {
-            "held_out": F.col("reg_op").substr(-1, 1).isin("0", "5"),
-            # The root of a share varies about equally in large and in small account groups.
-            "features": array_to_vector(F.transform("shares", lambda x: F.sqrt(x))),
-        }
+    # The roots of shares form a unit vector, and vary about equally in large and in small account groups.
+    roots = F.transform("shares", lambda x: F.sqrt(x))
+    points = profile_vectors(profiles).select(F.col("reg_ans").alias("id"), roots.alias("vector"))
+    listed = registry.select("cnpj", F.col("reg_op").alias("id"), "modalidade")
+    entries = materialize(
+        lookup_join(listed, points.select("id"), ["id"], "semi", spread_by=["cnpj"]).withColumn(
+            "held_out", F.col("id").substr(-1, 1).isin("0", "5")
+        )
+    )
+    known = entries.where(~F.col("held_out") & F.col("modalidade").isNotNull()).select("id", "modalidade").distinct()
+
+    voters = nearest_neighbours(points, n_voters, among=points.join(known, "id", "semi"))
+    # An insurer's own entry has no weight, and so decides only if nobody else can vote.
+    ballots = voters.select("id", "neighbour", (1 / F.sqrt("place")).alias("weight")).union(
+        known.select("id", "id", F.lit(0.0)).distinct()
+    )
+    predictions = (
+        lookup_join(materialize(ballots), known.toDF("neighbour", "kind"), ["neighbour"], spread_by=["id"])
+        .groupBy("id", "kind")
+        .agg(F.round(F.sum("weight"), 9).alias("weight"))
+        .groupBy("id")
+        .agg(F.min_by("kind", F.struct(-F.col("weight"), "kind")).alias("predicted"))
+    )
+    return lookup_join(entries, predictions, ["id"], "left", spread_by=["cnpj"]).select(
+        "cnpj", F.col("id").alias("reg_op"), "modalidade", "held_out", "predicted"
     )
-    learner = LogisticRegression(family="multinomial", regParam=0.002, standardization=False, maxIter=40, tol=1e-4)
-    predicted = predict_label(learner, entries.where(~F.col("held_out")), entries, "modalidade")
-    return predicted.select("cnpj", "reg_op", "modalidade", "held_out", "predicted")

@@ -9,7 +9,7 @@ from balancete.distributed.joins import Lookup, lookup_join, measure
 from balancete.distributed.scratch import materialize
 from balancete.functions.evaluation import built_once
 from balancete.functions.money import total
-from balancete.functions.periods import Quarter
+from balancete.functions.periods import Quarter, folder_period
 from balancete.functions.tax_ids import is_valid_tax_id
 from balancete.operators import registry as registry_ops
 from balancete.schemas import FILING, INSURER_COLUMNS, LINE_KEY, QUARTER
@@ -39,13 +39,15 @@ def _fill_unmatched(rows: DataFrame, joined: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, *filled)
 
 
-def enrich(ledger: DataFrame, insurers: DataFrame | Lookup) -> DataFrame:
+def enrich(ledger: DataFrame, insurers: DataFrame | Lookup, raw_lines: DataFrame | None = None) -> DataFrame:
     """Attach `insurer_details` to every ledger row by the exact text of its registration number.
 
     No row is lost: one without a match has an empty, invalid tax id. A number that two companies
-    hold gives one row for each.
+    hold gives one row for each. For a ledger that is not stored, pass its `raw_lines`: a shuffled join
+    then finds the heavy numbers in that one column, instead of deriving the ledger a second time.
     """
-    return _fill_unmatched(ledger, lookup_join(ledger, insurers, ["reg_ans"], "left", spread_by=LINE_KEY))
+    joined = lookup_join(ledger, insurers, ["reg_ans"], "left", spread_by=LINE_KEY, keys_like=raw_lines)
+    return _fill_unmatched(ledger, joined)
 
 
 def enrich_subtotals(subtotals: DataFrame, insurers: DataFrame | Lookup) -> DataFrame:
@@ -55,6 +57,24 @@ def enrich_subtotals(subtotals: DataFrame, insurers: DataFrame | Lookup) -> Data
     return _fill_unmatched(rows, lookup_join(rows, insurers, ["reg_ans"], "left", spread_by=rows.columns))
 
 
+def entry_changes(facts: DataFrame, insurers: DataFrame) -> DataFrame:
+    """What new `insurer_details` do to the fact rows of each `reg_ans` and `cnpj`: an `outcome`, `old` and `new` details.
+
+    A number's new entry is listed under its lowest earlier tax id, whose rows are one for each of its lines.
+    """
+    before = materialize(facts.where(F.col("reg_ans").isNotNull()).select("reg_ans", *INSURER_COLUMNS).distinct())
+    after = enrich_subtotals(before.groupBy("reg_ans").agg(F.min("cnpj").alias("lowest")), insurers)
+    details, old, new = F.struct(*INSURER_COLUMNS), F.col("old"), F.col("new")
+    outcome = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").otherwise("updated")
+    return (
+        before.select("reg_ans", "cnpj", details.alias("old"))
+        .join(after.select("reg_ans", "cnpj", "lowest", details.alias("new")), ["reg_ans", "cnpj"], "full")
+        .where(~old.eqNullSafe(new))
+        .withColumn("cnpj", F.when(old.isNull(), F.col("lowest")).otherwise(F.col("cnpj")))
+        .select("reg_ans", "cnpj", outcome.alias("outcome"), old, new)
+    )
+
+
 def filing_subtotals(ledger: DataFrame, by: Sequence[str | Column] = ()) -> DataFrame:
     """`valor_despesas` summed, and rows counted in `n_rows`, per number, quarter and `by`."""
     return ledger.groupBy(*FILING, *by).agg(F.count("*").alias("n_rows"), total().alias("valor_despesas"))
@@ -74,15 +94,23 @@ def count_facts(facts: DataFrame, where: Column | None = None) -> Column:
     return F.sum(weight if where is None else F.when(where, weight).otherwise(0))
 
 
-def enrich_as_of(ledger: DataFrame, snapshots: DataFrame, columns: Sequence[str] = INSURER_COLUMNS) -> DataFrame:
+def enrich_as_of(
+    ledger: DataFrame,
+    snapshots: DataFrame,
+    columns: Sequence[str] = INSURER_COLUMNS,
+    raw_lines: DataFrame | None = None,
+) -> DataFrame:
     """Attach the registry as it stood in the last download made by the end of each row's quarter.
 
     Each quarter's download is worked out from the list of dates, which turns the range join into an equal one.
+    `raw_lines` serves as in `enrich`.
     """
     last_of_quarter = {Quarter.containing(day): day for day in registry_ops.download_dates(snapshots)}
     period = F.concat(*QUARTER)
     choices = (F.when(period >= "".join(quarter), day) for quarter, day in reversed(last_of_quarter.items()))
-    dated = ledger.withColumn("downloaded_on", F.coalesce(*choices, F.lit(None).cast("date")))
+    download = F.coalesce(*choices, F.lit(None).cast("date"))
+    dated = ledger.withColumn("downloaded_on", download)
+    keys = None if raw_lines is None else raw_lines.withColumns(folder_period()).withColumn("downloaded_on", download)
     insurers = insurer_details(registry_ops.clean(snapshots, per=["downloaded_on"]), ["downloaded_on", *columns])
-    joined = lookup_join(dated, insurers, ["downloaded_on", "reg_ans"], "left", spread_by=LINE_KEY)
+    joined = lookup_join(dated, insurers, ["downloaded_on", "reg_ans"], "left", spread_by=LINE_KEY, keys_like=keys)
     return _fill_unmatched(dated, joined)

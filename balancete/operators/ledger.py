@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from balancete.distributed.joins import lookup_join
+from balancete.distributed.joins import Lookup, lookup_join
 from balancete.functions.dates import parse_date
 from balancete.functions.evaluation import built_once, evaluated_once, or_fail
 from balancete.functions.money import parse_amount
@@ -13,6 +13,8 @@ from balancete.functions.periods import folder_period, in_quarter_folder
 from balancete.functions.text import mentions_claims, null_if_empty
 from balancete.schemas import LINE_KEY, MONEY
 
+SET_ASIDE = "set_aside"
+
 
 @built_once
 def _verdict_columns() -> tuple[Column, ...]:
@@ -44,7 +46,12 @@ def kept_lines(lines: DataFrame, verdicts: DataFrame | None = None) -> DataFrame
 
     Nearly all files are kept, so the lines are joined to the much shorter list of the others.
     """
-    excluded = files_not_kept(file_verdicts(lines) if verdicts is None else verdicts).select("file_path")
+    verdicts = file_verdicts(lines) if verdicts is None else verdicts
+    return without_files(lines, files_not_kept(verdicts).select("file_path"))
+
+
+def without_files(lines: DataFrame, excluded: DataFrame | Lookup) -> DataFrame:
+    """`kept_lines`, given the `file_path` of the files that are not kept."""
     return lookup_join(lines, excluded, ["file_path"], "anti", spread_by=["line_no"]).withColumns(folder_period())
 
 
@@ -119,6 +126,21 @@ def unusable_lines(lines: DataFrame) -> DataFrame:
     return _with_amounts(lines).where(F.col("problem").isNotNull()).select(*lines.columns, "problem")
 
 
+def convert(lines: DataFrame, keep: Sequence[str] = LINE_KEY, fault: str | None = None) -> DataFrame:
+    """`to_ledger` and `unusable_lines` in one pass: every line, with the latter's row as the struct `set_aside`.
+
+    That struct is null for a usable line. A line with a value in the column `fault` is set aside too.
+    """
+    is_unusable = F.coalesce("problem", *filter(None, [fault])).isNotNull()
+    set_aside = F.when(is_unusable, F.struct(*lines.columns, "problem")).alias(SET_ASIDE)
+    return _with_amounts(lines).select(*keep, *_ledger_columns(), set_aside)
+
+
+def lines_set_aside(converted: DataFrame) -> DataFrame:
+    """The raw lines that `convert` set aside, with their `problem`."""
+    return converted.where(F.col(SET_ASIDE).isNotNull()).select(f"{SET_ASIDE}.*")
+
+
 def consolidate(lines: DataFrame) -> DataFrame:
     """The typed ledger of all kept files."""
     return to_ledger(kept_lines(lines))

@@ -37,7 +37,7 @@ def registry_constraint_violations(spark: SparkSession, data_dir: str) -> DataFr
 def enrich_as_of_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ledger line with the tax id, name and state its insurer had at that quarter's end."""
     tables, details = Tables(spark, data_dir), ["cnpj", "razao_social", "uf"]
-    enriched = enrichment.enrich_as_of(tables.ledger(), tables.registry_snapshots(), details)
+    enriched = enrichment.enrich_as_of(tables.ledger(), tables.registry_snapshots(), details, tables.ledger_lines())
     return enriched.select(*LINE_KEY, *QUARTER, "reg_ans", "valor_despesas", "downloaded_on", *details)
 
 

@@ -38,12 +38,6 @@ def original_rows(ledger: DataFrame) -> DataFrame:
     return ledger.select(F.lit(None).cast("long").alias("filing_id"), "line_no", *LEDGER_COLUMNS)
 
 
-def replace_filings(stored: DataFrame, lines: DataFrame, winning: Lookup) -> DataFrame:
-    """The stored rows that no winner restates, and the winners' rows."""
-    untouched = lookup_join(stored, winning, FILING, "anti", spread_by=["line_no"])
-    return restated_rows(lines).unionByName(untouched)
-
-
 def impact(ledger: DataFrame, refilings: DataFrame, winning: Lookup) -> DataFrame:
     """What each winning filing changed: the total before and after, and how many accounts moved."""
     columns = [*FILING, "cd_conta_contabil", "valor_despesas"]

@@ -1,8 +1,8 @@
 """Applying corrected filings to a stored ledger, and to a stored summary.
 
-Every delivered line is logged once, and a quarter's winners are always drawn from that log. So neither
+Every delivered line is logged once, and winners are always drawn from that log. So neither
 the order of arrival nor the cuts between batches matter, and a batch applied twice changes nothing.
-Only the quarters that a batch touches are read or rewritten.
+Only the filings that a batch restates are worked out again, and only their buckets are read or rewritten.
 """
 
 from dataclasses import dataclass
@@ -10,12 +10,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from balancete.distributed.joins import Lookup, measure
-from balancete.distributed.scratch import materialize
-from balancete.functions.periods import Quarter, quarters_of
+from balancete.distributed.joins import measure
+from balancete.distributed.scratch import materialize, scratch_scope
 from balancete.operators import ledger, refilings, summary
+from balancete.operators.summary import SUMMARY_KEY
 from balancete.schemas import FILING, REFILING_KEY
-from balancete.sinks.layout import BY_QUARTER
+from balancete.sinks.buckets import KeyedUpdate, replace_keyed, without_bucket
 from balancete.sinks.store import Publication, Store
 
 RECEIVED_LINES = "received_lines"
@@ -27,44 +27,42 @@ SUMMARY_MOMENTS = "summary_moments"
 
 @dataclass(frozen=True)
 class Restatement:
-    """The quarters that a batch touched, with all filings that now win in them and their raw lines."""
+    """The numbers and quarters that a batch restates, with the raw lines of the filings that now win them."""
 
-    quarters: list[Quarter]
-    winners: Lookup
+    update: KeyedUpdate
     lines: DataFrame
 
 
 def receive(publication: Publication, batch: DataFrame) -> Restatement:
-    """Log the lines of a batch that are new, and work out what now holds in its quarters."""
-    quarters = quarters_of(batch)
-    new_lines = publication.unseen(RECEIVED_LINES, batch.distinct(), REFILING_KEY, quarters)
-    publication.append(RECEIVED_LINES, new_lines, BY_QUARTER)
-    received = publication.read(RECEIVED_LINES, quarters)
-    winners = measure(refilings.winners(received))
-    return Restatement(quarters, winners, refilings.winning_lines(received, winners))
+    """Log the lines of a batch that are new, and work out what now holds where it restates anything."""
+    batch = materialize(batch.where(F.col("reg_ans") != "").distinct())
+    update = KeyedUpdate(publication, batch, FILING)
+    received = update.stored_with(RECEIVED_LINES, batch)
+    update.append_unseen(RECEIVED_LINES, batch, REFILING_KEY)
+    return Restatement(update, materialize(refilings.winning_lines(received, measure(refilings.winners(received)))))
 
 
 def store_ledger(store: Store, ledger_rows: DataFrame) -> None:
     """Start a store with the ledger as first filed."""
-    store.save(LEDGER, refilings.original_rows(ledger_rows), BY_QUARTER)
+    with store.publication() as publication:
+        replace_keyed(publication, LEDGER, refilings.original_rows(ledger_rows), FILING)
 
 
 def merge_into_ledger(store: Store, batch: DataFrame) -> DataFrame:
     """Replace each restated insurer's quarter in the stored ledger, all at once, and return the ledger."""
-    with store.publication() as publication:
+    with scratch_scope(store.spark), store.publication() as publication:
         new = receive(publication, batch)
-        merged = refilings.replace_filings(publication.read(LEDGER, new.quarters), new.lines, new.winners)
-        publication.replace_quarters(LEDGER, merged, new.quarters)
-        publication.replace_quarters(UNUSABLE_LINES, ledger.unusable_lines(new.lines), new.quarters)
-    return publication.read(LEDGER)
+        new.update.replace(LEDGER, refilings.restated_rows(new.lines))
+        new.update.replace(UNUSABLE_LINES, ledger.unusable_lines(new.lines))
+    return without_bucket(publication.read(LEDGER))
 
 
 def store_summary(store: Store, ledger_rows: DataFrame, registry: DataFrame) -> None:
     """Start a store with the summary's moments, and those of every filing, which a correction takes out."""
     with store.publication() as publication:
-        publication.replace(FILING_MOMENTS, summary.moments(ledger_rows, FILING), BY_QUARTER)
+        replace_keyed(publication, FILING_MOMENTS, summary.moments(ledger_rows, FILING), FILING)
         named = summary.by_name_and_state(publication.read(FILING_MOMENTS), registry)
-        publication.replace(SUMMARY_MOMENTS, summary.add_moments(named, summary.SUMMARY_KEY))
+        replace_keyed(publication, SUMMARY_MOMENTS, summary.add_moments(named, SUMMARY_KEY), SUMMARY_KEY)
 
 
 def update_summary(store: Store, batch: DataFrame, registry: DataFrame) -> None:
@@ -72,15 +70,14 @@ def update_summary(store: Store, batch: DataFrame, registry: DataFrame) -> None:
 
     No ledger row is read. `registry` must be the one that the summary was started with.
     """
-    with store.publication() as publication:
+    with scratch_scope(store.spark), store.publication() as publication:
         new = receive(publication, batch)
-        stored = publication.read(FILING_MOMENTS, new.quarters)
         restated = materialize(summary.moments(refilings.restated_rows(new.lines), FILING))
-        changes = restated.unionByName(summary.negated(stored.join(new.winners.rows, FILING, "semi")))
-        parts = publication.read_with(SUMMARY_MOMENTS, summary.by_name_and_state(changes, registry))
-        publication.replace(SUMMARY_MOMENTS, summary.add_moments(parts, summary.SUMMARY_KEY))
-        current = restated.unionByName(stored.join(new.winners.rows, FILING, "anti"))
-        publication.replace_quarters(FILING_MOMENTS, current, new.quarters)
+        changes = restated.unionByName(summary.negated(new.update.stored(FILING_MOMENTS)))
+        new.update.replace(FILING_MOMENTS, restated)
+        named = materialize(summary.by_name_and_state(changes, registry))
+        groups = KeyedUpdate(publication, named, SUMMARY_KEY)
+        groups.replace(SUMMARY_MOMENTS, summary.add_moments(groups.stored_with(SUMMARY_MOMENTS, named), SUMMARY_KEY))
 
 
 def current_summary(store: Store) -> DataFrame:

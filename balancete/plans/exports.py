@@ -5,11 +5,13 @@ Each replaces an earlier export only once it is complete.
 
 from pyspark.sql import DataFrame
 
-from balancete.distributed.scratch import materialize
-from balancete.operators import enrichment, ledger, summary
+from balancete.distributed.scratch import materialize, scratch_scope
+from balancete.operators import ledger, summary
 from balancete.schemas import FACT, LEDGER_COLUMNS
 from balancete.sinks.store import Store
 
+LEDGER = "ledger"
+FACTS = "facts"
 LEDGER_EXPORT = "ledger"
 FACT_EXPORT = "consolidado_despesas"
 SUMMARY_EXPORT = "despesas_agregadas"
@@ -25,21 +27,24 @@ def gate_files(lines: DataFrame, store: Store) -> DataFrame:
 
 
 def export_ledger(lines: DataFrame, store: Store) -> DataFrame:
-    """Export the ten ledger columns, quarantine the unusable lines, and return the ledger."""
-    kept = ledger.kept_lines(lines)
-    rows = ledger.to_ledger(kept)
-    with store.publication() as publication:
-        publication.export(LEDGER_EXPORT, rows.select(*LEDGER_COLUMNS), compressed=True)
-        publication.replace(UNUSABLE_LINES, ledger.unusable_lines(kept))
-    return rows
+    """Store and export the ledger, quarantine the unusable lines, and return the stored ledger.
+
+    The lines are read twice: two columns for the claims gate, and all for the one write that converts them.
+    """
+    with scratch_scope(store.spark), store.publication() as publication:
+        converted = ledger.convert(ledger.kept_lines(lines))
+        publication.replace_with_quarantine(LEDGER, UNUSABLE_LINES, converted, ledger.SET_ASIDE)
+        publication.export(LEDGER_EXPORT, publication.read(LEDGER).select(*LEDGER_COLUMNS), compressed=True)
+        publication.replace(UNUSABLE_LINES, ledger.lines_set_aside(publication.read(UNUSABLE_LINES)))
+    return publication.read(LEDGER)
 
 
-def export_facts(ledger_rows: DataFrame, registry: DataFrame, store: Store) -> DataFrame:
-    """Export the 30 columns of the enriched ledger, and return the facts."""
-    facts = enrichment.enrich(ledger_rows, enrichment.insurer_details(registry))
+def export_facts(facts: DataFrame, store: Store) -> DataFrame:
+    """Store the facts, export their 30 columns, and return them as stored, so that they are joined only once."""
     with store.publication() as publication:
-        publication.export(FACT_EXPORT, facts.select(*FACT.names), compressed=True)
-    return facts
+        publication.replace(FACTS, facts)
+        publication.export(FACT_EXPORT, publication.read(FACTS).select(*FACT.names), compressed=True)
+    return publication.read(FACTS)
 
 
 def export_summary(ledger_rows: DataFrame, registry: DataFrame, store: Store) -> DataFrame:

@@ -10,19 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from balancete.distributed.joins import lookup_join
-from balancete.distributed.scratch import materialize
+from balancete.distributed.joins import lookup_join, measure
+from balancete.distributed.scratch import materialize, scratch_scope
 from balancete.functions.money import or_zero, total
 from balancete.functions.periods import Quarter, quarters_of, under_folders
 from balancete.operators import constraints, enrichment, ledger
-from balancete.schemas import FACT, LEDGER_LINES, LINE_KEY, QUARTER
+from balancete.plans.exports import FACTS
+from balancete.schemas import FACT, FILING, LEDGER_COLUMNS, LEDGER_LINES, LINE_KEY, QUARTER
 from balancete.sinks.layout import FOR_LOOKUPS
 from balancete.sinks.store import Publication, Store
 
-FACTS = "facts"
+CHANGES = "fact_changes"
 LOAD_MODES = ("overwrite", "append", "skip")
 
 _STORED = StructType([*(LEDGER_LINES[name] for name in LINE_KEY), *FACT])
+_LISTED = [("razao_social", "name"), ("uf", "uf")]
 
 # The columns that each kind of lookup compares.
 LOOKUPS = {
@@ -43,8 +45,13 @@ def _write(publication: Publication, facts: DataFrame, append: bool) -> None:
     if append:
         publication.append(FACTS, rows, FOR_LOOKUPS)
     else:
-        publication.replace_quarters(FACTS, rows, layout=FOR_LOOKUPS)
-    publication.notes["last_id"] = publication.read_added(FACTS).agg(F.max("id")).first()[0] or last_id
+        publication.replace_parts(FACTS, rows, layout=FOR_LOOKUPS)
+    _note_last_id(publication)
+
+
+def _note_last_id(publication: Publication) -> None:
+    greatest = publication.read_added(FACTS).agg(F.max("id")).first()[0] or 0
+    publication.notes["last_id"] = max(greatest, publication.notes.get("last_id", 0))
 
 
 def load(store: Store, facts: DataFrame, mode: Literal["overwrite", "append", "skip"] = "overwrite") -> DataFrame:
@@ -61,11 +68,11 @@ def load(store: Store, facts: DataFrame, mode: Literal["overwrite", "append", "s
     return store.read(FACTS)
 
 
-def backfill(store: Store, lines: DataFrame, registry: DataFrame, quarters_per_step: int = 1) -> list[Quarter]:
+def backfill(store: Store, lines: DataFrame, registry: DataFrame) -> list[Quarter]:
     """Load the quarters not yet recorded as finished, oldest first, and return them.
 
     A quarter's rows and that record are published together, so the job can be stopped at any point
-    and started again. Each step reads only its own quarters' part of the input.
+    and started again. Each step reads only its own quarter's part of the input.
     """
     state = store.latest()
     finished = [Quarter(*period) for period in state.notes.get("finished_quarters", [])]
@@ -73,18 +80,53 @@ def backfill(store: Store, lines: DataFrame, registry: DataFrame, quarters_per_s
     waiting = quarters_of(verdicts.where(F.col("verdict") == "kept"))
     if not waiting and FACTS in state.tables:
         return []
-    rows = ledger.to_ledger(ledger.kept_lines(lines, verdicts))
-    facts = enrichment.enrich(rows, enrichment.insurer_details(registry))
+    excluded = measure(ledger.files_not_kept(verdicts).select("file_path"))
+    insurers = measure(enrichment.insurer_details(registry))
     # Without any quarter, one empty step still creates the table.
-    for first in range(0, max(len(waiting), 1), quarters_per_step):
-        step = waiting[first : first + quarters_per_step]
-        with store.publication() as publication:
-            _write(publication, facts.where(under_folders(step)), append=False)
+    for step in [[quarter] for quarter in waiting] or [[]]:
+        with scratch_scope(store.spark), store.publication() as publication:
+            own_lines = lines.where(under_folders(step))
+            rows = ledger.to_ledger(ledger.without_files(own_lines, excluded))
+            _write(publication, enrichment.enrich(rows, insurers, own_lines), append=False)
             finished += step
             publication.notes["finished_quarters"] = finished
     return waiting
 
 
+def reenrich(store: Store, registry: DataFrame) -> DataFrame:
+    """Bring the stored facts in line with a new cleaned registry, and store and return the rows that this changes.
+
+    No ledger is read. What changes is worked out per registry entry and then carried to the rows. Rows that
+    stay keep their id, and quarters without a change keep their files.
+    """
+    with scratch_scope(store.spark), store.publication() as publication:
+        stored, entry = publication.read(FACTS), ["reg_ans", "cnpj"]
+        entries = measure(enrichment.entry_changes(stored, enrichment.insurer_details(registry)))
+        changed = lookup_join(stored, entries, entry, spread_by=LINE_KEY)
+        listed = changed.select(
+            *LINE_KEY,
+            F.coalesce("new.cnpj", "cnpj").alias("cnpj"),
+            "outcome",
+            *FILING,
+            "valor_despesas",
+            *(F.col(f"{side}.{name}").alias(f"{side}_{label}") for side in ("old", "new") for name, label in _LISTED),
+        )
+        publication.replace(CHANGES, listed)
+
+        outcome, quarters = F.col("outcome"), quarters_of(publication.read(CHANGES))
+        replaced = entries.rows.where(outcome != "inserted").select(*entry)
+        untouched = lookup_join(publication.read(FACTS, quarters), replaced, entry, "anti", spread_by=LINE_KEY)
+        renewed = changed.where(outcome != "deleted").select(
+            F.when(outcome == "updated", F.col("id")).alias("id"), *LINE_KEY, *LEDGER_COLUMNS, "new.*"
+        )
+        last_id = publication.notes["last_id"]
+        rows = constraints.with_ids(untouched.unionByName(renewed).withColumnRenamed("id", "own_id"), after=last_id)
+        rows = rows.withColumn("id", F.coalesce("own_id", "id")).drop("own_id")
+        publication.replace_parts(FACTS, rows, quarters, FOR_LOOKUPS)
+        _note_last_id(publication)
+    return publication.read(CHANGES)
+
+
 def control_totals(stored: DataFrame) -> DataFrame:
     """Per stored quarter: its files, rows, flagged rows and expense."""
     return stored.groupBy(*QUARTER).agg(

@@ -1,8 +1,8 @@
 """Taking in a delivery: what to download, unpacking it, and storing its ledgers as raw text."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from balancete.distributed.scratch import scratch_scope
 from balancete.filesystem import Folder
 from balancete.functions.periods import folder_period
 from balancete.schemas import LEDGER_FIELDS, QUARTER
@@ -59,11 +59,9 @@ def store_loose_files(files: DataFrame, pattern: str, store: Store) -> DataFrame
 
 
 def profile_headers(files: DataFrame, store: Store) -> DataFrame:
-    """Store how the text ledgers' headers drift, and export their records under every column worth keeping."""
-    delivery = landing.open_files(files, landing.TEXT_FILES)
-    with store.publication() as publication:
+    """Store how the text ledgers' headers drift, and all their records combined by column name."""
+    with scratch_scope(store.spark), store.publication() as publication:
+        delivery = landing.open_files(files, landing.TEXT_FILES)
         publication.replace(HEADER_PROFILE, delivery.header_profile())
-        profile = publication.read(HEADER_PROFILE)
-        kept = profile.where(~F.col("dropped")).select("column_name")
-        publication.export(ALL_COLUMNS, delivery.combined(sorted(row.column_name for row in kept.collect())))
-    return profile
+        publication.replace(ALL_COLUMNS, delivery.combined())
+    return publication.read(HEADER_PROFILE)

@@ -5,45 +5,50 @@ was made from. Started again, it does only the stages whose input is new: none a
 the second after a stop between them or a new registry. Earlier exports stay readable meanwhile.
 """
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balancete.distributed.scratch import materialize, scratch_table
-from balancete.functions.periods import LANDING_FOLDER, Quarter, in_quarter_folder, under_folders
+from balancete.distributed.joins import lookup_join
+from balancete.distributed.scratch import materialize, scratch_scope
+from balancete.functions.periods import LANDING_FOLDER, Quarter, folder_period, path_matches, under_folders
 from balancete.operators import enrichment, ledger, summary
 from balancete.operators import registry as registry_ops
-from balancete.plans.exports import FACT_EXPORT, SUMMARY_EXPORT, UNUSABLE_LINES
+from balancete.plans.exports import FACT_EXPORT, LEDGER, SUMMARY_EXPORT, UNUSABLE_LINES
 from balancete.plans.intake import FILES, OVERLONG_RECORDS
-from balancete.schemas import FACT
+from balancete.schemas import FACT, RAW_REGISTRY_COLUMNS
 from balancete.sinks.layout import BY_QUARTER
-from balancete.sinks.store import Store
+from balancete.sinks.store import Publication, Store
 from balancete.sources import landing
 from balancete.sources.folders import list_files
 
-LEDGER = "ledger"
 SUMMARY = "summary"
+LANDED_REGISTRY = "landed_registry"
+REGISTRY_FILES = "registry_files"
+OVERLONG_REGISTRY_RECORDS = "overlong_registry_records"
 
 
 @dataclass(frozen=True)
 class GatedDelivery:
-    """A delivery after the claims gate."""
+    """A delivery after the claims gate: the records of the kept files, over-long ones included, and the report."""
 
     kept_lines: DataFrame
-    overlong_records: DataFrame
     files: DataFrame
 
+    def ledger_rows(self) -> DataFrame:
+        return ledger.to_ledger(self.kept_lines.where(F.isnull(landing.OVERLONG)))
+
 
 def gate_delivery(delivery: landing.Delivery) -> GatedDelivery:
     """Apply the claims gate. In the report on the files, `read` becomes `kept` or `rejected`."""
-    records, is_overlong = scratch_table(delivery.lines()), F.col(landing.OVERLONG).isNotNull()
-    lines = records.where(~is_overlong).drop(landing.OVERLONG)
-    verdicts = materialize(ledger.file_verdicts(lines))
+    report, kept = delivery.report(), delivery.files_with_claims().withColumn("verdict", F.lit("kept"))
     status = F.when(F.col("status") == "read", F.coalesce("verdict", F.lit("rejected"))).otherwise(F.col("status"))
-    report = delivery.report()
-    files = report.join(verdicts, "file_path", "left").withColumn("status", status).select(*report.columns)
-    return GatedDelivery(ledger.kept_lines(lines, verdicts), records.where(is_overlong), files)
+    files = materialize(report.join(kept, "file_path", "left").withColumn("status", status).select(*report.columns))
+    rejected = files.where(F.col("status") == "rejected").select("file_path")
+    lines = lookup_join(delivery.lines(), rejected, ["file_path"], "anti", spread_by=["line_no"])
+    return GatedDelivery(lines.withColumns(folder_period()), files)
 
 
 def deliver_quarters(files: DataFrame, quarters: list[Quarter]) -> GatedDelivery:
@@ -51,50 +56,84 @@ def deliver_quarters(files: DataFrame, quarters: list[Quarter]) -> GatedDelivery
     return gate_delivery(landing.open_tree(files.where(under_folders(quarters))))
 
 
+def quarantines(converted: DataFrame) -> dict[str, DataFrame]:
+    """By table, the records of a delivery that were set aside when it was converted."""
+    lines, is_overlong = ledger.lines_set_aside(converted), F.col(landing.OVERLONG).isNotNull()
+    return {
+        UNUSABLE_LINES: lines.where(~is_overlong).drop(landing.OVERLONG),
+        OVERLONG_RECORDS: lines.where(is_overlong).drop("problem"),
+    }
+
+
 def _fingerprint(rows: DataFrame) -> str:
     """A short text that changes when a row does, whatever their order."""
     digest = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20,0)")
-    return "{}:{}".format(*rows.agg(F.count("*"), F.sum(digest)).first())
+    return "{}:{}".format(*rows.drop("location").agg(F.count("*"), F.sum(digest)).first())
+
+
+def _landed_registry(store: Store, files: DataFrame) -> DataFrame:
+    """The records of the registry files among `files`, which are read again only if they have changed."""
+    files = files.where(path_matches(landing.REGISTRY_FILES))
+    if store.latest().notes.get("registry_files") != (landed := _fingerprint(files)):
+        delivery = landing.open_files(files, landing.REGISTRY_FILES)
+        with store.publication() as publication:
+            records = delivery.columns(RAW_REGISTRY_COLUMNS)
+            publication.replace_with_quarantine(LANDED_REGISTRY, OVERLONG_REGISTRY_RECORDS, records, landing.OVERLONG)
+            publication.replace(REGISTRY_FILES, delivery.report())
+            publication.notes["registry_files"] = landed
+    if store.read(REGISTRY_FILES).where(F.col("status") == "read").isEmpty():
+        logging.getLogger(__name__).warning("The landing folder holds no readable registry, so no line finds an insurer.")
+    return store.read(LANDED_REGISTRY).drop("file_path")
+
+
+def _consolidate(publication: Publication, delivery: GatedDelivery) -> None:
+    converted = ledger.convert(delivery.kept_lines, fault=landing.OVERLONG)
+    publication.replace_with_quarantine(LEDGER, UNUSABLE_LINES, converted, ledger.SET_ASIDE, BY_QUARTER)
+    publication.replace(FILES, delivery.files)
+    for name, rows in quarantines(publication.read(UNUSABLE_LINES)).items():
+        publication.replace(name, rows)
+
+
+def _export(publication: Publication, registry: DataFrame) -> None:
+    rows = publication.read(LEDGER)
+    facts = enrichment.enrich(rows, enrichment.insurer_details(registry))
+    publication.export(FACT_EXPORT, facts.select(*FACT.names), compressed=True)
+    publication.replace(SUMMARY, summary.summarize_ledger(rows, registry))
+    publication.export(SUMMARY_EXPORT, summary.largest_first(publication.read(SUMMARY)))
 
 
 def run(
     spark: SparkSession,
     landing_dir: str,
-    raw_registry: DataFrame,
+    raw_registry: DataFrame | None,
     out_dir: str,
     n_quarters: int = 3,
     allow_empty: bool = False,
 ) -> DataFrame:
     """Process the newest quarters under `landing_dir` into the store at `out_dir`; return the summary.
 
+    Without `raw_registry`, the registry is all files `Trimestres/Relatorio_cadop*.csv` of the landing folder.
     A quarter counts even if all its files are rejected; no older one takes its place. A folder without
     any ledger file is most likely the wrong one, and fails the run unless `allow_empty` is set.
+    The text of the delivery is kept in the checkpoint folder once, until the run ends.
     """
     store = Store(spark, out_dir)
-    files = list_files(spark, landing_dir)
-    registry = materialize(registry_ops.clean(raw_registry))
-    delivered = f"{n_quarters}/{_fingerprint(files.where(in_quarter_folder()).drop('location'))}"
-    registered = f"{delivered}/{_fingerprint(registry)}"
-    done = store.latest().notes
-
-    if done.get("consolidated") != delivered:
+    with scratch_scope(spark):
+        files = list_files(spark, landing_dir)
         quarters = landing.newest_quarters(files, n_quarters)
         if not quarters and not allow_empty:
             raise FileNotFoundError(f"{landing_dir} holds no ledger file under {LANDING_FOLDER}/<year>/<quarter>/.")
-        delivery = deliver_quarters(files, quarters)
-        with store.publication() as publication:
-            publication.replace(LEDGER, ledger.to_ledger(delivery.kept_lines), BY_QUARTER)
-            publication.replace(UNUSABLE_LINES, ledger.unusable_lines(delivery.kept_lines))
-            publication.replace(OVERLONG_RECORDS, delivery.overlong_records)
-            publication.replace(FILES, delivery.files)
-            publication.notes["consolidated"] = delivered
-
-    if done.get("exported") != registered:
-        with store.publication() as publication:
-            rows = publication.read(LEDGER)
-            facts = enrichment.enrich(rows, enrichment.insurer_details(registry))
-            publication.export(FACT_EXPORT, facts.select(*FACT.names), compressed=True)
-            publication.replace(SUMMARY, summary.summarize_ledger(rows, registry))
-            publication.export(SUMMARY_EXPORT, summary.largest_first(publication.read(SUMMARY)))
-            publication.notes["exported"] = registered
+        registry = materialize(registry_ops.clean(_landed_registry(store, files) if raw_registry is None else raw_registry))
+        delivered = _fingerprint(files.where(under_folders(quarters)))
+        registered = f"{delivered}/{_fingerprint(registry)}"
+        done = store.latest().notes
+
+        if done.get("consolidated") != delivered:
+            with store.publication() as publication:
+                _consolidate(publication, deliver_quarters(files, quarters))
+                publication.notes["consolidated"] = delivered
+        if done.get("exported") != registered:
+            with store.publication() as publication:
+                _export(publication, registry)
+                publication.notes["exported"] = registered
     return store.read(SUMMARY)

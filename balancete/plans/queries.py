@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.distributed.joins import measure
-from balancete.distributed.scratch import materialize, scratch_path
-from balancete.operators import enrichment, ledger, summary
-from balancete.operators.registry import latest_download
+from balancete.distributed.scratch import materialize, scratch_path, scratch_table
+from balancete.operators import enrichment, summary
+from balancete.operators.registry import clean, latest_download
 from balancete.plans import corrections, exports, fact_history, intake, quarterly, registry_updates, warehouse
 from balancete.plans.warehouse import FACT_TABLE, REGISTRY_TABLE, SUMMARY_TABLE
 from balancete.schemas import QUARTER
@@ -45,8 +45,7 @@ def consolidate_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export and return the ledger with its insurers' registry details."""
-    tables = Tables(spark, data_dir)
-    return exports.export_facts(tables.ledger(), tables.registry(), scratch_store(spark))
+    return exports.export_facts(Tables(spark, data_dir).facts(), scratch_store(spark))
 
 
 def summarize_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,21 +80,35 @@ def publish_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, registry = tables.ledger(), tables.registry()
     sources = {
         REGISTRY_TABLE: tables.insurer_registry(),
-        FACT_TABLE: enrichment.enrich(rows, enrichment.insurer_details(registry)),
+        FACT_TABLE: enrichment.enrich(rows, enrichment.insurer_details(registry), tables.ledger_lines()),
         SUMMARY_TABLE: materialize(summary.summarize_ledger(rows, registry)),
     }
     return warehouse.publish(scratch_store(spark), sources).read(warehouse.CONTROL_TOTALS)
 
 
+def query_published_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the three tables, compare them by name from a new SQL session, and store the whole result."""
+    publish_warehouse(spark, data_dir)
+    return scratch_store(spark).save("comparison", warehouse.compare_tables(spark.newSession()))
+
+
+def reenrich_stored_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact rows that change when the current registry replaces the last earlier download."""
+    tables, store = Tables(spark, data_dir), scratch_store(spark)
+    earlier = enrichment.insurer_details(clean(latest_download(tables.registry_snapshots())))
+    fact_history.load(store, enrichment.enrich(tables.ledger(), earlier, tables.ledger_lines()))
+    return fact_history.reenrich(store, tables.registry())
+
+
 def refresh_loaded_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the fact history holds after the landed delivery is loaded in each mode, from the same start."""
     tables, store = Tables(spark, data_dir), scratch_store(spark)
     insurers = measure(tables.insurers())
-    fact_history.load(store, enrichment.enrich(tables.ledger(), insurers))
+    fact_history.load(store, enrichment.enrich(tables.ledger(), insurers, tables.ledger_lines()))
     start = store.version()
     files = tables.landing_files()
     delivery = quarterly.deliver_quarters(files, landing.newest_quarters(files, 3))
-    incoming = enrichment.enrich(ledger.to_ledger(delivery.kept_lines), insurers)
+    incoming = enrichment.enrich(scratch_table(delivery.ledger_rows()), insurers)
 
     outcomes = []
     for mode in fact_history.LOAD_MODES:

@@ -4,14 +4,14 @@ A value that does not fit its type fails the load. A row that breaks a rule of i
 that table's quarantine, `<table>_refused`. All tables of one load are published together.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from balancete.distributed.scratch import materialize
+from balancete.distributed.scratch import materialize, scratch_scope
 from balancete.functions.money import total
 from balancete.operators import constraints
 from balancete.operators import registry as registry_ops
@@ -19,6 +19,7 @@ from balancete.operators.constraints import BROKEN_RULE
 from balancete.schemas import FACT, INSURER_REGISTRY, MONEY, SUMMARY, TOTAL
 from balancete.sinks.csv_files import LINE_END, write_csv
 from balancete.sinks.layout import FOR_LOOKUPS, Layout
+from balancete.sinks.names import publish_names
 from balancete.sinks.store import Publication, Snapshot, Store
 from balancete.sources.csv_files import read_registry_csv, read_typed_csv
 
@@ -53,7 +54,7 @@ def _load_facts(publication: Publication, staged: DataFrame) -> None:
 
 
 def _load_summary(publication: Publication, staged: DataFrame) -> None:
-    checked = constraints.check_summary(staged)
+    checked = materialize(constraints.check_summary(staged))
     accepted = checked.where(F.col(BROKEN_RULE).isNull()).to(SUMMARY)
     publication.replace(SUMMARY_TABLE, constraints.with_ids(accepted), Layout(sort_by=["uf", "razao_social"]))
     publication.replace(refused(SUMMARY_TABLE), checked.where(F.col(BROKEN_RULE).isNotNull()))
@@ -62,36 +63,61 @@ def _load_summary(publication: Publication, staged: DataFrame) -> None:
 _LOADERS = {REGISTRY_TABLE: _load_registry, FACT_TABLE: _load_facts, SUMMARY_TABLE: _load_summary}
 
 
-def _control_totals(state: Snapshot, table: str, source: DataFrame) -> DataFrame:
+def _control_totals(state: Snapshot, table: str, n_offered: int) -> DataFrame:
     """One row of counts for a table, which fails unless every offered row was stored or refused."""
-    offered = registry_ops.clean(source) if table == REGISTRY_TABLE else source
     amount = F.col(_CONTROL_AMOUNTS[table]) if _CONTROL_AMOUNTS[table] else F.lit(None)
     rows = (
         state.read(table)
         .select(F.lit("stored").alias("side"), amount.cast(TOTAL).alias("amount"))
         .union(state.read(refused(table)).select(F.lit("refused"), F.lit(None)))
-        .union(offered.select(F.lit("offered"), F.lit(None)))
     )
-    counts = (F.count_if(F.col("side") == side).alias(f"n_{side}") for side in ("offered", "stored", "refused"))
     balances = F.col("n_offered") == F.col("n_stored") + F.col("n_refused")
-    return rows.agg(F.lit(table).alias("table_name"), *counts, total("amount").alias("stored_total")).where(
-        F.assert_true(balances, f"Rows were lost or gained on the way into {table}.").isNull()
-    )
+    return rows.agg(
+        F.lit(table).alias("table_name"),
+        F.lit(n_offered).cast("long").alias("n_offered"),
+        *(F.count_if(F.col("side") == side).alias(f"n_{side}") for side in ("stored", "refused")),
+        total("amount").alias("stored_total"),
+    ).where(F.assert_true(balances, f"Rows were lost or gained on the way into {table}.").isNull())
+
+
+def _counted(tables: Mapping[str, DataFrame]) -> tuple[dict[str, DataFrame], Callable[[str], int]]:
+    """The same tables, and a way to ask how many rows each offers once it has been read for another purpose."""
+    observations = {table: Observation() for table in tables if table != REGISTRY_TABLE}
+    observed = {table: tables[table].observe(seen, F.count("*").alias("n")) for table, seen in observations.items()}
+
+    def n_offered(table: str) -> int:
+        return observations[table].get["n"] if table in observations else registry_ops.clean(tables[table]).count()
 
+    return {**tables, **observed}, n_offered
 
-def _publish(store: Store, staged: Mapping[str, DataFrame], sources: Mapping[str, DataFrame]) -> Snapshot:
-    """Load the `staged` rows, and publish them only if their counts agree with those of their `sources`."""
-    with store.publication() as publication:
+
+def _publish(store: Store, staged: Mapping[str, DataFrame], n_offered: Callable[[str], int], **notes: str) -> Snapshot:
+    """Load the `staged` rows, and publish them only if as many were stored or refused as were offered."""
+    with scratch_scope(store.spark), store.publication() as publication:
         for table, rows in staged.items():
             _LOADERS[table](publication, rows)
-        totals = (_control_totals(publication, table, rows) for table, rows in sources.items())
+        publication.wait()
+        totals = (_control_totals(publication, table, n_offered(table)) for table in staged)
         publication.replace(CONTROL_TOTALS, reduce(DataFrame.unionByName, totals))
-    publication.register_views()
+        publication.notes.update(notes)
+    name_tables(publication)
     return publication
 
 
-def _read_export(store: Store, table: str, path: str) -> DataFrame:
-    return read_typed_csv(store.spark, path, STAGING_SCHEMAS[table], LINE_END)
+def name_tables(state: Snapshot) -> None:
+    """Let every SQL session find a warehouse's tables and their quarantines by name."""
+    names = [name for table in _LOADERS for name in (table, refused(table)) if name in state.tables]
+    publish_names(state, names)
+
+
+def read_export(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """A table's export, typed for staging."""
+    return read_typed_csv(spark, path, STAGING_SCHEMAS[table], LINE_END)
+
+
+def publish_staged(store: Store, staged: Mapping[str, DataFrame], **notes: str) -> Snapshot:
+    """Load the named tables from rows in their staging types, and publish them under their names, with `notes`."""
+    return _publish(store, *_counted(staged), **notes)
 
 
 def publish_files(store: Store, paths: Mapping[str, str]) -> Snapshot:
@@ -99,16 +125,42 @@ def publish_files(store: Store, paths: Mapping[str, str]) -> Snapshot:
 
     The registry is a raw download, read by header name. The other two are exports, read by position.
     """
+    spark = store.spark
     staged = {
-        table: read_registry_csv(store.spark, path) if table == REGISTRY_TABLE else _read_export(store, table, path)
+        table: read_registry_csv(spark, path) if table == REGISTRY_TABLE else read_export(spark, table, path)
         for table, path in paths.items()
     }
-    return _publish(store, staged, staged)
+    return publish_staged(store, staged)
 
 
 def publish(store: Store, sources: Mapping[str, DataFrame]) -> Snapshot:
-    """Export the named tables' rows to a staging folder, load them from there, and remove the folder."""
+    """Export the named tables' rows to a staging folder, load them from there, and remove the folder.
+
+    Rows are counted on their way into that folder, so the control totals cover the staging too.
+    """
+    sources, n_offered = _counted(sources)
     with store.root.temporary("staging") as staging:
         for table, rows in sources.items():
             write_csv(rows.select(*STAGING_SCHEMAS[table].names), staging / table)
-        return _publish(store, {table: _read_export(store, table, staging / table) for table in sources}, sources)
+        return _publish(store, {table: read_export(store.spark, table, staging / table) for table in sources}, n_offered)
+
+
+def compare_tables(spark: SparkSession) -> DataFrame:
+    """Per legal name and state, what each of the three published tables holds, and how far the totals differ.
+
+    The session needs to know nothing but the tables' names.
+    """
+    return spark.sql(
+        f"""
+        SELECT razao_social, uf, sum(n_registrations) AS n_registrations, sum(n_rows) AS n_rows,
+            CAST(sum(expense) AS DECIMAL(25, 2)) AS fact_total,
+            CAST(sum(summed) AS DECIMAL(25, 2)) AS summary_total,
+            CAST(coalesce(sum(summed), 0) - coalesce(sum(expense), 0) AS DECIMAL(25, 2)) AS difference
+        FROM (
+            SELECT razao_social, uf, 1, 0, NULL, NULL FROM {REGISTRY_TABLE}
+            UNION ALL SELECT razao_social, uf, 0, 1, valor_despesas, NULL FROM {FACT_TABLE}
+            UNION ALL SELECT razao_social, uf, 0, 0, NULL, total_despesas FROM {SUMMARY_TABLE}
+        ) AS entries (razao_social, uf, n_registrations, n_rows, expense, summed)
+        GROUP BY razao_social, uf
+        """
+    )

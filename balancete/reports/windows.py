@@ -1,4 +1,6 @@
-"""The three headline reports replayed for every past run, each of which saw only its newest quarters."""
+"""The three headline reports as one table: for one run, or replayed for every past run with its newest quarters."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,16 +19,32 @@ def _in_windows(rows: DataFrame, periods: list[int], n_quarters: int) -> DataFra
     return rows.withColumn("end_period", F.explode(ends))
 
 
-def _lines(rows: DataFrame, report: str, place: Column, subject: Column, measure: str) -> DataFrame:
-    return rows.select(
-        "end_period",
-        F.lit(report).alias("report"),
-        place.alias("place"),
-        subject.cast("string").alias("subject"),
-        F.col(measure).cast("double").alias("measure"),
+def _as_lines(compared: DataFrame, subtotals: DataFrame, k: int, per: Sequence[str] = ()) -> DataFrame:
+    def lines(rows: DataFrame, report: str, place: Column, subject: Column, measure: str) -> DataFrame:
+        return rows.select(
+            *per,
+            F.lit(report).alias("report"),
+            place.alias("place"),
+            subject.cast("string").alias("subject"),
+            F.col(measure).cast("double").alias("measure"),
+        )
+
+    fastest = top_per_group(growth.growth_by_name(compared, per=per), per, growth.fastest_first(), k)
+    largest = top_per_group(states.state_totals(subtotals, per=per), per, states.largest_first(), k)
+    above = quarters.count_above_mean(compared, per=per)
+    return (
+        lines(fastest, "growth", F.col("place"), F.col("razao_social"), "crescimento_percentual")
+        .unionByName(lines(largest, "states", F.col("place"), F.col("uf"), "total_despesas_uf"))
+        .unionByName(lines(above, "above_mean", F.lit(1), F.lit(None), "qtd_operadoras"))
     )
 
 
+def headline_reports(facts: DataFrame, k: int = 5) -> DataFrame:
+    """The growth, state and above-mean reports over all of the facts, which are read once."""
+    subtotals = materialize(states.insurer_state_totals(facts, QUARTER))
+    return _as_lines(quarters.against_quarter_mean(quarters.quarterly_totals(subtotals)), subtotals, k)
+
+
 def rolling_reports(facts: DataFrame, n_quarters: int = 3, k: int = 5) -> DataFrame:
     """Growth, state and above-mean reports for every window of `n_quarters` quarters that have rows.
 
@@ -34,15 +52,5 @@ def rolling_reports(facts: DataFrame, n_quarters: int = 3, k: int = 5) -> DataFr
     """
     subtotals = materialize(states.insurer_state_totals(facts, QUARTER))
     periods = sorted(row[0] for row in subtotals.select(period_key()).distinct().collect())
-    window = ["end_period"]
-    compared = _in_windows(quarters.against_quarter_mean(quarters.quarterly_totals(subtotals)), periods, n_quarters)
-    by_state = states.state_totals(_in_windows(subtotals, periods, n_quarters), per=window)
-
-    fastest = top_per_group(growth.growth_by_name(compared, per=window), window, growth.fastest_first(), k)
-    largest = top_per_group(by_state, window, states.largest_first(), k)
-    above = quarters.count_above_mean(compared, per=window)
-    return (
-        _lines(fastest, "growth", F.col("place"), F.col("razao_social"), "crescimento_percentual")
-        .unionByName(_lines(largest, "states", F.col("place"), F.col("uf"), "total_despesas_uf"))
-        .unionByName(_lines(above, "above_mean", F.lit(1), F.lit(None), "qtd_operadoras"))
-    )
+    compared = quarters.against_quarter_mean(quarters.quarterly_totals(subtotals))
+    return _as_lines(*(_in_windows(rows, periods, n_quarters) for rows in (compared, subtotals)), k, ["end_period"])

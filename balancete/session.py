@@ -1,13 +1,14 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-# Spark makes no split smaller than this cost, 4 MiB by default. That is a quarter of a million ledger
-# lines, so a modest delivery would leave most cores idle. Splits of large tables are not affected.
-SCAN_SETTINGS = {"spark.sql.files.openCostInBytes": str(512 << 10)}
+from pyspark.sql import SparkSession
 
 SETTINGS = {
-    **SCAN_SETTINGS,
+    # Spark makes no split smaller than this cost, 4 MiB by default. That is a quarter of a million ledger
+    # lines, so a modest delivery would leave most cores idle. Splits of large tables are not affected.
+    "spark.sql.files.openCostInBytes": str(512 << 10),
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -26,8 +27,14 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def default_scan_settings(spark: SparkSession) -> None:
-    """Give a session that was built elsewhere the scan settings that it has left unset."""
-    for name, value in SCAN_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+@contextmanager
+def defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Within the block, give the session those of the settings that it has left unset."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -14,15 +14,18 @@ _BLOOM_FILTER_VALUES = 100_000
 @dataclass(frozen=True)
 class Layout:
     """Folders skip whole files, a sort order skips row groups and pages, and bloom filters skip
-    row groups by columns that are clustered without being sorted."""
+    row groups by columns that are clustered without being sorted. Rows that come in no relation to
+    their folders are `gathered` first, so that not every task writes to every folder."""
 
     folders: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     bloom_filters: Sequence[str] = ()
+    gathered: bool = False
 
     def write(self, rows: DataFrame, path: str, outer_folders: Sequence[str] = ()) -> None:
-        """Write Parquet to a new folder, without a shuffle."""
+        """Write Parquet to a new folder. Only a gathered layout takes a shuffle, which splits large folders."""
         folders = [*outer_folders, *self.folders]
+        rows = rows.hint("rebalance", *folders) if self.gathered else rows
         writer = (rows.sortWithinPartitions(*folders, *self.sort_by) if self.sort_by else rows).write
         for column in self.bloom_filters:
             writer.option(f"parquet.bloom.filter.enabled#{column}", True)

@@ -15,7 +15,6 @@ one writer at a time: a publication fails if another was completed while it was
 from __future__ import annotations
 
 import json
-import re
 import uuid
 from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import Executor, Future, ThreadPoolExecutor
@@ -28,22 +27,24 @@ from pyspark.sql.types import StructType
 
 from balancete.distributed.scratch import scratch_path
 from balancete.filesystem import Folder
-from balancete.functions.periods import Quarter
 from balancete.sinks.csv_files import write_csv
 from balancete.sinks.layout import BY_QUARTER, FLAT, Layout
 
 _WRITES_AT_ONCE = 4
 
+# The values that name one subfolder of a table, such as a quarter or a bucket.
+Part = tuple[str, ...]
+
 
 class NotPublished(LookupError):
     """A table or export was asked for that the store does not hold."""
 
 
-def _quarter_of(folder: str) -> Quarter:
-    match = re.search(r"/ano=([^/]+)/trimestre=([^/]+)$", folder)
-    if match is None:
-        raise ValueError(f"{folder} belongs to a table that is not stored by quarter.")
-    return Quarter(*match.groups())
+def _part_of(folder: str) -> Part:
+    part = tuple(name.partition("=")[2] for name in folder.split("/")[3:])
+    if not part:
+        raise ValueError(f"{folder} belongs to a table that is not stored by quarter or any other part.")
+    return part
 
 
 def _new_load() -> str:
@@ -62,20 +63,18 @@ class Snapshot:
         self._folders: dict[str, list[str]] = manifest.get("folders", {})
         self._exports: dict[str, str] = manifest.get("exports", {})
 
-    def read(self, name: str, quarters: Collection[Quarter] | None = None) -> DataFrame:
-        """A table, or only some of its quarters. Later publications do not affect the result."""
-        wanted = [folder for folder in self.folders(name) if quarters is None or _quarter_of(folder) in quarters]
+    def read(self, name: str, parts: Collection[Part] | None = None) -> DataFrame:
+        """A table, or only some of its parts. Later publications do not affect the result."""
+        wanted = [folder for folder in self.folders(name) if parts is None or _part_of(folder) in parts]
         return self._scan(name, wanted)
 
-    def read_with(self, name: str, rows: DataFrame, quarters: Collection[Quarter] | None = None) -> DataFrame:
+    def read_with(self, name: str, rows: DataFrame, parts: Collection[Part] | None = None) -> DataFrame:
         """`rows` together with the stored ones, if the table exists yet."""
-        return rows.unionByName(self.read(name, quarters)) if name in self.tables else rows
+        return rows.unionByName(self.read(name, parts)) if name in self.tables else rows
 
-    def unseen(
-        self, name: str, rows: DataFrame, key: list[str], quarters: Collection[Quarter] | None = None
-    ) -> DataFrame:
+    def unseen(self, name: str, rows: DataFrame, key: list[str], parts: Collection[Part] | None = None) -> DataFrame:
         """Those of `rows` whose key, which identifies a row, is not stored yet."""
-        return rows.join(self.read(name, quarters), key, "anti") if name in self.tables else rows
+        return rows.join(self.read(name, parts), key, "anti") if name in self.tables else rows
 
     def folders(self, name: str) -> list[str]:
         """The folders that hold a table's files, relative to the root."""
@@ -140,23 +139,23 @@ class Publication(Snapshot):
         rows, earlier = self._matched(name, rows), self.folders(name)
         self._set(name, rows.schema, lambda: earlier + self._write(name, rows, layout))
 
-    def replace_quarters(
-        self, name: str, rows: DataFrame, quarters: Collection[Quarter] = (), layout: Layout = BY_QUARTER
+    def replace_parts(
+        self, name: str, rows: DataFrame, parts: Collection[Part] = (), layout: Layout = BY_QUARTER
     ) -> None:
-        """Replace every quarter that occurs in `rows` or is named in `quarters`; keep the others."""
+        """Replace every part that occurs in `rows` or is named in `parts`; keep the others."""
         rows, earlier = self._matched(name, rows), self.folders(name)
 
         def write() -> list[str]:
             written = self._write(name, rows, layout)
-            replaced = {*quarters, *map(_quarter_of, written)}
-            return [folder for folder in earlier if _quarter_of(folder) not in replaced] + written
+            replaced = {*parts, *map(_part_of, written)}
+            return [folder for folder in earlier if _part_of(folder) not in replaced] + written
 
         self._set(name, rows.schema, write)
 
     def replace_with_quarantine(
         self, name: str, quarantine: str, rows: DataFrame, reason: str, layout: Layout = FLAT
     ) -> None:
-        """In one pass, make the rows whose `reason` is null the table `name` and the others `quarantine`."""
+        """In one pass, make the rows whose `reason`, of any type, is null the table `name`, the others `quarantine`."""
         load = _new_load()
         routed = rows.withColumn("table", F.when(F.col(reason).isNull(), name).otherwise(quarantine))
         write = self._start(lambda: layout.write(routed, self.root / load, outer_folders=["table"]))
@@ -173,6 +172,10 @@ class Publication(Snapshot):
         folder = self._exports[name] = f"exports/{name}/{uuid.uuid4().hex}"
         self._start(lambda: write_csv(rows, self.root / folder, compressed))
 
+    @property
+    def has_writes(self) -> bool:
+        return bool(self._writes)
+
     def wait(self) -> None:
         """Return once all writes have succeeded, or raise the first one's failure."""
         for write in self._writes:
@@ -221,8 +224,8 @@ class Store:
         """The state now published."""
         return Snapshot(self.root, self.version())
 
-    def read(self, name: str, quarters: Collection[Quarter] | None = None) -> DataFrame:
-        return self.latest().read(name, quarters)
+    def read(self, name: str, parts: Collection[Part] | None = None) -> DataFrame:
+        return self.latest().read(name, parts)
 
     @contextmanager
     def publication(self) -> Iterator[Publication]:
@@ -231,7 +234,8 @@ class Store:
             publication = Publication(self.root, self.version(), writers)
             yield publication
             publication.wait()
-        self.commit(publication, publication.version + 1)
+        if publication.has_writes:
+            self.commit(publication, publication.version + 1)
 
     def save(self, name: str, rows: DataFrame, layout: Layout = FLAT) -> DataFrame:
         """Publish one table by itself, and return it as stored."""

@@ -8,17 +8,19 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import accumulate
 from typing import BinaryIO
 
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balancete.distributed.joins import lookup_join
+from balancete.distributed.joins import lookup_join, measure
 from balancete.distributed.ranking import first_per_group
 from balancete.distributed.scratch import materialize
 from balancete.distributed.tasks import flat_map_rows, ship_with_tasks
 from balancete.functions.periods import LANDING_FOLDER, path_matches
-from balancete.sources.folders import create_file, open_file, spread_files
+from balancete.sources.folders import create_file, file_types, open_file, spread_files
 
 ship_with_tasks(__name__)
 
@@ -28,6 +30,11 @@ ARCHIVE_PATTERN = rf"{LANDING_FOLDER}/[^/]+/[^/]+/[^/]*\.(?i:zip)"
 _ZIP_ERRORS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, RuntimeError, ValueError)
 _BAD_BZIP2 = "Invalid data stream"
 
+# What local disks, HDFS and object stores all accept, with room for the passing name of a file being written.
+_MAX_NAME_BYTES = 255
+_MAX_PATH_BYTES = 960
+_CLASH = "a file and a folder have the same name"
+
 _CHUNK_BYTES = 1 << 20
 _INVENTORY = (
     "archive_path string, member_name string, target_path string, n_bytes long, sha256 string,"
@@ -96,15 +103,52 @@ def any_member(files: DataFrame, pattern: str) -> bool:
     return not targets.where(path_matches(pattern)).isEmpty()
 
 
+def _folders_of(target: str) -> list[str]:
+    return list(accumulate(target.split("/")[:-1], posixpath.join))
+
+
+def _obstacle(out_uri: str, target: str) -> str | None:
+    """Why a member could not be written, whatever the other members: its name, or what is there already."""
+    too_long = any(len(part.encode()) > _MAX_NAME_BYTES for part in target.split("/"))
+    if too_long or len(f"{out_uri}/{target}".encode()) > _MAX_PATH_BYTES:
+        return "name too long"
+    *above, at_target = file_types([f"{out_uri}/{path}" for path in (*_folders_of(target), target)])
+    return _CLASH if at_target == FileType.Directory or FileType.File in above else None
+
+
+def _inventory(archives: DataFrame, out_uri: str) -> DataFrame:
+    """The members of the archives that can be unpacked under `out_uri`, and one row for each of the others.
+
+    Where one member is a file and another needs a folder of that name, the archive with the file gives way.
+    """
+
+    def inspect(file: dict) -> Iterator[tuple]:
+        for row in _describe(file):
+            is_written = (target := row[2]) and not target.endswith("/")
+            yield (*row, _obstacle(out_uri, target), _folders_of(target)) if is_written else (*row, None, None)
+
+    found = materialize(flat_map_rows(archives, inspect, f"{_INVENTORY}, obstacle string, folders array<string>"))
+    folders = found.select(F.explode("folders").alias("target_path"), F.lit(_CLASH).alias("clash")).distinct()
+    complaint = F.concat(F.lit("unwritable member "), "member_name", F.lit(": "), F.coalesce("obstacle", "clash"))
+    refused = measure(
+        lookup_join(found, folders, ["target_path"], "left", spread_by=["archive_path"])
+        .groupBy("archive_path")
+        .agg(F.min(complaint).alias("damage"))
+        .dropna()
+    )
+    sound = lookup_join(found.drop("obstacle", "folders"), refused, ["archive_path"], "anti", spread_by=["position"])
+    return sound.unionByName(refused.rows, allowMissingColumns=True)
+
+
 def extract(files: DataFrame, out_uri: str) -> DataFrame:
     """Write the members of all archives under `out_uri`, and return one row per member.
 
-    An archive that cannot be unpacked completely writes nothing and has a single row, with its
-    `damage`. Where several members share a target, that of the greatest archive path is written, so
-    the outcome does not depend on the order in which tasks finish.
+    An archive that cannot be unpacked completely, for its content or for a member's name, writes nothing
+    and has a single row, with its `damage`. Where several members share a target, that of the greatest
+    archive path is written, so the outcome does not depend on the order in which tasks finish.
     """
     archives = _archives(files)
-    inventory = materialize(flat_map_rows(archives, _describe, _INVENTORY))
+    inventory = _inventory(archives, out_uri)
     nameable = inventory.where(~F.col("target_path").endswith("/"))
     winners = first_per_group(nameable, ["target_path"], [F.desc("archive_path"), F.desc("position")])
     # The list is no longer than the archive's own directory, which the task has to hold anyway.

@@ -58,7 +58,13 @@ def create_file(location: str, content: BinaryIO) -> None:
     filesystem.move(draft, path)
 
 
-def files_in(root_uri: str, folder: str, recursive: bool) -> Iterator[tuple[str, int, int]]:
+def file_types(locations: list[str]) -> list[fs.FileType]:
+    """Whether each location, all on one file system, is a file, a folder or absent."""
+    filesystems, paths = zip(*map(_resolve, locations))
+    return [entry.type for entry in filesystems[0].get_file_info(list(paths))]
+
+
+def _files_in(root_uri: str, folder: str, recursive: bool) -> Iterator[tuple[str, int, int]]:
     """The path from the root, the size and the modification time in nanoseconds of a folder's files."""
     entries = _entries(root_uri, folder, recursive)
     return ((path, entry.size, entry.mtime_ns) for path, entry in entries if entry.is_file)
@@ -83,7 +89,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     folders = pa.table({"folder": upper + deepest, "recursive": [False] * len(upper) + [True] * len(deepest)})
     files = flat_map_rows(
         spark.createDataFrame(folders),
-        lambda row: files_in(root, **row),
+        lambda row: _files_in(root, **row),
         "file_path string, n_bytes long, modified_ns long",
     )
     return materialize(files).select(

@@ -1,5 +1,6 @@
 """The ledgers of a landing tree as one all-text table, whatever their format, packing or header layout."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from balancete.distributed.ranking import first_per_group, running_sums
 from balancete.functions import delimited
 from balancete.functions.evaluation import built_once, evaluated_once
 from balancete.functions.periods import (
+    LANDING_FOLDER,
     QUARTER_FOLDER_PATTERN,
     Quarter,
     folder_period,
@@ -17,7 +19,7 @@ from balancete.functions.periods import (
     path_matches,
     under_folders,
 )
-from balancete.functions.text import header_key, null_if_empty, plain_header_key
+from balancete.functions.text import header_key, mentions_claims, null_if_empty, plain_header_key
 from balancete.schemas import LEDGER_FIELDS, QUARTER
 from balancete.sources import archives
 from balancete.sources.blocks import BLOCK_BYTES, COPY_KEY, read_blocks, uses_tabs
@@ -25,6 +27,7 @@ from balancete.sources.blocks import BLOCK_BYTES, COPY_KEY, read_blocks, uses_ta
 TEXT_FILES = r".*\.(?:csv|txt)"
 WORKBOOKS = r".*\.xlsx"
 QUARTER_LEDGERS = QUARTER_FOLDER_PATTERN + r"[^/]*\.(?:csv|txt|xlsx)"
+REGISTRY_FILES = rf"{LANDING_FOLDER}/Relatorio_cadop[^/]*\.csv"
 
 OVERLONG = "overlong_record"
 
@@ -68,20 +71,53 @@ class Delivery:
             ((n_values == 0) & ~is_ledger_field).alias("dropped"),
         )
 
-    def combined(self, column_names: list[str]) -> DataFrame:
-        """The records of all files under the given normalised header names."""
-        values = (_value(_slot(name)).alias(name) for name in column_names)
-        return self._fitting_records().select("file_path", *values)
+    def columns(self, names: Sequence[str]) -> DataFrame:
+        """Like `lines`, for files of another kind than ledgers, with their own column `names`."""
+        values = (_value(_slot(plain_header_key(name))).alias(name) for name in names)
+        return self._records().select("file_path", *values, _line_columns()[-1])
+
+    def combined(self) -> DataFrame:
+        """Every record's six ledger fields, and its other values in the map `other_fields` by header name.
+
+        The map has no empty value, so a column that is empty everywhere is not in the result at all.
+        """
+
+        def is_other(name: Column, value: Column) -> Column:
+            return (value != "") & ~name.isin(*_FIELD_KEYS.values())
+
+        others = F.map_filter(F.map_from_entries(F.arrays_zip("names", "fields")), is_other)
+        return self._fitting_records().select("file_path", *_line_columns()[:-1], others.alias("other_fields"))
+
+    def files_with_claims(self) -> DataFrame:
+        """The `file_path` of the readable files in which the description of some record mentions claims.
+
+        A block is split into fields only as far as its first such record.
+        """
+        text = F.col("text")
+
+        def is_claim(fields: Column) -> Column:
+            description = F.get(fields, F.col("slots")[LEDGER_FIELDS.index("descricao")])
+            return (F.size(fields) <= F.size("names")) & mentions_claims(description)
+
+        def may_mention_claims(as_written: Column) -> Column:
+            return mentions_claims(F.replace(as_written, F.lit('"')))
+
+        has_claim = F.exists(
+            delimited.records(text, uses_tabs()),
+            lambda record: may_mention_claims(record) & F.exists(F.array(delimited.fields(record, uses_tabs())), is_claim),
+        )
+        return self._readable_blocks().where(may_mention_claims(text) & has_claim).select("file_path").distinct()
+
+    def _readable_blocks(self) -> DataFrame:
+        return lookup_join(self.blocks, self.copies, COPY_KEY, spread_by=["block_no"]).where(F.col("status") == "read")
 
     def _fitting_records(self) -> DataFrame:
         return self._records().where(F.size("fields") <= F.size("names"))
 
     def _records(self) -> DataFrame:
-        blocks = lookup_join(self.blocks, self.copies, COPY_KEY, spread_by=["block_no"])
         is_header = (F.col("block_no") == F.col("header_block")) & (F.col("position") == 0)
         records, fields, line_no = _record_columns()
-        readable = blocks.where(F.col("status") == "read")
-        return readable.select("*", records).where(~is_header).select("*", fields, line_no)
+        return self._readable_blocks().select("*", records).where(~is_header).select("*", fields, line_no)
 
 
 @built_once

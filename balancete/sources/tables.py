@@ -9,7 +9,6 @@ from pyspark.sql.types import StructType
 
 from balancete import schemas
 from balancete.operators import enrichment, ledger, registry
-from balancete.session import default_scan_settings
 
 
 @dataclass(frozen=True)
@@ -19,9 +18,6 @@ class Tables:
     spark: SparkSession
     data_dir: str
 
-    def __post_init__(self) -> None:
-        default_scan_settings(self.spark)
-
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.data_dir}/{name}.parquet")
 
@@ -41,11 +37,9 @@ class Tables:
         """The earlier registry downloads, each with its date."""
         return self._read("registry_snapshots", schemas.REGISTRY_SNAPSHOTS)
 
-    def landing_files(self) -> DataFrame:
-        """The landing folder as a table of files with their bytes."""
-        return self._read("landing_files", schemas.LANDING_FILES).withColumn(
-            "n_bytes", F.octet_length("file_bytes").cast("long")
-        )
+    def landing_files(self, name: str = "landing_files") -> DataFrame:
+        """A landing folder as a table of files with their bytes."""
+        return self._read(name, schemas.LANDING_FILES).withColumn("n_bytes", F.octet_length("file_bytes").cast("long"))
 
     def listing_pages(self) -> DataFrame:
         """Every fetch of a site's folder listing."""
@@ -65,7 +59,7 @@ class Tables:
 
     def facts(self, columns: Sequence[str] = schemas.INSURER_COLUMNS) -> DataFrame:
         """The ledger with some of its insurers' columns."""
-        return enrichment.enrich(self.ledger(), self.insurers(columns))
+        return enrichment.enrich(self.ledger(), self.insurers(columns), self.ledger_lines())
 
     def fact_subtotals(self, columns: Sequence[str], by: Sequence[str | Column] = ()) -> DataFrame:
         """The facts summed per registry entry, quarter and `by`."""

@@ -3,37 +3,40 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from balancete.distributed.scratch import scratch_scope
 from balancete.schemas import REFILING_KEY
+from balancete.session import defaults
 from balancete.sinks.store import Publication, Store
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def watch_table(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The rows of the Parquet files that appear under a folder, even if copied in with an old modification time."""
     return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d").schema(schema).parquet(folder)
 
 
-def first_deliveries(refilings: DataFrame, max_disorder: str | None = None) -> DataFrame:
+def first_deliveries(refilings: DataFrame) -> DataFrame:
     """A stream of filing lines without repeated deliveries.
 
-    Every line is remembered unless `max_disorder` is given, such as `2 days`. Give it only for a
-    stream whose new lines never trail its latest `received_at` by more; older keys are then forgotten.
+    A line or its repeat may come at any time, so there is no watermark and every key is remembered. The keys
+    are kept on disk, where a batch looks up only its own.
     """
-    if max_disorder is None:
-        return refilings.dropDuplicates(REFILING_KEY)
-    # The watermark starts at the epoch, and would drop a line whose time is a placeholder at or before it.
-    arrival = F.greatest(F.col("received_at").cast("timestamp"), F.timestamp_seconds(F.lit(1)))
-    timed = refilings.withColumn("arrival", arrival).withWatermark("arrival", max_disorder)
-    return timed.dropDuplicates([*REFILING_KEY, "arrival"]).drop("arrival")
+    return refilings.dropDuplicates(REFILING_KEY)
 
 
 def publish_batches(
     stream: DataFrame, store: Store, apply: Callable[[DataFrame, Publication], None], interval: str | None = None
 ) -> StreamingQuery:
-    """Start a query that turns each batch into one publication of the store.
+    """Start a query that turns each batch into one publication of the store, unless `apply` writes nothing.
 
     The publication notes its batch, so one that Spark replays after a failure is not applied again.
     The store also holds the query's progress, so each streaming job needs a store of its own.
@@ -45,9 +48,10 @@ def publish_batches(
             # Stateful operators save their state only as the batch is read.
             batch.write.format("noop").mode("append").save()
             return
-        with store.publication() as publication:
+        with scratch_scope(store.spark), store.publication() as publication:
             apply(batch, publication)
             publication.notes["batch_id"] = batch_id
 
     writer = stream.writeStream.foreachBatch(publish).option("checkpointLocation", store.root / "progress")
-    return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+    with defaults(stream.sparkSession, _STATE_ON_DISK):
+        return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()

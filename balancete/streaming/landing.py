@@ -9,21 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from balancete.distributed.joins import lookup_join
+from balancete.distributed.joins import lookup_join, measure
 from balancete.distributed.ranking import first_per_group
-from balancete.distributed.scratch import materialize
+from balancete.distributed.scratch import scratch_table
 from balancete.functions.money import or_zero, total
 from balancete.functions.periods import folder_period
 from balancete.operators import ledger
 from balancete.plans.exports import UNUSABLE_LINES
-from balancete.plans.intake import FILES, OVERLONG_RECORDS
-from balancete.plans.quarterly import LEDGER, gate_delivery
+from balancete.plans.intake import FILES
+from balancete.plans.quarterly import LEDGER, gate_delivery, quarantines
 from balancete.schemas import QUARTER
 from balancete.sinks.layout import BY_QUARTER
 from balancete.sinks.store import Publication, Snapshot, Store
 from balancete.sources import landing
 from balancete.sources.blocks import COPY_KEY
-from balancete.streaming.arrivals import watch_files
+from balancete.sources.folders import list_files
 from balancete.streaming.batches import publish_batches
 
 LANDED_FILES = "landed_files"
@@ -34,17 +34,27 @@ _FILE_TOTALS = (
 
 
 def ingest(landing_dir: str, store: Store, interval: str | None = None) -> StreamingQuery:
-    """Watch a landing folder and convert each new file once."""
-    return publish_batches(watch_files(store.spark, landing_dir), store, _convert, interval)
+    """Watch a landing folder and convert each new file once. A file must appear whole, by a rename.
 
+    On every trigger, tasks list the folders and the listing is joined to the table of landed files.
+    Spark's own file source would list them in one process, and pass over empty files and names that
+    start with `_` or `.`, which a batch run takes in.
+    """
+    ticks = store.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return publish_batches(ticks, store, lambda _, publication: _convert(landing_dir, publication), interval)
 
-def _convert(announced: DataFrame, publication: Publication) -> None:
-    files = materialize(publication.unseen(LANDED_FILES, announced, ["file_path"]))
-    publication.append(LANDED_FILES, files)
-    delivery = gate_delivery(landing.open_tree(files))
-    publication.append(LEDGER, ledger.to_ledger(delivery.kept_lines, keep=[*COPY_KEY, "line_no"]), BY_QUARTER)
-    publication.append(UNUSABLE_LINES, ledger.unusable_lines(delivery.kept_lines))
-    publication.append(OVERLONG_RECORDS, delivery.overlong_records)
+
+def _convert(landing_dir: str, publication: Publication) -> None:
+    listed = list_files(publication.root.spark, landing_dir)
+    files = measure(publication.unseen(LANDED_FILES, listed, ["file_path"]))
+    if files.n_rows == 0:
+        return
+    publication.append(LANDED_FILES, files.rows)
+    delivery = gate_delivery(landing.open_tree(files.rows))
+    converted = scratch_table(ledger.convert(delivery.kept_lines, [*COPY_KEY, "line_no"], landing.OVERLONG))
+    publication.append(LEDGER, converted.where(F.isnull(ledger.SET_ASIDE)).drop(ledger.SET_ASIDE), BY_QUARTER)
+    for name, rows in quarantines(converted).items():
+        publication.append(name, rows)
     publication.append(FILES, delivery.files)
 
 

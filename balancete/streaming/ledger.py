@@ -12,12 +12,13 @@ from balancete.plans.exports import UNUSABLE_LINES
 from balancete.plans.quarterly import LEDGER
 from balancete.reports import states
 from balancete.schemas import QUARTER
-from balancete.sinks.layout import BY_QUARTER
-from balancete.sinks.store import Publication, Store
+from balancete.sinks.layout import BY_QUARTER, Layout
+from balancete.sinks.store import Publication, Snapshot, Store
 from balancete.streaming.batches import publish_batches
 
 KEPT_FILES = "kept_files"
-WITHHELD_LINES = "withheld_lines"
+WAITING_FILES = "waiting_files"
+SET_ASIDE = "lines_set_aside"
 INSURER_TOTALS = "insurer_totals"
 STATE_TOTALS = "state_totals"
 
@@ -25,26 +26,38 @@ STATE_TOTALS = "state_totals"
 def consolidate(lines: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Append a file's lines to the ledger from the moment it mentions claims, earlier lines included.
 
-    Withheld lines wait in a table, of which a batch reads only the quarters it touches. Keyed state
-    would put all of a large file's lines in one task. Lines of stray files can never qualify and are not kept.
+    Withheld lines are written once, in a folder for their batch, which is read again only when one of its
+    files qualifies. Keyed state would put all of a large file's lines in one task. Lines of stray files can
+    never qualify and are not kept.
     """
     return publish_batches(lines, store, _release, interval)
 
 
+def withheld_lines(state: Snapshot) -> DataFrame:
+    """The lines of the files that have not qualified so far."""
+    lines = lookup_join(state.read(SET_ASIDE), state.read(KEPT_FILES), ["file_path"], "anti", spread_by=["line_no"])
+    return lines.drop("batch")
+
+
 def _release(batch: DataFrame, publication: Publication) -> None:
-    verdicts = materialize(ledger.file_verdicts(batch))
-    quarters = quarters_of(verdicts.where(F.col("verdict") != "stray"))
-    qualifying = verdicts.where(F.col("verdict") == "kept").select("file_path")
-    newly_kept = publication.unseen(KEPT_FILES, qualifying, ["file_path"])
-    kept = measure(publication.read_with(KEPT_FILES, newly_kept))
+    verdicts = ledger.file_verdicts(batch).where(F.col("verdict") != "stray").select("file_path", "verdict")
+    undecided = materialize(publication.unseen(KEPT_FILES, verdicts, ["file_path"]))
+    newly_kept = undecided.where(F.col("verdict") == "kept").select("file_path")
+    waiting = measure(undecided.where(F.col("verdict") != "kept").select("file_path"))
 
     arrived = batch.where(in_quarter_folder()).withColumns(folder_period())
-    waiting = publication.read_with(WITHHELD_LINES, arrived, quarters)
-    released = lookup_join(waiting, kept, ["file_path"], "semi", spread_by=["line_no"])
-    withheld = lookup_join(waiting, kept, ["file_path"], "anti", spread_by=["line_no"])
+    released = lookup_join(arrived, waiting, ["file_path"], "anti", spread_by=["line_no"])
+    if WAITING_FILES in publication.tables:
+        holding = publication.read(WAITING_FILES).join(newly_kept, "file_path", "semi").select("batch").distinct()
+        earlier = publication.read(SET_ASIDE, {tuple(row) for row in holding.collect()}).drop("batch")
+        released = released.unionByName(lookup_join(earlier, newly_kept, ["file_path"], "semi", spread_by=["line_no"]))
     publication.append(LEDGER, ledger.to_ledger(released), BY_QUARTER)
     publication.append(UNUSABLE_LINES, ledger.unusable_lines(released))
-    publication.replace_quarters(WITHHELD_LINES, withheld, quarters)
+
+    this_batch = F.lit(str(publication.version))
+    withheld = lookup_join(arrived, waiting, ["file_path"], "semi", spread_by=["line_no"])
+    publication.append(SET_ASIDE, withheld.withColumn("batch", this_batch), Layout(folders=["batch"]))
+    publication.append(WAITING_FILES, waiting.rows.withColumn("batch", this_batch))
     publication.append(KEPT_FILES, newly_kept)
 
 
@@ -61,7 +74,7 @@ def maintain_state_totals(
         facts = enrichment.fact_subtotals(ledger.consolidate(batch), insurers)
         added = materialize(states.insurer_state_totals(facts, QUARTER))
         parts = publication.read_with(INSURER_TOTALS, added, quarters_of(added))
-        publication.replace_quarters(INSURER_TOTALS, states.insurer_state_totals(parts, QUARTER))
-        publication.replace_quarters(STATE_TOTALS, states.state_totals(parts, QUARTER))
+        publication.replace_parts(INSURER_TOTALS, states.insurer_state_totals(parts, QUARTER))
+        publication.replace_parts(STATE_TOTALS, states.state_totals(parts, QUARTER))
 
     return publish_batches(lines, store, add, interval)

@@ -22,15 +22,13 @@ ALERTS = "alerts"
 LATE_AFTER_HOURS = 168
 
 
-def count_activity(
-    lines: DataFrame, store: Store, max_disorder: str | None = None, interval: str | None = None
-) -> StreamingQuery:
+def count_activity(lines: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Keep the filings, lines and expense per day of filing, and set aside lines that arrived late.
 
     Lateness is a fact about a line's own two timestamps, so it does not depend on the stream's progress,
     and a day's figures are published at once instead of when a watermark passes.
     """
-    return publish_batches(first_deliveries(lines, max_disorder), store, _add_activity, interval)
+    return publish_batches(first_deliveries(lines), store, _add_activity, interval)
 
 
 def _add_activity(batch: DataFrame, publication: Publication) -> None:
@@ -61,7 +59,7 @@ def keep_newest(lines: DataFrame, store: Store, interval: str | None = None) ->
 
     def upsert(batch: DataFrame, publication: Publication) -> None:
         new = corrections.receive(publication, batch)
-        publication.replace_quarters(WINNING_LINES, ledger.parse_values(new.lines), new.quarters)
+        new.update.replace(WINNING_LINES, ledger.parse_values(new.lines))
 
     return publish_batches(lines, store, upsert, interval)
 
@@ -79,9 +77,7 @@ def newest_filings(state: Snapshot) -> DataFrame:
     )
 
 
-def raise_alerts(
-    lines: DataFrame, registry: DataFrame, store: Store, max_disorder: str | None = None, interval: str | None = None
-) -> StreamingQuery:
+def raise_alerts(lines: DataFrame, registry: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Append one alert per line with a negative expense, or from a number that has no valid tax id."""
     numbers = measure(
         enrichment.insurer_details(registry, ["cnpj_invalido"])
@@ -104,4 +100,4 @@ def raise_alerts(
         publication.append(ALERTS, flagged.where(F.col("valor_suspeito") | F.col("cnpj_invalido")))
         publication.append(corrections.UNUSABLE_LINES, ledger.unusable_lines(batch))
 
-    return publish_batches(first_deliveries(lines, max_disorder), store, alert, interval)
+    return publish_batches(first_deliveries(lines), store, alert, interval)

@@ -8,15 +8,17 @@ from balancete.distributed.ranking import first_per_group
 from balancete.operators import registry
 from balancete.plans.registry_updates import REGISTRY
 from balancete.schemas import REGISTRY_COLUMNS
-from balancete.sinks.store import Publication, Store
+from balancete.sinks.buckets import KeyedUpdate, without_bucket
+from balancete.sinks.store import Publication, Snapshot, Store
 from balancete.streaming.batches import publish_batches
 
 
 def _upsert(batch: DataFrame, publication: Publication) -> None:
-    known = publication.read_with(REGISTRY, batch)
+    update = KeyedUpdate(publication, batch, ["cnpj"])
+    known = update.stored_with(REGISTRY, batch)
     latest = first_per_group(known.drop("first_seen"), ["cnpj"], [F.desc("last_seen"), *registry.most_recent_first()])
     earliest = known.groupBy("cnpj").agg(F.min("first_seen").alias("first_seen"))
-    publication.replace(REGISTRY, latest.join(earliest, "cnpj").select(*batch.columns))
+    update.replace(REGISTRY, latest.join(earliest, "cnpj").select(*batch.columns))
 
 
 def maintain_registry(snapshots: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
@@ -26,3 +28,8 @@ def maintain_registry(snapshots: DataFrame, store: Store, interval: str | None =
         *REGISTRY_COLUMNS, day.alias("first_seen"), day.alias("last_seen")
     )
     return publish_batches(entries, store, _upsert, interval)
+
+
+def current_registry(state: Snapshot) -> DataFrame:
+    """The entries that `maintain_registry` holds."""
+    return without_bucket(state.read(REGISTRY))

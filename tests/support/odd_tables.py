@@ -15,6 +15,7 @@ SCHEMAS = {
     "insurer_registry": schemas.INSURER_REGISTRY,
     "registry_snapshots": schemas.REGISTRY_SNAPSHOTS,
     "landing_files": schemas.LANDING_FILES,
+    "delivery_files": schemas.LANDING_FILES,
     "listing_pages": schemas.LISTING_PAGES,
 }
 
@@ -188,7 +189,7 @@ def build(seed: int = 1) -> dict[str, list[dict]]:
 
 
 def write(folder: Path, tables: dict[str, list[dict]]) -> str:
-    """Write all six tables; those not given are empty."""
+    """Write all the tables; those not given are empty."""
     for name, schema in SCHEMAS.items():
         pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from balancete.sinks.store import Snapshot, Store
@@ -37,3 +38,11 @@ def stopped_before_publishing(version: int) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
         patch.setattr(Store, "commit", commit_or_stop)
         yield
+
+
+def rows_written(store: Store) -> int:
+    """The rows that the latest publication wrote, over all tables."""
+    now, before = store.latest(), Snapshot(store.root, store.version() - 1)
+    folders = [folder for name in now.tables for folder in now.folders(name) if folder not in before.folders(name)]
+    files = [file for folder in folders for file in local_path(store.root / folder).glob("part-*")]
+    return sum(pq.read_metadata(file).num_rows for file in files)

@@ -67,3 +67,11 @@ def test_a_wrong_folder_ends_with_a_plain_message(command, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         command("report", tmp_path)
     assert "No table consolidado_despesas has been published" in capsys.readouterr().err
+
+
+def test_sql_prints_or_writes_its_whole_result(spark, command, tmp_path):
+    Store(spark, tmp_path / "out").save("numbers", spark.range(50))
+    statement = "SELECT * FROM numbers ORDER BY id"
+    assert command("sql", tmp_path / "out", statement).split() == ["id", *map(str, range(50))]
+    command("sql", tmp_path / "out", statement, "--parquet", tmp_path / "result")
+    assert spark.read.parquet(str(tmp_path / "result")).count() == 50

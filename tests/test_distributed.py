@@ -2,6 +2,7 @@
 
 import random
 import statistics
+import string
 import subprocess
 import sys
 from fractions import Fraction
@@ -15,7 +16,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from balancete.distributed import graphs, ranking
+from balancete.distributed import graphs, ranking, similarity
 from balancete.distributed.joins import BROADCAST_LIMIT_SETTING, lookup_join, measure
 from balancete.distributed.neighbours import nearest_neighbours
 from balancete.distributed.scratch import scratch_path
@@ -58,6 +59,22 @@ def test_a_salted_join_spreads_a_heavy_key_of_either_side(spark, skewed):
         assert len(tasks) > 1
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize(("how", "heavy"), [("left", None), ("anti", None), ("left", -1)])
+def test_no_task_of_a_salted_join_has_twice_its_share(spark, how, heavy):
+    key = F.when(F.col("id") % 3 == 0, F.lit(heavy).cast("long")).otherwise(F.col("id"))
+    rows = spark.range(90_000).select(F.lit("a").alias("kind"), key.alias("key"), "id")
+    lookup = spark.range(-1, 1000).select(F.lit("a").alias("kind"), F.col("id").alias("key"))
+    spark.conf.set("spark.sql.shuffle.partitions", 32)
+    try:
+        joined = lookup_join(rows, lookup, ["kind", "key"], how, spread_by=["id"], keys_like=rows.drop("id"))
+        loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", 4)
+    assert sum(loads) == rows.join(lookup, ["kind", "key"], how).count()
+    assert max(loads) < 2 * sum(loads) / 32
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_a_lookup_is_broadcast_only_while_its_measured_size_allows(spark, skewed):
     lookup = measure(spark.range(10).select(F.col("id").alias("key"), F.repeat(F.lit("é"), 1000).alias("text")))
@@ -133,6 +150,35 @@ def test_similar_texts_misses_no_pair(spark, signature_size):
     assert_rows([(*sorted(row[:2]), row.similarity) for row in found], expected)
 
 
+def test_a_long_text_has_a_fixed_number_of_signatures_and_still_finds_its_like(spark, monkeypatch):
+    rng = random.Random(0)
+    stems = ["".join(rng.choices(string.ascii_lowercase, k=length)) for length in [5000, *range(66, 90)]]
+    texts = [text for stem in stems for text in (stem, stem[: len(stem) * 5 // 6])]
+    most_signatures = []
+
+    def counting_join(rows, lookup, on, **options):
+        if on == ["signature"]:
+            most_signatures.append(rows.where("size_a > 1000").groupBy("id_a").count().agg(F.max("count")).first()[0])
+        return lookup_join(rows, lookup, on, **options)
+
+    monkeypatch.setattr(similarity, "lookup_join", counting_join)
+    found = similar_texts(spark.createDataFrame([(text,) for text in texts], "text string"), Fraction(3, 4)).collect()
+    assert_rows([(*sorted(row[:2]), row.similarity) for row in found], plain_analyses.similar_pairs(dict(zip(texts, texts))))
+    assert most_signatures == [32]
+
+
+def test_a_few_probes_find_nine_in_ten_neighbours_in_sixty_dimensions(spark):
+    rng = np.random.default_rng(0)
+    kinds = rng.dirichlet([0.5] * 60, 30)
+    vectors = rng.gamma(40 * kinds[rng.integers(30, size=3000)] + 0.05)
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    points = spark.createDataFrame(pd.DataFrame({"id": map(str, range(len(unit))), "vector": unit.tolist()}))
+    found = nearest_neighbours(points, 5, cell_size=40, n_probes=8).toPandas()
+    fifth_best = np.sort(unit @ unit.T, axis=1)[:, -6]
+    assert len(found) == 5 * len(unit)
+    assert (found.similarity >= fifth_best[found.id.astype(int)] - 1e-9).mean() >= 0.9
+
+
 @pytest.mark.parametrize(("n_points", "cell_size"), [(300, 12), (4, 1)])
 def test_nearest_neighbours_are_exact_although_a_third_are_identical(spark, n_points, cell_size):
     vectors = np.random.default_rng(0).dirichlet([0.5] * 5, n_points)

@@ -13,9 +13,9 @@ from balancete.plans.fact_history import FACTS
 from balancete.schemas import LEDGER_LINES
 from balancete.sources.tables import Tables
 from tests.support import plain_files
-from tests.support.builders import insurer, line, lines_of, refiled, refilings_of, registry_of
+from tests.support.builders import insurer, line, lines_of, refiled, refilings_of, registry_of, tax_id
 from tests.support.compare import STATEMENTS, assert_matches_sql, assert_rows, sql_rows
-from tests.support.outputs import stopped_before_publishing
+from tests.support.outputs import rows_written, stopped_before_publishing
 
 
 def facts_of(spark, *lines):
@@ -27,12 +27,12 @@ def test_a_backfill_redoes_only_what_it_had_not_finished(spark, odd_dir, store):
     tables = Tables(spark, odd_dir)
 
     def backfill() -> list:
-        return fact_history.backfill(store, tables.ledger_lines(), tables.registry(), quarters_per_step=2)
+        return fact_history.backfill(store, tables.ledger_lines(), tables.registry())
 
-    with stopped_before_publishing(3):
+    with stopped_before_publishing(6):
         backfill()
     finished_files = set(store.read(FACTS).inputFiles())
-    assert backfill() == [("2024", "1T"), ("2024", "2T")]
+    assert backfill() == [("2024", "2T")]
     assert backfill() == []
     stored = store.read(FACTS)
     assert finished_files < set(stored.inputFiles())
@@ -110,6 +110,36 @@ def test_filings_may_arrive_split_reordered_and_twice(spark, store, step):
     assert_rows(corrections.merge_into_ledger(store, refilings_of(spark, *early)), merged)
 
 
+def test_one_corrected_line_rewrites_little_of_a_large_summary(spark, store):
+    numbers = [str(number) for number in range(2000)]
+    entries = registry.clean(registry_of(spark, *(insurer(number, number) for number in numbers)))
+    corrections.store_summary(store, ledger.consolidate(lines_of(spark, *map(line, numbers))), entries)
+    corrections.update_summary(store, refilings_of(spark, refiled(1, 1, "7", "5")), entries)
+    assert rows_written(store) < 1.25 * 2 * len(numbers) / store.latest().notes["n_buckets"]
+    totals = corrections.current_summary(store).select("razao_social", F.col("total_despesas").cast("int"))
+    assert dict(totals.collect()) == dict.fromkeys(numbers, 1) | {"7": 5}
+
+
+def test_a_new_registry_reaches_the_stored_facts_once(spark, store):
+    lines = [line("1"), line("1"), line("2"), line("3"), line(None), line("4", quarter="2023/4T")]
+    rows = ledger.consolidate(lines_of(spark, *lines))
+    old = registry.clean(registry_of(spark, insurer("1"), insurer("2"), insurer("4")))
+    new = registry.clean(registry_of(spark, insurer("1", "NOVA"), insurer("1", cnpj=tax_id(9)), insurer("4")))
+    before = fact_history.load(store, enrichment.enrich(rows, enrichment.insurer_details(old)))
+    with stopped_before_publishing(2):
+        fact_history.reenrich(store, new)
+    assert_rows(store.read(FACTS), before)
+
+    changes = fact_history.reenrich(store, new).select("line_no", "outcome", "old_name", "new_name")
+    of_first = [(at, *change) for at in (1, 2) for change in [("updated", "ALFA", "NOVA"), ("inserted", None, "ALFA")]]
+    assert_rows(changes, [*of_first, (3, "deleted", "ALFA", None), (3, "inserted", None, None)])
+    after = store.read(FACTS)
+    assert_rows(after.drop("id"), enrichment.enrich(rows, enrichment.insurer_details(new)))
+    assert after.select("id").distinct().count() == 8 and after.join(before, ["id", "line_no", "cnpj"]).count() == 5
+    assert any("ano=2023" in file for file in set(before.inputFiles()) & set(after.inputFiles()))
+    assert fact_history.reenrich(store, new).isEmpty()
+
+
 def test_merging_a_download_again_inserts_and_updates_nothing(spark, store):
     def upsert(*rows: dict) -> list:
         merged = registry_updates.upsert(store, registry_of(spark, *rows))

@@ -18,7 +18,6 @@ from balancete.sources.folders import list_files
 from tests.support import odd_tables, plain_files
 from tests.support.builders import HEADER, archive, workbook, write_tree
 from tests.support.compare import assert_rows, table_rows
-from tests.support.outputs import exported
 
 TREE = odd_tables.landing_tree()
 
@@ -145,12 +144,21 @@ def test_archive_members_and_header_profile(spark, data_dir):
     assert_rows(jobs.profile_ledger_headers(spark, data_dir), plain_files.header_profile(landed))
 
 
-def test_combined_export_has_extra_columns_but_not_the_empty_one(files, store):
+def test_combined_records_have_extra_columns_but_not_the_empty_one(files, store):
     intake.profile_headers(files, store)
-    records = exported(store.latest(), intake.ALL_COLUMNS)
-    assert len(records) == len(plain_files.records(TREE, (".csv", ".txt")))
-    assert [record["nota útil"] for record in records if record["nota útil"]] == ["a;b"]
-    assert "vazio" not in records[0]
+    records = store.read(intake.ALL_COLUMNS)
+    assert_rows(records.drop("other_fields"), plain_files.records(TREE, (".csv", ".txt")))
+    others = [row.other_fields for row in records.collect()]
+    assert [fields["nota útil"] for fields in others if "nota útil" in fields] == ["a;b"]
+    assert not any("vazio" in fields for fields in others)
+
+
+def test_ten_thousand_header_names_lose_no_value(spark, tmp_path, store):
+    headers = [";".join(f"c{file}-{column}" for column in range(100)) for file in range(100)]
+    tree = {f"{at}.csv": f"{header}\n{header.upper()}" for at, header in enumerate(headers)}
+    assert intake.profile_headers(list_files(spark, write_tree(tmp_path / "landing", tree)), store).count() == 10_000
+    values = dict(store.read(intake.ALL_COLUMNS).select(F.explode("other_fields")).collect())
+    assert values == {name: name.upper() for header in headers for name in header.split(";")}
 
 
 def contents(root) -> dict[str, bytes]:
@@ -181,3 +189,21 @@ def test_last_of_a_repeated_name_counts_and_a_bad_checksum_spoils_the_archive(sp
     assert_rows(members.select("member_name", F.col("damage").isNotNull()), [("a.csv", False), (None, True)])
     assert [path.read_text() for path in (tmp_path / "out").rglob("*.csv")] == ["data\nlast"]
     assert_rows(landing.open_tree(listed).lines().select("data"), [("last",)])
+
+
+def test_an_archive_with_an_unwritable_member_is_reported_and_the_others_unpack(spark, tmp_path, store):
+    archives = {
+        "file.zip": {"dados": "1", "also.csv": "2"},
+        "folder.zip": {"dados/y.csv": "3"},
+        "itself.zip": {"x": "4", "x/y.csv": "5"},
+        "long.zip": {"é" * 140: "6", "short.csv": "7"},
+        "blocked.zip": {"earlier/z.csv": "8"},
+    }
+    root = write_tree(tmp_path / "landing", {f"Trimestres/2024/1T/{name}": archive(archives[name]) for name in archives})
+    out = write_tree(tmp_path / "out", {"Trimestres/2024/1T/earlier": "0"})
+    for _ in range(2):
+        members = intake.unpack_archives(list_files(spark, root), out, store)
+        found = members.select(F.substring_index("archive_path", "/", -1), "member_name", F.isnull("damage"))
+        refused = [(name, None, False) for name in archives if name != "folder.zip"]
+        assert_rows(found, [("folder.zip", "dados/y.csv", True), *refused])
+        assert contents(tmp_path / "out/Trimestres/2024/1T") == {"earlier": b"0", "dados/y.csv": b"3"}

@@ -1,6 +1,8 @@
 """Models are judged on what they did not learn from, and must not change when only that changes."""
 
+import random
 from datetime import date
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -47,6 +49,29 @@ def test_kinds_are_learnt_without_the_held_out_ones(spark, medium_dir):
     assert_rows(again.select("cnpj", "predicted"), found.select("cnpj", "predicted"))
 
 
+def test_thousands_of_stray_kinds_still_give_predictions(spark):
+    groups = {str(number): "41" if number < 2600 else "46" for number in range(2700)}
+    shares = spark.createDataFrame([(*pair, 1.0) for pair in groups.items()], ["reg_ans", "account_group", "share"])
+    entries = [insurer(number, modalidade=f"stray {number}" if groups[number] == "41" else "usual") for number in groups]
+    found = profiles.classify_kinds(shares, registry.clean(registry_of(spark, *entries))).toPandas()
+    assert len(found) == len(groups) and set(found.predicted) <= set(found[~found.held_out].modalidade)
+    assert set(found[found.modalidade == "usual"].predicted) == {"usual"}
+
+
+def test_the_oldest_quarters_reach_a_forecast(spark):
+    recent = [100, 200] * 4
+    histories = {"LOW": [10] * 4 + recent, "HIGH": [1000] * 4 + recent, "NEWEST": [1] * 13}
+    rows = [
+        (name, "kind", str(2020 + at // 4), f"{at % 4 + 1}T", Decimal(amount))
+        for name, amounts in histories.items()
+        for at, amount in enumerate(amounts)
+    ]
+    schema = "razao_social string, modalidade string, ano string, trimestre string, valor_despesas decimal(15,2)"
+    found = forecast.forecast_newest_quarter(spark.createDataFrame(rows, schema))
+    forecasts = dict(found.select("razao_social", "forecast").collect())
+    assert forecasts["LOW"] < forecasts["HIGH"]
+
+
 def test_forecast_beats_the_previous_total_without_seeing_the_newest_quarter(spark, medium_dir):
     found = queries.forecast_quarter_expense(spark, medium_dir)
     errors = [plain_analyses.median_relative_error(found.toPandas(), name) for name in ("forecast", "previous_total")]
@@ -100,6 +125,39 @@ def test_a_filing_a_hundred_times_its_usual_size_ranks_first_and_a_large_insurer
     assert ranked[1].score < 1 < ranked[0].score
 
 
+def test_planted_anomalies_rank_above_the_sample_filings(spark, medium_dir):
+    # One filing in fifty is falsified for the test: scaled a hundredfold, or dated in another year.
+    tables, draw = Tables(spark, medium_dir), F.pmod(F.xxhash64("reg_ans", "ano", "trimestre"), 100)
+    falsified = {
+        "valor_despesas": F.col("valor_despesas") * F.when(draw == 0, 100).otherwise(1),
+        "data": F.when(draw == 1, date(2001, 1, 1)).otherwise(F.col("data")),
+    }
+    scored = filings.score_anomalies(tables.ledger().withColumns(falsified), tables.registry())
+    found = scored.withColumn("planted", draw < 2).toPandas()
+    assert found.planted.sum() > 30
+    assert plain_analyses.area_under_curve(found.planted, found.score) >= 0.95
+
+
+def test_planted_changes_and_slips_leave_nearly_all_companies_whole_and_apart(spark):
+    # Every later record is made up for the test from an earlier one, by one or two changes.
+    rng, earlier, later = random.Random(0), [], []
+    for company in range(400):
+        cnpj, at = tax_id(rng.randrange(10**7, 10**8)), rng.randrange(8)
+        earlier.append(insurer(str(company), f"SAUDE {company // 2}", cnpj=cnpj, downloaded_on=date(2022, 1, 1)))
+        changes = [
+            {"razao_social": f"NOVA {company}"},
+            {"razao_social": f"Saúde {company // 2}"},
+            {"registro_operadora": str(company + 1000)},
+            {"cnpj": cnpj[:at] + cnpj[at + 1 :]},
+            {"cnpj": cnpj[:at] + cnpj[at + 1] + cnpj[at] + cnpj[at + 2 :]},
+        ]
+        later.append(earlier[-1] | rng.choice(changes) | (rng.choice(changes) if rng.random() < 0.1 else {}))
+    found = identities.resolve_identities(registry_of(spark, *later), snapshots_of(spark, *earlier)).toPandas()
+    truth = found.reg_op.astype(int) % 1000
+    assert (found.groupby(truth).company_id.nunique() == 1).mean() >= 0.93
+    assert (truth.groupby(found.company_id).nunique() == 1).all()
+
+
 def test_identities_follow_renamings_new_numbers_and_typos_but_not_namesakes(spark):
     # The mistyped and placeholder tax ids are made up for the test.
     own = tax_id(12345678)

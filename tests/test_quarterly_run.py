@@ -4,13 +4,14 @@ from decimal import Decimal
 
 import pytest
 
-from balancete.plans import exports, intake, quarterly
+from balancete.distributed.scratch import scratch_path
+from balancete.plans import delivery, exports, intake, quarterly
 from balancete.schemas import FACT, LEDGER_COLUMNS
 from tests.support import plain_files
 from tests.support import worked_example as example
-from tests.support.builders import HEADER, insurer, line, lines_of, registry_of, write_tree
+from tests.support.builders import CLAIMS, HEADER, insurer, line, lines_of, registry_of, write_tree
 from tests.support.compare import STATEMENTS, assert_rows, sql_rows
-from tests.support.outputs import exported, stopped_before_publishing
+from tests.support.outputs import exported, local_path, stopped_before_publishing
 
 
 @pytest.fixture
@@ -81,3 +82,58 @@ def test_ledger_export_and_its_quarantine(spark, store):
     values = "2024-01-01;01;41;despesas com eventos / sinistros;1000.50;0.00;1000.50;false;2024;1T".split(";")
     assert exported(store.latest(), exports.LEDGER_EXPORT) == [dict(zip(LEDGER_COLUMNS, values))]
     assert_rows(store.read(exports.UNUSABLE_LINES).select("vl_saldo_inicial", "problem"), [("n/d", "bad_opening")])
+
+
+def test_consolidating_reads_the_raw_lines_twice(spark, store):
+    lines, n_read = lines_of(spark, line("1"), line("2", "n/d")), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    assert exports.export_ledger(lines.mapInArrow(counted, lines.schema), store).count() == 1
+    assert n_read.value == 2 * lines.count()
+
+
+def test_a_run_leaves_no_scratch_data_and_ignores_changes_to_older_quarters(spark, run, store):
+    scratch = local_path(scratch_path(spark, "any")).parent
+    before = set(scratch.iterdir())
+    run(example.landing_tree("csv", "zip", "csv") | {"Trimestres/2025/2T/b.csv": f"{HEADER}\n;1;4;{CLAIMS};x\n;;;;;;7"})
+    assert set(scratch.iterdir()) <= before
+    assert_rows(store.read(intake.OVERLONG_RECORDS).select("overlong_record"), [(";;;;;;7",)])
+    assert_rows(store.read(exports.UNUSABLE_LINES).select("vl_saldo_inicial"), [("x",)])
+    run({"Trimestres/2020/1T/old.csv": HEADER})
+    assert store.version() == 2
+
+
+def test_a_delivery_with_its_own_registry_ends_in_the_reports(spark, tmp_path, store):
+    header, *records = example.registry_csv().splitlines()
+    registry_files = {
+        "Trimestres/Relatorio_cadop.csv": "\n".join([header, *records[:2]]),
+        "Trimestres/Relatorio_cadop_01.csv": "\n".join([header.lower(), *records[2:], ";" * 20]),
+        "Trimestres/Relatorio_cadop_02.csv": "",
+        "Trimestres/relatorio_cadop.csv": f"{header}\n999999;1;IGNORED",
+    }
+    root = write_tree(tmp_path / "landing", example.landing_tree("zip", "txt", "csv") | registry_files)
+    with stopped_before_publishing(4):
+        delivery.run_to_reports(spark, root, store.root.uri)
+    counts = {"dados_cadastrais": 5, "consolidado_despesas": 13, "despesas_agregadas": 4}
+    reports = {
+        "growth": example.GROWTH,
+        "states": [state[:2] for state in example.STATES],
+        "above_mean": [(None, example.N_ABOVE_MEAN)],
+        "stored": counts.items(),
+        "refused": dict.fromkeys(counts, 0).items(),
+    }
+    expected = [(name, at, row[0], float(row[1])) for name in reports for at, row in enumerate(reports[name], 1)]
+    for _ in range(2):
+        assert_rows(delivery.run_to_reports(spark, root, store.root.uri), expected)
+        assert store.version() == 4
+    assert store.read(quarterly.OVERLONG_REGISTRY_RECORDS).count() == 1
+
+
+def test_a_missing_registry_is_reported(spark, tmp_path, store, caplog):
+    root = write_tree(tmp_path / "landing", example.landing_tree("csv", "csv", "csv"))
+    assert quarterly.run(spark, root, None, store.root.uri).isEmpty()
+    assert "no readable registry" in caplog.text

@@ -69,7 +69,7 @@ def test_replacing_quarters_leaves_the_files_of_the_others_alone(spark, store):
     store.save("t", quarterly(spark, ("0999", "1T", 1), ("2024", "1T", 2), ("2024", "2T", 3)), BY_QUARTER)
     untouched = store.read("t", [Quarter("0999", "1T")]).inputFiles()
     with store.publication() as publication:
-        publication.replace_quarters("t", quarterly(spark, ("2024", "1T", 4), ("2025", "1T", 5)), [("2024", "2T")])
+        publication.replace_parts("t", quarterly(spark, ("2024", "1T", 4), ("2025", "1T", 5)), [("2024", "2T")])
     assert_rows(store.read("t"), [("0999", "1T", 1), ("2024", "1T", 4), ("2025", "1T", 5)])
     assert set(untouched) < set(store.read("t").inputFiles())
 

@@ -19,7 +19,7 @@ from balancete.streaming import landing, ledger, matching, refilings, registry
 from balancete.streaming.batches import watch_table
 from tests.support.builders import CLAIMS, HEADER, archive, arrow_table, insurer, line, refiled, registry_of, write_tree
 from tests.support.compare import STATEMENTS, assert_matches_sql, assert_rows, table_rows
-from tests.support.outputs import stopped_before_publishing
+from tests.support.outputs import rows_written, stopped_before_publishing
 
 
 @pytest.fixture
@@ -69,6 +69,7 @@ def test_one_restart_takes_in_the_failed_batch_and_what_has_landed_since(tmp_pat
     for _ in range(2):
         landing.ingest(root, store).awaitTermination()
         assert_rows(landing.current_ledger(store.latest()).select("trimestre"), [("1T",), ("2T",)])
+        assert store.version() == 1
 
 
 def test_withheld_lines_are_released_once_after_restarts(odd_dir, feed, store):
@@ -81,7 +82,7 @@ def test_withheld_lines_are_released_once_after_restarts(odd_dir, feed, store):
     ledger.consolidate(stream, store).awaitTermination()
     assert store.read(ledger.LEDGER).count() == 0
     can_qualify = [row for row in lines[:800] if re.fullmatch(r"Trimestres/\d{4}/[1-4]T/[^/]+", row["file_path"])]
-    assert_rows(store.read(ledger.WITHHELD_LINES).select(*schemas.LEDGER_LINES.names), can_qualify)
+    assert_rows(ledger.withheld_lines(store.latest()).select(*schemas.LEDGER_LINES.names), can_qualify)
     deliver(lines[1200:])
     with stopped_before_publishing(2):
         ledger.consolidate(stream, store).awaitTermination()
@@ -119,8 +120,7 @@ def test_state_totals_count_a_replayed_batch_once(spark, odd_dir, feed, store):
     assert_rows(store.read(ledger.STATE_TOTALS), states.state_totals(tables.facts(), schemas.QUARTER))
 
 
-@pytest.mark.parametrize("max_disorder", [None, "2 days"])
-def test_activity_counts_each_line_once_and_sets_late_ones_aside(feed, store, max_disorder):
+def test_activity_counts_each_line_once_and_sets_late_ones_aside(feed, store):
     a_week_on = datetime(2024, 6, 8)
     just_too_late = a_week_on + timedelta(seconds=1)
     first = refiled(1, 1, expense="1", received_at=datetime(1970, 1, 1))
@@ -132,12 +132,41 @@ def test_activity_counts_each_line_once_and_sets_late_ones_aside(feed, store, ma
     stream, deliver = feed(schemas.LEDGER_REFILINGS)
     for batch in batches:
         deliver(batch)
-        refilings.count_activity(stream, store, max_disorder).awaitTermination()
+        refilings.count_activity(stream, store).awaitTermination()
     expected = [(date(2024, 6, 1), 2, 3, 1, 3), (date(2024, 6, 2), 0, 0, 1, 0), (date(2024, 6, 30), 1, 1, 0, 4)]
     assert store.read(refilings.DAILY_ACTIVITY).orderBy("filed_on").collect() == expected
     assert_rows(store.read(refilings.LATE_LINES).select("filing_id"), [(3,), (4,)])
 
 
+def test_a_line_that_arrives_a_week_out_of_order_is_counted_once(spark, feed, store):
+    newer, older = refiled(1, 1, day=14), refiled(2, 1, day=7)
+    stream, deliver = feed(schemas.LEDGER_REFILINGS)
+    for batch in [newer], [older, newer, older]:
+        deliver(batch)
+        query = refilings.count_activity(stream, store)
+        query.awaitTermination()
+    assert_rows(store.read(refilings.DAILY_ACTIVITY), [(date(2024, 6, day), 1, 1, 0, Decimal("1.00")) for day in (7, 14)])
+    assert "rocksdbGetCount" in query.lastProgress["stateOperators"][0]["customMetrics"]
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_one_line_after_a_long_history_rewrites_little(feed, store):
+    stream, deliver = feed(schemas.LEDGER_REFILINGS)
+    for batch in [refiled(number, 1, str(number)) for number in range(4000)], [refiled(-1, 1, "7", day=2)]:
+        deliver(batch)
+        refilings.keep_newest(stream, store).awaitTermination()
+    assert rows_written(store) < 1.25 * 4000 / store.latest().notes["n_buckets"]
+    assert_rows(store.read(refilings.WINNING_LINES).select("filing_id"), [(at,) for at in range(-1, 4000) if at != 7])
+
+
+def test_withheld_lines_are_not_written_again(feed, store):
+    stream, deliver = feed(schemas.LEDGER_LINES)
+    for batch in [line(descricao="Outras")] * 4000, [line(descricao="Outras", line_no=0), line(file="b.csv")]:
+        deliver(batch)
+        ledger.consolidate(stream, store).awaitTermination()
+    assert rows_written(store) == 4
+
+
 def test_an_older_filing_never_displaces_a_newer_one(feed, store):
     batches = [
         [refiled(5, 1, "1", "1", day=2), refiled(6, 1, "2", "2"), refiled(1, 1, None)],

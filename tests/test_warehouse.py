@@ -1,5 +1,6 @@
 """Loading and publishing the registry, fact and summary tables."""
 
+import re
 from decimal import Decimal
 
 import pytest
@@ -8,7 +9,7 @@ from balancete.plans import queries, warehouse
 from balancete.plans.warehouse import FACT_TABLE, REGISTRY_TABLE, SUMMARY_TABLE
 from balancete.schemas import FACT
 from tests.support.builders import insurer, registry_of, tax_id
-from tests.support.compare import STATEMENTS, assert_matches_sql, assert_rows
+from tests.support.compare import STATEMENTS, assert_matches_sql, assert_rows, physical_plan
 from tests.support.outputs import local_path, stopped_before_publishing
 
 
@@ -61,7 +62,12 @@ def test_a_stopped_publication_leaves_the_earlier_tables_and_no_staging(spark, s
         warehouse.publish(store, sources)
 
     def stored_names() -> list[str]:
-        return [row.razao_social for table in (REGISTRY_TABLE, SUMMARY_TABLE) for row in store.read(table).collect()]
+        in_store, by_name = (
+            [row.razao_social for table in (REGISTRY_TABLE, SUMMARY_TABLE) for row in read(table).collect()]
+            for read in (store.read, spark.newSession().table)
+        )
+        assert by_name == in_store
+        return in_store
 
     publish("OLD")
     with stopped_before_publishing(2):
@@ -72,6 +78,16 @@ def test_a_stopped_publication_leaves_the_earlier_tables_and_no_staging(spark, s
     assert sorted(path.name for path in local_path(store.root.uri).iterdir()) == ["data", "manifests"]
 
 
+def test_a_new_session_finds_all_three_tables_and_skips_their_other_quarters(spark, odd_dir):
+    queries.publish_warehouse(spark, odd_dir)
+    session = spark.newSession()
+    assert_matches_sql(warehouse.compare_tables(session), odd_dir, STATEMENTS["query_published_tables"])
+    assert_matches_sql(session.table(FACT_TABLE).drop("id"), odd_dir, STATEMENTS["stored_fact_rows"])
+    plan = physical_plan(session.sql(f"SELECT uf FROM {FACT_TABLE} WHERE ano = '2024'"))
+    assert plan.count("FileScan") == 1 and "ReadSchema: struct<uf:string>" in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*\(ano#\d+ = 2024\)", plan)
+
+
 def test_a_value_of_the_wrong_type_fails_the_load_and_spares_the_input(store, tmp_path):
     export = tmp_path / "facts.csv"
     export.write_text(";".join(FACT.names) + "\n;1;41;x;1,5" + ";" * 25 + "\n")
