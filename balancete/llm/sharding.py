@@ -89,7 +89,7 @@ def _balanced_ranges(records: DataFrame, n_shards: int) -> tuple[list[_Splitter]
         attempt += 1
         is_drawn = uniform("place", F.lit(attempt)) < F.col("size") * (SAMPLES_PER_RANGE / due)
         candidates = records.where(F.array_contains(F.lit(np.array(overfull, np.int32)), _range_of(splitters)))
-        if splitters:
+        if attempt > 1:
             # Repeats of a row can only be drawn together, so where it matters they are weighed together.
             candidates = candidates.groupBy("place").agg(F.sum("size").alias("size"))
         sample = candidates.where(is_drawn).select("place.*", "size").distinct().collect()
