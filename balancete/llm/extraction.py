@@ -9,7 +9,7 @@ itself declares to be furniture weigh in the page's densities, but are never sel
 """
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
@@ -51,27 +51,54 @@ def composite_density(node: Node, body: Node) -> float:
 
 
 def _main_text(html: str) -> str:
-    nodes = parse_page(html)
-    body, eligible = nodes[0], _outside_furniture(nodes)
-    density = {node: composite_density(node, body) for node in eligible}
+    eligible = _outside_furniture(parse_page(html))
+    if all(_is_link_list(node) for node in eligible if node.text):
+        return ""
+    density = {node: composite_density(node, eligible[0]) for node in eligible}
+    path = list(_up_from(_core(eligible, density)))
+    threshold = min(density[node] for node in path)
+
+    content, inserts = {path[0], *_companions(path, density, threshold)}, _inserts(path[0])
+    for node in eligible[1:]:
+        if node.parent in content and node not in inserts and not (_is_link_list(node) and density[node] < threshold):
+            content.add(node)
+    return "\n".join(node.text for node in eligible if node.text and node in content)
+
+
+def _core(eligible: list[Node], density: dict[Node, float]) -> Node:
+    """The container with the largest sum of child densities, or the article that the markup puts around or in it."""
     density_sum: dict[Node, float] = defaultdict(float)
     for node in eligible[1:]:
         density_sum[node.parent] += density[node]
-
-    holders = (node for node in eligible if not _is_link_list(node) and node.tag == TEXT)
-    if next(holders, None) is None:
-        return ""
     core = max(eligible, key=density_sum.__getitem__)
     while core.tag in _PARTS:
         core = core.parent
-    path = list(_up_from(core.article or core))
-    threshold = min(density[node] for node in path)
 
-    content = {path[0], *_companions(path, density, threshold)}
-    for node in eligible[1:]:
-        if node.parent in content and not (_is_link_list(node) and density[node] < threshold):
-            content.add(node)
-    return "\n".join(node.text for node in eligible if node.text and node in content)
+    # Around a very short article, a few notices can add up to more than the article itself.
+    marked = max((node for node in eligible if node.article or node.tag == "main"), key=density_sum.__getitem__, default=core)
+    is_weighty = 4 * density_sum[marked] >= density_sum[core] or any(child.tag == "h1" for child in marked.children)
+    if is_weighty and core in _up_from(marked) and marked.tag not in _PARTS:
+        core = marked
+    return core.article or core
+
+
+def _main_kind(node: Node) -> tuple[str, str]:
+    """The tag and classes of the children that hold most of a node's text."""
+    n_chars: Counter[tuple[str, str]] = Counter()
+    for child in node.children:
+        n_chars[child.kind] += child.n_chars
+    return max(n_chars, key=n_chars.__getitem__, default=node.kind)
+
+
+def _inserts(core: Node) -> set[Node]:
+    """Boxes of bare text that interrupt a content made of other blocks, as adverts do."""
+    usual = _main_kind(core)
+    return {
+        box
+        for before, box, after in zip(core.children, core.children[1:], core.children[2:])
+        if before.kind == after.kind == usual != box.kind and box.tag == "div" and box.classes
+        if all(child.tag == TEXT for child in box.children)
+    }
 
 
 def _up_from(node: Node | None) -> Iterator[Node]:
@@ -110,16 +137,13 @@ def _companions(path: list[Node], density: dict[Node, float], threshold: float)
     core = path[0]
     for step in path[:-1]:
         siblings = [node for node in step.parent.children if node in density and node.n_chars]
-        is_near = step is core and not core.article
-        for place, node in enumerate(siblings):
-            is_twin = (node.tag, node.classes) == (step.tag, step.classes) and _same_build(node, step, core)
-            is_loose = is_near and node.tag in _PARTS and step.parent.parent is not None
-            is_headline = node.tag in HEADINGS and (is_loose or siblings[place + 1 : place + 2] == [core])
+        build = None if core.article else (step.kind, _main_kind(step))
+        # Equal classes or sections mark parts of one text. Bare elements must also be of comparable weight.
+        least_chars = 0 if step.classes or step.tag == "section" else core.n_chars / 2
+        is_near = step is core and not core.article and step.parent.parent is not None
+        for node, following in zip(siblings, [*siblings[1:], None]):
+            is_twin = (node.kind, _main_kind(node)) == build and node.n_chars - node.n_link_chars >= least_chars
+            is_loose = is_near and node.tag in _PARTS
+            is_headline = node.tag in HEADINGS and (is_loose or following is core)
             if node is not step and (is_headline or ((is_twin or is_loose) and density[node] >= threshold)):
                 yield node
-
-
-def _same_build(node: Node, step: Node, core: Node) -> bool:
-    """Equal classes or sections mark parts of one text. Bare elements must also be of comparable weight."""
-    is_marked = bool(step.classes) or step.tag == "section"
-    return not core.article and (is_marked or 2 * (node.n_chars - node.n_link_chars) >= core.n_chars)

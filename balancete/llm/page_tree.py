@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = HEADINGS | {"p", "pre"}
@@ -15,10 +15,18 @@ _BLOCKS = PARAGRAPHS | set(
     tr ul""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset(
-    """audio button canvas datalist iframe noframes noscript object script select style svg template textarea
-    title video""".split()
+_UNSEEN = frozenset("audio button canvas datalist iframe noframes noscript object select svg template video".split())
+
+# A tag, a comment or a declaration. One that is never closed runs to the end, so nothing is scanned twice;
+# the standard library's parser takes quadratic time over such pages.
+_MARKUP = re.compile(
+    r"""<(?P<end>/)?(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?"""
+    r"|<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*+>?",
+    re.DOTALL,
 )
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+_END_OF_RAW_TEXT = {tag: re.compile(rf"(?i)</{tag}[\s/>]|\Z") for tag in ("script", "style", "textarea", "title")}
+_IMPOSSIBLE_REFERENCE = re.compile(r"&#[0-9]{20,};?")
 
 # A start tag ends the nearest open element of the first set, unless one of the second set is nearer.
 _IMPLIED_ENDS = {
@@ -66,23 +74,42 @@ class Node:
     n_tags: int = 0
     n_links: int = 0
 
+    @property
+    def kind(self) -> tuple[str, str]:
+        return self.tag, self.classes
+
 
 def parse_page(html: str) -> list[Node]:
     """All nodes in page order, starting with the body. Broken markup is mended much as a browser would."""
     builder = _TreeBuilder()
-    # HTML has no marked sections, and the standard parser raises on those that it does not know.
-    builder.feed(html.removeprefix("\ufeff").replace("<![", "<!-["))
-    builder.close()
+    _read(_IMPOSSIBLE_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")), builder)
     builder.end_text()
     for node in reversed(builder.nodes[1:]):
         node.parent.n_chars += node.n_chars
         node.parent.n_link_chars += node.n_link_chars
-        node.parent.n_tags += node.n_tags + (node.tag != TEXT)
+        # Text that stands beside other blocks is set off by a tag such as `<br>`, and counts like a paragraph.
+        node.parent.n_tags += node.n_tags + (node.tag != TEXT or len(node.parent.children) > 1)
         node.parent.n_links += node.n_links
     return builder.nodes
 
 
-def _is_furniture(tag: str, attributes: dict[str, str | None], in_article: bool) -> bool:
+def _read(html: str, builder: "_TreeBuilder") -> None:
+    at = 0
+    while markup := _MARKUP.search(html, at):
+        builder.add_text(unescape(html[at : markup.start()]))
+        at, tag = markup.end(), (markup["tag"] or "").lower()
+        is_self_closed = markup[0].endswith("/>") and tag not in _BLOCKS and tag != "a"
+        if markup["end"]:
+            builder.end_tag(tag)
+        elif tag in _END_OF_RAW_TEXT and not is_self_closed:
+            at = _END_OF_RAW_TEXT[tag].search(html, at).start()
+        elif tag and (tag in _VOID or not is_self_closed):
+            found = reversed(_ATTRIBUTE.findall(markup["attributes"]))
+            builder.start_tag(tag, {name.lower(): value.strip("\"'") for name, value in found})
+    builder.add_text(unescape(html[at:]))
+
+
+def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
     """An article's own header holds its title, and so is not furniture."""
     marks = {tag} & _FURNITURE_TAGS
     if attributes:
@@ -93,16 +120,15 @@ def _is_furniture(tag: str, attributes: dict[str, str | None], in_article: bool)
     return bool(marks - {"header"} if in_article else marks)
 
 
-def _is_hidden(attributes: dict[str, str | None]) -> bool:
+def _is_hidden(attributes: dict[str, str]) -> bool:
     style = attributes.get("style") or ""
     return "hidden" in attributes or attributes.get("aria-hidden") == "true" or bool(_HIDING_STYLE.search(style))
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     """Inline elements make no nodes, so emphasis does not thin a paragraph's density. Links are counted."""
 
     def __init__(self) -> None:
-        HTMLParser.__init__(self)
         self.nodes = [Node("body")]
         self._open = self.nodes[0]
         self._n_open: Counter[str] = Counter()
@@ -110,35 +136,38 @@ class _TreeBuilder(HTMLParser):
         self._n_links = self._n_link_chars = 0
         self._link_in: Node | None = None
         self._unseen: list[str] = []
+        self._n_unseen: Counter[str] = Counter()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        attributes = dict(attrs)
+    def start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _VOID:
             if tag in ("br", "hr") and not self._unseen:
                 self.end_text()
         elif self._unseen or tag in _UNSEEN or (attributes and tag not in ("html", "body") and _is_hidden(attributes)):
             self._unseen.append(tag)
+            self._n_unseen[tag] += 1
         elif tag == "a" and "href" in attributes:
             self._link_in = self._open
             self._n_links += 1
         elif tag in _BLOCKS:
             self._start_block(tag, attributes)
 
-    def handle_endtag(self, tag: str) -> None:
-        if tag in reversed(self._unseen):
-            while self._unseen.pop() != tag:
-                pass
+    def end_tag(self, tag: str) -> None:
+        if self._n_unseen[tag]:
+            ended = None
+            while ended != tag:
+                self._n_unseen[ended := self._unseen.pop()] -= 1
         elif tag == "a":
             self._link_in = None
         elif self._n_open[tag]:
             self._unseen.clear()
+            self._n_unseen.clear()
             self.end_text()
             while self._end_block().tag != tag:
                 pass
         elif tag in ("p", "br") and not self._unseen:
             self.end_text()
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         if not self._unseen:
             self._pieces.append(data)
             if self._link_in:
