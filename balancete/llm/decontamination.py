@@ -11,12 +11,22 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from balancete.distributed.joins import lookup_join, measure
 from balancete.distributed.scratch import scratch_table
-from balancete.llm.arrays import AT_PUNCTUATION, SPACE, Ragged, flat_bytes, hash_ngrams, hash_tokens, map_texts, slices, utf8
+from balancete.llm.arrays import (
+    AT_PUNCTUATION,
+    SPACE,
+    Ragged,
+    flat_bytes,
+    hash_ngrams,
+    hash_tokens,
+    map_texts,
+    slices,
+    utf8,
+)
 from balancete.llm.frames import attach
 
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -54,7 +64,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     than a seed match nothing. Rows that share an id are one document or item. An empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    split = map_texts(partial(_split_items, n=matching.seed_words), "text", "struct<item:array<long>,grams:array<long>>")
+    split = map_texts(
+        partial(_split_items, n=matching.seed_words), "text", "struct<item:array<long>,grams:array<long>>"
+    )
     items = scratch_table(
         benchmark.select("item_id", "text")
         .distinct()
@@ -72,7 +84,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
         min_seeds=min(matching.min_seeds, fewest_seeds or 1),
     )
     found = map_texts(cut, "text", "array<struct<start:long,words:array<long>,seeds:array<long>>>")
-    passages = scratch_table(texts.select("doc_id", F.inline(found)).withColumn("passage", F.xxhash64("doc_id", "words")))
+    passages = scratch_table(
+        texts.select("doc_id", F.inline(found)).withColumn("passage", F.xxhash64("doc_id", "words"))
+    )
     hits = passages.select("passage", F.explode("seeds").alias("seed"))
     candidates = (
         lookup_join(hits, seeds, ["seed"], spread_by=["passage"])
@@ -83,7 +97,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     )
     aligned = scratch_table(
         lookup_join(candidates, items.drop("grams"), ["item_key"], spread_by=["passage"])
-        .select("doc_id", "item_id", "start", F.size("item").alias("n_words"), _alignment()("item", "words").alias("best"))
+        .select(
+            "doc_id", "item_id", "start", F.size("item").alias("n_words"), _alignment("item", "words").alias("best")
+        )
         .select("doc_id", "item_id", "start", "n_words", "best.*")
     )
 
@@ -131,7 +147,7 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
 
 
 def _best_end(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
-    """The best score and where it first ends. Only one row of the matrix is held; gaps along it are a running maximum."""
+    """The best score and where it first ends. One row is held at a time; gaps along it are a running maximum."""
     slope = GAP * np.arange(len(passage) + 1)
     row, best = np.zeros(len(passage) + 1, np.int64), (0, 0, 0)
     for n_read, word in enumerate(item, 1):
@@ -142,13 +158,15 @@ def _best_end(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return best
 
 
-def _alignment():
+def _alignment(item: str, passage: str) -> Column:
     @F.arrow_udf("struct<score:long,first_word:long,last_word:long>")
     def align(items: pa.Array, passages: pa.Array) -> pa.Array:
-        found = [smith_waterman(item.values.to_numpy(), words.values.to_numpy()) for item, words in zip(items, passages)]
+        found = [
+            smith_waterman(item.values.to_numpy(), words.values.to_numpy()) for item, words in zip(items, passages)
+        ]
         return pa.array(found, pa.struct(dict.fromkeys(["score", "first_word", "last_word"], pa.int64())))
 
-    return align
+    return align(item, passage)
 
 
 @dataclass(frozen=True)

@@ -75,7 +75,9 @@ def _core(eligible: list[Node], density: dict[Node, float]) -> Node:
         core = core.parent
 
     # Around a very short article, a few notices can add up to more than the article itself.
-    marked = max((node for node in eligible if node.article or node.tag == "main"), key=density_sum.__getitem__, default=core)
+    marked = max(
+        (node for node in eligible if node.article or node.tag == "main"), key=density_sum.__getitem__, default=core
+    )
     is_weighty = 4 * density_sum[marked] >= density_sum[core] or any(child.tag == "h1" for child in marked.children)
     if is_weighty and core in _up_from(marked) and marked.tag not in _PARTS:
         core = marked

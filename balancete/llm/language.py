@@ -162,7 +162,9 @@ def _evidence(records: DataFrame, model: LanguageModel, keep: Sequence[str]) ->
     def optional(name: str) -> Column:
         return F.col(name).cast("string") if name in records.columns else F.lit(None).cast("string")
 
-    host = F.regexp_extract(F.lower(optional("url")), r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:\s]*[^/?#:\s.])", 1)
+    host = F.regexp_extract(
+        F.lower(optional("url")), r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:\s]*[^/?#:\s.])", 1
+    )
     domain = F.regexp_extract("host", r"[^.]+(\.(ac|co|com|edu|gov|net|org)\.[a-z]{2}|\.[^.]+)?$", 0)
     return records.select(
         F.struct(*keep).alias("kept"),
@@ -183,7 +185,9 @@ def _votes_by_host(evidence: DataFrame, summed: Column) -> DataFrame:
     hosts = materialize(evidence.where("host IS NOT NULL").groupBy(*_LEVELS).agg(summed.alias("votes")))
     table = hosts.withColumnRenamed("votes", "host_votes")
     for level in "domain", "suffix":
-        table = lookup_join(table, hosts.groupBy(level).agg(summed.alias(f"{level}_votes")), [level], spread_by=["host"])
+        table = lookup_join(
+            table, hosts.groupBy(level).agg(summed.alias(f"{level}_votes")), [level], spread_by=["host"]
+        )
     return table.drop("domain", "suffix")
 
 

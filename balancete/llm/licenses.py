@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from balancete.llm import license_rules
 from balancete.llm.arrays import AT_PUNCTUATION, map_texts
 
-_DETECTIONS = "array<struct<label:string,first_word:long,n_words:long,confidence:double,is_base:boolean,suppressed:boolean>>"
+_DETECTIONS = (
+    "array<struct<label:string,first_word:long,n_words:long,confidence:double,is_base:boolean,suppressed:boolean>>"
+)
 
 
 @dataclass(frozen=True)

@@ -24,7 +24,7 @@ from balancete.llm.frames import unpack
 
 _SPACE = r"\x20\x09-\x0D"
 _SHUFFLE_ROUNDS = 24
-_TICKETS_PER_TASK_ROW = 4096
+_BUNDLE_TICKETS = 4096
 
 
 @dataclass(frozen=True)
@@ -81,9 +81,6 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     sizes = scratch_table(docs.select(_identity().alias("document"), "source", size.alias("size")).distinct())
     sources = measure(_draws_per_source(_targets(sizes, weights, recipe), recipe))
 
-    def with_source(rows: DataFrame) -> DataFrame:
-        return lookup_join(rows.withColumn("stream", _stream()), sources, ["stream"], spread_by=["document"])
-
     packed = running_sums(sizes.where("size > 0"), ["source"], ["document"], size=F.col("size"))
     blocks = _blocks(packed.withColumn("stream", _stream()), recipe.block_words)
     n_words = F.least("n_words", F.col("room") - F.col("offset"))
@@ -93,7 +90,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
         .select("shard", "slot", "offset", "epoch", "document", "first_word", n_words.alias("n_words"))
         .where("n_words > 0")
     )
-    return Mix(with_source(sizes).select("document", "document.doc_id", "source", "size", "source_size", "target"), pieces)
+    documents = lookup_join(sizes.withColumn("stream", _stream()), sources, ["stream"], spread_by=["document"])
+    return Mix(documents.select("document", "document.doc_id", "source", "size", "source_size", "target"), pieces)
 
 
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
@@ -158,12 +156,15 @@ def _targets(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
     """
     positive = weights.where("weight > 0").groupBy(_stream().alias("stream")).agg(F.sum("weight").alias("weight"))
     sources = materialize(
-        sizes.groupBy(_stream().alias("stream")).agg(F.sum("size").alias("source_size")).join(positive, "stream", "left")
+        sizes.groupBy(_stream().alias("stream")).agg(F.sum("size").alias("source_size")).join(
+            positive, "stream", "left"
+        )
     )
     budget = recipe.volume * (sources.agg(F.sum("source_size")).first()[0] or 0)
     cap, weight = F.col("source_size") * float(recipe.max_epochs), F.col("weight").cast("double")
     ordered = running_sums(sources.where("weight > 0"), [], [F.desc(cap / weight), "stream"], cap=cap, weight=weight)
-    level = ordered.agg(F.max((budget - F.col("group_cap") + F.col("running_cap")) / F.col("running_weight"))).first()[0]
+    left_to_share = budget - F.col("group_cap") + F.col("running_cap")
+    level = ordered.agg(F.max(left_to_share / F.col("running_weight"))).first()[0]
     target = F.least(cap, (level or 0.0) * F.coalesce(weight, F.lit(0.0)))
     return sources.select("stream", "source_size", target.alias("target"))
 
@@ -204,13 +205,13 @@ def _blocks(packed: DataFrame, block_words: int) -> DataFrame:
 def _shard_counts(sources: Lookup, recipe: Recipe) -> DataFrame:
     """(`stream`, `shard`, `n_slots`): how many of a shard's slots drew each source."""
     last = F.col("running_tickets") - 1
-    bundles = F.sequence(last + 1 - F.col("n_draws"), last, F.lit(_TICKETS_PER_TASK_ROW))
+    bundles = F.sequence(last + 1 - F.col("n_draws"), last, F.lit(_BUNDLE_TICKETS))
     place = permuted(F.col("ticket"), F.col("group_tickets"), F.lit(recipe.seed))
     return scratch_table(
         sources.rows.where("n_draws > 0")
         .withColumn("bundle", F.explode(bundles))
         .repartition(shuffle_width(sources.rows.sparkSession), "bundle")
-        .withColumn("ticket", F.explode(F.sequence("bundle", F.least(F.col("bundle") + _TICKETS_PER_TASK_ROW - 1, last))))
+        .withColumn("ticket", F.explode(F.sequence("bundle", F.least(F.col("bundle") + _BUNDLE_TICKETS - 1, last))))
         .groupBy("stream", _quotient(place, recipe.blocks_per_shard).alias("shard"))
         .agg(F.count("*").alias("n_slots"))
     )

@@ -139,6 +139,8 @@ class _TreeBuilder:
         self._n_unseen: Counter[str] = Counter()
 
     def start_tag(self, tag: str, attributes: dict[str, str]) -> None:
+        if self._unseen == [tag] == ["li"] or (self._unseen[:1] == ["p"] and tag in _BLOCKS):
+            self.end_tag(self._unseen[0])
         if tag in _VOID:
             if tag in ("br", "hr") and not self._unseen:
                 self.end_text()

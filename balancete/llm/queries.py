@@ -39,7 +39,7 @@ def quality_model(docs: DataFrame, corpus_dir: str) -> RuleEnsemble:
 
 
 def near_duplicate_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Each document's group, linking those that share 80 percent of their word pairs, and whether it is the one kept."""
+    """Each document's group, linking those that share 80 percent of their word pairs, and whether it is kept."""
     docs = read_table(spark, corpus_dir, "documents")
     return near_duplicates.find_near_duplicates(docs, near_duplicates.Similarity(shingle_words=2))
 
@@ -117,7 +117,8 @@ def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The main text of every page."""
-    return extraction.extract_main_text(read_table(spark, corpus_dir, "pages")).select("page_id", "url", "text", "n_chars")
+    pages = read_table(spark, corpus_dir, "pages")
+    return extraction.extract_main_text(pages).select("page_id", "url", "text", "n_chars")
 
 
 def texts_without_repeats(spark: SparkSession, corpus_dir: str) -> DataFrame:

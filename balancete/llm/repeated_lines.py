@@ -101,7 +101,7 @@ def _repeated_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFram
 
 
 def _later_copies(symbols: DataFrame) -> DataFrame:
-    """The symbols that start a long enough repeat, other than the earliest of its interval, which is their `original`."""
+    """The symbols that start a long enough repeat, other than the earliest of its interval, their `original`."""
     opens_interval = (F.col("lcp") < F.col("n_needed")).cast("long")
     suffixes = scratch_table(suffix_array(symbols).join(symbols.where("n_left >= n_needed"), "position"))
     intervals = scratch_table(

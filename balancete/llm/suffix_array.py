@@ -91,4 +91,6 @@ def _with_common_prefixes(suffixes: DataFrame, symbols: DataFrame) -> DataFrame:
         .agg(F.min("step").alias("mismatch"))
     )
     match_end = F.last(F.col("position") + F.coalesce("mismatch", "at_most"), ignorenulls=True).over(along_sequence())
-    return pairs.join(mismatches, "position", "left").select("position", "place", (match_end - F.col("position")).alias("lcp"))
+    return pairs.join(mismatches, "position", "left").select(
+        "position", "place", (match_end - F.col("position")).alias("lcp")
+    )

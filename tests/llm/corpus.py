@@ -3,7 +3,7 @@
 import random
 from collections.abc import Iterable
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -56,7 +56,8 @@ def groups_by_all_pairs(texts: dict[int, str | None], n: int) -> list[tuple]:
     component = {doc_id: doc_id for doc_id in texts}
     for one, other in combinations(texts, 2):
         n_shared = len(sets[one] & sets[other])
-        if component[one] != component[other] and n_shared and n_shared >= Fraction(4, 5) * len(sets[one] | sets[other]):
+        is_link = n_shared and n_shared >= Fraction(4, 5) * len(sets[one] | sets[other])
+        if is_link and component[one] != component[other]:
             low, high = sorted([component[one], component[other]])
             component = {doc_id: low if label == high else label for doc_id, label in component.items()}
     return [(doc_id, len(sets[doc_id]), component[doc_id], doc_id == component[doc_id]) for doc_id in texts]
@@ -67,11 +68,14 @@ def without_repeats(texts: dict[int, str | None], min_lines: int, min_chars: int
     for doc_id, text in sorted(texts.items()):
         lines, gone = (text or "").split("\n"), set()
         filled = [(number, content) for number, line in enumerate(lines) if (content := line.strip(" \t\r"))]
-        for at, (number, content) in enumerate(filled):
+        for at, (_, content) in enumerate(filled):
             needed = 1 if len(content) >= min_chars else min_lines
             numbers, run = zip(*filled[at : at + needed])
             if len(run) == needed and run in seen:
-                gone.update(range(number, numbers[-1] + 1))
+                gone.update(numbers)
             seen.add(run)
+        for (one, _), (following, _) in pairwise(filled):
+            if {one, following} <= gone:
+                gone.update(range(one, following))
         result[doc_id] = text and "\n".join(line for number, line in enumerate(lines) if number not in gone)
     return result

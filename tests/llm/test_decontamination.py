@@ -36,9 +36,15 @@ def test_leaks_equal_those_of_aligning_every_pair(spark):
     items = [prose(rng, 24) for _ in range(4)]
     texts = [f"{prose(rng, 20)} {edited(rng, rng.choice(items), n % 7)} {prose(rng, 9)}" for n in range(21)]
     texts += [" ".join(items[0].split()[:n]) for n in (5, 11, 12)] + [prose(rng, 50), f"{items[1]} and {items[2]}"]
-    scores = [(at, i, best_score(item.split(), text.split())) for at, text in enumerate(texts) for i, item in enumerate(items)]
-    found = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)), Matching(filter_bytes=64))
-    assert_rows(found.select("doc_id", "item_id", "score"), [(*ids, int(score)) for *ids, score in scores if score >= 24])
+    scores = [
+        (at, i, best_score(item.split(), text.split())) for at, text in enumerate(texts) for i, item in enumerate(items)
+    ]
+    found = find_leaks(
+        documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)), Matching(filter_bytes=64)
+    )
+    assert_rows(
+        found.select("doc_id", "item_id", "score"), [(*ids, int(score)) for *ids, score in scores if score >= 24]
+    )
 
 
 def test_odd_rows_disguises_and_an_item_that_has_leaked_into_a_third_of_the_corpus(spark):

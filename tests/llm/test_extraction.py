@@ -31,10 +31,10 @@ LAYOUTS = {
     f"<div><h3>More</h3>{LINKS}</div></div><div><p>{NOTICE}</p>{LINKS}</div>",
     "table": f"<table><tr><td colspan=2>{LINKS}<tr><td>{LINKS}<td>{HEADLINE}{TEXT}<tr><td>{NOTICE}</table>",
     "line breaks": f"<div>{LINKS}</div><div>{HEADLINE}{'<br><br>'.join(PARAGRAPHS)}</div><div>{NOTICE}</div>",
-    "a division per paragraph": f"<div>{LINKS}</div><div>{HEADLINE}{tagged('div', PARAGRAPHS)}</div><div>{NOTICE}</div>",
+    "divisions": f"<div>{LINKS}</div><div>{HEADLINE}{tagged('div', PARAGRAPHS)}</div><div>{NOTICE}</div>",
     "split by an advert": f'<div>{LINKS}</div><div>{HEADLINE}<div class="x1">{HALVES[0]}</div><div class="x2">{NOTICE}'
     f'</div><div class="x1">{HALVES[1]}</div></div>',
-    "furniture inside": f'<article>{HEADLINE}{HALVES[0]}<div class="ad">{NOTICE}</div>{LINKS}<form>Sign up<input></form>'
+    "cluttered": f'<article>{HEADLINE}{HALVES[0]}<div class="ad">{NOTICE}</div>{LINKS}<form>Sign up<input></form>'
     f'<p hidden>{NOTICE}</p><script>x = "</p>"</script><!-- <p>old</p> -->{HALVES[1]}</article>',
     "headline apart": f"<nav>{LINKS}</nav><div>{HEADLINE}<div>{TEXT}</div></div>",
     "all in a form": f"<form><nav>{LINKS}</nav><div>{HEADLINE}{TEXT}</div></form>",
@@ -58,8 +58,9 @@ def test_odd_pages(spark):
         "": "",
         f"<nav>{LINKS}</nav><footer>{NOTICE}</footer>": "",
         LINKS: "",
+        "<p hidden>never closed<p>seen": "seen",
         "bare\n text": "bare text",
-        "<p> caf&eacute;\t&amp;lt; <b>b</b>old&#x1F600;&nbsp;1 < 2 <a href=x>link</a></p>": "café &lt; bold😀 1 < 2 link",
+        "<p> caf&eacute;\t&amp;lt; <b>b</b>old&#x1F600;&nbsp;1 < 2 <a href=x>go</a></p>": "café &lt; bold😀 1 < 2 go",
         "<p>a<![if x]>b<![ broken ]>c</p><?php ?>": "abc",
         f"<div class=a>{'<p>first' * 9}</div><div class=b>{'<p>other' * 9}</div>": "\n".join(["first"] * 9),
         f"<div>{LONG_NOTICE}</div><article><h1>Short</h1><p>Very.</article><div>{NOTICE}</div>": "Short\nVery.",

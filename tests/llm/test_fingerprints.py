@@ -33,7 +33,11 @@ def test_a_substring_has_the_same_interior_phrases_at_any_offset(spark):
     shared, offsets = prose(rng, 1500), [0, 1, 2, 77, 1000]
     found = parses(spark, [prose(rng, 300)[:offset] + shared + prose(rng, offset) for offset in offsets])
     interiors = [
-        {(p.level, p.start - offset, p.name) for p in parse if p.level <= 4 and 800 < p.start - offset < len(shared) - 800}
+        {
+            (p.level, p.start - offset, p.name)
+            for p in parse
+            if p.level <= 4 and 800 < p.start - offset < len(shared) - 800
+        }
         for offset, parse in zip(offsets, found)
     ]
     assert len(interiors[0]) > 2000 and all(interior == interiors[0] for interior in interiors)
@@ -62,7 +66,8 @@ def test_only_equal_texts_have_equal_fingerprints_whatever_their_neighbours(spar
     rows = [*enumerate(texts), *enumerate(reversed(texts)), (None, None)]
     found = add_fingerprints(with_clashing_columns(documents(spark, rows), "fingerprint")).collect()
     assert len(found) == len(rows)
-    assert len({(row.text or "", row.fingerprint) for row in found}) == len({row.fingerprint for row in found}) == len(texts)
+    assert len({(row.text or "", row.fingerprint) for row in found}) == len(texts)
+    assert len({row.fingerprint for row in found}) == len(texts)
     assert_clashing_columns_pass(found)
 
 

@@ -50,7 +50,9 @@ def test_each_kind_of_evidence_decides_where_the_others_are_silent(spark, model)
     rows = [(at, *case[:3]) for at, case in enumerate(cases)]
     rows += [(None, text, f"https://{host}/", None) for host, text in hosts.items()] * 20
     records = table(spark, rows, doc_id="int64", text="string", url="string", declared_lang="string")
-    found = identify_languages(with_clashing_columns(records, "host", "votes"), model, keep=["doc_id", "host"]).collect()
+    found = identify_languages(
+        with_clashing_columns(records, "host", "votes"), model, keep=["doc_id", "host"]
+    ).collect()
     assert len(found) == len(rows) and {row.host for row in found} == {"mine"}
     assert all(0 <= row.confidence <= 1 and (row.confidence == 0) == (row.language == "und") for row in found)
     decided = [(row.doc_id, row.language) for row in found if row.doc_id is not None]

@@ -63,14 +63,21 @@ def test_containment_comes_before_priority_and_priority_settles_overlaps_and_tie
 
 
 def test_base_places_equal_a_plain_search(spark, tmp_path):
-    rng, phrases = random.Random(0), {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+    rng, phrases = random.Random(0), {
+        "cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"
+    }
     pieces = [*phrases, "CC-BY", "cc", "by", "nc", "lesser", "All\nRights_Reserved", "é", "É", "\xa0", "x9", "\0"]
     texts = ["".join(rng.choice(pieces) + rng.choice([" ", ", ", ""]) for _ in range(n)) for n in [*range(60), 50_000]]
     documents(spark, enumerate([*texts, None])).write.parquet(str(tmp_path / "documents.parquet"))
 
     def digest(doc_id: int, text: str) -> tuple:
         parts = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.encode().lower().decode())
-        places = {at: label for at in range(len(parts)) for n in (2, 3) if (label := phrases.get(" ".join(parts[at : at + n])))}
+        places = {
+            at: label
+            for at in range(len(parts))
+            for n in (2, 3)
+            if (label := phrases.get(" ".join(parts[at : at + n])))
+        }
         labels = ",".join(sorted(set(places.values())))
         return doc_id, len(parts), len(places), min(places, default=None), max(places, default=None), labels
 

@@ -53,7 +53,9 @@ def test_the_joint_estimate_is_centred_and_doubts_only_false_pairs(n_shared, sim
 def test_groups_equal_those_of_all_pairs_on_odd_rows_chains_and_ties(spark):
     rng = random.Random(0)
     long, chain, ten = prose(rng, 60_000), words(rng, 400), words(rng, 11)
-    texts = [None, None, "", " \n", "one", "ONE ", "Él", "él", "a\xa0b", "a b", "A\tB", "a b a b", long, edited(rng, long, 9)]
+    texts = [
+        None, None, "", " \n", "one", "ONE ", "Él", "él", "a\xa0b", "a b", "A\tB", "a b a b", long, edited(rng, long, 9)
+    ]
     texts += [" ".join(ten), " ".join(ten[:9]), " ".join(ten[3:])]
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 10)]
     by_id = dict(zip(rng.sample(range(-50, 50), len(texts)), texts))

@@ -69,7 +69,9 @@ def test_odd_rows_are_scored_and_the_sample_is_bounded(spark, monkeypatch):
     assert all(row.predicted == row.doc_id % 2 for row in found if row.doc_id in range(200))
     assert all(0 <= row.score <= 1 for row in found) and len({row.score for row in found if not row.text}) == 1
     assert_clashing_columns_pass(found)
-    assert_rows(keep_good(docs, model).select("doc_id", "score"), [(row.doc_id, "mine") for row in found if row.predicted])
+    assert_rows(
+        keep_good(docs, model).select("doc_id", "score"), [(row.doc_id, "mine") for row in found if row.predicted]
+    )
 
 
 def test_without_labels_every_score_is_a_half(spark):

@@ -28,7 +28,9 @@ def test_places_and_common_prefixes_equal_those_of_sorting(spark):
 def test_deletions_equal_those_of_a_plain_walk(spark):
     rng = random.Random(1)
     lines = ["a", "a", "a", " a\r", "b", "c", "", " ", "a long line", "another long line"]
-    texts = {at: "\n".join(rng.choice([*lines, str(rng.random())[:7]]) for _ in range(at % 9)) for at in range(-40, 200)}
+    texts = {
+        at: "\n".join(rng.choice([*lines, str(rng.random())[:7]]) for _ in range(at % 9)) for at in range(-40, 200)
+    }
     found = remove_repeated_runs(documents(spark, texts.items()), min_lines=3, min_chars=10)
     assert_rows(found.select("doc_id", "text"), without_repeats(texts, 3, 10).items())
     assert not re.search("Python|Pandas|ArrowEval|MapInArrow", physical_plan(found))

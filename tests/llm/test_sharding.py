@@ -32,7 +32,8 @@ def test_shards_are_even_although_one_text_is_a_third_of_the_rows(spark):
 def test_written_shards_follow_a_chosen_key(spark, tmp_path):
     texts = [prose(random.Random(seed), 5, "aZé𝔸\uff21") for seed in range(300)]
     write_shards(assign_shards(documents(spark, enumerate(texts)), 5, key=F.col("text")), str(tmp_path / "shards"))
-    assert [row.text for row in spark.read.parquet(str(tmp_path / "shards")).orderBy("shard", "slot").collect()] == sorted(texts)
+    written = spark.read.parquet(str(tmp_path / "shards")).orderBy("shard", "slot")
+    assert [row.text for row in written.collect()] == sorted(texts)
 
 
 def test_odd_rows_each_get_a_slot(spark):
