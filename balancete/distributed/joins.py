@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.distributed.scratch import materialize
@@ -46,9 +46,11 @@ def measure(table: DataFrame | Lookup) -> Lookup:
     if isinstance(table, Lookup):
         return table
     text = F.concat_ws("", *(table[name].cast("string") for name in table.columns))
-    size = Observation()
-    rows = materialize(table.observe(size, F.count("*").alias("n_rows"), F.sum(F.octet_length(text)).alias("n_bytes")))
-    n_rows, n_bytes = size.get["n_rows"], size.get["n_bytes"] or 0
+    # Named metrics, because in Spark 4.1 an `Observation` leaves the session unfit for use by fitted ML models.
+    observed = table.observe("size", F.count("*").alias("n_rows"), F.sum(F.octet_length(text)).alias("n_bytes"))
+    rows = materialize(observed)
+    size = observed._jdf.queryExecution().observedMetrics().apply("size")
+    n_rows, n_bytes = size.get(0), size.get(1) or 0
     return Lookup(rows, n_rows, n_bytes + n_rows * len(rows.columns) * _BYTES_PER_VALUE)
 
 

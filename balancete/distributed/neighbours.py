@@ -74,7 +74,9 @@ def _learn_centres(points: DataFrame, n_points: int, n_cells: int) -> np.ndarray
 def _nearest_centres(vectors: np.ndarray, centres: np.ndarray, n_nearest: int) -> np.ndarray:
     n_nearest = min(n_nearest, len(centres))
     blocks = (vectors[start : start + _ROUTED_AT_ONCE] for start in range(0, len(vectors), _ROUTED_AT_ONCE))
-    return np.concatenate([np.argpartition(-block @ centres.T, n_nearest - 1)[:, :n_nearest].copy() for block in blocks])
+    return np.concatenate(
+        [np.argpartition(-block @ centres.T, n_nearest - 1)[:, :n_nearest].copy() for block in blocks]
+    )
 
 
 def _route(batches: Iterator[pd.DataFrame], centres: np.ndarray, n_nearest: int) -> Iterator[pd.DataFrame]:

@@ -40,7 +40,8 @@ def similar_texts(texts: DataFrame, threshold: Fraction, signature_size: int | N
     smaller = _signatures(short, 2 * threshold / (1 + threshold), width).union(
         _bands(spread.where(size > int(LONG_SET * threshold)))
     )
-    larger, smaller = larger.toDF("signature", "id_a", "size_a", "bits_a"), smaller.toDF("signature", "id_b", "size_b", "bits_b")
+    larger = larger.toDF("signature", "id_a", "size_a", "bits_a")
+    smaller = smaller.toDF("signature", "id_b", "size_b", "bits_b")
 
     def reaches(part: Column, whole: Column) -> Column:
         return part * threshold.denominator >= whole * threshold.numerator
@@ -106,4 +107,6 @@ def _bands(sets: DataFrame) -> DataFrame:
         return F.array_min(F.transform("tokens", lambda token: F.xxhash64("band", turn, token)))
 
     signature = F.xxhash64("band", F.transform(F.lit(list(range(_HASHES_PER_BAND))), lowest_hash))
-    return sets.withColumn("band", F.explode(F.lit(list(range(_N_BANDS))))).select(signature, "id", F.size("tokens"), "bits")
+    return sets.withColumn("band", F.explode(F.lit(list(range(_N_BANDS))))).select(
+        signature, "id", F.size("tokens"), "bits"
+    )

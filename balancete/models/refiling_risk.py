@@ -1,7 +1,7 @@
 """How likely a filing is to be corrected later."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,8 +43,10 @@ def refiling_risk(ledger: DataFrame, refilings: DataFrame, registry: DataFrame)
         F.count_if(in_training).over(before) + _PRIOR_FILINGS
     )
     features = F.array(record, *map(F.sqrt, FAULT_SHARES), *(F.sqrt(F.avg(name).over(so_far)) for name in FAULT_SHARES))
-    described = cases.withColumn("features", array_to_vector(features))
-    training = described.where(in_training).withColumn("label", F.col("refiled").cast("double"))
+    described = cases.withColumn("traits", features)
+    training = described.where(in_training).select(
+        array_to_vector(F.col("traits")).alias("features"), F.col("refiled").cast("double").alias("label")
+    )
     model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(training)
-    risk = vector_to_array(F.col("probability"))[1]
-    return model.transform(described.where(~in_training)).select(*FILING, "refiled", risk.alias("risk"))
+    log_odds = sum((F.col("traits")[at] * weight for at, weight in enumerate(model.coefficients)), model.intercept)
+    return described.where(~in_training).select(*FILING, "refiled", (1 / (1 + F.exp(-log_odds))).alias("risk"))

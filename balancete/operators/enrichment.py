@@ -58,7 +58,7 @@ def enrich_subtotals(subtotals: DataFrame, insurers: DataFrame | Lookup) -> Data
 
 
 def entry_changes(facts: DataFrame, insurers: DataFrame) -> DataFrame:
-    """What new `insurer_details` do to the fact rows of each `reg_ans` and `cnpj`: an `outcome`, `old` and `new` details.
+    """Per `reg_ans` and `cnpj` of the facts that new `insurer_details` change: `outcome`, `old` and `new` details.
 
     A number's new entry is listed under its lowest earlier tax id, whose rows are one for each of its lines.
     """

@@ -31,9 +31,12 @@ def run_to_reports(
         }
         state = warehouse.publish_staged(store, staged, published=state.notes["exported"])
 
+    place = F.array_position(F.lit([REGISTRY_TABLE, FACT_TABLE, SUMMARY_TABLE]), F.col("table_name"))
     counts = state.read(warehouse.CONTROL_TOTALS).select(
-        F.array_position(F.lit([REGISTRY_TABLE, FACT_TABLE, SUMMARY_TABLE]), F.col("table_name")).cast("int").alias("place"),
+        place.cast("int").alias("place"),
         F.col("table_name").alias("subject"),
         *(F.col(f"n_{side}").cast("double").alias(side) for side in ("stored", "refused")),
     )
-    return headline_reports(state.read(FACT_TABLE)).unionByName(counts.unpivot(["place", "subject"], None, "report", "measure"))
+    return headline_reports(state.read(FACT_TABLE)).unionByName(
+        counts.unpivot(["place", "subject"], None, "report", "measure")
+    )

@@ -82,7 +82,9 @@ def _landed_registry(store: Store, files: DataFrame) -> DataFrame:
             publication.replace(REGISTRY_FILES, delivery.report())
             publication.notes["registry_files"] = landed
     if store.read(REGISTRY_FILES).where(F.col("status") == "read").isEmpty():
-        logging.getLogger(__name__).warning("The landing folder holds no readable registry, so no line finds an insurer.")
+        logging.getLogger(__name__).warning(
+            "The landing folder holds no readable registry, so no line finds an insurer."
+        )
     return store.read(LANDED_REGISTRY).drop("file_path")
 
 
@@ -123,7 +125,9 @@ def run(
         quarters = landing.newest_quarters(files, n_quarters)
         if not quarters and not allow_empty:
             raise FileNotFoundError(f"{landing_dir} holds no ledger file under {LANDING_FOLDER}/<year>/<quarter>/.")
-        registry = materialize(registry_ops.clean(_landed_registry(store, files) if raw_registry is None else raw_registry))
+        registry = materialize(
+            registry_ops.clean(_landed_registry(store, files) if raw_registry is None else raw_registry)
+        )
         delivered = _fingerprint(files.where(under_folders(quarters)))
         registered = f"{delivered}/{_fingerprint(registry)}"
         done = store.latest().notes

@@ -142,7 +142,9 @@ def publish(store: Store, sources: Mapping[str, DataFrame]) -> Snapshot:
     with store.root.temporary("staging") as staging:
         for table, rows in sources.items():
             write_csv(rows.select(*STAGING_SCHEMAS[table].names), staging / table)
-        return _publish(store, {table: read_export(store.spark, table, staging / table) for table in sources}, n_offered)
+        return _publish(
+            store, {table: read_export(store.spark, table, staging / table) for table in sources}, n_offered
+        )
 
 
 def compare_tables(spark: SparkSession) -> DataFrame:

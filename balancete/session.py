@@ -9,6 +9,8 @@ SETTINGS = {
     # Spark makes no split smaller than this cost, 4 MiB by default. That is a quarter of a million ledger
     # lines, so a modest delivery would leave most cores idle. Splits of large tables are not affected.
     "spark.sql.files.openCostInBytes": str(512 << 10),
+    # A write into a few folders, such as a table and its quarantine, then needs no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",

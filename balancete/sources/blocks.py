@@ -31,7 +31,7 @@ def uses_tabs() -> Column:
 def read_blocks(files: DataFrame, ledger_pattern: str, unpack: bool, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Blocks of whole records for the paths that match `ledger_pattern`, and one row for any other.
 
-    `kind` is `ledger`, `archive` or `other`. A file that cannot be decoded has `damage` and no text.
+    `kind` is `ledger`, `archive` or `other`. A file that cannot be decoded has a row with `damage`.
     One that ends inside quotes has some block with `is_open`.
     """
     in_storage = "location" in files.columns

@@ -58,16 +58,17 @@ def _cut_archive(path: str, stream: BinaryIO, ledger_pattern: str, block_bytes:
 
 
 def _cut_ledger(path: str, archive_path: str, stream: BinaryIO, block_bytes: int) -> Iterator[Block]:
+    """A workbook may prove damaged after some blocks. Its last one then says so, which voids the others."""
     if path.endswith(".xlsx"):
-        try:
-            stream = io.BytesIO(first_sheet_as_text(stream.read()))
-        except Damaged as damage:
-            yield Block(path, archive_path, damage=str(damage))
-            return
-    texts = iter(lambda: stream.read(block_bytes) + stream.readline(), b"")
-    yield Block(path, archive_path, text=next(texts, b"").removeprefix(codecs.BOM_UTF8))
-    for block_no, text in enumerate(texts, start=1):
-        yield Block(path, archive_path, block_no=block_no, text=text)
+        texts = first_sheet_as_text(stream.read(), block_bytes)
+    else:
+        texts = iter(lambda: stream.read(block_bytes) + stream.readline(), b"")
+    try:
+        yield Block(path, archive_path, text=next(texts, b"").removeprefix(codecs.BOM_UTF8))
+        for block_no, text in enumerate(texts, start=1):
+            yield Block(path, archive_path, block_no=block_no, text=text)
+    except Damaged as damage:
+        yield Block(path, archive_path, block_no=-1, damage=str(damage))
 
 
 def _lines_from(stream: BinaryIO, start: int, size: int) -> bytes:

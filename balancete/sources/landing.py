@@ -102,10 +102,10 @@ class Delivery:
         def may_mention_claims(as_written: Column) -> Column:
             return mentions_claims(F.replace(as_written, F.lit('"')))
 
-        has_claim = F.exists(
-            delimited.records(text, uses_tabs()),
-            lambda record: may_mention_claims(record) & F.exists(F.array(delimited.fields(record, uses_tabs())), is_claim),
-        )
+        def is_claim_record(record: Column) -> Column:
+            return may_mention_claims(record) & F.exists(F.array(delimited.fields(record, uses_tabs())), is_claim)
+
+        has_claim = F.exists(delimited.records(text, uses_tabs()), is_claim_record)
         return self._readable_blocks().where(may_mention_claims(text) & has_claim).select("file_path").distinct()
 
     def _readable_blocks(self) -> DataFrame:
@@ -150,6 +150,7 @@ def _copy_findings() -> tuple[Column, ...]:
     first = F.min(F.when(record.isNotNull(), F.struct("block_no", record)))
     header = delimited.fields(first["record"], uses_tabs())
     return (
+        F.max("damage").alias("damage"),
         F.bool_and("is_utf8").alias("is_utf8"),
         F.bool_or("is_open").alias("is_open"),
         first["block_no"].alias("header_block"),
@@ -182,7 +183,7 @@ def _judge_copies(blocks: DataFrame) -> DataFrame:
     """
     text = F.col("text")
     per_block = {"is_utf8": F.is_valid_utf8(text), "record": delimited.first_record(text, uses_tabs())}
-    copies = blocks.withColumns(per_block).groupBy(*COPY_KEY, "kind", "damage").agg(*_copy_findings())
+    copies = blocks.withColumns(per_block).groupBy(*COPY_KEY, "kind").agg(*_copy_findings())
     return (
         first_per_group(copies, ["file_path"], [F.desc("archive_path")])
         .withColumn("names", F.transform("header", header_key))

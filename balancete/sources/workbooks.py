@@ -21,20 +21,24 @@ _DAY_ZERO = date(1899, 12, 30).toordinal()
 _LARGEST_EXPONENT = 400
 
 
-def first_sheet_as_text(content: bytes) -> bytes:
-    """The named columns of the first sheet, header included. A sheet has at most 2^20 rows."""
+def first_sheet_as_text(content: bytes, block_chars: int) -> Iterator[bytes]:
+    """The named columns of the first sheet, header included, in blocks of whole records as they are decoded."""
     with decoding("workbook", ElementTree.ParseError, LookupError, ArithmeticError):
-        return _as_text(_rows(zipfile.ZipFile(io.BytesIO(content))))
+        yield from _as_text(_rows(zipfile.ZipFile(io.BytesIO(content))), block_chars)
 
 
-def _as_text(rows: Iterator[dict[int, str | Decimal]]) -> bytes:
+def _as_text(rows: Iterator[dict[int, str | Decimal]], block_chars: int) -> Iterator[bytes]:
     header = {column: _number(cell) for column, cell in sorted(next(rows, {}).items())}
     formats = {column: _day if plain_header_key(name) == "data" else _number for column, name in header.items()}
     text = io.StringIO()
     writer = csv.writer(text, delimiter=";", lineterminator="\r\n")
     writer.writerow(header.values())
-    writer.writerows([write(row.get(column, "")) for column, write in formats.items()] for row in rows)
-    return text.getvalue().encode()
+    for row in rows:
+        if text.tell() >= block_chars:
+            yield text.getvalue().encode()
+            text.truncate(text.seek(0))
+        writer.writerow([write(row.get(column, "")) for column, write in formats.items()])
+    yield text.getvalue().encode()
 
 
 def _number(cell: str | Decimal) -> str:

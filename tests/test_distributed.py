@@ -163,7 +163,9 @@ def test_a_long_text_has_a_fixed_number_of_signatures_and_still_finds_its_like(s
 
     monkeypatch.setattr(similarity, "lookup_join", counting_join)
     found = similar_texts(spark.createDataFrame([(text,) for text in texts], "text string"), Fraction(3, 4)).collect()
-    assert_rows([(*sorted(row[:2]), row.similarity) for row in found], plain_analyses.similar_pairs(dict(zip(texts, texts))))
+    assert_rows(
+        [(*sorted(row[:2]), row.similarity) for row in found], plain_analyses.similar_pairs(dict(zip(texts, texts)))
+    )
     assert most_signatures == [32]
 
 

@@ -16,7 +16,7 @@ from balancete.sources import landing, queries
 from balancete.sources.cutting import cut_into_blocks
 from balancete.sources.folders import list_files
 from tests.support import odd_tables, plain_files
-from tests.support.builders import HEADER, archive, workbook, write_tree
+from tests.support.builders import HEADER, archive, sheet_rows, workbook, write_tree
 from tests.support.compare import assert_rows, table_rows
 
 TREE = odd_tables.landing_tree()
@@ -94,6 +94,16 @@ def test_workbook_cells(spark, tmp_path):
     assert lines.select("data", "reg_ans", "descricao").collect() == expected
 
 
+def test_a_workbook_comes_in_blocks_and_late_damage_voids_them(spark, tmp_path):
+    values = [f'line\n"{number}"' for number in range(50)]
+    rows = sheet_rows([["descricao"], *([value] for value in values)])
+    books = {"sound.xlsx": workbook(rows), "spoilt.xlsx": workbook(rows + "<row><c><v>x</v></c></row>")}
+    delivery = landing.open_files(list_files(spark, write_tree(tmp_path, books)), landing.WORKBOOKS, block_bytes=64)
+    assert delivery.blocks.count() > 20
+    assert_rows(delivery.lines().select("file_path", "descricao"), [("sound.xlsx", value) for value in values])
+    assert_rows(delivery.report().select("file_path", "status"), zip(books, ["read", "unreadable"]))
+
+
 @pytest.mark.parametrize("block_bytes", [1, 37, 400])
 def test_records_survive_any_cut_into_blocks(spark, tmp_path, block_bytes):
     rng, written = random.Random(block_bytes), io.StringIO()
@@ -199,7 +209,9 @@ def test_an_archive_with_an_unwritable_member_is_reported_and_the_others_unpack(
         "long.zip": {"é" * 140: "6", "short.csv": "7"},
         "blocked.zip": {"earlier/z.csv": "8"},
     }
-    root = write_tree(tmp_path / "landing", {f"Trimestres/2024/1T/{name}": archive(archives[name]) for name in archives})
+    root = write_tree(
+        tmp_path / "landing", {f"Trimestres/2024/1T/{name}": archive(archives[name]) for name in archives}
+    )
     out = write_tree(tmp_path / "out", {"Trimestres/2024/1T/earlier": "0"})
     for _ in range(2):
         members = intake.unpack_archives(list_files(spark, root), out, store)

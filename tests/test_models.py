@@ -52,7 +52,9 @@ def test_kinds_are_learnt_without_the_held_out_ones(spark, medium_dir):
 def test_thousands_of_stray_kinds_still_give_predictions(spark):
     groups = {str(number): "41" if number < 2600 else "46" for number in range(2700)}
     shares = spark.createDataFrame([(*pair, 1.0) for pair in groups.items()], ["reg_ans", "account_group", "share"])
-    entries = [insurer(number, modalidade=f"stray {number}" if groups[number] == "41" else "usual") for number in groups]
+    entries = [
+        insurer(number, modalidade=f"stray {number}" if groups[number] == "41" else "usual") for number in groups
+    ]
     found = profiles.classify_kinds(shares, registry.clean(registry_of(spark, *entries))).toPandas()
     assert len(found) == len(groups) and set(found.predicted) <= set(found[~found.held_out].modalidade)
     assert set(found[found.modalidade == "usual"].predicted) == {"usual"}

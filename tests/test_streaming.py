@@ -145,7 +145,9 @@ def test_a_line_that_arrives_a_week_out_of_order_is_counted_once(spark, feed, st
         deliver(batch)
         query = refilings.count_activity(stream, store)
         query.awaitTermination()
-    assert_rows(store.read(refilings.DAILY_ACTIVITY), [(date(2024, 6, day), 1, 1, 0, Decimal("1.00")) for day in (7, 14)])
+    assert_rows(
+        store.read(refilings.DAILY_ACTIVITY), [(date(2024, 6, day), 1, 1, 0, Decimal("1.00")) for day in (7, 14)]
+    )
     assert "rocksdbGetCount" in query.lastProgress["stateOperators"][0]["customMetrics"]
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 

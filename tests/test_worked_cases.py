@@ -71,7 +71,9 @@ def test_a_parent_is_compared_with_its_nearest_descendants(spark, folder_with):
 @pytest.mark.parametrize("rows_per_history", [100, 5], ids=["in one window", "across tasks"])
 def test_an_outlier_is_measured_in_median_deviations(spark, rows_per_history):
     histories = {"1": [8, 9, 10, 12, 14, 111], "2": [1, 1, 1, 1, 500], "3": [1, 2, 3, 900]}
-    rows = ledger.consolidate(lines_of(spark, *(line(key, str(value)) for key in histories for value in histories[key])))
+    rows = ledger.consolidate(
+        lines_of(spark, *(line(key, str(value)) for key in histories for value in histories[key]))
+    )
     found = line_audits.history_outliers(rows, rows_per_history=rows_per_history)
     # The median is 11, and the distances from it are 1, 1, 2, 3, 3 and 100.
     assert found.drop("file_path").collect() == [(6, "1", "41", 111, 11.0, 2.5, 40.0)]
