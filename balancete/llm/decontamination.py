@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from balancete.distributed.joins import lookup_join, measure
+from balancete.distributed.joins import Lookup, lookup_join, measure
 from balancete.distributed.scratch import scratch_table
 from balancete.llm.arrays import (
     AT_PUNCTUATION,
@@ -31,6 +31,9 @@ from balancete.llm.frames import attach
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
+# An alignment that pays for its gaps covers fewer than this many words of a document for each word of the item.
+_SPAN_PER_WORD = 1 + MATCH // -GAP
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -64,44 +67,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     than a seed match nothing. Rows that share an id are one document or item. An empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    split = map_texts(
-        partial(_split_items, n=matching.seed_words), "text", "struct<item:array<long>,grams:array<long>>"
-    )
-    items = scratch_table(
-        benchmark.select("item_id", "text")
-        .distinct()
-        .select("item_id", F.xxhash64("item_id", "text").alias("item_key"), split.alias("split"))
-        .select("item_id", "item_key", "split.*")
-    ).where(F.size("grams") > 0)
+    items = _items(benchmark, matching)
     seeds = measure(_rare_seeds(texts, items, matching))
-    longest, fewest_seeds = items.agg(F.max(F.size("item")), F.min(F.size("grams"))).first()
-
-    cut = partial(
-        _cut_passages,
-        seeds=_BloomFilter.of(seeds.rows, matching.filter_bytes),
-        n=matching.seed_words,
-        reach=2 * (longest or 0),
-        min_seeds=min(matching.min_seeds, fewest_seeds or 1),
-    )
-    found = map_texts(cut, "text", "array<struct<start:long,words:array<long>,seeds:array<long>>>")
-    passages = scratch_table(
-        texts.select("doc_id", F.inline(found)).withColumn("passage", F.xxhash64("doc_id", "words"))
-    )
-    hits = passages.select("passage", F.explode("seeds").alias("seed"))
-    candidates = (
-        lookup_join(hits, seeds, ["seed"], spread_by=["passage"])
-        .groupBy("passage", "item_key", "seeds_needed")
-        .count()
-        .where(F.col("count") >= F.col("seeds_needed"))
-        .join(passages.drop("seeds"), "passage")
-    )
-    aligned = scratch_table(
-        lookup_join(candidates, items.drop("grams"), ["item_key"], spread_by=["passage"])
-        .select(
-            "doc_id", "item_id", "start", F.size("item").alias("n_words"), _alignment("item", "words").alias("best")
-        )
-        .select("doc_id", "item_id", "start", "n_words", "best.*")
-    )
+    aligned = _aligned(_passages(texts, items, seeds, matching), items, seeds)
 
     wanted = F.greatest(F.col("n_words") * matching.share, F.lit(matching.min_words))
     copy = F.struct(
@@ -209,6 +177,56 @@ def _split_items(texts: list[bytes], n: int) -> pa.StructArray:
     return pa.StructArray.from_arrays([words.to_arrow(), hash_ngrams(words, n).to_arrow()], ["item", "grams"])
 
 
+def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """Each distinct item that has an n-gram, with an `item_key`, its words as `item`, and its `grams`."""
+    split = partial(_split_items, n=matching.seed_words)
+    hashed = map_texts(split, "text", "struct<item:array<long>,grams:array<long>>")
+    return scratch_table(
+        benchmark.select("item_id", "text")
+        .distinct()
+        .select("item_id", F.xxhash64("item_id", "text").alias("item_key"), hashed.alias("hashed"))
+        .select("item_id", "item_key", "hashed.*")
+    ).where(F.size("grams") > 0)
+
+
+def _passages(texts: DataFrame, items: DataFrame, seeds: Lookup, matching: Matching) -> DataFrame:
+    """The stretches of the documents in which an alignment through a seed can lie, each with a key `passage`."""
+    longest, fewest_seeds = items.agg(F.max(F.size("item")), F.min(F.size("grams"))).first()
+    cut = partial(
+        _cut_passages,
+        seeds=_BloomFilter.of(seeds.rows, matching.filter_bytes),
+        n=matching.seed_words,
+        reach=_SPAN_PER_WORD * (longest or 0),
+        min_seeds=min(matching.min_seeds, fewest_seeds or 1),
+    )
+    found = map_texts(cut, "text", "array<struct<start:long,words:array<long>,seed:array<long>,place:array<long>>>")
+    return scratch_table(texts.select("doc_id", F.inline(found)).withColumn("passage", F.xxhash64("doc_id", "words")))
+
+
+def _aligned(passages: DataFrame, items: DataFrame, seeds: Lookup) -> DataFrame:
+    """The best alignment of each passage and item that share enough seeds.
+
+    An item meets only the words around its own seeds, so a document may hold a whole benchmark.
+    """
+    hits = passages.select("passage", F.inline(F.arrays_zip("seed", "place")))
+    candidates = (
+        lookup_join(hits, seeds, ["seed"], spread_by=["passage"])
+        .groupBy("passage", "item_key", "seeds_needed")
+        .agg(F.count("*").alias("n_seeds"), F.min("place").alias("first_seed"), F.max("place").alias("last_seed"))
+        .where(F.col("n_seeds") >= F.col("seeds_needed"))
+    )
+    reach = _SPAN_PER_WORD * F.size("item")
+    skipped = F.greatest(F.col("first_seed") - reach, F.lit(0))
+    nearby = F.slice("words", skipped + 1, F.col("last_seed") + reach - skipped)
+    return scratch_table(
+        lookup_join(candidates, items.drop("grams"), ["item_key"], spread_by=["passage"])
+        .join(passages, "passage")
+        .select("doc_id", "item_id", "item", (F.col("start") + skipped).alias("start"), nearby.alias("words"))
+        .withColumn("best", _alignment("item", "words"))
+        .select("doc_id", "item_id", "start", F.size("item").alias("n_words"), "best.*")
+    )
+
+
 def _rare_seeds(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     """(`seed`, `item_key`, `seeds_needed`) for the n-grams of the items that occur in the corpus and are rare there."""
     grams = items.select("item_key", F.size("grams").alias("n_grams"), F.posexplode("grams").alias("place", "seed"))
@@ -243,7 +261,7 @@ def _count_seeds(batches: Iterator[pa.RecordBatch], seeds: _BloomFilter, n: int)
 
 
 def _cut_passages(texts: list[bytes], seeds: _BloomFilter, n: int, reach: int, min_seeds: int) -> list[list[tuple]]:
-    """Per text, the stretches within `reach` words of a seed: their start, their words and their seeds."""
+    """Per text, the stretches within `reach` words of a seed: their start, words, seeds and the seeds' places."""
     words = _words(texts)
     grams = hash_ngrams(words, n)
     places = seeds.places_in(grams.values)
@@ -252,8 +270,9 @@ def _cut_passages(texts: list[bytes], seeds: _BloomFilter, n: int, reach: int, m
     def passages(own_words: np.ndarray, own_hits: np.ndarray, first_gram: int) -> Iterator[tuple]:
         for cluster in np.split(own_hits, np.flatnonzero(np.diff(own_hits) > reach) + 1):
             if len(cluster) >= min_seeds:
-                start, end = max(cluster[0] - first_gram - reach, 0), cluster[-1] - first_gram + n + reach
-                yield start, own_words[start:end].view(np.int64), grams.values[cluster].view(np.int64)
+                at = cluster - first_gram
+                start, end = max(at[0] - reach, 0), at[-1] + reach
+                yield start, own_words[start:end].view(np.int64), grams.values[cluster].view(np.int64), at - start
 
     return [
         list(passages(own_words, own_hits, first_gram)) if len(own_hits) else []

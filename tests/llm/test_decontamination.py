@@ -75,6 +75,12 @@ def test_odd_rows_disguises_and_an_item_that_has_leaked_into_a_third_of_the_corp
     assert_clashing_columns_pass(found)
 
 
+def test_a_document_that_holds_the_whole_benchmark(spark):
+    items = [prose(random.Random(seed), 20) for seed in range(3000)]
+    found = find_leaks(documents(spark, [(0, " ".join(items))]), benchmark(spark, enumerate(items)))
+    assert_rows(found, [(0, at, 40, 1.0, 20 * at, 20 * at + 19) for at in range(len(items))])
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, []), benchmark(spark, [(1, "a b c")])).collect() == []
     assert drop_contaminated(documents(spark, [(1, "a b c")]), benchmark(spark, [])).collect() == [(1, "a b c")]
