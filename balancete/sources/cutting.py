@@ -1,7 +1,6 @@
 """The part of reading ledgers that runs in Python: cutting bytes into blocks at line ends, inside a task."""
 
 import codecs
-import io
 import re
 from collections.abc import Iterator
 from typing import BinaryIO, NamedTuple
