@@ -10,7 +10,7 @@
 So neither a million near copies nor a million pages with one shared passage are ever paired all with all.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import partial
 from hashlib import blake2b
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from balancete.distributed.graphs import components
-from balancete.distributed.joins import Lookup, lookup_join, measure
+from balancete.distributed.joins import Lookup, lookup_join, measure, salted_join
 from balancete.distributed.scratch import scratch_table
 from balancete.llm import set_sketch
 from balancete.llm.arrays import AT_WHITE_SPACE, Ragged, flat_bytes, hash_ngrams, hash_tokens, map_texts, slices, utf8
@@ -87,8 +87,8 @@ def _search(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFra
     suspects = measure(members.select("doc_id").distinct())
     evidence = _Evidence(
         similarity,
-        _of_documents(sketches.select("doc_id", F.struct("n_shingles", "registers").alias("sketch")), suspects),
-        _of_documents(texts, suspects),
+        measure(_only(sketches.select("doc_id", F.struct("n_shingles", "registers").alias("sketch")), suspects)),
+        scratch_table(_only(texts, suspects)),
     )
     stars = members.where(F.col("doc_id") != F.col("centre"))
     links = evidence.confirm(stars.select(F.col("centre").alias("a"), F.col("doc_id").alias("b")))
@@ -96,6 +96,7 @@ def _search(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFra
 
     undecided = _undecided(_labelled(stars, groups))
     if undecided.n_rows:
+        evidence = replace(evidence, texts=_only(evidence.texts, undecided))
         more_links = evidence.confirm(_pairs_by_prefix(evidence, undecided))
         if not more_links.isEmpty():
             groups = _joined(groups, more_links)
@@ -136,8 +137,8 @@ def _shared_buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     return lookup_join(members.drop("n_mates"), centres, ["bucket"], spread_by=["doc_id"])
 
 
-def _of_documents(rows: DataFrame, ids: Lookup) -> Lookup:
-    return measure(lookup_join(rows, ids, ["doc_id"], "semi", spread_by=rows.columns))
+def _only(rows: DataFrame, ids: Lookup) -> DataFrame:
+    return lookup_join(rows, ids, ["doc_id"], "semi", spread_by=rows.columns)
 
 
 @dataclass(frozen=True)
@@ -146,7 +147,7 @@ class _Evidence:
 
     similarity: Similarity
     sketches: Lookup
-    texts: Lookup
+    texts: DataFrame
 
     def confirm(self, pairs: DataFrame) -> DataFrame:
         """The distinct pairs (`a`, `b`) that are links. Texts are fetched only for the plausible ones."""
@@ -162,13 +163,15 @@ class _Evidence:
             return pa.array([_reach_threshold(*pair, similarity) for pair in both], pa.bool_())
 
         pairs = scratch_table(pairs.distinct())
-        for values, test in (self.sketches, is_plausible), (self.texts, is_similar):
-            loaded = pairs
-            for end, other_end in "ab", "ba":
-                of_end = values.renamed(end, f"of_{end}")
-                loaded = lookup_join(loaded, of_end, [end], spread_by=[other_end], keys_like=pairs)
-            pairs = scratch_table(loaded.where(test("of_a", "of_b")).select("a", "b"))
-        return pairs
+        with_sketches = pairs
+        for end, other in "ab", "ba":
+            sketches = self.sketches.renamed(end, f"sketch_{end}")
+            with_sketches = lookup_join(with_sketches, sketches, [end], spread_by=[other], keys_like=pairs)
+        with_texts = pairs = scratch_table(with_sketches.where(is_plausible("sketch_a", "sketch_b")).select("a", "b"))
+        for end, other in "ba", "ab":
+            texts = self.texts.toDF(end, f"text_{end}")
+            with_texts = salted_join(with_texts, texts, [end], spread_by=[other], keys_like=pairs)
+        return scratch_table(with_texts.where(is_similar("text_a", "text_b")).select("a", "b"))
 
 
 def _doubt(one: pa.StructArray, other: pa.StructArray, similarity: Similarity) -> np.ndarray:
@@ -208,7 +211,9 @@ def _labelled(rows: DataFrame, groups: Lookup) -> DataFrame:
 def _joined(groups: Lookup, links: DataFrame) -> Lookup:
     """The groups after further links. Only the graph between the groups is searched."""
     for end, other_end in "ab", "ba":
-        links = _labelled(links.withColumnRenamed(end, "doc_id"), groups).select(F.col("component").alias(end), other_end)
+        links = _labelled(links.withColumnRenamed(end, "doc_id"), groups).select(
+            F.col("component").alias(end), other_end
+        )
     merged = _groups(links)
     moved = _labelled(groups.rows.toDF("member", "doc_id"), merged).select("member", "component")
     return measure(merged.rows.union(moved))
@@ -230,9 +235,11 @@ def _pairs_by_prefix(evidence: _Evidence, undecided: Lookup) -> DataFrame:
     """
     similarity = evidence.similarity
     shingle_set = map_texts(lambda texts: _shingle_sets(texts, similarity).to_arrow(), "text", "array<long>")
-    texts = lookup_join(evidence.texts.rows, undecided, ["doc_id"], spread_by=["text"])
+    texts = lookup_join(evidence.texts, undecided, ["doc_id"], spread_by=["text"])
     sets = scratch_table(texts.select("doc_id", "component", shingle_set.alias("shingles")))
-    shingles = sets.select("doc_id", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    shingles = sets.select(
+        "doc_id", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    )
     spanning = (
         shingles.groupBy("shingle")
         .agg(F.count("*").alias("n_docs"), (F.min("component") != F.max("component")).alias("spans"))
