@@ -5,13 +5,13 @@ Each replaces an earlier export only once it is complete.
 
 from pyspark.sql import DataFrame
 
-from balancete.distributed.scratch import materialize, scratch_scope
-from balancete.operators import ledger, summary
+from balancete.distributed.joins import measure
+from balancete.distributed.scratch import materialize, scratch_scope, scratch_table
+from balancete.operators import enrichment, ledger, summary
 from balancete.schemas import FACT, LEDGER_COLUMNS
 from balancete.sinks.store import Store
 
 LEDGER = "ledger"
-FACTS = "facts"
 LEDGER_EXPORT = "ledger"
 FACT_EXPORT = "consolidado_despesas"
 SUMMARY_EXPORT = "despesas_agregadas"
@@ -39,12 +39,17 @@ def export_ledger(lines: DataFrame, store: Store) -> DataFrame:
     return publication.read(LEDGER)
 
 
-def export_facts(facts: DataFrame, store: Store) -> DataFrame:
-    """Store the facts, export their 30 columns, and return them as stored, so that they are joined only once."""
+def export_facts(lines: DataFrame, registry: DataFrame, store: Store) -> DataFrame:
+    """Export the 30 columns of the enriched ledger, and return the facts.
+
+    Where the join takes a shuffle, its rows are stored, and both the export and the result read them.
+    """
+    insurers = measure(enrichment.insurer_details(registry))
+    facts = enrichment.enrich(ledger.consolidate(lines), insurers, lines)
+    facts = facts if insurers.fits_broadcast else scratch_table(facts)
     with store.publication() as publication:
-        publication.replace(FACTS, facts)
-        publication.export(FACT_EXPORT, publication.read(FACTS).select(*FACT.names), compressed=True)
-    return publication.read(FACTS)
+        publication.export(FACT_EXPORT, facts.select(*FACT.names), compressed=True)
+    return facts
 
 
 def export_summary(ledger_rows: DataFrame, registry: DataFrame, store: Store) -> DataFrame:

@@ -15,11 +15,11 @@ from balancete.distributed.scratch import materialize, scratch_scope
 from balancete.functions.money import or_zero, total
 from balancete.functions.periods import Quarter, quarters_of, under_folders
 from balancete.operators import constraints, enrichment, ledger
-from balancete.plans.exports import FACTS
 from balancete.schemas import FACT, FILING, LEDGER_COLUMNS, LEDGER_LINES, LINE_KEY, QUARTER
 from balancete.sinks.layout import FOR_LOOKUPS
 from balancete.sinks.store import Publication, Store
 
+FACTS = "facts"
 CHANGES = "fact_changes"
 LOAD_MODES = ("overwrite", "append", "skip")
 

@@ -45,7 +45,8 @@ def consolidate_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export and return the ledger with its insurers' registry details."""
-    return exports.export_facts(Tables(spark, data_dir).facts(), scratch_store(spark))
+    tables = Tables(spark, data_dir)
+    return exports.export_facts(tables.ledger_lines(), tables.registry(), scratch_store(spark))
 
 
 def summarize_expenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": str(512 << 10),
     # A write into a few folders, such as a table and its quarantine, then needs no sort.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # The JVM does not compile longer methods, and a stage that converts whole lines can exceed that.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",

@@ -93,20 +93,7 @@ class Delivery:
 
         A block is split into fields only as far as its first such record.
         """
-        text = F.col("text")
-
-        def is_claim(fields: Column) -> Column:
-            description = F.get(fields, F.col("slots")[LEDGER_FIELDS.index("descricao")])
-            return (F.size(fields) <= F.size("names")) & mentions_claims(description)
-
-        def may_mention_claims(as_written: Column) -> Column:
-            return mentions_claims(F.replace(as_written, F.lit('"')))
-
-        def is_claim_record(record: Column) -> Column:
-            return may_mention_claims(record) & F.exists(F.array(delimited.fields(record, uses_tabs())), is_claim)
-
-        has_claim = F.exists(delimited.records(text, uses_tabs()), is_claim_record)
-        return self._readable_blocks().where(may_mention_claims(text) & has_claim).select("file_path").distinct()
+        return self._readable_blocks().groupBy("file_path").agg(_has_claims()).where("has_claims").drop("has_claims")
 
     def _readable_blocks(self) -> DataFrame:
         return lookup_join(self.blocks, self.copies, COPY_KEY, spread_by=["block_no"]).where(F.col("status") == "read")
@@ -129,6 +116,23 @@ def _record_columns() -> tuple[Column, Column, Column]:
     )
 
 
+@built_once
+def _has_claims() -> Column:
+    def is_claim(fields: Column) -> Column:
+        description = F.get(fields, F.col("slots")[LEDGER_FIELDS.index("descricao")])
+        return (F.size(fields) <= F.size("names")) & mentions_claims(description)
+
+    def may_mention_claims(as_written: Column) -> Column:
+        return mentions_claims(F.replace(as_written, F.lit('"')))
+
+    def is_claim_record(record: Column) -> Column:
+        return may_mention_claims(record) & F.exists(F.array(delimited.fields(record, uses_tabs())), is_claim)
+
+    text = F.col("text")
+    in_block = may_mention_claims(text) & F.exists(delimited.records(text, uses_tabs()), is_claim_record)
+    return F.bool_or(in_block).alias("has_claims")
+
+
 @built_once
 def _line_columns() -> tuple[Column, ...]:
     values = (_value(F.col("slots")[at]).alias(field) for at, field in enumerate(LEDGER_FIELDS))
