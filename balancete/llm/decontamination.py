@@ -44,8 +44,11 @@ class Matching:
 
     An n-gram of `seed_words` is rare if it occurs at most `rare_count` times more than copies of the
     passage around it explain. So an item that has leaked a million times keeps its seeds. A pair is aligned
-    if it shares `min_seeds`. Tasks get the seeds as a Bloom filter of `filter_bytes`, a power of two; one
-    that is too small for the benchmark costs time but loses nothing.
+    if it shares `min_seeds`, or all the seeds of a passage of `min_words` that has fewer. An unedited copy is
+    therefore found in a corpus of any size, however common its n-grams have become.
+
+    Tasks get the seeds as Bloom filters of `filter_bytes`, a power of two. A filter that is too small for the
+    benchmark costs time but loses nothing.
     """
 
     share: float = 0.5
@@ -191,13 +194,15 @@ def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
 
 def _passages(texts: DataFrame, items: DataFrame, seeds: Lookup, matching: Matching) -> DataFrame:
     """The stretches of the documents in which an alignment through a seed can lie, each with a key `passage`."""
-    longest, fewest_seeds = items.agg(F.max(F.size("item")), F.min(F.size("grams"))).first()
+    longest = items.agg(F.max(F.size("item"))).first()[0] or 0
+    scarce = seeds.rows.where(F.col("seeds_needed") < matching.min_seeds)
     cut = partial(
         _cut_passages,
         seeds=_BloomFilter.of(seeds.rows, matching.filter_bytes),
+        scarce=_BloomFilter.of(scarce, matching.filter_bytes),
         n=matching.seed_words,
-        reach=_SPAN_PER_WORD * (longest or 0),
-        min_seeds=min(matching.min_seeds, fewest_seeds or 1),
+        reach=_SPAN_PER_WORD * longest,
+        min_seeds=matching.min_seeds,
     )
     found = map_texts(cut, "text", "array<struct<start:long,words:array<long>,seed:array<long>,place:array<long>>>")
     return scratch_table(texts.select("doc_id", F.inline(found)).withColumn("passage", F.xxhash64("doc_id", "words")))
@@ -211,9 +216,13 @@ def _aligned(passages: DataFrame, items: DataFrame, seeds: Lookup) -> DataFrame:
     hits = passages.select("passage", F.inline(F.arrays_zip("seed", "place")))
     candidates = (
         lookup_join(hits, seeds, ["seed"], spread_by=["passage"])
-        .groupBy("passage", "item_key", "seeds_needed")
-        .agg(F.count("*").alias("n_seeds"), F.min("place").alias("first_seed"), F.max("place").alias("last_seed"))
-        .where(F.col("n_seeds") >= F.col("seeds_needed"))
+        .groupBy("passage", "item_key")
+        .agg(
+            (F.count("*") >= F.min("seeds_needed")).alias("has_enough"),
+            F.min("place").alias("first_seed"),
+            F.max("place").alias("last_seed"),
+        )
+        .where("has_enough")
     )
     reach = _SPAN_PER_WORD * F.size("item")
     skipped = F.greatest(F.col("first_seed") - reach, F.lit(0))
@@ -236,20 +245,19 @@ def _rare_seeds(texts: DataFrame, items: DataFrame, matching: Matching) -> DataF
     # A passage of `min_words` has no more copies than its rarest n-gram has occurrences.
     span = max(matching.min_words - matching.seed_words, 0)
     in_item = Window.partitionBy("item_key").orderBy("place")
+    passage, passages_around = in_item.rowsBetween(0, span), in_item.rowsBetween(-span, 0)
     starts_passage = (F.col("place") == 0) | (F.col("place") + span < F.col("n_grams"))
+    is_rare = F.col("n").between(1, matching.rare_count + 2 * F.max("copies").over(passages_around))
     return (
         lookup_join(grams, counts, ["seed"], "left", spread_by=["item_key", "place"])
         .fillna(0, ["n"])
-        .withColumn("copies", F.when(starts_passage, F.min("n").over(in_item.rowsBetween(0, span))))
-        .withColumn("copies", F.max("copies").over(in_item.rowsBetween(-span, 0)))
-        .where(F.col("n").between(1, matching.rare_count + 2 * F.col("copies")))
-        .groupBy("item_key")
-        .agg(F.collect_set("seed").alias("seeds"))
-        .select(
-            F.explode("seeds").alias("seed"),
-            "item_key",
-            F.least(F.size("seeds"), F.lit(matching.min_seeds)).alias("seeds_needed"),
-        )
+        .withColumn("copies", F.when(starts_passage, F.min("n").over(passage)))
+        .withColumn("is_rare", is_rare)
+        .withColumn("n_seeds", F.when(F.col("copies") > 0, F.count_if("is_rare").over(passage)))
+        .withColumn("n_seeds", F.min("n_seeds").over(passages_around))
+        .where("is_rare")
+        .groupBy("seed", "item_key")
+        .agg(F.least(F.min("n_seeds"), F.lit(matching.min_seeds)).alias("seeds_needed"))
     )
 
 
@@ -260,8 +268,13 @@ def _count_seeds(batches: Iterator[pa.RecordBatch], seeds: _BloomFilter, n: int)
         yield pa.record_batch(list(np.unique_counts(hits.view(np.int64))), ["seed", "n"])
 
 
-def _cut_passages(texts: list[bytes], seeds: _BloomFilter, n: int, reach: int, min_seeds: int) -> list[list[tuple]]:
-    """Per text, the stretches within `reach` words of a seed: their start, words, seeds and the seeds' places."""
+def _cut_passages(
+    texts: list[bytes], seeds: _BloomFilter, scarce: _BloomFilter, n: int, reach: int, min_seeds: int
+) -> list[list[tuple]]:
+    """Per text, the stretches within `reach` words of a seed: their start, words, seeds and the seeds' places.
+
+    A stretch needs `min_seeds`, or one of the `scarce` ones, whose passages do not have as many.
+    """
     words = _words(texts)
     grams = hash_ngrams(words, n)
     places = seeds.places_in(grams.values)
@@ -269,7 +282,7 @@ def _cut_passages(texts: list[bytes], seeds: _BloomFilter, n: int, reach: int, m
 
     def passages(own_words: np.ndarray, own_hits: np.ndarray, first_gram: int) -> Iterator[tuple]:
         for cluster in np.split(own_hits, np.flatnonzero(np.diff(own_hits) > reach) + 1):
-            if len(cluster) >= min_seeds:
+            if len(cluster) >= min_seeds or len(scarce.places_in(grams.values[cluster])):
                 at = cluster - first_gram
                 start, end = max(at[0] - reach, 0), at[-1] + reach
                 yield start, own_words[start:end].view(np.int64), grams.values[cluster].view(np.int64), at - start

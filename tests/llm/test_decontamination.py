@@ -75,6 +75,15 @@ def test_odd_rows_disguises_and_an_item_that_has_leaked_into_a_third_of_the_corp
     assert_clashing_columns_pass(found)
 
 
+def test_a_copy_is_found_although_all_but_one_of_its_ngrams_are_common(spark):
+    rng = random.Random(2)
+    short, long = words(rng, 16), words(rng, 40)
+    copies, stock_phrases, strays = [short[:8], long[10:23]], [short[:7], long[10:17], long[16:23]], [long[-3:]]
+    texts = [" ".join(words(rng, 9) + part + words(rng, 9)) for part in copies + stock_phrases * 100 + strays]
+    found = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, enumerate(map(" ".join, [short, long]))))
+    assert_rows(found.drop("similarity"), [(0, 0, 16, 9, 16), (1, 1, 26, 9, 21)])
+
+
 def test_a_document_that_holds_the_whole_benchmark(spark):
     items = [prose(random.Random(seed), 20) for seed in range(3000)]
     found = find_leaks(documents(spark, [(0, " ".join(items))]), benchmark(spark, enumerate(items)))
