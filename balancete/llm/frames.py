@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from balancete.distributed.joins import lookup_join
+from balancete.distributed.joins import Lookup, lookup_join
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -18,7 +18,7 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def attach(docs: DataFrame, key: Column, findings: DataFrame, how: str = "left") -> DataFrame:
+def attach(docs: DataFrame, key: Column, findings: DataFrame | Lookup, how: str = "left") -> DataFrame:
     """Join documents by `key` to the column `key` of `findings`, and add its other columns.
 
     The caller's columns travel in a struct, so that none can be mistaken for a working column.

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from balancete.distributed.graphs import components
 from balancete.distributed.joins import Lookup, lookup_join, measure, salted_join
+from balancete.distributed.ranking import first_per_group
 from balancete.distributed.scratch import scratch_table
 from balancete.llm import set_sketch
 from balancete.llm.arrays import AT_WHITE_SPACE, Ragged, flat_bytes, hash_ngrams, hash_tokens, map_texts, slices, utf8
@@ -64,9 +65,19 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that `find_near_duplicates` keeps, with their own columns."""
-    _, groups = _search(docs, similarity)
-    return attach(docs, F.col("doc_id").cast("long"), groups.select(F.col("doc_id").alias("key")), "anti")
+    """The documents that `find_near_duplicates` keeps, with their own columns.
+
+    Of rows equal in id and text one stays, the same one in every run. Rows without an id all stay.
+    """
+    sketches, groups = _search(docs, similarity)
+    key = F.col("doc_id").cast("long")
+    kept = attach(docs, key, groups.select(key.alias("key")), "anti")
+    repeated = measure(sketches.groupBy(key.alias("key")).count().where("count > 1").select("key").dropna())
+    if not repeated.n_rows:
+        return kept
+    repeats = attach(kept, key, repeated, "semi").select("doc_id", "text", F.struct("*").alias("row"))
+    firsts = first_per_group(repeats, ["doc_id", "text"], [F.xxhash64(F.to_json("row"))]).select("row.*")
+    return attach(kept, key, repeated, "anti").union(firsts)
 
 
 def _search(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:

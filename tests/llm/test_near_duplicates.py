@@ -17,6 +17,7 @@ from tests.llm.corpus import (
     groups_by_all_pairs,
     prose,
     shingles,
+    table,
     with_clashing_columns,
     words,
 )
@@ -97,5 +98,16 @@ def test_links_that_pass_a_bucket_s_centre_by_are_found_and_their_rows_dropped(s
     assert_clashing_columns_pass(rows)
 
 
+def test_one_of_a_document_s_repeated_rows_stays(spark):
+    others = [(1, "same id but other words", "web"), (None, "no id", "web"), (None, "no id", "web")]
+    rows = [*[(1, "a text", "web"), (2, "a text", "web"), (3, None, None)] * 50, (1, "a text", "books"), *others]
+    docs = with_clashing_columns(table(spark, rows, doc_id="int64", text="string", source="string"))
+    kept = drop_near_duplicates(docs)
+    found = kept.collect()
+    assert kept.columns == docs.columns
+    assert_rows([row[:2] for row in found], [(1, "a text"), (3, None), *(row[:2] for row in others)])
+    assert_clashing_columns_pass(found)
+
+
 def test_an_empty_table(spark):
     assert find_near_duplicates(documents(spark, [])).collect() == []
