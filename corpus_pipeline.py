@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.distributed.scratch import scratch_path, scratch_scope
+from balancete.filesystem import Folder
 from balancete.llm import decontamination, mixing, near_duplicates, quality, sharding
 from balancete.llm.queries import N_SHARDS, SOURCE_WEIGHTS, quality_model, read_table
 
@@ -50,13 +51,17 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written to the shared checkpoint folder and read back.
 
+    A stage's result is released once the next is written, so that folder never holds more than two of them.
+
     Nulls, repeated rows and further columns are treated as each stage's operator describes. In sum, further
     columns pass through, texts without words never reach a shard, and an empty table gives no rows.
     """
-    docs = read_table(spark, sf_dir, "documents")
+    docs, earlier = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         path = scratch_path(spark, name)
         with scratch_scope(spark):
             stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        if earlier:
+            earlier.discard()
+        docs, earlier = spark.read.parquet(path), Folder(spark, path)
     return docs
