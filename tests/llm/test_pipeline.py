@@ -3,6 +3,8 @@
 import random
 
 import corpus_pipeline
+from balancete.distributed.scratch import scratch_path
+from balancete.filesystem import Folder
 from tests.llm.corpus import assert_clashing_columns_pass, edited, prose, table, with_clashing_columns
 
 
@@ -33,5 +35,9 @@ def test_junk_copies_and_leaks_go_and_clean_documents_stay(spark, tmp_path):
     assert_clashing_columns_pass(found)
 
 
-def test_an_empty_corpus(spark, tmp_path):
+def test_an_empty_corpus_and_that_only_the_last_result_is_kept(spark, tmp_path):
+    scratch = Folder(spark, scratch_path(spark, "unused").rpartition("/")[0])
+    before = set(scratch.names(""))
     assert corpus_pipeline.run(spark, corpus_folder(spark, tmp_path, [], [], [])).collect() == []
+    assert [name.partition("-")[0] for name in set(scratch.names("")) - before] == ["sharding"]
+    assert (tmp_path / "documents.parquet").exists()
