@@ -5,6 +5,7 @@ Each replaces an earlier export only once it is complete.
 
 from pyspark.sql import DataFrame
 
+from balancete.distributed.jobs import side_by_side
 from balancete.distributed.joins import measure
 from balancete.distributed.scratch import materialize, scratch_scope, scratch_table
 from balancete.operators import enrichment, ledger, summary
@@ -44,8 +45,10 @@ def export_facts(lines: DataFrame, registry: DataFrame, store: Store) -> DataFra
 
     Where the join takes a shuffle, its rows are stored, and both the export and the result read them.
     """
-    insurers = measure(enrichment.insurer_details(registry))
-    facts = enrichment.enrich(ledger.consolidate(lines), insurers, lines)
+    rows, insurers = side_by_side(
+        store.spark, lambda: ledger.consolidate(lines), lambda: measure(enrichment.insurer_details(registry))
+    )
+    facts = enrichment.enrich(rows, insurers, lines)
     facts = facts if insurers.fits_broadcast else scratch_table(facts)
     with store.publication() as publication:
         publication.export(FACT_EXPORT, facts.select(*FACT.names), compressed=True)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from balancete import schemas
+from balancete.distributed.jobs import side_by_side
+from balancete.distributed.joins import Lookup, measure
 from balancete.operators import enrichment, ledger, registry
 
 
@@ -57,10 +59,13 @@ class Tables:
         """Some columns of the cleaned registry, keyed as the ledger is."""
         return enrichment.insurer_details(self.registry(), columns)
 
+    def _join_sides(self, columns: Sequence[str]) -> tuple[DataFrame, Lookup]:
+        return side_by_side(self.spark, self.ledger, lambda: measure(self.insurers(columns)))
+
     def facts(self, columns: Sequence[str] = schemas.INSURER_COLUMNS) -> DataFrame:
         """The ledger with some of its insurers' columns."""
-        return enrichment.enrich(self.ledger(), self.insurers(columns), self.ledger_lines())
+        return enrichment.enrich(*self._join_sides(columns), self.ledger_lines())
 
     def fact_subtotals(self, columns: Sequence[str], by: Sequence[str | Column] = ()) -> DataFrame:
         """The facts summed per registry entry, quarter and `by`."""
-        return enrichment.fact_subtotals(self.ledger(), self.insurers(columns), by)
+        return enrichment.fact_subtotals(*self._join_sides(columns), by)
