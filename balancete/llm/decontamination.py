@@ -1,8 +1,8 @@
 """Finding test items in training documents, also where they were edited or partly reworded.
 
-The corpus is read twice, and never shuffled. The first pass counts the benchmark's word n-grams, of which
-the rare ones become seeds. The second cuts out the passages around seeds. These are joined to the items
-that have the same seeds, and each such pair is scored by a Smith-Waterman alignment of their words.
+The benchmark's word n-grams are the seeds. The corpus is read once, to cut out the passages around them.
+These are joined to the items that have the same seeds, and each such pair is scored by a Smith-Waterman
+alignment of their words, unless a cheap upper bound shows that it cannot be a copy.
 """
 
 from collections.abc import Iterator
@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balancete.distributed.joins import Lookup, lookup_join, measure
@@ -24,8 +24,7 @@ from balancete.llm.arrays import (
     hash_ngrams,
     hash_tokens,
     map_texts,
-    slices,
-    utf8,
+    offsets_of,
 )
 from balancete.llm.frames import attach
 
@@ -42,10 +41,9 @@ class Matching:
     An alignment's worth is its score in matching words. A copy is worth `share` of the item's words, but
     at least `min_words` (or the whole of a shorter item), and `sure_words` are enough for any item.
 
-    An n-gram of `seed_words` is rare if it occurs at most `rare_count` times more than copies of the
-    passage around it explain. So an item that has leaked a million times keeps its seeds. A pair is aligned
-    if it shares `min_seeds`, or all the seeds of a passage of `min_words` that has fewer. An unedited copy is
-    therefore found in a corpus of any size, however common its n-grams have become.
+    Every n-gram of `seed_words` in an item is a seed, however often the corpus has it: counts cannot tell a stock
+    phrase from what is left of an edited copy that has spread. A copy that keeps `min_seeds` intact, or all those
+    of an item that has fewer, is therefore found whatever the other documents hold.
 
     Tasks get the seeds as Bloom filters of `filter_bytes`, a power of two. A filter that is too small for the
     benchmark costs time but loses nothing.
@@ -55,7 +53,6 @@ class Matching:
     min_words: int = 8
     sure_words: int = 13
     seed_words: int = 3
-    rare_count: int = 50
     min_seeds: int = 2
     filter_bytes: int = 1 << 20
 
@@ -71,17 +68,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     items = _items(benchmark, matching)
-    seeds = measure(_rare_seeds(texts, items, matching))
-    aligned = _aligned(_passages(texts, items, seeds, matching), items, seeds)
+    seeds = measure(_seeds(items, matching))
+    aligned = _aligned(_passages(texts, items, seeds, matching), items, seeds, matching)
 
-    wanted = F.greatest(F.col("n_words") * matching.share, F.lit(matching.min_words))
     copy = F.struct(
         "score",
         (F.col("score") / (MATCH * F.col("n_words"))).alias("similarity"),
         *((F.col("start") + F.col(name)).alias(name) for name in ("first_word", "last_word")),
     )
     return (
-        aligned.where(F.col("score") >= MATCH * F.least(wanted, "n_words", F.lit(matching.sure_words)))
+        aligned.where(F.col("score") >= F.col("min_score"))
         .groupBy("doc_id", "item_id")
         .agg(F.min_by(copy, F.struct(-F.col("score"), "start", "first_word")).alias("copy"))
         .select("doc_id", "item_id", "copy.*")
@@ -117,6 +113,12 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
     return score, end - length, end - 1
 
 
+def score_bound(item: np.ndarray, passage: np.ndarray) -> int:
+    """A score that no alignment exceeds: that of the best stretch, if the item's words could match in any order."""
+    totals = offsets_of(np.where(np.isin(passage, item), MATCH, max(MISMATCH, GAP)))
+    return int((totals - np.minimum.accumulate(totals)).max())
+
+
 def _best_end(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     """The best score and where it first ends. One row is held at a time; gaps along it are a running maximum."""
     slope = GAP * np.arange(len(passage) + 1)
@@ -129,15 +131,21 @@ def _best_end(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return best
 
 
-def _alignment(item: str, passage: str) -> Column:
+def _alignment(item: str, passage: str, min_score: str) -> Column:
+    """The result of `smith_waterman`, or null where `score_bound` rules out `min_score`."""
+
+    def best(item: np.ndarray, passage: np.ndarray, min_score: float) -> tuple[int, int, int] | None:
+        return smith_waterman(item, passage) if score_bound(item, passage) >= min_score else None
+
     @F.arrow_udf("struct<score:long,first_word:long,last_word:long>")
-    def align(items: pa.Array, passages: pa.Array) -> pa.Array:
+    def align(items: pa.Array, passages: pa.Array, min_scores: pa.Array) -> pa.Array:
         found = [
-            smith_waterman(item.values.to_numpy(), words.values.to_numpy()) for item, words in zip(items, passages)
+            best(item.values.to_numpy(), words.values.to_numpy(), least)
+            for item, words, least in zip(items, passages, min_scores.to_pylist())
         ]
         return pa.array(found, pa.struct(dict.fromkeys(["score", "first_word", "last_word"], pa.int64())))
 
-    return align(item, passage)
+    return align(item, passage, min_score)
 
 
 @dataclass(frozen=True)
@@ -208,8 +216,8 @@ def _passages(texts: DataFrame, items: DataFrame, seeds: Lookup, matching: Match
     return scratch_table(texts.select("doc_id", F.inline(found)).withColumn("passage", F.xxhash64("doc_id", "words")))
 
 
-def _aligned(passages: DataFrame, items: DataFrame, seeds: Lookup) -> DataFrame:
-    """The best alignment of each passage and item that share enough seeds.
+def _aligned(passages: DataFrame, items: DataFrame, seeds: Lookup, matching: Matching) -> DataFrame:
+    """The best alignment of each passage and item that share enough seeds, and the `min_score` of a copy.
 
     An item meets only the words around its own seeds, so a document may hold a whole benchmark.
     """
@@ -227,45 +235,21 @@ def _aligned(passages: DataFrame, items: DataFrame, seeds: Lookup) -> DataFrame:
     reach = _SPAN_PER_WORD * F.size("item")
     skipped = F.greatest(F.col("first_seed") - reach, F.lit(0))
     nearby = F.slice("words", skipped + 1, F.col("last_seed") + reach - skipped)
+    wanted = F.greatest(F.size("item") * matching.share, F.lit(matching.min_words))
     return scratch_table(
         lookup_join(candidates, items.drop("grams"), ["item_key"], spread_by=["passage"])
         .join(passages, "passage")
         .select("doc_id", "item_id", "item", (F.col("start") + skipped).alias("start"), nearby.alias("words"))
-        .withColumn("best", _alignment("item", "words"))
-        .select("doc_id", "item_id", "start", F.size("item").alias("n_words"), "best.*")
-    )
-
-
-def _rare_seeds(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """(`seed`, `item_key`, `seeds_needed`) for the n-grams of the items that occur in the corpus and are rare there."""
-    grams = items.select("item_key", F.size("grams").alias("n_grams"), F.posexplode("grams").alias("place", "seed"))
-    count = partial(_count_seeds, seeds=_BloomFilter.of(grams, matching.filter_bytes), n=matching.seed_words)
-    counts = texts.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
-
-    # A passage of `min_words` has no more copies than its rarest n-gram has occurrences.
-    span = max(matching.min_words - matching.seed_words, 0)
-    in_item = Window.partitionBy("item_key").orderBy("place")
-    passage, passages_around = in_item.rowsBetween(0, span), in_item.rowsBetween(-span, 0)
-    starts_passage = (F.col("place") == 0) | (F.col("place") + span < F.col("n_grams"))
-    is_rare = F.col("n").between(1, matching.rare_count + 2 * F.max("copies").over(passages_around))
-    return (
-        lookup_join(grams, counts, ["seed"], "left", spread_by=["item_key", "place"])
-        .fillna(0, ["n"])
-        .withColumn("copies", F.when(starts_passage, F.min("n").over(passage)))
-        .withColumn("is_rare", is_rare)
-        .withColumn("n_seeds", F.when(F.col("copies") > 0, F.count_if("is_rare").over(passage)))
-        .withColumn("n_seeds", F.min("n_seeds").over(passages_around))
-        .where("is_rare")
-        .groupBy("seed", "item_key")
-        .agg(F.least(F.min("n_seeds"), F.lit(matching.min_seeds)).alias("seeds_needed"))
+        .withColumn("min_score", MATCH * F.least(wanted, F.size("item"), F.lit(matching.sure_words)))
+        .withColumn("best", _alignment("item", "words", "min_score"))
+        .select("doc_id", "item_id", "start", F.size("item").alias("n_words"), "min_score", "best.*")
     )
 
 
-def _count_seeds(batches: Iterator[pa.RecordBatch], seeds: _BloomFilter, n: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        grams = (hash_ngrams(_words(utf8(batch["text"][part])), n).values for part in slices(batch["text"]))
-        hits = np.concatenate([np.zeros(0, np.uint64), *(hashes[seeds.places_in(hashes)] for hashes in grams)])
-        yield pa.record_batch(list(np.unique_counts(hits.view(np.int64))), ["seed", "n"])
+def _seeds(items: DataFrame, matching: Matching) -> DataFrame:
+    """(`seed`, `item_key`, `seeds_needed`) for the distinct n-grams of each item."""
+    needed = F.least(F.size("grams"), F.lit(matching.min_seeds))
+    return items.select(F.explode(F.array_distinct("grams")).alias("seed"), "item_key", needed.alias("seeds_needed"))
 
 
 def _cut_passages(
@@ -273,7 +257,7 @@ def _cut_passages(
 ) -> list[list[tuple]]:
     """Per text, the stretches within `reach` words of a seed: their start, words, seeds and the seeds' places.
 
-    A stretch needs `min_seeds`, or one of the `scarce` ones, whose passages do not have as many.
+    A stretch needs `min_seeds`, or one of the `scarce` ones, whose items do not have as many.
     """
     words = _words(texts)
     grams = hash_ngrams(words, n)

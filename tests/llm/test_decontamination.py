@@ -7,7 +7,14 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from balancete.llm.decontamination import Matching, drop_contaminated, find_leaks, flag_contaminated, smith_waterman
+from balancete.llm.decontamination import (
+    Matching,
+    drop_contaminated,
+    find_leaks,
+    flag_contaminated,
+    score_bound,
+    smith_waterman,
+)
 from tests.llm.corpus import assert_clashing_columns_pass, documents, edited, prose, table, with_clashing_columns, words
 from tests.support.compare import assert_rows
 
@@ -30,6 +37,11 @@ def test_alignment_equals_the_full_matrix(item, passage):
     assert score == best_score(item, passage) == best_score(item, passage[first : last + 1])
 
 
+@given(st.lists(st.integers(0, 5), max_size=12), st.lists(st.integers(0, 9), max_size=20))
+def test_no_alignment_exceeds_the_bound(item, passage):
+    assert score_bound(np.array(item), np.array(passage)) >= best_score(item, passage)
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_leaks_equal_those_of_aligning_every_pair(spark):
     rng = random.Random(0)
@@ -84,6 +96,19 @@ def test_a_copy_is_found_although_all_but_one_of_its_ngrams_are_common(spark):
     assert_rows(found.drop("similarity"), [(0, 0, 16, 9, 16), (1, 1, 26, 9, 21)])
 
 
+@pytest.mark.parametrize("n_verbatim", [0, 1])
+def test_an_edited_copy_is_found_in_a_thousand_documents(spark, n_verbatim):
+    rng = random.Random(3)
+    item = words(rng, 30)
+    # Made up for the test: every fifth word is replaced, so at most four in a row are intact.
+    copy = ["edit" if at % 5 == 4 else word for at, word in enumerate(item)]
+    parts = [copy] * 1000 + [item] * n_verbatim
+    texts = [" ".join(words(rng, 9) + part + words(rng, 9)) for part in parts + [item[:4]] * 100]
+    found = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, [(7, " ".join(item))]))
+    expected = [(at, 7, 43, 9, 37) if part is copy else (at, 7, 60, 9, 38) for at, part in enumerate(parts)]
+    assert_rows(found.drop("similarity"), expected)
+
+
 def test_a_document_that_holds_the_whole_benchmark(spark):
     items = [prose(random.Random(seed), 20) for seed in range(3000)]
     found = find_leaks(documents(spark, [(0, " ".join(items))]), benchmark(spark, enumerate(items)))
