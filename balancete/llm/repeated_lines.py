@@ -3,7 +3,8 @@
 Each distinct line is a symbol. A line that occurs once cannot be part of a repeat, so it only cuts its
 document into shorter sequences. In the suffix array of these, the copies of a run stand together as an
 interval of long common prefixes. The interval's earliest suffix is the original, and the others are copies.
-Copies that overlap or touch add up to the maximal runs that are deleted.
+Every line is tried alone and as the start of a run of the least length. A longer repeat is the union of such
+runs, so the copies that overlap or touch add up to the maximal runs that are deleted.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,7 +30,7 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 2, min_chars: int = 1
     comes first, and different texts under one id are ordered by a hash. An empty table gives no rows.
     """
     symbols = _repeated_lines(docs, min_lines, min_chars)
-    runs = _maximal_runs(_later_copies(symbols))
+    runs = _maximal_runs(_later_copies(symbols, min_lines))
     run = F.struct("first_line", "last_line", "source_doc_id", "source_line")
     per_document = runs.groupBy("key").agg(
         F.sum(F.col("last_line") - F.col("first_line") + 1).alias("n_lines_removed"),
@@ -52,7 +53,7 @@ def _identity() -> Column:
 def _repeated_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """The lines that occur more than once, as input for `suffix_array`, with positions in corpus order.
 
-    A repeat that starts at a line counts if it has `n_needed` lines, the last of which is `last_line`.
+    A run of `min_lines` from a line ends at `last_line`. A line that `counts_alone` is a repeat without such a run.
     """
 
     def described(line: Column, number: Column) -> Column:
@@ -68,7 +69,7 @@ def _repeated_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFram
             "found.line",
             F.xxhash64("found.content").alias("hash"),
             F.hash("found.content").alias("second_hash"),
-            (F.length("found.content") >= min_chars).alias("is_long"),
+            (F.length("found.content") >= min_chars).alias("counts_alone"),
         )
     )
     content = ["hash", "second_hash"]
@@ -76,10 +77,7 @@ def _repeated_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFram
     alphabet = repeated.select(*content, (F.monotonically_increasing_id() + 1).alias("symbol"))
 
     sequence = Window.partitionBy("key", "n_passed_over")
-    n_needed = F.when(F.col("is_long"), 1).otherwise(min_lines)
-    last_line = F.when(F.col("is_long"), F.col("line")).otherwise(
-        F.lead("line", min_lines - 1).over(sequence.orderBy("nth"))
-    )
+    last_line = F.lead("line", min_lines - 1).over(sequence.orderBy("nth"))
     return scratch_table(
         lookup_join(lines, alphabet, content, spread_by=["key", "nth"])
         .drop(*content)
@@ -90,7 +88,7 @@ def _repeated_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFram
             "key",
             "line",
             "symbol",
-            n_needed.alias("n_needed"),
+            "counts_alone",
             last_line.alias("last_line"),
             F.count("*").over(sequence).alias("length"),
             (F.max("nth").over(sequence) - F.col("nth") + 1).alias("n_left"),
@@ -100,28 +98,36 @@ def _repeated_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFram
     )
 
 
-def _later_copies(symbols: DataFrame) -> DataFrame:
-    """The symbols that start a long enough repeat, other than the earliest of its interval, their `original`."""
-    opens_interval = (F.col("lcp") < F.col("n_needed")).cast("long")
-    suffixes = scratch_table(suffix_array(symbols).join(symbols.where("n_left >= n_needed"), "position"))
-    intervals = scratch_table(
-        running_sums(suffixes, [], ["place"], interval=opens_interval).select(
-            "running_interval", "position", "n_left", "n_needed", "key", "line", "last_line"
-        )
+def _intervals(symbols: DataFrame, min_lines: int) -> DataFrame:
+    """The runs of `n_lines`, one and `min_lines`, from each symbol. Equal runs have the same `interval`."""
+    suffixes = scratch_table(suffix_array(symbols).join(symbols.where(F.col("n_left") >= min_lines), "position"))
+    numbered = running_sums(suffixes, [], ["place"], interval=(F.col("lcp") < min_lines).cast("long"))
+    runs = numbered.withColumns({"n_lines": F.lit(min_lines), "interval": F.col("running_interval")})
+    # The suffixes that share their first line are those of one symbol, which therefore names their interval.
+    singles = symbols.where(F.col("counts_alone") & F.lit(min_lines > 1)).withColumns(
+        {"n_lines": F.lit(1), "interval": F.col("symbol"), "last_line": F.col("line")}
     )
+    columns = ["n_lines", "interval", "position", "n_left", "key", "line", "last_line"]
+    return scratch_table(runs.select(columns)).unionByName(singles.select(columns))
+
+
+def _later_copies(symbols: DataFrame, min_lines: int) -> DataFrame:
+    """The repeats that count, other than the earliest of each interval, their `original`."""
+    intervals, interval = _intervals(symbols, min_lines), ["n_lines", "interval"]
     originals = (
-        intervals.groupBy("running_interval")
+        intervals.groupBy(*interval)
         .agg(F.min(F.struct("position", "key.doc_id", "line")).alias("original"), F.count("*").alias("n_copies"))
         .where("n_copies > 1")
         .drop("n_copies")
     )
-    copies = lookup_join(intervals, originals, ["running_interval"], spread_by=["position"])
+    copies = lookup_join(intervals, originals, interval, spread_by=["position"])
     return copies.where(F.col("position") > F.col("original.position"))
 
 
 def _maximal_runs(copies: DataFrame) -> DataFrame:
     earlier = along_sequence().rowsBetween(Window.unboundedPreceding, -1)
-    continues = F.col("position") <= F.max(F.col("position") + F.col("n_needed")).over(earlier)
+    continues = F.col("position") <= F.max(F.col("position") + F.col("n_lines")).over(earlier)
+    first_and_longest = F.struct("position", -F.col("n_lines"))
     return (
         copies.withColumn("run", F.when(continues, None).otherwise(F.col("position")))
         .withColumn("run", F.max("run").over(along_sequence()))
@@ -129,8 +135,8 @@ def _maximal_runs(copies: DataFrame) -> DataFrame:
         .agg(
             F.min("line").alias("first_line"),
             F.max("last_line").alias("last_line"),
-            F.min_by("original.doc_id", "position").alias("source_doc_id"),
-            F.min_by("original.line", "position").alias("source_line"),
+            F.min_by("original.doc_id", first_and_longest).alias("source_doc_id"),
+            F.min_by("original.line", first_and_longest).alias("source_line"),
         )
     )
 

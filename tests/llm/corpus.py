@@ -1,9 +1,11 @@
 """Made-up corpora, and plain Python versions of the operators to compare with."""
 
 import random
+from collections import defaultdict
 from collections.abc import Iterable
 from fractions import Fraction
 from itertools import combinations, pairwise
+from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -64,16 +66,19 @@ def groups_by_all_pairs(texts: dict[int, str | None], n: int) -> list[tuple]:
 
 
 def without_repeats(texts: dict[int, str | None], min_lines: int, min_chars: int) -> dict[int, str | None]:
-    seen, result = set(), {}
+    """Each suffix loses all the lines that it shares with any earlier one, if they are enough to count."""
+    earlier, result = defaultdict(list), {}
     for doc_id, text in sorted(texts.items()):
         lines, gone = (text or "").split("\n"), set()
         filled = [(number, content) for number, line in enumerate(lines) if (content := line.strip(" \t\r"))]
-        for at, (_, content) in enumerate(filled):
-            needed = 1 if len(content) >= min_chars else min_lines
-            numbers, run = zip(*filled[at : at + needed])
-            if len(run) == needed and run in seen:
-                gone.update(numbers)
-            seen.add(run)
+        for at, (number, content) in enumerate(filled):
+            numbers, suffix = zip(*filled[at:])
+            n_shared = max((len(commonprefix([suffix, other])) for other in earlier[content]), default=0)
+            if n_shared >= min_lines:
+                gone.update(numbers[:n_shared])
+            elif n_shared and len(content) >= min_chars:
+                gone.add(number)
+            earlier[content].append(suffix)
         for (one, _), (following, _) in pairwise(filled):
             if {one, following} <= gone:
                 gone.update(range(one, following))

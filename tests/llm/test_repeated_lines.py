@@ -36,6 +36,20 @@ def test_deletions_equal_those_of_a_plain_walk(spark):
     assert not re.search("Python|Pandas|ArrowEval|MapInArrow", physical_plan(found))
 
 
+def test_a_run_that_ends_in_a_short_line_after_a_long_one_goes_whole(spark):
+    long = "x" * 100
+    rows = [
+        (1, f"a\n{long}\nb", f"a\n{long}\nb", []),
+        (2, f"a\n{long}\nb", "", [(0, 2, 1, 0)]),
+        (3, f"c\n{long}\n\nb\nd", "c\nd", [(1, 3, 1, 1)]),
+        (4, f"{long}\nd", "d", [(0, 0, 1, 1)]),
+        (5, f"{long}\nd", "", [(0, 1, 4, 0)]),
+    ]
+    found = remove_repeated_runs(documents(spark, [row[:2] for row in rows])).collect()
+    reported = [(row.doc_id, row.text, [tuple(run) for run in row.removed_runs]) for row in found]
+    assert_rows(reported, [(doc_id, text, runs) for doc_id, _, text, runs in rows])
+
+
 def test_odd_rows_and_the_report_of_runs(spark):
     long = "\n".join(map(str, range(50_000)))
     rows = [
