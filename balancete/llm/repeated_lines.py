@@ -17,8 +17,13 @@ from balancete.llm.frames import attach
 from balancete.llm.suffix_array import along_sequence, suffix_array
 
 
-def remove_repeated_runs(docs: DataFrame, min_lines: int = 2, min_chars: int = 100) -> DataFrame:
-    """Delete from `text` every run of `min_lines` lines, and every line of `min_chars`, that has an earlier copy.
+def remove_repeated_runs(
+    docs: DataFrame, min_lines: int = 2, min_chars: int = 100, min_words: int = 3, min_copies: int = 5
+) -> DataFrame:
+    """Delete from `text` every run of at least `min_lines` lines, and every single line, that has an earlier copy.
+
+    A single line is spared only where it may repeat by chance: it has fewer than `min_chars` characters, fewer
+    than `min_words` words, and fewer than `min_copies` occurrences in the corpus, the first included.
 
     Earlier means a lower `doc_id`, or higher up in the same text; so the first copy of any line always stays.
     Adds `n_lines_removed` and `removed_runs`: per run its `first_line` and `last_line`, from 0, and the
@@ -29,8 +34,8 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 2, min_chars: int = 1
     repeats becomes empty. Rows equal in id and text are one document and get the same result; a null id
     comes first, and different texts under one id are ordered by a hash. An empty table gives no rows.
     """
-    symbols = _repeated_lines(docs, min_lines, min_chars)
-    runs = _maximal_runs(_later_copies(symbols, min_lines))
+    symbols = _repeated_lines(docs, min_lines, min_chars, min_words)
+    runs = _maximal_runs(_later_copies(symbols, min_lines, min_copies))
     run = F.struct("first_line", "last_line", "source_doc_id", "source_line")
     per_document = runs.groupBy("key").agg(
         F.sum(F.col("last_line") - F.col("first_line") + 1).alias("n_lines_removed"),
@@ -50,16 +55,17 @@ def _identity() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("digest"))
 
 
-def _repeated_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+def _repeated_lines(docs: DataFrame, min_lines: int, min_chars: int, min_words: int) -> DataFrame:
     """The lines that occur more than once, as input for `suffix_array`, with positions in corpus order.
 
-    A run of `min_lines` from a line ends at `last_line`. A line that `counts_alone` is a repeat without such a run.
+    A run of `min_lines` from a line ends at `last_line`. A line that `counts_alone` is too long to repeat by chance.
     """
 
     def described(line: Column, number: Column) -> Column:
         return F.struct(number.alias("line"), F.btrim(line, F.lit(" \t\r")).alias("content"))
 
     filled = F.filter(F.transform(F.split("text", "\n"), described), lambda line: line["content"] != "")
+    n_words = F.size(F.split("found.content", r"(?U)\s+", min_words))
     lines = scratch_table(
         docs.select(_identity().alias("key"), "text")
         .select("key", F.posexplode(filled).alias("nth", "found"))
@@ -69,7 +75,7 @@ def _repeated_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFram
             "found.line",
             F.xxhash64("found.content").alias("hash"),
             F.hash("found.content").alias("second_hash"),
-            (F.length("found.content") >= min_chars).alias("counts_alone"),
+            ((F.length("found.content") >= min_chars) | (n_words >= min_words)).alias("counts_alone"),
         )
     )
     content = ["hash", "second_hash"]
@@ -102,23 +108,25 @@ def _intervals(symbols: DataFrame, min_lines: int) -> DataFrame:
     """The runs of `n_lines`, one and `min_lines`, from each symbol. Equal runs have the same `interval`."""
     suffixes = scratch_table(suffix_array(symbols).join(symbols.where(F.col("n_left") >= min_lines), "position"))
     numbered = running_sums(suffixes, [], ["place"], interval=(F.col("lcp") < min_lines).cast("long"))
-    runs = numbered.withColumns({"n_lines": F.lit(min_lines), "interval": F.col("running_interval")})
+    runs = numbered.withColumns(
+        {"n_lines": F.lit(min_lines), "interval": F.col("running_interval"), "counts_alone": F.lit(True)}
+    )
     # The suffixes that share their first line are those of one symbol, which therefore names their interval.
-    singles = symbols.where(F.col("counts_alone") & F.lit(min_lines > 1)).withColumns(
+    singles = symbols.where(F.lit(min_lines > 1)).withColumns(
         {"n_lines": F.lit(1), "interval": F.col("symbol"), "last_line": F.col("line")}
     )
-    columns = ["n_lines", "interval", "position", "n_left", "key", "line", "last_line"]
+    columns = ["n_lines", "interval", "counts_alone", "position", "n_left", "key", "line", "last_line"]
     return scratch_table(runs.select(columns)).unionByName(singles.select(columns))
 
 
-def _later_copies(symbols: DataFrame, min_lines: int) -> DataFrame:
+def _later_copies(symbols: DataFrame, min_lines: int, min_copies: int) -> DataFrame:
     """The repeats that count, other than the earliest of each interval, their `original`."""
     intervals, interval = _intervals(symbols, min_lines), ["n_lines", "interval"]
     originals = (
-        intervals.groupBy(*interval)
+        intervals.groupBy(*interval, "counts_alone")
         .agg(F.min(F.struct("position", "key.doc_id", "line")).alias("original"), F.count("*").alias("n_copies"))
-        .where("n_copies > 1")
-        .drop("n_copies")
+        .where(F.col("n_copies") >= F.when(F.col("counts_alone"), 2).otherwise(min_copies))
+        .drop("counts_alone", "n_copies")
     )
     copies = lookup_join(intervals, originals, interval, spread_by=["position"])
     return copies.where(F.col("position") > F.col("original.position"))

@@ -1,7 +1,7 @@
 """Made-up corpora, and plain Python versions of the operators to compare with."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from fractions import Fraction
 from itertools import combinations, pairwise
@@ -65,8 +65,11 @@ def groups_by_all_pairs(texts: dict[int, str | None], n: int) -> list[tuple]:
     return [(doc_id, len(sets[doc_id]), component[doc_id], doc_id == component[doc_id]) for doc_id in texts]
 
 
-def without_repeats(texts: dict[int, str | None], min_lines: int, min_chars: int) -> dict[int, str | None]:
+def without_repeats(
+    texts: dict[int, str | None], min_lines: int, min_chars: int, min_words: int = 3, min_copies: int = 5
+) -> dict[int, str | None]:
     """Each suffix loses all the lines that it shares with any earlier one, if they are enough to count."""
+    counts = Counter(line.strip(" \t\r") for text in texts.values() for line in (text or "").split("\n"))
     earlier, result = defaultdict(list), {}
     for doc_id, text in sorted(texts.items()):
         lines, gone = (text or "").split("\n"), set()
@@ -74,9 +77,10 @@ def without_repeats(texts: dict[int, str | None], min_lines: int, min_chars: int
         for at, (number, content) in enumerate(filled):
             numbers, suffix = zip(*filled[at:])
             n_shared = max((len(commonprefix([suffix, other])) for other in earlier[content]), default=0)
+            counts_alone = len(content) >= min_chars or len(content.split()) >= min_words
             if n_shared >= min_lines:
                 gone.update(numbers[:n_shared])
-            elif n_shared and len(content) >= min_chars:
+            elif n_shared and (counts_alone or counts[content] >= min_copies):
                 gone.add(number)
             earlier[content].append(suffix)
         for (one, _), (following, _) in pairwise(filled):

@@ -25,14 +25,15 @@ def test_places_and_common_prefixes_equal_those_of_sorting(spark):
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_deletions_equal_those_of_a_plain_walk(spark):
+@pytest.mark.parametrize("options", [{}, {"min_copies": 1000}], ids=["frequent lines", "no frequent lines"])
+def test_deletions_equal_those_of_a_plain_walk(spark, options):
     rng = random.Random(1)
     lines = ["a", "a", "a", " a\r", "b", "c", "", " ", "a long line", "another long line"]
     texts = {
         at: "\n".join(rng.choice([*lines, str(rng.random())[:7]]) for _ in range(at % 9)) for at in range(-40, 200)
     }
-    found = remove_repeated_runs(documents(spark, texts.items()), min_lines=3, min_chars=10)
-    assert_rows(found.select("doc_id", "text"), without_repeats(texts, 3, 10).items())
+    found = remove_repeated_runs(documents(spark, texts.items()), min_lines=3, min_chars=10, **options)
+    assert_rows(found.select("doc_id", "text"), without_repeats(texts, 3, 10, **options).items())
     assert not re.search("Python|Pandas|ArrowEval|MapInArrow", physical_plan(found))
 
 
@@ -50,6 +51,20 @@ def test_a_run_that_ends_in_a_short_line_after_a_long_one_goes_whole(spark):
     assert_rows(reported, [(doc_id, text, runs) for doc_id, _, text, runs in rows])
 
 
+def test_a_short_line_between_unrepeated_ones_goes_if_it_has_several_words_or_is_frequent(spark):
+    cases = [("all rights reserved", 2, True), ("Share", 5, True), ("of course", 4, False)]
+    rows = []
+    for line, n_copies, goes in cases:
+        for nth in range(n_copies):
+            at = len(rows)
+            text = f"above {at}\n{line}\nbelow {at}"
+            rows.append((at, text, f"above {at}\nbelow {at}" if goes and nth else text))
+    # A row that is given twice is one document, and must not make its line frequent.
+    rows.append(rows[-1])
+    found = remove_repeated_runs(documents(spark, [row[:2] for row in rows]))
+    assert_rows(found.select("doc_id", "text"), [(doc_id, text) for doc_id, _, text in rows])
+
+
 def test_odd_rows_and_the_report_of_runs(spark):
     long = "\n".join(map(str, range(50_000)))
     rows = [
