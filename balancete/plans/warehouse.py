@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from balancete.distributed.scratch import materialize, scratch_scope
+from balancete.distributed.sizing import split_scans
 from balancete.functions.money import total
 from balancete.operators import constraints
 from balancete.operators import registry as registry_ops
@@ -93,7 +94,9 @@ def _counted(tables: Mapping[str, DataFrame]) -> tuple[dict[str, DataFrame], Cal
 
 def _publish(store: Store, staged: Mapping[str, DataFrame], n_offered: Callable[[str], int], **notes: str) -> Snapshot:
     """Load the `staged` rows, and publish them only if as many were stored or refused as were offered."""
-    with scratch_scope(store.spark), store.publication() as publication:
+    # Spark packs files into tasks by their compressed size, which would give a task more rows than it can sort.
+    n_files = max((len(rows.inputFiles()) for rows in staged.values()), default=0)
+    with scratch_scope(store.spark), split_scans(store.spark, n_files), store.publication() as publication:
         for table, rows in staged.items():
             _LOADERS[table](publication, rows)
         publication.wait()
@@ -137,11 +140,12 @@ def publish(store: Store, sources: Mapping[str, DataFrame]) -> Snapshot:
     """Export the named tables' rows to a staging folder, load them from there, and remove the folder.
 
     Rows are counted on their way into that folder, so the control totals cover the staging too.
+    The files are compressed, since most of a fact row repeats its insurer's details.
     """
     sources, n_offered = _counted(sources)
     with store.root.temporary("staging") as staging:
         for table, rows in sources.items():
-            write_csv(rows.select(*STAGING_SCHEMAS[table].names), staging / table)
+            write_csv(rows.select(*STAGING_SCHEMAS[table].names), staging / table, compressed=True)
         return _publish(
             store, {table: read_export(store.spark, table, staging / table) for table in sources}, n_offered
         )
