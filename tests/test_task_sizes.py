@@ -79,3 +79,9 @@ def test_staged_files_are_not_packed_into_few_tasks(spark, even_dir, store):
     facts = Tables(spark, even_dir).facts().repartition(20)
     loads = rows_per_writer(warehouse.publish(store, {FACT_TABLE: facts}).read(FACT_TABLE).inputFiles())
     assert sum(loads) == N_LINES and max(loads) < 3 * N_LINES / 20
+
+
+def test_tables_compared_by_name_come_through_compressed_staging(spark, even_dir, staged):
+    compared = queries.query_published_tables(spark, even_dir).select("n_registrations", "n_rows", "difference")
+    assert compared.collect() == [(1, 20, 0)] * 300
+    assert compression_ratio(staged[FACT_TABLE]) > 5
