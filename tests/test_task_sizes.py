@@ -85,3 +85,9 @@ def test_tables_compared_by_name_come_through_compressed_staging(spark, even_dir
     compared = queries.query_published_tables(spark, even_dir).select("n_registrations", "n_rows", "difference")
     assert compared.collect() == [(1, 20, 0)] * 300
     assert compression_ratio(staged[FACT_TABLE]) > 5
+
+
+def test_all_three_tables_are_staged_compressed(spark, even_dir, staged):
+    totals = queries.publish_warehouse(spark, even_dir).select("n_offered", "n_stored")
+    assert sorted(totals.collect()) == [(300, 300), (300, 300), (N_LINES, N_LINES)]
+    assert len(staged) == 3 and all(compression_ratio(files) > 2 for files in staged.values())
