@@ -16,9 +16,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from balancete.distributed.joins import Lookup, lookup_join, measure, shuffle_width
+from balancete.distributed.joins import Lookup, lookup_join, measure
 from balancete.distributed.ranking import running_sums
 from balancete.distributed.scratch import materialize, scratch_table
+from balancete.distributed.sizing import shuffle_width
 from balancete.functions.evaluation import evaluated_once
 from balancete.llm.frames import unpack
 

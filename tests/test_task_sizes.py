@@ -1,17 +1,22 @@
 """What the large jobs write, shuffle and give to one task."""
 
 import gzip
+import re
 from collections import Counter
 from contextlib import contextmanager
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from balancete.distributed.neighbours import nearest_neighbours
+from balancete.distributed.sizing import ROWS_PER_TASK_SETTING
 from balancete.plans import queries, warehouse
 from balancete.plans.warehouse import FACT_TABLE
 from balancete.sources.tables import Tables
 from tests.support import odd_tables
 from tests.support.builders import insurer, line
+from tests.support.compare import assert_rows, physical_plan
 from tests.support.outputs import local_path
 
 N_LINES = 6000
@@ -70,6 +75,11 @@ def rows_per_writer(files) -> list[int]:
     return list(counts.values())
 
 
+def chosen_widths(result) -> list[int]:
+    """The numbers of tasks of the shuffles that Spark is not free to narrow."""
+    return [int(width) for width in re.findall(r"(\d+)\), REPARTITION_BY_NUM", physical_plan(result))]
+
+
 def test_facts_are_staged_in_a_fraction_of_their_text(spark, even_dir, staged):
     assert queries.load_expense_table(spark, even_dir).count() == N_LINES
     assert compression_ratio(staged[FACT_TABLE]) > 5
@@ -91,3 +101,14 @@ def test_all_three_tables_are_staged_compressed(spark, even_dir, staged):
     totals = queries.publish_warehouse(spark, even_dir).select("n_offered", "n_stored")
     assert sorted(totals.collect()) == [(300, 300), (300, 300), (N_LINES, N_LINES)]
     assert len(staged) == 3 and all(compression_ratio(files) > 2 for files in staged.values())
+
+
+def test_more_matches_are_found_and_ranked_in_more_tasks(spark):
+    vectors = np.random.default_rng(0).random((400, 6))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    points = spark.createDataFrame([(str(at), v) for at, v in enumerate(vectors.tolist())], ["id", "vector"])
+    nearest = np.argsort(-vectors @ vectors.T)[:, 1:4]
+    with settings(spark, {ROWS_PER_TASK_SETTING: 200}):
+        found = nearest_neighbours(points, 3)
+    assert chosen_widths(found) == [8, 8]
+    assert_rows(found.select("id", "neighbour"), [(str(at), str(other)) for at in range(400) for other in nearest[at]])
