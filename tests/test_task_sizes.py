@@ -4,22 +4,27 @@ import gzip
 import re
 from collections import Counter
 from contextlib import contextmanager
+from datetime import date
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from balancete.distributed.joins import BROADCAST_LIMIT_SETTING
 from balancete.distributed.neighbours import nearest_neighbours
 from balancete.distributed.sizing import ROWS_PER_TASK_SETTING
+from balancete.operators.queries import enrich_as_of_quarter
 from balancete.plans import queries, warehouse
 from balancete.plans.warehouse import FACT_TABLE
 from balancete.sources.tables import Tables
 from tests.support import odd_tables
 from tests.support.builders import insurer, line
-from tests.support.compare import assert_rows, physical_plan
+from tests.support.compare import STATEMENTS, assert_matches_sql, assert_rows, physical_plan
 from tests.support.outputs import local_path
 
 N_LINES = 6000
+ROWS_PER_TASK = 400
 QUARTERS = ["2024/1T", "2024/2T", "2024/3T", "2024/4T"]
 
 
@@ -44,7 +49,9 @@ def even_dir(tmp_path_factory) -> str:
     numbers = [str(number) for number in range(1, 301)]
     lines = [line(number, quarter=quarter) for quarter in QUARTERS for number in numbers for _ in range(5)]
     entries = [insurer(number, f"SAUDE {number}") for number in numbers]
-    folder = odd_tables.write(tmp_path_factory.mktemp("even"), {"ledger_lines": lines, "insurer_registry": entries})
+    snapshots = [entry | {"downloaded_on": date(2024, 1, 1)} for entry in entries]
+    tables = {"ledger_lines": lines, "insurer_registry": entries, "registry_snapshots": snapshots}
+    folder = odd_tables.write(tmp_path_factory.mktemp("even"), tables)
     path = f"{folder}/ledger_lines.parquet"
     pq.write_table(pq.read_table(path), path, row_group_size=100)
     return folder
@@ -63,6 +70,13 @@ def staged(monkeypatch) -> dict[str, list[bytes]]:
     return found
 
 
+@pytest.fixture
+def small_tasks(spark):
+    """Makes the test tables too large for a broadcast, and for one task per core."""
+    with settings(spark, {ROWS_PER_TASK_SETTING: ROWS_PER_TASK, BROADCAST_LIMIT_SETTING: 0}):
+        yield
+
+
 def compression_ratio(files: list[bytes]) -> float:
     return sum(len(gzip.decompress(file)) for file in files) / sum(map(len, files))
 
@@ -112,3 +126,11 @@ def test_more_matches_are_found_and_ranked_in_more_tasks(spark):
         found = nearest_neighbours(points, 3)
     assert chosen_widths(found) == [8, 8]
     assert_rows(found.select("id", "neighbour"), [(str(at), str(other)) for at in range(400) for other in nearest[at]])
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_the_join_to_earlier_downloads_keeps_its_tasks_small(spark, even_dir):
+    enriched = enrich_as_of_quarter(spark, even_dir)
+    loads = Counter(row.task for row in enriched.withColumn("task", F.spark_partition_id()).collect())
+    assert max(loads.values()) < 2 * ROWS_PER_TASK
+    assert_matches_sql(enriched, even_dir, STATEMENTS["enrich_as_of_quarter"])
