@@ -1,21 +1,64 @@
 """The chart of accounts as insurers use it: its hierarchy, its wording and its balances over time.
 
 An account lies under every other account of the same filing whose code starts its own. One filing
-may hold a large part of the ledger, so accounts are related by their prefixes, never filing by filing.
+may hold a large part of the ledger, so filings are cut into sections, and accounts are related within these.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from balancete.distributed.joins import salted_join
+from balancete.distributed.joins import measure
 from balancete.distributed.scratch import materialize
+from balancete.distributed.sizing import dealt, rows_per_task, tasks_for
 from balancete.functions.money import total
-from balancete.functions.periods import quarter_index
+from balancete.functions.periods import folder_period, quarter_index
 from balancete.functions.text import collapse_white_space, null_if_empty, unicode_normalize
 from balancete.schemas import FILING, QUARTER, TOTAL
 
 CODE = "cd_conta_contabil"
 _ACCOUNT = [*FILING, CODE]
+_SECTION = [*FILING, "section"]
+
+# Sections differ in size and land in tasks at random. They are small, so that a task can take several.
+_SECTIONS_PER_TASK = 8
+
+
+def _summed_early(lines: DataFrame, accounts: DataFrame) -> DataFrame:
+    """`lines`, with those of a few `accounts` summed where they are read, so that no task receives them all."""
+    if accounts.isEmpty():
+        return lines
+    own, others = (lines.join(F.broadcast(accounts), _ACCOUNT, how) for how in ("semi", "anti"))
+    return others.unionByName(own.groupBy(*_ACCOUNT).agg(total().alias("valor_despesas")))
+
+
+def _accounts_in_sections(ledger: DataFrame, raw_lines: DataFrame | None) -> DataFrame:
+    """Each filing's accounts with their `total`, shuffled once, so that work within a `section` needs no shuffle.
+
+    Sections are ranges of a filing's codes, cut at lines drawn at random; a filing without cuts has a null
+    section. An account that begins a later cut `spans` sections: it is repeated in each that may hold accounts
+    under it, and `is_home` in the first. So every account meets all those above it, wherever the cuts fall.
+    """
+    spark = ledger.sparkSession
+    lines = ledger.dropna(subset=["reg_ans", CODE]).select(*_ACCOUNT, "valor_despesas")
+    keys = (lines if raw_lines is None else raw_lines.withColumns(folder_period())).select(*_ACCOUNT).dropna()
+    fraction = min(_SECTIONS_PER_TASK / rows_per_task(spark), 1.0)
+    # A few rows per task, which bounds both broadcasts.
+    drawn = measure(keys.sample(fraction=fraction, seed=0))
+    cuts = drawn.rows.groupBy(*FILING).agg(F.collect_set(CODE).alias("cuts"))
+    crowded = drawn.rows.groupBy(*_ACCOUNT).count().where(F.col("count") > 1)
+
+    code = F.col(CODE)
+    first = F.array_size(F.filter("cuts", lambda cut: cut <= code))
+    last = F.array_size(F.filter("cuts", lambda cut: (cut <= code) | cut.startswith(code)))
+    placed = (
+        _summed_early(lines, crowded)
+        .join(F.broadcast(cuts), FILING, "left")
+        .withColumns({"first": first, "last": last})
+        .withColumn("section", F.explode_outer(F.sequence("first", "last")))
+        .withColumns({"is_home": F.col("section").eqNullSafe(F.col("first")), "spans": F.col("first") < F.col("last")})
+    )
+    by_section = dealt(placed.repartition(*_SECTION), tasks_for(spark, drawn.n_rows / fraction), *_SECTION)
+    return by_section.groupBy(*_SECTION, CODE, "is_home", "spans").agg(total().alias("total"))
 
 
 def _account_totals(ledger: DataFrame) -> tuple[DataFrame, Column]:
@@ -49,22 +92,31 @@ def leaf_totals(ledger: DataFrame) -> DataFrame:
     )
 
 
-def rollup_mismatches(ledger: DataFrame) -> DataFrame:
-    """Parent accounts whose total is not the sum of their direct children. Levels may be skipped."""
-    accounts, lengths = _account_totals(ledger)
-    below = _with_prefixes(accounts, lengths).where(F.col("prefix") != F.col(CODE))
-    above = accounts.withColumnsRenamed({CODE: "prefix", "total": "parent_total"})
+def rollup_mismatches(ledger: DataFrame, raw_lines: DataFrame | None = None) -> DataFrame:
+    """Parent accounts whose total is not the sum of their direct children. Levels may be skipped.
+
+    For a ledger that is not stored, pass its `raw_lines`: the work is then divided without deriving it twice.
+    """
+    lengths = F.collect_set(F.length(CODE)).over(Window.partitionBy(*_SECTION))
+    accounts = _accounts_in_sections(ledger, raw_lines).withColumn("lengths", lengths)
+    is_own = F.col("prefix") == F.col(CODE)
     children = (
-        salted_join(below, above, [*FILING, "prefix"], spread_by=[CODE])
-        .groupBy(*_ACCOUNT, "total")
+        _with_prefixes(accounts, F.col("lengths"))
+        .withColumn("parent_total", F.max(F.when(is_own, F.col("total"))).over(Window.partitionBy(*_SECTION, "prefix")))
+        .where(F.col("is_home") & ~is_own & F.col("parent_total").isNotNull())
+        .groupBy(*_SECTION, CODE, "total")
         .agg(F.max("length").alias("nearest"), F.max_by("parent_total", "length").alias("parent_total"))
     )
-    families = children.groupBy(*FILING, F.left(CODE, "nearest").alias(CODE)).agg(
-        F.count("*").alias("n_children"),
-        F.max("parent_total").alias("parent_total"),
-        total("total").alias("children_total"),
-    )
+    parent_total = F.max("parent_total").alias("parent_total")
     difference = (F.col("parent_total") - F.col("children_total")).cast(TOTAL)
+    families = (
+        children.groupBy(*_SECTION, F.left(CODE, "nearest").alias(CODE))
+        .agg(F.count("*").alias("n_children"), parent_total, total("total").alias("children_total"))
+        # Families are already whole in a filing without cuts, so those that add up need not be shuffled.
+        .where(F.col("section").isNotNull() | (difference != 0))
+        .groupBy(*_ACCOUNT)
+        .agg(F.sum("n_children").alias("n_children"), parent_total, total("children_total").alias("children_total"))
+    )
     return families.withColumn("difference", difference).where(F.col("difference") != 0)
 
 

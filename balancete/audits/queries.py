@@ -62,7 +62,8 @@ def balance_continuity_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_rollup_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parent accounts that differ from the sum of their children."""
-    return accounts.rollup_mismatches(Tables(spark, data_dir).ledger())
+    tables = Tables(spark, data_dir)
+    return accounts.rollup_mismatches(tables.ledger(), tables.ledger_lines())
 
 
 def leaf_expense_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """What the large jobs write, shuffle and give to one task."""
 
 import gzip
+import random
 import re
 from collections import Counter
 from contextlib import contextmanager
@@ -11,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from balancete.audits import queries as audits
 from balancete.distributed.joins import BROADCAST_LIMIT_SETTING
 from balancete.distributed.neighbours import nearest_neighbours
 from balancete.distributed.sizing import ROWS_PER_TASK_SETTING
@@ -57,6 +59,19 @@ def even_dir(tmp_path_factory) -> str:
     return folder
 
 
+@pytest.fixture(scope="module")
+def deep_dir(tmp_path_factory) -> str:
+    """Made-up filings, one of them large, with skipped levels, unusable lines and one much repeated account."""
+    rng = random.Random(0)
+
+    def drawn(number: str) -> dict:
+        code = "".join(rng.choices("14é", k=rng.randint(1, 8)))
+        return line(number, rng.choice(["0", "0", "1", "-1", "n/d"]), cd_conta_contabil=code)
+
+    lines = [drawn(number) for number in ["1"] * 2000 + [str(at % 50) for at in range(1000)]] + [line("1")] * 1000
+    return odd_tables.write(tmp_path_factory.mktemp("deep"), {"ledger_lines": lines})
+
+
 @pytest.fixture
 def staged(monkeypatch) -> dict[str, list[bytes]]:
     """The content of each table's staging files, taken when they are read back."""
@@ -134,3 +149,11 @@ def test_the_join_to_earlier_downloads_keeps_its_tasks_small(spark, even_dir):
     loads = Counter(row.task for row in enriched.withColumn("task", F.spark_partition_id()).collect())
     assert max(loads.values()) < 2 * ROWS_PER_TASK
     assert_matches_sql(enriched, even_dir, STATEMENTS["enrich_as_of_quarter"])
+
+
+@pytest.mark.parametrize("rows_per_task", [80, ROWS_PER_TASK])
+def test_parents_are_found_across_sections_without_shuffling_prefixes(spark, deep_dir, rows_per_task):
+    with settings(spark, {ROWS_PER_TASK_SETTING: rows_per_task}):
+        mismatches = audits.account_rollup_check(spark, deep_dir)
+    assert not re.search(r"Exchange hashpartitioning\(.*prefix", physical_plan(mismatches))
+    assert_matches_sql(mismatches, deep_dir, STATEMENTS["account_rollup_check"])
