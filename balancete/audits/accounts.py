@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from balancete.distributed.joins import measure
-from balancete.distributed.scratch import materialize
 from balancete.distributed.sizing import dealt, rows_per_task, tasks_for
 from balancete.functions.money import total
 from balancete.functions.periods import folder_period, quarter_index
@@ -61,33 +60,39 @@ def _accounts_in_sections(ledger: DataFrame, raw_lines: DataFrame | None) -> Dat
     return by_section.groupBy(*_SECTION, CODE, "is_home", "spans").agg(total().alias("total"))
 
 
-def _account_totals(ledger: DataFrame) -> tuple[DataFrame, Column]:
-    """Each filing's accounts with their `total`, and the lengths that codes have anywhere in the ledger."""
-    accounts = materialize(ledger.dropna(subset=["reg_ans", CODE]).groupBy(*_ACCOUNT).agg(total().alias("total")))
-    lengths = accounts.agg(F.collect_set(F.length(CODE))).first()[0]
-    return accounts, F.lit(lengths).cast("array<int>")
-
-
 def _with_prefixes(rows: DataFrame, lengths: Column) -> DataFrame:
     """Each row once for every `prefix` of its code, the whole code included, that could be a code."""
     fitting = F.filter(lengths, lambda length: length <= F.length(CODE))
     return rows.withColumn("length", F.explode(fitting)).withColumn("prefix", F.left(CODE, "length"))
 
 
-def leaf_totals(ledger: DataFrame) -> DataFrame:
-    """Each filing's total over all accounts and over those with nothing below them, which counts money once."""
-    is_own, is_leaf = F.col("prefix") == F.col(CODE), F.col("is_leaf")
+def leaf_totals(ledger: DataFrame, raw_lines: DataFrame | None = None) -> DataFrame:
+    """Each filing's total over all accounts and over those with nothing below them, which counts money once.
+
+    `raw_lines` serves as in `rollup_mismatches`.
+    """
+    # In the order of codes, the accounts under an account come right after it.
+    following = F.lead(CODE).over(Window.partitionBy(*_SECTION).orderBy(CODE))
+    is_home, is_leaf = F.col("is_home"), F.col("is_leaf")
+    # An account that spans sections keeps a subtotal of its own, since it is a leaf only if it is one in all of them.
+    stands = F.col("spanning").isNull() | F.col("leaf_throughout")
     return (
-        _with_prefixes(*_account_totals(ledger))
-        .groupBy(*FILING, "prefix")
-        .agg(F.max(F.when(is_own, F.col("total"))).alias("total"), F.bool_and(is_own).alias("is_leaf"))
-        .where(F.col("total").isNotNull())
+        _accounts_in_sections(ledger, raw_lines)
+        .withColumn("is_leaf", ~following.startswith(F.col(CODE)).eqNullSafe(True))
+        .groupBy(*FILING, F.when(F.col("spans"), F.col(CODE)).alias("spanning"))
+        .agg(
+            F.count_if(is_home).alias("n_accounts"),
+            F.count_if(is_home & is_leaf).alias("n_leaves"),
+            total("total", where=is_home).alias("total"),
+            total("total", where=is_home & is_leaf).alias("leaf_total"),
+            F.bool_and(is_leaf).alias("leaf_throughout"),
+        )
         .groupBy(*FILING)
         .agg(
-            F.count("*").alias("n_accounts"),
-            F.count_if(is_leaf).alias("n_leaves"),
+            F.sum("n_accounts").alias("n_accounts"),
+            F.sum(F.when(stands, F.col("n_leaves")).otherwise(0)).alias("n_leaves"),
             total("total").alias("total_despesas"),
-            total("total", where=is_leaf).alias("leaf_total"),
+            total("leaf_total", where=stands).alias("leaf_total"),
         )
     )
 

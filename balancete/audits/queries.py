@@ -68,7 +68,8 @@ def account_rollup_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leaf_expense_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each filing's total over its lowest-level accounts."""
-    return accounts.leaf_totals(Tables(spark, data_dir).ledger())
+    tables = Tables(spark, data_dir)
+    return accounts.leaf_totals(tables.ledger(), tables.ledger_lines())
 
 
 def account_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:

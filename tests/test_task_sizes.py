@@ -157,3 +157,11 @@ def test_parents_are_found_across_sections_without_shuffling_prefixes(spark, dee
         mismatches = audits.account_rollup_check(spark, deep_dir)
     assert not re.search(r"Exchange hashpartitioning\(.*prefix", physical_plan(mismatches))
     assert_matches_sql(mismatches, deep_dir, STATEMENTS["account_rollup_check"])
+
+
+@pytest.mark.parametrize("rows_per_task", [80, ROWS_PER_TASK])
+def test_leaves_are_found_across_sections_in_as_many_tasks_as_the_lines_need(spark, deep_dir, rows_per_task):
+    with settings(spark, {ROWS_PER_TASK_SETTING: rows_per_task}):
+        summary = audits.leaf_expense_summary(spark, deep_dir)
+    assert chosen_widths(summary) == [pytest.approx(4000 / rows_per_task, rel=0.35)]
+    assert_matches_sql(summary, deep_dir, STATEMENTS["leaf_expense_summary"])
