@@ -165,3 +165,11 @@ def test_leaves_are_found_across_sections_in_as_many_tasks_as_the_lines_need(spa
         summary = audits.leaf_expense_summary(spark, deep_dir)
     assert chosen_widths(summary) == [pytest.approx(4000 / rows_per_task, rel=0.35)]
     assert_matches_sql(summary, deep_dir, STATEMENTS["leaf_expense_summary"])
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_facts_are_sorted_for_lookups_in_small_tasks(spark, even_dir):
+    answers = queries.lookup_expenses(spark, even_dir)
+    loads = rows_per_writer(answers.inputFiles())
+    assert sum(loads) == N_LINES and max(loads) < 2 * ROWS_PER_TASK
+    assert sorted(row.n_rows for row in answers.collect()) == [0, 5, 20, 20, 20, 1500, N_LINES, N_LINES]
