@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from balancete.distributed.joins import lookup_join, measure
+from balancete.distributed.joins import Lookup, lookup_join, measure
 from balancete.distributed.scratch import materialize, scratch_scope
+from balancete.distributed.sizing import split_scans, tasks_for
 from balancete.functions.money import or_zero, total
 from balancete.functions.periods import Quarter, quarters_of, under_folders
 from balancete.operators import constraints, enrichment, ledger
@@ -93,16 +94,25 @@ def backfill(store: Store, lines: DataFrame, registry: DataFrame) -> list[Quarte
     return waiting
 
 
+def _rows_of_entries(stored: DataFrame, entries: Lookup, entry: list[str]) -> DataFrame:
+    """The stored rows joined to their `entries`. If only the keys fit a broadcast, they spare the others a shuffle."""
+    if not entries.fits_broadcast and (keys := measure(entries.rows.select(*entry))).fits_broadcast:
+        stored = lookup_join(stored, keys, entry, "semi", spread_by=LINE_KEY)
+    return lookup_join(stored, entries, entry, spread_by=LINE_KEY)
+
+
 def reenrich(store: Store, registry: DataFrame) -> DataFrame:
     """Bring the stored facts in line with a new cleaned registry, and store and return the rows that this changes.
 
     No ledger is read. What changes is worked out per registry entry and then carried to the rows. Rows that
     stay keep their id, and quarters without a change keep their files.
     """
-    with scratch_scope(store.spark), store.publication() as publication:
+    # Stored facts are far smaller than the rows that a task sorts to write them again, so their number sizes tasks.
+    n_splits = tasks_for(store.spark, store.read(FACTS).count())
+    with scratch_scope(store.spark), split_scans(store.spark, n_splits), store.publication() as publication:
         stored, entry = publication.read(FACTS), ["reg_ans", "cnpj"]
         entries = measure(enrichment.entry_changes(stored, enrichment.insurer_details(registry)))
-        changed = lookup_join(stored, entries, entry, spread_by=LINE_KEY)
+        changed = _rows_of_entries(stored, entries, entry)
         listed = changed.select(
             *LINE_KEY,
             F.coalesce("new.cnpj", "cnpj").alias("cnpj"),

@@ -16,8 +16,9 @@ from balancete.audits import queries as audits
 from balancete.distributed.joins import BROADCAST_LIMIT_SETTING
 from balancete.distributed.neighbours import nearest_neighbours
 from balancete.distributed.sizing import ROWS_PER_TASK_SETTING
+from balancete.operators import enrichment
 from balancete.operators.queries import enrich_as_of_quarter
-from balancete.plans import queries, warehouse
+from balancete.plans import fact_history, queries, warehouse
 from balancete.plans.warehouse import FACT_TABLE
 from balancete.sources.tables import Tables
 from tests.support import odd_tables
@@ -180,3 +181,16 @@ def test_a_refreshed_history_is_written_in_small_tasks(spark, even_dir):
     totals = queries.refresh_loaded_quarters(spark, even_dir)
     assert max(rows_per_writer(totals.inputFiles())) < 2 * ROWS_PER_TASK
     assert [row.n_rows for row in totals.collect()] == [1500] * len(QUARTERS) * len(fact_history.LOAD_MODES)
+
+
+@pytest.mark.parametrize("broadcast_limit", [1 << 20, 100], ids=["entries fit", "only their keys fit"])
+def test_a_new_registry_rewrites_the_facts_in_small_tasks(spark, even_dir, store, broadcast_limit):
+    tables = Tables(spark, even_dir)
+    fact_history.load(store, tables.facts().repartition(5))
+    renamed = tables.registry().replace("SAUDE 7", "NOVA", "razao_social")
+    with settings(spark, {ROWS_PER_TASK_SETTING: ROWS_PER_TASK, BROADCAST_LIMIT_SETTING: broadcast_limit}):
+        changes = fact_history.reenrich(store, renamed)
+    stored = store.read(fact_history.FACTS)
+    assert max(rows_per_writer(stored.inputFiles())) < 2 * ROWS_PER_TASK
+    assert changes.select("reg_ans", "outcome", "new_name").collect() == [("7", "updated", "NOVA")] * 20
+    assert_rows(stored.drop("id"), enrichment.enrich(tables.ledger(), enrichment.insurer_details(renamed)))
