@@ -83,9 +83,11 @@ def backfill(store: Store, lines: DataFrame, registry: DataFrame) -> list[Quarte
         return []
     excluded = measure(ledger.files_not_kept(verdicts).select("file_path"))
     insurers = measure(enrichment.insurer_details(registry))
+    # Spark splits the whole input among the cores, which would leave a quarter's part of it to one or two of them.
+    n_splits = len({*finished, *waiting}) * store.spark.sparkContext.defaultParallelism
     # Without any quarter, one empty step still creates the table.
     for step in [[quarter] for quarter in waiting] or [[]]:
-        with scratch_scope(store.spark), store.publication() as publication:
+        with scratch_scope(store.spark), split_scans(store.spark, n_splits), store.publication() as publication:
             own_lines = lines.where(under_folders(step))
             rows = ledger.to_ledger(ledger.without_files(own_lines, excluded))
             _write(publication, enrichment.enrich(rows, insurers, own_lines), append=False)

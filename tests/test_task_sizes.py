@@ -194,3 +194,12 @@ def test_a_new_registry_rewrites_the_facts_in_small_tasks(spark, even_dir, store
     assert max(rows_per_writer(stored.inputFiles())) < 2 * ROWS_PER_TASK
     assert changes.select("reg_ans", "outcome", "new_name").collect() == [("7", "updated", "NOVA")] * 20
     assert_rows(stored.drop("id"), enrichment.enrich(tables.ledger(), enrichment.insurer_details(renamed)))
+
+
+def test_a_backfill_shares_each_quarter_among_the_cores(spark, even_dir, store):
+    tables = Tables(spark, even_dir)
+    with settings(spark, {"spark.sql.files.openCostInBytes": 1}):
+        fact_history.backfill(store, tables.ledger_lines(), tables.registry())
+    loads = rows_per_writer(store.read(fact_history.FACTS).inputFiles())
+    assert sum(loads) == N_LINES and max(loads) < N_LINES / len(QUARTERS) / 2
+    assert store.version() == len(QUARTERS) and spark.conf.get("spark.sql.files.minPartitionNum", None) is None
