@@ -66,7 +66,7 @@ def load_registry_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_expense_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and return the fact table."""
-    return _load_table(spark, FACT_TABLE, Tables(spark, data_dir).facts())
+    return _load_table(spark, FACT_TABLE, Tables(spark, data_dir).facts_to_store())
 
 
 def load_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def publish_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, registry = tables.ledger(), tables.registry()
     sources = {
         REGISTRY_TABLE: tables.insurer_registry(),
-        FACT_TABLE: enrichment.enrich(rows, enrichment.insurer_details(registry), tables.ledger_lines()),
+        FACT_TABLE: enrichment.enrich_to_store(rows, enrichment.insurer_details(registry), tables.ledger_lines()),
         SUMMARY_TABLE: materialize(summary.summarize_ledger(rows, registry)),
     }
     return warehouse.publish(scratch_store(spark), sources).read(warehouse.CONTROL_TOTALS)

@@ -203,3 +203,20 @@ def test_a_backfill_shares_each_quarter_among_the_cores(spark, even_dir, store):
     loads = rows_per_writer(store.read(fact_history.FACTS).inputFiles())
     assert sum(loads) == N_LINES and max(loads) < N_LINES / len(QUARTERS) / 2
     assert store.version() == len(QUARTERS) and spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+def test_facts_to_store_are_the_same_facts_without_the_expense_in_their_shuffle(spark, odd_dir):
+    tables = Tables(spark, odd_dir)
+    gathered, facts = tables.facts_to_store(), tables.facts()
+    shuffled = re.findall(r"Exchange hashpartitioning\(_salt.*\n(.*)", physical_plan(gathered))
+    assert "vl_saldo_final" in shuffled[0] and "valor_" not in shuffled[0]
+    assert gathered.schema == facts.schema
+    assert_rows(gathered, facts)
+
+
+def test_tables_compared_by_name_are_staged_in_small_files_beside_a_small_registry(spark, even_dir, staged):
+    with settings(spark, {ROWS_PER_TASK_SETTING: ROWS_PER_TASK}):
+        compared = queries.query_published_tables(spark, even_dir).select("n_registrations", "n_rows", "difference")
+    assert compared.collect() == [(1, 20, 0)] * 300
+    loads = [gzip.decompress(file).count(b"\n") - 1 for file in staged[FACT_TABLE]]
+    assert sum(loads) == N_LINES and max(loads) < 2 * ROWS_PER_TASK
