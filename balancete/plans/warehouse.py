@@ -145,7 +145,7 @@ def publish(store: Store, sources: Mapping[str, DataFrame]) -> Snapshot:
     sources, n_offered = _counted(sources)
     with store.root.temporary("staging") as staging:
         for table, rows in sources.items():
-            write_csv(rows.select(*STAGING_SCHEMAS[table].names), staging / table, compressed=True)
+            write_csv(rows.select(*STAGING_SCHEMAS[table].names), staging / table, compressed=True, compact=True)
         return _publish(
             store, {table: read_export(store.spark, table, staging / table) for table in sources}, n_offered
         )

@@ -10,8 +10,11 @@ LINE_END = "\n"
 ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(rows: DataFrame, path: str, compressed: bool = False) -> None:
-    """Write part files to a new folder, keeping outer spaces. Their names follow the order of `rows`."""
+def write_csv(rows: DataFrame, path: str, compressed: bool = False, compact: bool = False) -> None:
+    """Write part files to a new folder, keeping outer spaces. Their names follow the order of `rows`.
+
+    Compression favours speed, unless the files are to be `compact`.
+    """
     rows.write.options(
         **DIALECT,
         compression="gzip" if compressed else "none",
@@ -20,4 +23,4 @@ def write_csv(rows: DataFrame, path: str, compressed: bool = False) -> None:
         ignoreTrailingWhiteSpace=False,
         lineSep=LINE_END,
         maxRecordsPerFile=ROWS_PER_FILE,
-    ).option("zlib.compress.level", "BEST_SPEED").csv(path)
+    ).option("zlib.compress.level", "DEFAULT_COMPRESSION" if compact else "BEST_SPEED").csv(path)

@@ -10,23 +10,30 @@ from balancete.schemas import QUARTER
 # Sizes a bloom filter for the number of insurers that one row group may hold.
 _BLOOM_FILTER_VALUES = 100_000
 
+# Version 2 pages pack ids and amounts as differences, instead of giving each eight bytes.
+_COMPACT = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 @dataclass(frozen=True)
 class Layout:
     """Folders skip whole files, a sort order skips row groups and pages, and bloom filters skip
     row groups by columns that are clustered without being sorted. Rows that come in no relation to
-    their folders are `gathered` first, so that not every task writes to every folder."""
+    their folders are `gathered` first, so that not every task writes to every folder. A large
+    table is kept `compact`, by stronger compression than Spark's default."""
 
     folders: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     bloom_filters: Sequence[str] = ()
     gathered: bool = False
+    compact: bool = False
 
     def write(self, rows: DataFrame, path: str, outer_folders: Sequence[str] = ()) -> None:
         """Write Parquet to a new folder. Only a gathered layout takes a shuffle, which splits large folders."""
         folders = [*outer_folders, *self.folders]
         rows = rows.hint("rebalance", *folders) if self.gathered else rows
         writer = (rows.sortWithinPartitions(*folders, *self.sort_by) if self.sort_by else rows).write
+        if self.compact:
+            writer.options(**_COMPACT)
         for column in self.bloom_filters:
             writer.option(f"parquet.bloom.filter.enabled#{column}", True)
             writer.option(f"parquet.bloom.filter.expected.ndv#{column}", _BLOOM_FILTER_VALUES)
@@ -38,5 +45,8 @@ BY_QUARTER = Layout(folders=QUARTER)
 
 # A date nearly always lies in its row's quarter, so the quarter folders serve date lookups too.
 FOR_LOOKUPS = Layout(
-    folders=QUARTER, sort_by=["valor_suspeito", "uf", "reg_ans"], bloom_filters=["reg_ans", "cnpj", "razao_social"]
+    folders=QUARTER,
+    sort_by=["valor_suspeito", "uf", "reg_ans"],
+    bloom_filters=["reg_ans", "cnpj", "razao_social"],
+    compact=True,
 )

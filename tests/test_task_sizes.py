@@ -220,3 +220,13 @@ def test_tables_compared_by_name_are_staged_in_small_files_beside_a_small_regist
     assert compared.collect() == [(1, 20, 0)] * 300
     loads = [gzip.decompress(file).count(b"\n") - 1 for file in staged[FACT_TABLE]]
     assert sum(loads) == N_LINES and max(loads) < 2 * ROWS_PER_TASK
+
+
+def test_published_facts_are_staged_and_stored_compactly(spark, even_dir, staged):
+    queries.publish_warehouse(spark, even_dir)
+    quickly_packed = [gzip.compress(gzip.decompress(file), compresslevel=1) for file in staged[FACT_TABLE]]
+    assert compression_ratio(staged[FACT_TABLE]) > 1.1 * compression_ratio(quickly_packed)
+    ids = [pq.read_metadata(local_path(file)).row_group(0).column(0) for file in spark.table(FACT_TABLE).inputFiles()]
+    assert {(chunk.path_in_schema, chunk.compression) for chunk in ids} == {("id", "ZSTD")}
+    assert sum(chunk.num_values for chunk in ids) == N_LINES
+    assert all("DELTA_BINARY_PACKED" in chunk.encodings for chunk in ids)
