@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from balancete.distributed.joins import Lookup, lookup_join, measure
 from balancete.distributed.scratch import materialize, scratch_scope
-from balancete.distributed.sizing import split_scans, tasks_for
+from balancete.distributed.sizing import split_scans, split_shuffles, tasks_for
 from balancete.functions.money import or_zero, total
 from balancete.functions.periods import Quarter, quarters_of, under_folders
 from balancete.operators import constraints, enrichment, ledger
@@ -87,10 +87,15 @@ def backfill(store: Store, lines: DataFrame, registry: DataFrame) -> list[Quarte
     n_splits = len({*finished, *waiting}) * store.spark.sparkContext.defaultParallelism
     # Without any quarter, one empty step still creates the table.
     for step in [[quarter] for quarter in waiting] or [[]]:
-        with scratch_scope(store.spark), split_scans(store.spark, n_splits), store.publication() as publication:
+        with (
+            scratch_scope(store.spark),
+            split_scans(store.spark, n_splits),
+            split_shuffles(store.spark),
+            store.publication() as publication,
+        ):
             own_lines = lines.where(under_folders(step))
             rows = ledger.to_ledger(ledger.without_files(own_lines, excluded))
-            _write(publication, enrichment.enrich(rows, insurers, own_lines), append=False)
+            _write(publication, enrichment.enrich_to_store(rows, insurers, own_lines), append=False)
             finished += step
             publication.notes["finished_quarters"] = finished
     return waiting

@@ -97,7 +97,7 @@ def reenrich_stored_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact rows that change when the current registry replaces the last earlier download."""
     tables, store = Tables(spark, data_dir), scratch_store(spark)
     earlier = enrichment.insurer_details(clean(latest_download(tables.registry_snapshots())))
-    fact_history.load(store, enrichment.enrich(tables.ledger(), earlier, tables.ledger_lines()))
+    fact_history.load(store, enrichment.enrich_to_store(tables.ledger(), earlier, tables.ledger_lines()))
     return fact_history.reenrich(store, tables.registry())
 
 
@@ -121,7 +121,7 @@ def refresh_loaded_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the facts for cheap lookups, and answer one lookup of each kind."""
-    stored = fact_history.load(scratch_store(spark), Tables(spark, data_dir).facts())
+    stored = fact_history.load(scratch_store(spark), Tables(spark, data_dir).facts_to_store())
     return fact_history.related_to_largest_expense(stored)
 
 

@@ -230,3 +230,11 @@ def test_published_facts_are_staged_and_stored_compactly(spark, even_dir, staged
     assert {(chunk.path_in_schema, chunk.compression) for chunk in ids} == {("id", "ZSTD")}
     assert sum(chunk.num_values for chunk in ids) == N_LINES
     assert all("DELTA_BINARY_PACKED" in chunk.encodings for chunk in ids)
+
+
+def test_facts_are_sorted_for_lookups_in_small_tasks_beside_a_small_registry(spark, even_dir):
+    with settings(spark, {ROWS_PER_TASK_SETTING: ROWS_PER_TASK}):
+        answers = queries.lookup_expenses(spark, even_dir)
+    loads = rows_per_writer(answers.inputFiles())
+    assert sum(loads) == N_LINES and max(loads) < 2 * ROWS_PER_TASK
+    assert sorted(row.n_rows for row in answers.collect()) == [0, 5, 20, 20, 20, 1500, N_LINES, N_LINES]
