@@ -105,11 +105,11 @@ def refresh_loaded_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the fact history holds after the landed delivery is loaded in each mode, from the same start."""
     tables, store = Tables(spark, data_dir), scratch_store(spark)
     insurers = measure(tables.insurers())
-    fact_history.load(store, enrichment.enrich(tables.ledger(), insurers, tables.ledger_lines()))
+    fact_history.load(store, enrichment.enrich_to_store(tables.ledger(), insurers, tables.ledger_lines()))
     start = store.version()
     files = tables.landing_files()
     delivery = quarterly.deliver_quarters(files, landing.newest_quarters(files, 3))
-    incoming = enrichment.enrich(scratch_table(delivery.ledger_rows()), insurers)
+    incoming = enrichment.enrich_to_store(scratch_table(delivery.ledger_rows()), insurers)
 
     outcomes = []
     for mode in fact_history.LOAD_MODES:

@@ -238,3 +238,10 @@ def test_facts_are_sorted_for_lookups_in_small_tasks_beside_a_small_registry(spa
     loads = rows_per_writer(answers.inputFiles())
     assert sum(loads) == N_LINES and max(loads) < 2 * ROWS_PER_TASK
     assert sorted(row.n_rows for row in answers.collect()) == [0, 5, 20, 20, 20, 1500, N_LINES, N_LINES]
+
+
+def test_a_refreshed_history_is_written_in_small_tasks_beside_a_small_registry(spark, even_dir):
+    with settings(spark, {ROWS_PER_TASK_SETTING: ROWS_PER_TASK}):
+        totals = queries.refresh_loaded_quarters(spark, even_dir)
+    assert max(rows_per_writer(totals.inputFiles())) < 2 * ROWS_PER_TASK
+    assert [row.n_rows for row in totals.collect()] == [1500] * len(QUARTERS) * len(fact_history.LOAD_MODES)
